@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import anomalies, profiles, reconciliation
+from tillhouse.audits import anomalies, drift, profiles, reconciliation, row_ids
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import raw
 from tillhouse.plans.sales_data import open_sales
-from tillhouse.sources.feeds import FEEDS, INDIA_ORDER_DETAILS, INDIA_ORDERS
+from tillhouse.sources.feeds import FEEDS, INDIA_ORDER_DETAILS, INDIA_ORDERS, USA_ORDER_CHANGES, USA_ORDERS
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,14 @@ def uk_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's lines per day, marked as a spike, a drop or normal."""
     return anomalies.daily_volume(open_sales(spark, data_dir).lines())
+
+
+def delivery_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each column of the delivered files differs from its feed in nulls, values and formats."""
+    return drift.delivery_drift(open_sales(spark, data_dir).table)
+
+
+def usa_row_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The USA row ids that don't name exactly one line, and whether the change log touches them."""
+    sales = open_sales(spark, data_dir)
+    return row_ids.row_id_problems(sales.table(USA_ORDERS), sales.table(USA_ORDER_CHANGES))

@@ -2,9 +2,10 @@
 
 from pyspark.sql.types import StringType
 
+from tillhouse.deliveries.sql import RECORD_STEPS
 from tillhouse.functions.sql import grouped_number, number, query
 from tillhouse.plans.sql import FACT_STEPS, LINE_STEPS, MART_STEPS, UK_EXACT_AMOUNT
-from tillhouse.sources.feeds import FEEDS
+from tillhouse.sources.feeds import DELIVERIES, FEEDS
 
 FEED_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""
@@ -36,7 +37,8 @@ INDIA_JOIN_AUDIT_SQL = query(
         "ids": "SELECT order_id FROM india_orders UNION SELECT order_id FROM india_order_details",
         "counts": """
             SELECT order_id,
-                   (SELECT count(*) FROM india_orders h WHERE h.order_id IS NOT DISTINCT FROM ids.order_id) AS header_rows,
+                   (SELECT count(*) FROM india_orders h
+                    WHERE h.order_id IS NOT DISTINCT FROM ids.order_id) AS header_rows,
                    (SELECT count(*) FROM (SELECT DISTINCT * FROM india_orders) h
                     WHERE h.order_id IS NOT DISTINCT FROM ids.order_id) AS distinct_headers,
                    (SELECT count(*) FROM india_order_details d
@@ -115,7 +117,9 @@ DAILY_VOLUME_ANOMALIES_SQL = query(
         "calendar": """
             SELECT feed, unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE AS order_day
             FROM counts GROUP BY feed""",
-        "days": "SELECT feed, order_day, coalesce(n, 0) AS line_count FROM calendar LEFT JOIN counts USING (feed, order_day)",
+        "days": """
+            SELECT feed, order_day, coalesce(n, 0) AS line_count
+            FROM calendar LEFT JOIN counts USING (feed, order_day)""",
         "compared": """
             SELECT *, (SELECT avg(line_count) FROM days earlier
                        WHERE earlier.feed = days.feed AND days.order_day - earlier.order_day IN (7, 14, 21, 28)
@@ -127,3 +131,55 @@ DAILY_VOLUME_ANOMALIES_SQL = query(
                    WHEN line_count < baseline / 2 THEN 'drop' ELSE 'normal' END AS verdict
     FROM compared""",
 )
+
+DELIVERY_DRIFT_AUDIT_SQL = query(
+    RECORD_STEPS
+    | {
+        "cells": " UNION ALL ".join(
+            f"""
+            SELECT '{delivery.feed.name}' AS table_name, '{column}' AS column_name, value, is_new
+            FROM (SELECT {column} AS value, false AS is_new FROM {delivery.feed.name}
+                  UNION ALL SELECT {column}, true FROM {records} WHERE fault IS NULL OR fault = 'date')"""
+            for delivery, records in zip(DELIVERIES, ("header_records", "detail_records", "uk_records"))
+            for column in delivery.feed.columns
+        ),
+        "described": r"""
+            SELECT *,
+                   regexp_replace(regexp_replace(value, '\pL(?:[\pL ]*\pL)?', 'A', 'g'), '[0-9]+', '9', 'g') AS shape,
+                   bool_and(is_new) OVER (PARTITION BY table_name, column_name, value) AS is_unseen,
+                   count(*) FILTER (NOT is_new) OVER (PARTITION BY table_name, column_name) AS known_rows,
+                   count(*) FILTER (is_new) OVER (PARTITION BY table_name, column_name) AS delivered_rows
+            FROM cells""",
+        "shapes": """
+            SELECT table_name, column_name, known_rows, delivered_rows, shape,
+                   count(*) FILTER (NOT is_new) AS known, count(*) FILTER (is_new) AS delivered,
+                   count(value) FILTER (is_unseen) AS unseen
+            FROM described GROUP BY ALL""",
+    },
+    """
+    SELECT table_name, column_name, known_rows, delivered_rows,
+           sum(if(shape IS NULL, known, 0)) / nullif(known_rows, 0) AS known_null_share,
+           sum(if(shape IS NULL, delivered, 0)) / nullif(delivered_rows, 0) AS delivered_null_share,
+           sum(unseen) / nullif(delivered_rows, 0) AS unseen_share,
+           sum(abs(known / nullif(known_rows, 0) - delivered / nullif(delivered_rows, 0))) / 2 AS shape_distance,
+           first(shape ORDER BY delivered DESC, shape) FILTER (known = 0 AND shape IS NOT NULL) AS new_shape
+    FROM shapes GROUP BY table_name, column_name, known_rows, delivered_rows""",
+)
+
+USA_ROW_ID_AUDIT_SQL = query(
+    {
+        "numbered": "SELECT row_id, struct_pack(*COLUMNS(* EXCLUDE (row_id))) AS line FROM usa_orders",
+        "ids": """
+            SELECT row_id, count(*) AS row_count, count(DISTINCT line) AS distinct_lines,
+                   greatest(max(line_ids) - 1, 0) AS other_ids
+            FROM (SELECT *, count(DISTINCT row_id) OVER (PARTITION BY line) AS line_ids FROM numbered)
+            GROUP BY row_id""",
+    },
+    """
+    SELECT row_id,
+           CASE WHEN row_id IS NULL THEN 'null_id' WHEN distinct_lines > 1 THEN 'shared_id'
+                WHEN other_ids > 0 THEN 'several_ids' WHEN row_count > 1 THEN 'repeated_row' END AS problem,
+           row_count, distinct_lines, other_ids,
+           coalesce(row_id IN (SELECT row_id FROM usa_order_changes), false) AS is_changed
+    FROM ids WHERE problem IS NOT NULL""",
+)

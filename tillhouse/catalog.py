@@ -19,11 +19,12 @@ from tillhouse.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (plans, refresh, deliveries, incremental, streaming, dimensions, audits, reports, estimates, products, models)
+_WAREHOUSE_JOBS = (plans, refresh, deliveries, incremental, streaming, dimensions)
+_ANALYSES = (audits, reports, estimates, products, models)
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in _MODULES
+    for module in _WAREHOUSE_JOBS + _ANALYSES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.deliveries import loads, records, resends
+from tillhouse.deliveries import lateness, loads, records, resends
 from tillhouse.plans.sales_data import open_sales
 from tillhouse.sources.feeds import INDIA_DETAILS_CSV, INDIA_ORDERS_CSV, UK_ORDERS_CSV, Delivery
 from tillhouse.sources.warehouse import Warehouse
@@ -44,3 +44,8 @@ def uk_delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files that only repeat another file, each with its original."""
     return resends.resent_files(open_sales(spark, data_dir).deliveries())
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months after their order new India headers and UK lines are delivered."""
+    return lateness.lateness(open_sales(spark, data_dir).table)

@@ -78,3 +78,33 @@ RESENT_FILE_DETECTION_SQL = query(
           FROM delivered_lines WHERE line_no > 1 GROUP BY ALL)
     QUALIFY file_name > original_file""",
 )
+
+
+def _new_records(delivery: Delivery, loadable: str, order_date: str) -> str:
+    columns = ", ".join(delivery.feed.columns)
+    return f"""
+        SELECT '{delivery.name}' AS source_table, {order_date}::DATE AS order_day,
+               min(TRY_CAST(regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[^/]*$', 1) AS DATE))
+                   AS delivered_on
+        FROM (SELECT {columns}, file_name FROM {loadable} WHERE fault IS NULL
+              UNION ALL SELECT *, NULL FROM {delivery.feed.name})
+        GROUP BY {columns} HAVING count(file_name) = count(*)"""
+
+
+DELIVERY_LATENESS_SQL = query(
+    RECORD_STEPS
+    | {
+        "new_headers": _new_records(INDIA_ORDERS_CSV, "loaded_headers", day_first_date("order_date")),
+        "new_uk": _new_records(UK_ORDERS_CSV, "timed_uk_records", month_first_time("invoice_date")),
+        "months": """
+            SELECT source_table, date_diff('month', order_day, delivered_on)::INT AS months_late,
+                   count(*) AS new_records, max(delivered_on - order_day)::INT AS max_days_late
+            FROM (FROM new_headers UNION ALL FROM new_uk) GROUP BY 1, 2""",
+    },
+    """
+    SELECT *, if(months_late IS NULL, NULL,
+                 sum(new_records) OVER (PARTITION BY source_table ORDER BY months_late NULLS LAST)
+                 / sum(new_records) FILTER (months_late IS NOT NULL) OVER (PARTITION BY source_table)
+              ) AS cumulative_share
+    FROM months""",
+)

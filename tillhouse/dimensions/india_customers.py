@@ -112,7 +112,10 @@ def _attach_stray_orders(spellings: DataFrame) -> DataFrame:
     main_bearers = (
         per_city.where("local_orders > 1")
         .groupBy(F.col("spelled.name").alias("name"))
-        .agg(F.max_by("spelled", "local_orders").alias("main"), F.expr("2 * max(local_orders) > sum(local_orders) AS leads"))
+        .agg(
+            F.max_by("spelled", "local_orders").alias("main"),
+            F.expr("2 * max(local_orders) > sum(local_orders) AS leads"),
+        )
         .where("leads")
     )
     counted = lookup(spellings, per_city, ["spelled"]).withColumn("name", F.col("spelled.name"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import commonest
 from tillhouse.functions.dates import day_of
-from tillhouse.plans.order_lines import lines_where
+from tillhouse.plans.order_lines import UNITS, lines_where
 
 PRODUCT_TABLE = "product_dimension"
 
@@ -38,7 +38,12 @@ def product_dimension(lines: DataFrame) -> DataFrame:
 
 
 def price_history(lines: DataFrame) -> DataFrame:
-    """The periods during which each product sold at one price, open-ended for the latest.
+    """The periods during which each product sold at one price, open-ended for the latest."""
+    return price_periods(lines).drop("units")
+
+
+def price_periods(lines: DataFrame) -> DataFrame:
+    """Each product's runs of selling days with one price, and the ``units`` sold during each.
 
     A day's price is the one on most of its lines, the lowest in a tie, and days without sales don't end
     a period. The windows see one row per product and day, however many lines the product has.
@@ -50,16 +55,16 @@ def price_history(lines: DataFrame) -> DataFrame:
     )
     days = (
         sold.groupBy("product_id", day_of("order_date").alias("day"), "unit_price")
-        .count()
+        .agg(F.count("*").alias("lines"), F.sum(F.col("quantity").cast(UNITS)).alias("units"))
         .groupBy("product_id", "day")
-        .agg(commonest(F.col("unit_price"), F.col("count")).alias("unit_price"))
+        .agg(commonest(F.col("unit_price"), F.col("lines")).alias("unit_price"), F.sum("units").alias("units"))
     )
     by_day = Window.partitionBy("product_id").orderBy("day")
     periods = (
         days.withColumn("changes", ~F.lag("unit_price").over(by_day).eqNullSafe(F.col("unit_price")))
         .withColumn("period", F.count_if("changes").over(by_day))
         .groupBy("product_id", "period", "unit_price")
-        .agg(F.min("day").alias("valid_from"), F.count("*").alias("selling_days"))
+        .agg(F.min("day").alias("valid_from"), F.count("*").alias("selling_days"), F.sum("units").alias("units"))
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("period"))
-    return periods.select("product_id", "valid_from", valid_to.alias("valid_to"), "unit_price", "selling_days")
+    return periods.select("product_id", "valid_from", valid_to.alias("valid_to"), "unit_price", "selling_days", "units")

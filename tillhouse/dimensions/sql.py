@@ -18,25 +18,25 @@ PRODUCT_STEPS = LINE_STEPS | {
 
 PRODUCT_DIMENSION_SQL = query(PRODUCT_STEPS, "SELECT * FROM products")
 
-UK_PRICE_HISTORY_SQL = query(
-    LINE_STEPS
-    | {
-        "daily": """
-            SELECT product_id, order_date::DATE AS day, unit_price FROM lines
-            WHERE product_id IS NOT NULL AND order_date IS NOT NULL AND quantity > 0 AND unit_price > 0
-            GROUP BY 1, 2, 3
-            QUALIFY row_number() OVER (PARTITION BY product_id, day ORDER BY count(*) DESC, unit_price) = 1""",
-        "islands": """
-            SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY day)
-                    - row_number() OVER (PARTITION BY product_id, unit_price ORDER BY day) AS island
-            FROM daily""",
-    },
-    """
-    SELECT product_id, min(day) AS valid_from,
-           lead(min(day)) OVER (PARTITION BY product_id ORDER BY min(day)) AS valid_to,
-           unit_price, count(*) AS selling_days
-    FROM islands GROUP BY product_id, unit_price, island""",
-)
+PRICE_STEPS = LINE_STEPS | {
+    "priced": """
+        SELECT product_id, order_date::DATE AS day, unit_price, quantity FROM lines
+        WHERE product_id IS NOT NULL AND order_date IS NOT NULL AND quantity > 0 AND unit_price > 0""",
+    "daily": """
+        SELECT product_id, day, unit_price FROM priced GROUP BY 1, 2, 3
+        QUALIFY row_number() OVER (PARTITION BY product_id, day ORDER BY count(*) DESC, unit_price) = 1""",
+    "islands": """
+        SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY day)
+                - row_number() OVER (PARTITION BY product_id, unit_price ORDER BY day) AS island
+        FROM daily""",
+    "periods": """
+        SELECT product_id, min(day) AS valid_from,
+               lead(min(day)) OVER (PARTITION BY product_id ORDER BY min(day)) AS valid_to,
+               unit_price, count(*) AS selling_days
+        FROM islands GROUP BY product_id, unit_price, island""",
+}
+
+UK_PRICE_HISTORY_SQL = query(PRICE_STEPS, "SELECT * FROM periods")
 
 # Surrogate keys are arbitrary, so this states everything about the star schema's members but the key.
 STAR_MEMBER_TOTALS_SQL = query(

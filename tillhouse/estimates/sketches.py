@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import year_and_month
 from tillhouse.operators.joins import join_null_safe, union_all
 from tillhouse.operators.ordering import cumulative_histogram, exact_percentile
-from tillhouse.plans.order_lines import RETAIL_REGIONS, lines_where
+from tillhouse.plans.order_lines import AMOUNT, RETAIL_REGIONS, lines_where
 from tillhouse.runtime import checkpointed
 
 SKETCH_TABLE = "monthly_distinct_sketches"
@@ -31,7 +31,11 @@ def monthly_sketches(lines: DataFrame) -> DataFrame:
         lines_where(lines, "order_date IS NOT NULL", "feed", "order_date", "customer_id", "order_id")
         .withColumns(year_and_month("order_date"))
         .groupBy("feed", "year", "month")
-        .agg(F.count("*").alias("line_count"), sketch("customer_id").alias("customers"), sketch("order_id").alias("orders"))
+        .agg(
+            F.count("*").alias("line_count"),
+            sketch("customer_id").alias("customers"),
+            sketch("order_id").alias("orders"),
+        )
     )
 
 
@@ -56,15 +60,17 @@ def amount_quantiles(lines: DataFrame, percentiles: Sequence[int] = PERCENTILES,
     """
     group = ["feed", "category"]
     amounts = lines_where(lines, "sales_amount IS NOT NULL", *group, "sales_amount")
-    estimates = F.percentile_approx("sales_amount", [percent / 100 for percent in percentiles], accuracy)
-    groups = checkpointed(amounts.groupBy(*group).agg(F.count("*").alias("line_count"), estimates.alias("amounts")))
-    fits = F.forall("amounts", lambda amount: F.coalesce(F.abs(amount) < _EXACT_AS_DOUBLE, F.lit(False)))
-    if not groups.where(~fits).isEmpty():
-        large = join_null_safe(amounts, groups.where(~fits), group, "left_semi")
+    fractions = [percent / 100 for percent in percentiles]
+    estimates = F.percentile_approx(F.col("sales_amount").cast("double"), fractions, accuracy)
+    sketched = checkpointed(amounts.groupBy(*group).agg(F.count("*").alias("line_count"), estimates.alias("amounts")))
+    fits = F.forall("amounts", lambda amount: F.abs(amount) < _EXACT_AS_DOUBLE)
+    groups = sketched.where(fits).withColumn("amounts", F.col("amounts").cast(f"array<{AMOUNT}>"))
+    if not sketched.where(~fits).isEmpty():
+        large = join_null_safe(amounts, sketched.where(~fits), group, "left_semi")
         exact = F.array(*(exact_percentile("sales_amount", percent) for percent in percentiles))
         histogram = cumulative_histogram(large, group, "sales_amount")
         recounted = histogram.groupBy(*group).agg(F.sum("value_rows").alias("line_count"), exact.alias("amounts"))
-        groups = groups.where(fits).unionByName(recounted)
+        groups = groups.unionByName(recounted)
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "amounts")).alias("percentile", "amount")
     return groups.select(*group, "line_count", by_percentile).select(*group, "percentile", "line_count", "amount")
 

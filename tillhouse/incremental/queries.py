@@ -6,13 +6,13 @@ change log that lie beside them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental import backfill, fact_load, mart_updates, usa_changes
+from tillhouse.incremental import backfill, fact_load, mart_updates, restatements, usa_changes
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans import raw
 from tillhouse.plans.sales_data import open_sales
 from tillhouse.refresh import trial
 from tillhouse.runtime import run_concurrently
-from tillhouse.sources.feeds import USA_ORDER_CHANGES
+from tillhouse.sources.feeds import USA_ORDER_CHANGES, USA_ORDERS
 from tillhouse.sources.warehouse import CURATED, RAW, TRANSFORMED, Warehouse
 
 
@@ -67,3 +67,9 @@ def category_performance_maintenance(spark: SparkSession, data_dir: str) -> Data
     backfill.backfill_months(warehouse)
     mart_updates.update_mart(warehouse, mart)
     return join_null_safe(table.rows(), before, mart.keys, "left")
+
+
+def usa_monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's USA lines and sales as they stood after every day of corrections that moved them."""
+    sales = open_sales(spark, data_dir)
+    return restatements.monthly_restatements(sales.table(USA_ORDERS), sales.table(USA_ORDER_CHANGES))

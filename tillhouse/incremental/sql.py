@@ -88,7 +88,8 @@ _LINE_VALUES = """
 
 USA_LINE_HISTORY_SQL = query(
     {
-        "changes": f"SELECT DISTINCT *, if(is_deleted, NULL, struct_pack({_LINE_VALUES})) AS line FROM usa_order_changes",
+        "changes": f"""
+            SELECT DISTINCT *, if(is_deleted, NULL, struct_pack({_LINE_VALUES})) AS line FROM usa_order_changes""",
         "effective": """
             SELECT * FROM changes WINDOW in_order AS (PARTITION BY row_id ORDER BY changed_at, change_id)
             QUALIFY row_number() OVER in_order = 1 OR line IS DISTINCT FROM lag(line) OVER in_order""",
@@ -100,3 +101,24 @@ USA_LINE_HISTORY_SQL = query(
     FROM effective WINDOW in_order AS (PARTITION BY row_id ORDER BY changed_at, change_id)
     QUALIFY NOT is_deleted""",
 )
+
+USA_MONTHLY_RESTATEMENTS_SQL = query(
+    {
+        "days": "SELECT DISTINCT changed_at::DATE AS change_day FROM usa_order_changes",
+        "cut_offs": """
+            SELECT change_day, unnest([change_day, change_day - 1]) AS last_day, unnest([1, -1]) AS sign FROM days""",
+        "latest": """
+            SELECT * FROM cut_offs JOIN usa_order_changes ON changed_at::DATE <= last_day
+            QUALIFY row_number() OVER (PARTITION BY change_day, sign, row_id
+                                       ORDER BY changed_at DESC, change_id DESC) = 1""",
+        "as_it_stood": f"""
+            SELECT change_day, sign, order_date, coalesce({grouped_number("sales", 18, 4)}, 0) AS amount
+            FROM (SELECT * FROM (FROM cut_offs, usa_orders) ANTI JOIN latest USING (change_day, sign, row_id)
+                  UNION ALL BY NAME SELECT * FROM latest WHERE NOT is_deleted)""",
+    },
+    """
+    SELECT year(order_date)::INT AS year, month(order_date)::INT AS month, change_day,
+           sum(sign)::BIGINT AS line_change, sum(if(sign > 0, amount, -amount)) AS sales_change,
+           count(*) FILTER (sign > 0) AS line_count, sum(if(sign > 0, amount, 0)) AS total_sales
+    FROM as_it_stood GROUP BY 1, 2, 3 HAVING line_change != 0 OR sales_change != 0""",
+)

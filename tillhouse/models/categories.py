@@ -20,9 +20,8 @@ def predict_categories(products: DataFrame, smoothing: float = 8.0) -> DataFrame
     Products without a category are only scored. A quarter of the others, chosen by a digest of their id,
     is held out as a test. ``smoothing`` is the number of products a word needs to be half believed.
     """
-    split = (
-        F.when(F.isnull("category"), "score").when(F.substring(F.md5("product_id"), 1, 1) < "4", "test").otherwise("train")
-    )
+    is_held_out = F.substring(F.md5("product_id"), 1, 1) < "4"
+    split = F.when(F.isnull("category"), "score").when(is_held_out, "test").otherwise("train")
     named = checkpointed(
         products.where("product_name IS NOT NULL").select(
             *_PRODUCT, split.alias("split"), "category", _caseless_words("product_name").alias("words")

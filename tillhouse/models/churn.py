@@ -60,7 +60,8 @@ def _snapshots(lines: DataFrame, cut_off: date, months: int) -> DataFrame:
         "log1p(sales / visits)",
         "log1p(recency * visits / tenure)",
     )
-    return histories.selectExpr("feed", "customer_id", "periods_back", "churned", f"array({', '.join(features)}) AS features")
+    described = histories.withColumn("features", F.array(*map(F.expr, features)))
+    return described.select("feed", "customer_id", "periods_back", "churned", "features")
 
 
 def _fit(training: DataFrame) -> Column:
@@ -68,7 +69,8 @@ def _fit(training: DataFrame) -> Column:
     customers, churned = training.agg(F.count("*"), F.count_if("churned")).first()
     if churned in (0, customers):
         return F.lit((churned + 1) / (customers + 2))
-    examples = training.select(array_to_vector("features").alias("features"), F.col("churned").cast("double").alias("label"))
+    label = F.col("churned").cast("double").alias("label")
+    examples = training.select(array_to_vector("features").alias("features"), label)
     model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(examples)
     # Rounding removes the noise of adding in a different order, so that reruns give the same scores.
     terms = (F.col("features")[index] * round(float(weight), 6) for index, weight in enumerate(model.coefficients))

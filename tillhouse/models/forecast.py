@@ -26,22 +26,22 @@ def forecast_sales(lines: DataFrame, horizon: int = 6) -> DataFrame:
         .groupBy("feed", "country", month_of("order_date").alias("month_start"))
         .agg(sum_or_zero("sales_amount").cast(TOTAL).alias("sales"))
     )
+    origins = f"stack(2, 'backtest', add_months(last, {1 - horizon}), 'future', add_months(last, 1))"
     two_rows_per_feed = (
         monthly.groupBy("feed")
         .agg(F.min("month_start").alias("first"), F.max("month_start").alias("last"))
-        .selectExpr(
-            "*", f"stack(2, 'backtest', add_months(last, {1 - horizon}), 'future', add_months(last, 1)) AS (kind, origin)"
-        )
+        .selectExpr("*", f"{origins} AS (kind, origin)")
         .select(*_RUN, "origin", months_apart("first", "origin").alias("known_months"))
     )
     aged = monthly.join(F.broadcast(two_rows_per_feed), "feed").withColumns(
         {"age": months_apart("month_start", "origin"), "sales": F.col("sales").cast("double")}
     )
     level = F.expr("sum(sales / least(known_months, 12)) FILTER (WHERE age BETWEEN 1 AND 12)")
+    coming_months = F.sequence("origin", F.add_months("origin", horizon - 1), F.expr("INTERVAL 1 MONTH"))
     ahead = (
         aged.groupBy(*_RUN, "origin", "country")
         .agg(level.alias("level"))
-        .withColumn("month_start", F.expr(f"explode(sequence(origin, add_months(origin, {horizon - 1}), INTERVAL 1 MONTH))"))
+        .withColumn("month_start", F.explode(coming_months))
         .withColumn("month", F.month("month_start"))
         .join(_monthly_factors(aged), [*_RUN, "month"], "left")
     )

@@ -26,8 +26,9 @@ def estimate_profit(lines: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Predict the profit of every line with positive sales, from the known profits before ``test_from``."""
     shown = ["order_id", "product_id", "order_date", "sales_amount", "profit"]
     split = f"CASE WHEN profit IS NULL THEN 'score' WHEN order_date >= DATE '{test_from}' THEN 'test' ELSE 'train' END"
+    markup = "if(discount BETWEEN 0 AND 0.95, 1d / (1 - discount), NULL)"
     sold = lines_where(lines, "sales_amount > 0", *shown, "sub_category", "discount").selectExpr(
-        *shown, "sub_category", f"{split} AS split", "if(discount BETWEEN 0 AND 0.95, 1d / (1 - discount), NULL) AS markup"
+        *shown, "sub_category", f"{split} AS split", f"{markup} AS markup"
     )
     fits = checkpointed(_fits(sold.where("split = 'train'")))
     overall = fits.where("is_overall").fillna({"markup": 1.0, "spread": 0.0, "covariation": 0.0}).first()
@@ -35,20 +36,18 @@ def estimate_profit(lines: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
         return sold.select(*shown, "split", F.lit(0.0).alias("predicted_profit"))
 
     overall_slope = overall.covariation / overall.spread if overall.spread > 1e-9 else 0.0
+    own_lines = F.col("lines")
+    usual_margin = (F.col("margin") * own_lines + overall.margin * _PRIOR_LINES) / (own_lines + _PRIOR_LINES)
     own = fits.where("NOT is_overall").select(
         "sub_category",
         F.col("markup").alias("usual_markup"),
-        ((F.col("margin") * F.col("lines") + overall.margin * _PRIOR_LINES) / (F.col("lines") + _PRIOR_LINES)).alias("usual_margin"),
+        usual_margin.alias("usual_margin"),
         ((F.col("covariation") + overall_slope * _PRIOR_LINES) / (F.col("spread") + _PRIOR_LINES)).alias("slope"),
     )
     unseen = {"usual_markup": overall.markup, "usual_margin": overall.margin, "slope": overall_slope}
-    return (
-        join_null_safe(sold, own, ["sub_category"], "left")
-        .fillna(unseen)
-        .selectExpr(
-            *shown, "split", "sales_amount * (usual_margin + slope * coalesce(markup - usual_markup, 0)) AS predicted_profit"
-        )
-    )
+    margin = "usual_margin + slope * coalesce(markup - usual_markup, 0)"
+    fitted = join_null_safe(sold, own, ["sub_category"], "left").fillna(unseen)
+    return fitted.selectExpr(*shown, "split", f"sales_amount * ({margin}) AS predicted_profit")
 
 
 def _fits(training: DataFrame) -> DataFrame:

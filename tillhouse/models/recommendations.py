@@ -54,14 +54,16 @@ def recommend_products(lines: DataFrame, until: date = HISTORY_UNTIL, count: int
 
 def _shelves(history: DataFrame) -> DataFrame:
     """Each product on each of its shelves, with its ``place`` by popularity and its ``share`` of buyers."""
+    first_word = F.get(words_of(F.col("product_name")), 0)
     products = (
         history.groupBy("product_id", "product_name")
         .count()
         .groupBy("product_id")
-        .agg(commonest(F.get(words_of(F.col("product_name")), 0), F.col("count")).alias("range"), F.sum("count").alias("buyers"))
+        .agg(commonest(first_word, F.col("count")).alias("range"), F.sum("count").alias("buyers"))
     )
     buyers = F.col("buyers")
-    shelved = products.select("product_id", buyers, F.explode(F.array("range", F.lit(_WHOLE_SHOP))).alias("shelf")).dropna()
+    shelf = F.explode(F.array("range", F.lit(_WHOLE_SHOP))).alias("shelf")
+    shelved = products.select("product_id", buyers, shelf).dropna()
     by_popularity = SortedGroups.of(shelved, ["shelf"], [buyers.desc(), "product_id"])
     placed = by_popularity.with_columns(place=row_number(), shelf_buyers=group_sum(buyers)).rows
     return placed.selectExpr("shelf", "place", "product_id", "buyers / shelf_buyers AS share")
@@ -71,4 +73,5 @@ def _places_to_try(interests: DataFrame, count: int) -> DataFrame:
     """Places 1 to ``owned + count``, listed in stretches so that a reseller's don't form one huge array."""
     last = f"owned + {count}"
     stretches = interests.withColumn("start", F.expr(f"explode(sequence(1L, {last}, {_PLACES_PER_ROW}))"))
-    return stretches.withColumn("place", F.expr(f"explode(sequence(start, least({last}, start + {_PLACES_PER_ROW - 1})))"))
+    end = f"least({last}, start + {_PLACES_PER_ROW - 1})"
+    return stretches.withColumn("place", F.expr(f"explode(sequence(start, {end}))"))

@@ -47,7 +47,8 @@ def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[Point]:
     """K-means may leave a centre without points; the point farthest from all centres then replaces it."""
     if points.isEmpty():
         return [[0.0] * len(MEASURES)]
-    model = KMeans(featuresCol="point", k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    # The default solver fails when all points are equal.
+    model = KMeans(featuresCol="point", k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         centres.sort(key=lambda centre: centre[1] + centre[2] - centre[0])
@@ -67,8 +68,8 @@ def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[Point]:
 def _nearest(centres: Sequence[Point]) -> Column:
     """The squared ``distance`` to, and the index of, the ``centre`` nearest to the ``point`` column."""
 
-    def distance(centre: Point) -> Column:
-        return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+    def option(index: int, centre: Point) -> Column:
+        distance = sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+        return F.struct(distance.alias("distance"), F.lit(index).alias("centre"))
 
-    options = (F.struct(distance(centre).alias("distance"), F.lit(index).alias("centre")) for index, centre in enumerate(centres))
-    return F.array_min(F.array(*options))
+    return F.array_min(F.array(*(option(index, centre) for index, centre in enumerate(centres))))

@@ -13,3 +13,17 @@ UK_PRICE_ELASTICITY_SQL = query(
     FROM lines WHERE product_id IS NOT NULL AND quantity > 0 AND unit_price > 0
     GROUP BY product_id HAVING line_count >= 30 AND price_count >= 3""",
 )
+
+# What the forecast and the recommendations are scored against.
+MONTHLY_SALES_SQL = query(
+    LINE_STEPS,
+    """
+    SELECT feed, country, date_trunc('month', order_date)::DATE AS month, sum(sales_amount)::DOUBLE AS sales
+    FROM lines WHERE order_date IS NOT NULL GROUP BY ALL""",
+)
+UK_PURCHASES_SQL = query(
+    LINE_STEPS,
+    """
+    SELECT DISTINCT customer_id, product_id, day < '2025-01-01' AS is_history
+    FROM purchases WHERE feed = 'uk' AND product_id IS NOT NULL""",
+)

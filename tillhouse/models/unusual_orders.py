@@ -8,7 +8,8 @@ the customer, so it ranks below an order that is out of character for both.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe, lookup
+from tillhouse.functions.numbers import ratio
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_rank
 from tillhouse.plans.order_lines import TOTAL, lines_where
 from tillhouse.runtime import checkpointed
@@ -37,7 +38,7 @@ def rank_unusual_orders(lines: DataFrame) -> DataFrame:
     orders = _against_customer(_against_feed(checkpointed(_orders(lines))))
     feed_score = _root_mean_square([F.col(trait) for trait in TRAITS])
     customer_score = _root_mean_square([F.col(f"own_{trait}") for trait in TRAITS])
-    weights = (F.struct(F.abs(F.col(trait) * F.col(f"own_{trait}")).alias("weight"), F.lit(trait).alias("trait")) for trait in TRAITS)
+    weights = (F.expr(f"struct(abs({trait} * own_{trait}) AS weight, '{trait}' AS trait)") for trait in TRAITS)
     scored = orders.select(
         *_SHOWN,
         feed_score.alias("feed_score"),
@@ -52,12 +53,10 @@ def _orders(lines: DataFrame) -> DataFrame:
     """Order totals. ``price_gap`` is how far the oddest price lies from its item's usual one, in logs."""
     columns = ("feed", "order_id", "customer_id", "order_date", "product_id", "sub_category")
     priced = checkpointed(
-        lines_where(lines, "order_id IS NOT NULL", *columns, "quantity", "discount", "sales_amount").withColumns(
-            {
-                "item": F.coalesce("product_id", "sub_category"),
-                "log_price": F.log(F.try_divide(F.col("sales_amount").cast("double"), "quantity")),
-            }
-        ).drop("product_id", "sub_category")
+        lines_where(lines, "order_id IS NOT NULL", *columns, "quantity", "discount", "sales_amount")
+        .withColumn("item", F.coalesce("product_id", "sub_category"))
+        .withColumn("log_price", F.log(ratio(F.col("sales_amount"), F.col("quantity"))))
+        .drop("product_id", "sub_category")
     )
     usual = priced.groupBy("feed", "item").agg(F.avg("log_price").alias("usual_log_price"))
     return (
@@ -79,18 +78,20 @@ def _orders(lines: DataFrame) -> DataFrame:
 def _against_feed(orders: DataFrame) -> DataFrame:
     """The traits in standard deviations from the feed's mean; 0 where unknown or constant."""
     hours_of_week = orders.where("slot IS NOT NULL").groupBy("feed", "slot").count()
-    shares = hours_of_week.select("feed", "slot", (F.col("count") / F.sum("count").over(Window.partitionBy("feed"))).alias("slot_share"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("feed"))
+    shares = hours_of_week.select("feed", "slot", share.alias("slot_share"))
     described = orders.join(F.broadcast(shares), ["feed", "slot"], "left").selectExpr(
         *_SHOWN, *(f"{formula} AS {trait}" for trait, formula in TRAITS.items())
     )
     one_row_per_feed = described.groupBy("feed").agg(
         *(F.expr(f"struct(avg({trait}) AS mean, stddev_pop({trait}) AS deviation) AS feed_{trait}") for trait in TRAITS)
     )
-    standardised = (
-        f"coalesce(if(feed_{trait}.deviation > 1e-9, ({trait} - feed_{trait}.mean) / feed_{trait}.deviation, 0), 0) AS {trait}"
-        for trait in TRAITS
-    )
-    return described.join(F.broadcast(one_row_per_feed), "feed").selectExpr(*_SHOWN, *standardised)
+
+    def standardised(trait: str) -> Column:
+        mean, deviation = F.col(f"feed_{trait}.mean"), F.col(f"feed_{trait}.deviation")
+        return F.coalesce(F.when(deviation > 1e-9, (F.col(trait) - mean) / deviation), F.lit(0.0)).alias(trait)
+
+    return described.join(F.broadcast(one_row_per_feed), "feed").select(*_SHOWN, *map(standardised, TRAITS))
 
 
 def _against_customer(orders: DataFrame) -> DataFrame:
@@ -98,12 +99,13 @@ def _against_customer(orders: DataFrame) -> DataFrame:
     customer = ["feed", "customer_id"]
     habits = orders.groupBy(*customer).agg(
         (F.count("*") - 1 + _PRIOR_ORDERS).alias("weight"),
-        *(F.expr(f"struct(sum({trait}) AS plain, sum({trait} * {trait}) AS squared) AS sums_{trait}") for trait in TRAITS),
+        *(F.sum(trait).alias(f"sum_{trait}") for trait in TRAITS),
+        *(F.sum(F.col(trait) ** 2).alias(f"squares_{trait}") for trait in TRAITS),
     )
 
     def deviation(trait: str) -> Column:
-        mean = f"((sums_{trait}.plain - {trait}) / weight)"
-        mean_square = f"(sums_{trait}.squared - {trait} * {trait} + {_PRIOR_ORDERS}) / weight"
+        mean = f"((sum_{trait} - {trait}) / weight)"
+        mean_square = f"(squares_{trait} - {trait} * {trait} + {_PRIOR_ORDERS}) / weight"
         return F.expr(f"coalesce(({trait} - {mean}) / sqrt(greatest({mean_square} - {mean} * {mean}, 0.1)), {trait})")
 
     return lookup(orders, habits, customer, "left").withColumns({f"own_{trait}": deviation(trait) for trait in TRAITS})

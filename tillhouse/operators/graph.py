@@ -62,7 +62,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     sizes = nodes.groupBy("graph").agg((1 / F.count("*")).alias("uniform"))
     scores = lookup(nodes, sizes, ["graph"]).selectExpr("node", "uniform", "uniform AS score", "uniform AS before")
     # An edge without a share carries a node's own state along, so that a step reads the scores only once.
-    shares = lookup(ends, nodes.select("node", "total"), ["node"]).selectExpr("node", "target", "weight / total AS share")
+    weighed = lookup(ends, nodes.select("node", "total"), ["node"])
+    shares = weighed.selectExpr("node", "target", "weight / total AS share")
     edges = written(union_all([shares, nodes.selectExpr("node", "node AS target")]))
 
     momentum = 2 / (1 + math.sqrt(1 - damping**2))

@@ -59,7 +59,8 @@ def _subset_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _rare_word_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The rarest words of each long set: one more than a similar set could lack (prefix filtering)."""
-    words = sets.where(F.col("size") > _SUBSET_OVERLAP).select("is_left", "id", "size", F.explode("words").alias("word"))
+    long_sets = sets.where(F.col("size") > _SUBSET_OVERLAP)
+    words = long_sets.select("is_left", "id", "size", F.explode("words").alias("word"))
     rarest_first = Window.partitionBy("is_left", "id").orderBy("count", "word")
     overlap = f"greatest({_SUBSET_OVERLAP + 1}, ceil(size * {threshold.numerator} / {threshold.denominator}))"
     return (

@@ -22,6 +22,8 @@ RETAIL_REGIONS = ("usa", "uk")
 
 AMOUNT = "decimal(18,4)"
 TOTAL = "decimal(38,4)"
+# Quantities are summed as this, because a sum of bigints can overflow.
+UNITS = "decimal(38,0)"
 LINE_COLUMNS = {
     "feed": "string",
     "order_id": "string",

@@ -20,7 +20,11 @@ class SalesData:
 
     def table(self, table: feeds.InputTable) -> DataFrame:
         """An input as it was sent."""
-        return self.spark.read.schema(table.schema).parquet(f"{self.location}/{table.name}.parquet")
+        return self.spark.read.schema(table.schema).parquet(self.path_of(table))
+
+    def path_of(self, table: feeds.InputTable) -> str:
+        """The Parquet file or folder that holds an input."""
+        return f"{self.location}/{table.name}.parquet"
 
     def deliveries(self) -> dict[feeds.Delivery, DataFrame]:
         """The lines of the CSV files delivered for each feed."""
@@ -72,6 +76,9 @@ class StoredSalesData(SalesData):
     def table(self, table: feeds.InputTable) -> DataFrame:
         return self.warehouse.table(STAGING, table.name).rows()
 
+    def path_of(self, table: feeds.InputTable) -> str:
+        return self.warehouse.table(STAGING, table.name).only_folder()
+
     def raw(self, table: RawTable) -> DataFrame:
         return self.warehouse.table(RAW, table.name).read().select(*table.columns)
 

@@ -17,6 +17,7 @@ TYPED_HEADER = f"order_id, {day_first_date('order_date')} AS order_date, custome
 TYPED_DETAIL = f"""
     order_id, {grouped_number("amount")} AS amount, {grouped_number("profit")} AS profit,
     {number("quantity")} AS quantity, category, sub_category"""
+TYPED_TARGET = f"order_month, category, {grouped_number('target')} AS target_amount"
 TYPED_USA = f"""
     row_id, order_id, order_date, ship_date, ship_mode, customer_id, country, city, state, postal_code, region,
     product_id, category, sub_category, product_name,
@@ -30,13 +31,15 @@ TYPED_UK = f"""
 RAW_STEPS = {
     "raw_headers": f"SELECT {TYPED_HEADER} FROM india_orders",
     "raw_details": f"SELECT {TYPED_DETAIL} FROM india_order_details",
-    "raw_targets": f"SELECT order_month, category, {grouped_number('target')} AS target_amount FROM india_sales_targets",
+    "raw_targets": f"SELECT {TYPED_TARGET} FROM india_sales_targets",
     "raw_usa": f"SELECT {TYPED_USA} FROM usa_orders",
     "raw_uk": f"SELECT {TYPED_UK} FROM uk_orders",
 }
 
 
-def conformed(headers: str = "raw_headers", details: str = "raw_details", usa: str = "raw_usa", uk: str = "raw_uk") -> str:
+def conformed(
+    headers: str = "raw_headers", details: str = "raw_details", usa: str = "raw_usa", uk: str = "raw_uk"
+) -> str:
     """The lines of these raw tables in the fact's columns, with repeats and with their feed."""
     return f"""
         SELECT 'india' AS feed, order_id, order_date::TIMESTAMP AS order_date, 'INDIA' AS country, state, city,
@@ -128,7 +131,8 @@ LINE_STEPS = {
                {grouped_number("unit_price", 18, 4)}, NULL, {UK_EXACT_AMOUNT}, NULL
         FROM uk_orders""",
     "sales": "SELECT * FROM lines WHERE quantity > 0 AND sales_amount > 0",
-    "purchases": "SELECT *, order_date::DATE AS day FROM sales WHERE customer_id IS NOT NULL AND order_date IS NOT NULL",
+    "purchases": """
+        SELECT *, order_date::DATE AS day FROM sales WHERE customer_id IS NOT NULL AND order_date IS NOT NULL""",
 }
 
 RAW_INDIA_ORDERS_SQL = RAW_STEPS["raw_headers"]

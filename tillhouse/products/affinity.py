@@ -62,7 +62,8 @@ def count_pairs(items: DataFrame, min_orders: int = MIN_ORDERS, block_size: int
     )
     members = lookup(lookup(marked.where("basket_bit IS NULL"), products, PRODUCT), baskets, BASKET)
     in_largest = F.expr(f"bit_count(a & b & {(1 << _BASKET_BITS) - 1})")
-    pairs = _basket_pairs(members, block_size).groupBy("feed", "a", "b").agg((F.count("*") + in_largest).alias("pair_orders"))
+    pair_orders = (F.count("*") + in_largest).alias("pair_orders")
+    pairs = _basket_pairs(members, block_size).groupBy("feed", "a", "b").agg(pair_orders)
     return PairCounts(baskets, products, pairs.where(F.col("pair_orders") >= min_orders))
 
 
@@ -72,7 +73,9 @@ def _basket_pairs(members: DataFrame, block_size: int) -> DataFrame:
     tiles = (
         members.withColumn("blocks", F.ceil(F.col("size") / block_size))
         .selectExpr(*BASKET, "code", "pmod(xxhash64(code), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr(*BASKET, "code", "least(own, other) AS low", "greatest(own, other) AS high", "own <= other AS is_low")
+        .selectExpr(
+            *BASKET, "code", "least(own, other) AS low", "greatest(own, other) AS high", "own <= other AS is_low"
+        )
         # Tiles are small in bytes but large in work, so they must not be coalesced into a few tasks.
         .repartition(tasks, *tile)
         .groupBy(*tile)

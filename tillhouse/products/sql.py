@@ -31,7 +31,8 @@ FREQUENT_PRODUCT_SETS_SQL = query(
             UNION ALL
             SELECT feed, order_id, list_append(product_ids, product_id), items.baskets
             FROM held JOIN items USING (feed, order_id) WHERE product_id > product_ids[-1]
-            QUALIFY count(*) OVER (PARTITION BY feed, product_ids, product_id) * 200 >= greatest(2000, items.baskets)""",
+            QUALIFY count(*) OVER (PARTITION BY feed, product_ids, product_id) * 200
+                    >= greatest(2000, items.baskets)""",
     },
     """
     SELECT feed, product_ids, len(product_ids)::INT AS set_size, count(*) AS order_count, count(*) / baskets AS support

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.sales_data import open_sales
-from tillhouse.reports import customers, fulfilment, rankings, rollups, trends
+from tillhouse.reports import customers, demand, fulfilment, loyalty, rankings, rollups, trends
 from tillhouse.sources.feeds import EXCHANGE_RATES, USA_ORDERS
 
 
@@ -87,3 +87,39 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and trailing 28-day sales and exact numbers of buying customers per feed."""
     return customers.rolling_active_customers(open_sales(spark, data_dir).retail_lines())
+
+
+def constant_currency_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's yearly growth in dollars, with and without the movement of exchange rates."""
+    sales = open_sales(spark, data_dir)
+    return trends.constant_currency_growth(sales.lines(), sales.table(EXCHANGE_RATES))
+
+
+def customer_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's change in sales, split among new, returning, growing, shrinking and lapsed customers."""
+    return loyalty.revenue_movements(open_sales(spark, data_dir).retail_lines())
+
+
+def customer_repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a customer has bought again within each number of days."""
+    return loyalty.repurchase_curve(open_sales(spark, data_dir).retail_lines())
+
+
+def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each feed's yearly sales depends on its few largest customers."""
+    return loyalty.concentration(open_sales(spark, data_dir).retail_lines())
+
+
+def product_demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's weekly demand classed as smooth, erratic, intermittent or lumpy."""
+    return demand.demand_patterns(open_sales(spark, data_dir).retail_lines())
+
+
+def uk_promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The temporary price cuts of UK products, and the units and sales that each one added."""
+    return demand.promotion_uplift(open_sales(spark, data_dir).lines("uk"))
+
+
+def uk_excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UK customers who returned more of a product than they had bought by then."""
+    return fulfilment.excess_returns(open_sales(spark, data_dir).lines("uk"))

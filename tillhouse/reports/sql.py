@@ -1,5 +1,6 @@
 """The reports, stated in DuckDB SQL in the most direct way rather than the most scalable."""
 
+from tillhouse.dimensions.sql import PRICE_STEPS
 from tillhouse.functions.sql import query
 from tillhouse.plans.sql import FACT_STEPS, LINE_STEPS, MART_STEPS, TOTALS
 
@@ -33,7 +34,8 @@ MONTHLY_SALES_GROWTH_SQL = query(
               ON calendar.country IS NOT DISTINCT FROM trend.country AND serial = trend.year * 12 + trend.month - 1""",
     },
     """
-    SELECT *, lag(total_sales) OVER by_month AS prior_month_sales, lag(total_sales, 12) OVER by_month AS prior_year_sales,
+    SELECT *, lag(total_sales) OVER by_month AS prior_month_sales,
+           lag(total_sales, 12) OVER by_month AS prior_year_sales,
            (total_sales - prior_month_sales)::DOUBLE / nullif(abs(prior_month_sales), 0) AS month_growth,
            (total_sales - prior_year_sales)::DOUBLE / nullif(abs(prior_year_sales), 0) AS year_growth,
            sum(total_sales) OVER (PARTITION BY country, year ORDER BY month) AS year_to_date
@@ -51,16 +53,17 @@ INDIA_FISCAL_TARGET_ATTAINMENT_SQL = query(
     WINDOW so_far AS (PARTITION BY category, fiscal_year ORDER BY year, month)""",
 )
 
+_RATED_STEPS = LINE_STEPS | {
+    "rated": """
+        SELECT *, if(feed = 'usa', 1, (
+            SELECT arg_max(usd_per_unit, rate_date) FROM exchange_rates
+            WHERE currency = if(feed = 'uk', 'GBP', 'INR') AND rate_date <= day AND usd_per_unit IS NOT NULL
+        ))::DECIMAL(20,6) AS rate
+        FROM (SELECT *, order_date::DATE AS day FROM lines)""",
+}
+
 SALES_IN_USD_SQL = query(
-    LINE_STEPS
-    | {
-        "rated": """
-            SELECT *, if(feed = 'usa', 1, (
-                SELECT arg_max(usd_per_unit, rate_date) FROM exchange_rates
-                WHERE currency = if(feed = 'uk', 'GBP', 'INR') AND rate_date <= day AND usd_per_unit IS NOT NULL
-            ))::DECIMAL(20,6) AS rate
-            FROM (SELECT *, order_date::DATE AS day FROM lines)""",
-    },
+    _RATED_STEPS,
     """
     SELECT year(day)::INT AS year, month(day)::INT AS month, country, count(*) AS line_count,
            count(*) - count(rate) AS unconverted_lines,
@@ -231,3 +234,132 @@ ROLLING_ACTIVE_CUSTOMERS_SQL = query(
            count(DISTINCT customer_id) AS customers_28d, coalesce(sum(amount), 0) AS sales_28d
     FROM calendar LEFT JOIN counted USING (feed, order_day) GROUP BY feed, order_day""",
 )
+
+CONSTANT_CURRENCY_GROWTH_SQL = query(
+    _RATED_STEPS
+    | {
+        "months": """
+            SELECT feed, year(day)::INT AS year, month(day)::INT AS month,
+                   sum(sales_amount) AS local_sales, round(sum(sales_amount * rate), 2) AS sales_usd
+            FROM rated WHERE rate IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2, 3""",
+        "earlier": """
+            SELECT feed, year + 1 AS year, month, local_sales AS prior_local_sales, sales_usd AS prior_sales_usd
+            FROM months WHERE local_sales > 0""",
+    },
+    """
+    SELECT *, sales_usd::DOUBLE / nullif(prior_sales_usd, 0) - 1 AS reported_growth,
+           local_sales::DOUBLE / prior_local_sales - 1 AS constant_currency_growth,
+           sales_usd - prior_sales_usd * (local_sales::DOUBLE / prior_local_sales) AS currency_effect
+    FROM months JOIN earlier USING (feed, year, month)""",
+)
+
+CUSTOMER_REVENUE_MOVEMENTS_SQL = query(
+    LINE_STEPS
+    | {
+        "quarters": """
+            SELECT feed, customer_id, date_trunc('quarter', day)::DATE AS quarter_start, sum(sales_amount) AS sales,
+                   quarter_start = min(quarter_start) OVER (PARTITION BY feed, customer_id) AS is_first
+            FROM purchases GROUP BY 1, 2, 3""",
+        "earlier": """
+            SELECT feed, customer_id, (quarter_start + INTERVAL 3 MONTH)::DATE AS quarter_start, sales AS sales_before
+            FROM quarters QUALIFY quarters.quarter_start < max(quarters.quarter_start) OVER (PARTITION BY feed)""",
+    },
+    """
+    SELECT feed, quarter_start,
+           CASE WHEN sales IS NULL THEN 'lapsed' WHEN is_first THEN 'new' WHEN sales_before IS NULL THEN 'returning'
+                WHEN sales > sales_before THEN 'grown' WHEN sales < sales_before THEN 'shrunk' ELSE 'steady'
+           END AS movement,
+           count(*) AS customers, sum(coalesce(sales, 0) - coalesce(sales_before, 0)) AS sales_change
+    FROM quarters FULL JOIN earlier USING (feed, customer_id, quarter_start) GROUP BY 1, 2, 3""",
+)
+
+CUSTOMER_REPURCHASE_CURVE_SQL = query(
+    LINE_STEPS
+    | {
+        "waits": """
+            SELECT feed, lead(day) OVER (PARTITION BY feed, customer_id ORDER BY day) - day AS gap,
+                   coalesce(gap, max(day) OVER (PARTITION BY feed) - day) AS watched
+            FROM (SELECT DISTINCT feed, customer_id, day FROM purchases)""",
+        "steps": """
+            SELECT feed, days::INT AS days, count(*) AS waiting, count(*) FILTER (gap = days) AS repurchases
+            FROM (SELECT DISTINCT feed, gap AS days FROM waits) JOIN waits USING (feed)
+            WHERE watched >= days GROUP BY 1, 2""",
+    },
+    """
+    SELECT *, 1 - product(1 - repurchases / waiting) OVER (PARTITION BY feed ORDER BY days) AS repurchased_share
+    FROM steps""",
+)
+
+CUSTOMER_CONCENTRATION_SQL = query(
+    LINE_STEPS
+    | {
+        "customers": """
+            SELECT feed, year(day)::INT AS year, customer_id, sum(sales_amount) AS sales
+            FROM purchases GROUP BY 1, 2, 3""",
+        "placed": """
+            SELECT *, sum(sales) OVER (PARTITION BY feed, year) AS overall, sales::DOUBLE / overall AS share,
+                   sum(sales) OVER (PARTITION BY feed, year ORDER BY sales, customer_id) AS so_far
+            FROM customers""",
+    },
+    """
+    SELECT feed, year, count(*) AS customers, sum(sales) AS total_sales,
+           count(*) FILTER (so_far > overall - so_far) AS customers_for_half,
+           max(share) AS largest_share, sum(share * share) AS herfindahl,
+           1 - avg(2 * so_far::DOUBLE / overall - share) AS gini
+    FROM placed GROUP BY feed, year""",
+)
+
+PRODUCT_DEMAND_PATTERNS_SQL = query(
+    LINE_STEPS
+    | {
+        "weeks": """
+            SELECT feed, product_id, date_trunc('week', order_date)::DATE AS week, sum(quantity) AS units
+            FROM sales WHERE product_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2, 3""",
+    },
+    """
+    SELECT feed, product_id, count(*) AS selling_weeks, sum(units)::DECIMAL(38,0) AS total_units,
+           (max(week) - min(week)) / nullif(7 * (selling_weeks - 1), 0) AS mean_interval,
+           selling_weeks * sum(units::DOUBLE * units) / (total_units::DOUBLE * total_units) - 1 AS size_variation,
+           CASE WHEN selling_weeks = 1 THEN 'single'
+                WHEN mean_interval < 1.32 THEN if(size_variation < 0.49, 'smooth', 'erratic')
+                ELSE if(size_variation < 0.49, 'intermittent', 'lumpy') END AS pattern
+    FROM weeks GROUP BY feed, product_id""",
+)
+
+UK_PROMOTION_UPLIFT_SQL = query(
+    PRICE_STEPS
+    | {
+        "sold": """
+            SELECT periods.*, valid_to - valid_from AS days, (
+                SELECT sum(quantity)::DECIMAL(38,0) FROM priced
+                WHERE priced.product_id = periods.product_id AND day >= valid_from AND day < valid_to) AS units
+            FROM periods""",
+    },
+    """
+    SELECT cut.product_id, cut.valid_from, cut.valid_to, earlier.unit_price AS regular_price,
+           cut.unit_price AS promotion_price, cut.units, earlier.units::DOUBLE / earlier.days AS regular_daily_units,
+           cut.units::DOUBLE / cut.days / regular_daily_units - 1 AS unit_uplift,
+           cut.units::DOUBLE * cut.unit_price - regular_daily_units * cut.days * regular_price AS extra_sales
+    FROM sold cut
+    JOIN sold earlier ON earlier.product_id = cut.product_id AND earlier.valid_to = cut.valid_from
+    JOIN sold later ON later.product_id = cut.product_id AND later.valid_from = cut.valid_to
+    WHERE cut.unit_price <= least(earlier.unit_price, later.unit_price)::DECIMAL(30,4) * 0.9
+      AND cut.unit_price >= greatest(earlier.unit_price, later.unit_price)::DECIMAL(30,4) * 0.2""",
+)
+
+UK_EXCESS_RETURNS_SQL = query(
+    LINE_STEPS
+    | {
+        "moves": """
+            SELECT customer_id, product_id, order_date::DATE AS day, quantity::HUGEINT AS units,
+                   sum(units) OVER (PARTITION BY customer_id, product_id ORDER BY day) AS balance
+            FROM lines
+            WHERE feed = 'uk' AND customer_id IS NOT NULL AND product_id IS NOT NULL AND order_date IS NOT NULL
+              AND quantity != 0""",
+    },
+    """
+    SELECT customer_id, product_id, sum(greatest(units, 0))::DECIMAL(38,0) AS bought_units,
+           sum(greatest(-units, 0))::DECIMAL(38,0) AS returned_units, -min(balance)::DECIMAL(38,0) AS excess_units,
+           min(day) FILTER (balance < 0) AS first_excess_day
+    FROM moves GROUP BY customer_id, product_id HAVING excess_units > 0""",
+)

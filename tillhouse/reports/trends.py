@@ -68,28 +68,59 @@ def sales_in_usd(lines: DataFrame, exchange_rates: DataFrame) -> DataFrame:
     Lines are summed per day before they meet the rates, and each total is rounded only once. Lines
     without a rate are left out of the totals and counted in ``unconverted_lines``.
     """
+    days = _rated_days(lines, exchange_rates, "country").withColumns(year_and_month("order_day"))
+    return days.groupBy("year", "month", "country").agg(
+        F.sum("lines").alias("line_count"),
+        sum_or_zero(F.when(F.isnull("rate"), F.col("lines"))).alias("unconverted_lines"),
+        _in_dollars("sales").alias("sales_usd"),
+        _in_dollars("profit").alias("profit_usd"),
+    )
+
+
+def constant_currency_growth(lines: DataFrame, exchange_rates: DataFrame) -> DataFrame:
+    """Each feed's yearly growth in dollars per month, and what it would have been at unchanged rates.
+
+    ``currency_effect`` is the month's dollars less its local sales at the average rate of the year before.
+    Lines without a rate are left out, as are months without sales a year earlier.
+    """
+    months = (
+        _rated_days(lines, exchange_rates)
+        .where("rate IS NOT NULL AND order_day IS NOT NULL")
+        .withColumns(year_and_month("order_day"))
+        .groupBy("feed", "year", "month")
+        .agg(F.sum("sales").cast(TOTAL).alias("local_sales"), _in_dollars("sales").alias("sales_usd"))
+    )
+    a_year_earlier = Window.partitionBy("feed", "month").orderBy("year").rangeBetween(-1, -1)
+    local, dollars = F.col("local_sales"), F.col("sales_usd")
+    prior_local, prior_dollars = F.col("prior_local_sales"), F.col("prior_sales_usd")
+    return (
+        months.withColumns({f"prior_{name}": F.max(name).over(a_year_earlier) for name in ("local_sales", "sales_usd")})
+        .where(prior_local > 0)
+        .withColumns(
+            {
+                "reported_growth": ratio(dollars, prior_dollars) - 1,
+                "constant_currency_growth": ratio(local, prior_local) - 1,
+                "currency_effect": dollars - prior_dollars * ratio(local, prior_local),
+            }
+        )
+    )
+
+
+def _rated_days(lines: DataFrame, exchange_rates: DataFrame, *keys: str) -> DataFrame:
+    """Lines, sales and profit per feed, day and ``keys``, with the day's ``rate`` in dollars."""
     days = (
-        lines.groupBy(F.col("feed").alias("currency"), "country", day_of("order_date").alias("order_day"))
+        lines.groupBy("feed", *keys, day_of("order_date").alias("order_day"))
         .agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("sales"), F.sum("profit").alias("profit"))
+        .withColumn("currency", F.col("feed"))
         .replace(CURRENCIES, subset=["currency"])
     )
     rate = F.when(F.col("currency") == "USD", F.lit(1).cast("decimal(12,6)")).otherwise(F.col("usd_per_unit"))
+    return _with_latest_rate(days, exchange_rates).withColumn("rate", rate)
 
-    def in_dollars(amount: str) -> Column:
-        # The widest amount whose product with a rate Spark keeps to the last decimal.
-        return F.sum(F.col(amount).cast("decimal(25,4)") * rate).cast("decimal(38,2)")
 
-    return (
-        _with_latest_rate(days, exchange_rates)
-        .withColumns(year_and_month("order_day"))
-        .groupBy("year", "month", "country")
-        .agg(
-            F.sum("lines").alias("line_count"),
-            sum_or_zero(F.when(rate.isNull(), F.col("lines"))).alias("unconverted_lines"),
-            in_dollars("sales").alias("sales_usd"),
-            in_dollars("profit").alias("profit_usd"),
-        )
-    )
+def _in_dollars(amount: str) -> Column:
+    # The widest amount whose product with a rate Spark keeps to the last decimal.
+    return F.sum(F.col(amount).cast("decimal(25,4)") * F.col("rate")).cast("decimal(38,2)")
 
 
 def _with_latest_rate(days: DataFrame, exchange_rates: DataFrame) -> DataFrame:

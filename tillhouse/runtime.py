@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # The jobs run unattended, so they open no web page.
+    "spark.ui.enabled": "false",
     # Split a hot join key even where that costs the following step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression takes longer than building it.

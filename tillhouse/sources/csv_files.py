@@ -37,6 +37,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "position + shift AS line_no", "line_text")
 
 
+def read_decoded_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` for text that will be stored, with U+FFFD in place of bytes that are not UTF-8."""
+    return read_lines(spark, path).withColumn("line_text", F.make_valid_utf8("line_text"))
+
+
 def join_continued_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of each record that has line breaks in quoted fields, under its first number.
 

@@ -103,4 +103,5 @@ EXCHANGE_RATES = InputTable(
     _schema("rate_date currency usd_per_unit", rate_date=DateType(), usd_per_unit=DecimalType(12, 6)),
 )
 
-INPUT_TABLES = (*FEEDS, *DELIVERIES, USA_ORDER_CHANGES, EXCHANGE_RATES)
+LATER_INPUTS = (*DELIVERIES, USA_ORDER_CHANGES, EXCHANGE_RATES)
+INPUT_TABLES = (*FEEDS, *LATER_INPUTS)

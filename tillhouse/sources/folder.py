@@ -20,6 +20,11 @@ class Folder:
     def make_folder(self, name: str) -> None:
         self._file_system.mkdirs(self._path(name))
 
+    def names_in(self, name: str) -> list[str]:
+        """What lies directly in a folder, or nothing if it doesn't exist."""
+        entries = self._file_system.listStatus(self._path(name)) if self.exists(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._path(name))
         try:

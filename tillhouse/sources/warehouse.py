@@ -86,11 +86,14 @@ class Table:
         version = self.version()
         return self.read(version).drop(LOAD_TIME, *version.partition_by)
 
+    def only_folder(self) -> str:
+        """Where the current rows lie, for a table that was written in one go."""
+        (folder,) = self.version().paths
+        return f"{self.location}/{folder}"
+
     def read_as_stream(self) -> DataFrame:
         """A table that was written in one go, as a stream that delivers it all in its first batch."""
-        version = self.version()
-        (folder,) = version.paths
-        return self.spark.readStream.schema(StructType.fromJson(version.schema)).parquet(f"{self.location}/{folder}")
+        return self.spark.readStream.schema(StructType.fromJson(self.version().schema)).parquet(self.only_folder())
 
     def files(self, version: Version | None = None) -> set[str]:
         """The data files of the current or a given version, relative to the table."""
@@ -150,6 +153,21 @@ class Table:
         kept = self._paths_without(base, lambda file: file in touched)
         self._amend(base, kept, survivors.unionByName(rows) if touched else rows, notes)
 
+    def compact(self) -> None:
+        """Rewrite a table that appends and merges have left in many small files. Its rows stay the same."""
+        version = self.version()
+        if len(version.paths) > 1:
+            rows = self.read(version)
+            self.replace(rows if version.partition_by else rows.hint("rebalance"), version.partition_by, version.notes)
+
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """Folders that only older versions, failed writes or a write that is still running refer to."""
+        latest = self._latest_number()
+        recent = range(latest, max(latest - keep_versions, 0), -1)
+        used = {_write_of(path) for number in recent for path in self.version(number).paths}
+        names = self._root.names_in(f"{self.layer}/{self.name}")
+        return [f"{self.location}/{name}" for name in names if name.startswith(_WRITE_PREFIX) and name not in used]
+
     def _files_holding(self, base: Version, keys: DataFrame) -> set[str]:
         located = self.read(base).select(*keys.columns, "_metadata.file_path")
         files = join_null_safe(located, keys, keys.columns, "left_semi").select("file_path").distinct()
@@ -218,6 +236,11 @@ class Warehouse:
             raise ValueError(f"unknown layer {layer!r}; expected one of {', '.join(LAYERS)}")
         return Table(self.spark, self._root, layer, name)
 
+    def tables(self, *layers: str) -> list[Table]:
+        """The tables that have been stored in these layers, or in any."""
+        found = (self.table(layer, name) for layer in layers or LAYERS for name in self._root.names_in(layer))
+        return [table for table in found if table.exists()]
+
     def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table, stamping it unless it is in staging, and return its stored rows."""
         table = self.table(layer, name)

@@ -1,0 +1,25 @@
+"""Removing repeated rows from a stream in which one row may be repeated very often."""
+
+from pyspark.sql import DataFrame
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives."""
+    return with_fewer_copies(stream).dropDuplicates()
+
+
+def with_fewer_copies(stream: DataFrame) -> DataFrame:
+    """The same distinct rows, with the copies among each task's neighbouring rows merged.
+
+    Unlike a batch ``distinct``, streaming de-duplication and joins combine nothing before their shuffle,
+    so all copies of a row would meet in one task. This leaves one in every Arrow batch of 10,000 rows.
+    """
+
+    def merge_copies(batches):
+        import pyarrow
+
+        for batch in batches:
+            rows = pyarrow.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema)

@@ -20,12 +20,18 @@ def arriving_files(
 
 
 def replay(sales: SalesData, tables: Sequence[InputTable], batches: int = 3) -> dict[InputTable, DataFrame]:
-    """Tables at rest as streams that deliver all their rows, unchanged, in ``batches`` or so."""
+    """Tables at rest as streams that deliver all their rows, unchanged, in ``batches`` or so.
 
-    def stream(table: InputTable) -> DataFrame:
-        rows, folder = sales.table(table), scratch_path(sales.spark, table.name)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        files = len(sales.spark.read.schema(table.schema).parquet(folder).inputFiles())
-        return arriving_files(sales.spark, table, folder, min(math.ceil(files / batches), DEFAULT_FILES_PER_BATCH))
+    A table is streamed from where it lies. Only one with fewer files than batches is copied, in pieces.
+    """
+    spark = sales.spark
 
-    return dict(zip(tables, map_concurrently(sales.spark, stream, tables)))
+    def stream(table: InputTable) -> DataFrame:
+        rows, folder = sales.table(table), sales.path_of(table)
+        if len(rows.inputFiles()) < batches:
+            folder = scratch_path(spark, table.name)
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+        return arriving_files(spark, table, folder, min(math.ceil(files / batches), DEFAULT_FILES_PER_BATCH))
+
+    return dict(zip(tables, map_concurrently(spark, stream, tables)))

@@ -13,6 +13,7 @@ from tillhouse.plans.fact import FACT_TABLE, HEADER_COLUMNS, RawOrders, conform_
 from tillhouse.runtime import run_concurrently
 from tillhouse.sources.feeds import UK_ORDERS_CSV, USA_ORDERS
 from tillhouse.sources.warehouse import RAW, TRANSFORMED
+from tillhouse.streaming.copies import first_sightings, with_fewer_copies
 from tillhouse.streaming.sinks import Batch, StreamRunner, declare
 
 LINE_STATE_TABLE = "usa_line_state"
@@ -47,10 +48,10 @@ def load_fact(orders: RawOrders, runner: StreamRunner, lanes: int = 8) -> Stream
     """
     headers, details, usa, uk = orders.checked()
     in_every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-    laned_headers = headers.select(*HEADER_COLUMNS).dropDuplicates().withColumn("lane", in_every_lane)
-    laned_details = details.withColumn("lane", F.pmod(F.hash(*details.columns), F.lit(lanes)))
+    laned_headers = first_sightings(headers.select(*HEADER_COLUMNS)).withColumn("lane", in_every_lane)
+    laned_details = with_fewer_copies(details).withColumn("lane", F.pmod(F.hash(*details.columns), F.lit(lanes)))
     india = conform_india(laned_headers.join(laned_details, ["order_id", "lane"]))
-    new_rows = union_all([india, conform_usa(usa), conform_uk(uk)]).dropDuplicates()
+    new_rows = first_sightings(union_all([india, conform_usa(usa), conform_uk(uk)]))
     fact = declare(runner.warehouse.table(TRANSFORMED, FACT_TABLE), new_rows)
     return runner.start("fact_load", new_rows, lambda batch: batch.append(fact, batch.rows))
 

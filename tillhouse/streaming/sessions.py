@@ -107,8 +107,6 @@ def _sessions(pieces: DataFrame, invoice_slots: DataFrame) -> DataFrame:
     covered = pieces.select(*_SESSION, F.explode(F.sequence(_slot("first_at"), _slot("last_at"))).alias("slot"))
     invoices = invoice_slots.join(covered, ["customer_id", "slot"]).select(*_SESSION, "order_id")
     line_count, total_sales = _sums()
-    return (
-        union_all([pieces, invoices])
-        .groupBy(*_SESSION)
-        .agg(F.max("last_at").alias("session_end"), line_count, F.count_distinct("order_id").alias("order_count"), total_sales)
-    )
+    order_count = F.count_distinct("order_id").alias("order_count")
+    sessions = union_all([pieces, invoices]).groupBy(*_SESSION)
+    return sessions.agg(F.max("last_at").alias("session_end"), line_count, order_count, total_sales)

@@ -19,7 +19,8 @@ STREAM_INDIA_TARGET_PROGRESS_SQL = query(
             WHERE month IS NOT NULL AND category IS NOT NULL AND target_amount IS NOT NULL GROUP BY 1, 2, 3""",
         "running": """
             SELECT year(order_date)::INT AS year, month(order_date)::INT AS month, category, order_date, sales_amount,
-                   sum(coalesce(sales_amount, 0)) OVER (PARTITION BY year, month, category ORDER BY order_date) AS so_far
+                   sum(coalesce(sales_amount, 0))
+                       OVER (PARTITION BY year, month, category ORDER BY order_date) AS so_far
             FROM lines WHERE feed = 'india'""",
     },
     """

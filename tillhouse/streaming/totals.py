@@ -20,6 +20,7 @@ from tillhouse.plans.marts import TARGET_KEYS
 from tillhouse.plans.order_lines import TOTAL
 from tillhouse.runtime import written
 from tillhouse.sources.warehouse import CURATED, TRANSFORMED, stamped
+from tillhouse.streaming.copies import first_sightings
 from tillhouse.streaming.sinks import Batch, StreamRunner, declare
 
 MONTHLY_TABLE = "monthly_sales_trend"
@@ -38,7 +39,7 @@ def track_monthly_sales(orders: RawOrders, runner: StreamRunner) -> StreamingQue
     if not opening.exists():
         opening.replace(conform_india(india_order_lines(headers, details)))
     lines = union_all([opening.read_as_stream(), conform_usa(usa), conform_uk(uk)])
-    totals = marts.monthly_sales_trend(lines.dropDuplicates())
+    totals = marts.monthly_sales_trend(first_sightings(lines))
     return _keep_current(MONTHLY_TABLE, totals, ["year", "month", "country"], runner)
 
 
@@ -50,10 +51,10 @@ def track_hourly_sales(uk_orders: DataFrame, runner: StreamRunner) -> StreamingQ
     )
     lines = dated.withColumn("hour_start", hour_of("order_date"))
     # Streams cannot count distinct values, so an invoice adds one extra row the first time it is seen.
-    first_sightings = lines.select(*keys, "order_id").where("order_id IS NOT NULL").dropDuplicates()
+    new_invoices = first_sightings(lines.select(*keys, "order_id").where("order_id IS NOT NULL"))
     amount = F.col("sales_amount")
     totals = (
-        union_all([lines.select(*keys, amount), first_sightings])
+        union_all([lines.select(*keys, amount), new_invoices])
         .groupBy(*keys)
         .agg(
             F.count_if(F.isnull("order_id")).alias("line_count"),

@@ -12,6 +12,7 @@ from tillhouse.sources import feeds
 # The last two sort one way by code point and the other way in UTF-16.
 _TEXTS = ["", " ", 'say "hi", twice', "two\nlines", "end\r", r"\N", "back\\", "caf�", "～", "\U0001f3fa"]
 _NUMBERS = ["1e3", " 7 ", "-2.5", ".5", "+3", "1,2,3", "0", "", "NaN", "0x10", "1 000", "٣", "99999999999999.99996"]
+_DRESSED_NUMBERS = ["$1,009.50", "(3.10)", "20%", "-6 PCS ", "Two", "£", "()", "1e2%", "pcs"]
 
 _INDIA_ORDERS = [
     {},
@@ -30,6 +31,7 @@ _INDIA_ORDER_DETAILS = [
     detail("IN-twice", "1,234.50"),
     detail("IN-undated", None, profit=None),
     detail("IN-late"),
+    *(detail(order_id) for order_id in (" in-TWICE ", "in-undated", "IN-0", "IN-" + "9" * 18, "IN-" + "9" * 19)),
     detail("IN-abroad", "-2.5"),
     *(detail(f"IN-text{place}", category=text) for place, text in enumerate(_TEXTS)),
     *(detail("IN-hot", str(place % 50)) for place in range(650)),
@@ -47,6 +49,7 @@ _USA_ORDERS = [
     usa_order(900005, "-3", **header("IN-abroad", date(2023, 5, 3)), country="INDIA", category="Garden")
     | {"product_id": None, "quantity": "1", "profit": "10"},
     *(usa_order(900010 + place, text, discount=text, customer_id="K") for place, text in enumerate(_NUMBERS)),
+    *(usa_order(900050 + place, text, quantity=text, profit=text) for place, text in enumerate(_DRESSED_NUMBERS)),
     *(usa_order(900030 + place, product_id=text, product_name=text, region=text) for place, text in enumerate(_TEXTS)),
 ]
 _UK_ORDERS = [
@@ -60,6 +63,7 @@ _UK_ORDERS = [
     uk_order("C505", "3/31/2024 2:31", quantity="-70"),
     *(uk_order("506", quantity=text, unit_price="1", stock_code="S2") for text in _NUMBERS[:-1]),
     *(uk_order("507", unit_price=text, stock_code="S3") for text in _NUMBERS),
+    *(uk_order("508", quantity=text, unit_price=text) for text in [*_DRESSED_NUMBERS, "255"]),
     *(uk_order(text, stock_code=text, description=text, customer_id=text, country=text) for text in _TEXTS),
     *[uk_order("hot", "6/1/2023 12:00", stock_code="HOT", customer_id="HOT")] * 1750,
 ]

@@ -4,7 +4,8 @@ from tests.builders import usa_change, write_file, write_source_folder, write_ta
 from tests.comparison import assert_same_rows
 from tillhouse.catalog import QUERIES
 from tillhouse.cli import main
-from tillhouse.sources.feeds import USA_ORDER_CHANGES
+from tillhouse.deliveries.loads import quarantine_table, typed_table
+from tillhouse.sources.feeds import UK_ORDERS, UK_ORDERS_CSV, USA_ORDER_CHANGES
 
 
 def run(*arguments) -> int:
@@ -21,9 +22,14 @@ def test_refresh_deliver_correct_verify_and_publish(spark, tmp_path, capsys):
     write_table(log / "1.parquet", USA_ORDER_CHANGES, [usa_change(1, 2, sales="130")])
     run("stage", warehouse, USA_ORDER_CHANGES.name, log)
     run("apply-changes", warehouse)
+    run("diff", warehouse, "sales_by_country", "--output", tmp_path / "diff")
+    changed = spark.read.parquet(str(tmp_path / "diff")).select("country", "total_sales_before", "total_sales_after")
+    assert_same_rows(changed, [("United States", 150, 180)])
     run("compact", warehouse)
     assert f"{warehouse}/transformed/global_sales_order/write=" in capsys.readouterr().out
     assert run("verify", warehouse) == 0
+    # The USA rows name no customer.
+    assert run("check", warehouse) == 1
 
     run("publish", warehouse, "--schema", "sales")
     by_country = [("INDIA", 1242), ("United States", 180), ("Ireland", 18)]
@@ -37,6 +43,25 @@ def test_refresh_deliver_correct_verify_and_publish(spark, tmp_path, capsys):
     run("query", "geography_rollup", warehouse)
     assert "1440" in capsys.readouterr().out
 
+    run("withdraw", warehouse, "--like", "%/late/orders.csv")
+    run("sql", warehouse, "SELECT sum(total_sales) FROM curated_top_products_by_revenue")
+    assert "1433" in capsys.readouterr().out
+
+
+def test_exported_files_can_be_streamed_in_as_they_arrive(spark, samples, warehouse, tmp_path):
+    data, inbox = samples / "sf0.001", tmp_path / "source" / UK_ORDERS.path
+    run("export", data, tmp_path / "source")
+    run("stream-csv", warehouse.location, inbox)
+    # The byte that is not UTF-8 is made up.
+    write_file(inbox / "day [2]" / "late 100%.csv", b"header\r\nlate,S,,1,,1,,\r\nbad,caf\xe9,,1,,1,,\r\n")
+    write_file(inbox / "empty.csv", "")
+    run("stream-csv", warehouse.location, inbox, "--files-per-batch", 1)
+
+    loaded = typed_table(warehouse, UK_ORDERS_CSV).rows().drop("file_name", "line_no")
+    late = ("late", "S", None, 1, None, 1, None, None)
+    assert_same_rows(loaded, [*QUERIES["raw_uk_sales"](spark, str(data)).collect(), late])
+    assert_same_rows(quarantine_table(warehouse, UK_ORDERS_CSV).rows().select("line_no", "reason"), [(3, "encoding")])
+
 
 def test_a_failed_refresh_names_its_stage(spark, tmp_path, caplog):
     assert run("refresh", tmp_path / "missing", tmp_path / "warehouse") == 1

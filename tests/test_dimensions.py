@@ -24,6 +24,20 @@ def test_a_reload_keeps_old_keys_and_adds_new_ones(spark, warehouse):
     assert len({key for key, _ in second.values()}) == 4
 
 
+def test_members_whose_hashes_collide_get_keys_of_their_own(spark, warehouse):
+    def load(customers: range) -> dict:
+        lines = order_lines(spark, [sale(customer, customer_id=str(customer)) for customer in customers])
+        star_schema.load_star_schema(lines, warehouse, key_bits=7)
+        members = star_schema.member_totals(warehouse).where("dimension = 'customer'").collect()
+        assert_same_rows([(int(m.key_2), m.line_count, m.total_sales) for m in members], [(n, 1, n) for n in customers])
+        return {member.member_key: member.key_2 for member in members}
+
+    first, second = load(range(20)), load(range(40))
+    assert len(second) == 40 and first.items() < second.items()
+    # Without collisions, there would be one version for the empty table and one for each load.
+    assert warehouse.table("curated", "star_customer").version().number > 3
+
+
 def test_india_orders_are_grouped_by_name_and_place(spark):
     # Each order with its name, its city, the first order of its true customer, and the rule that finds them.
     orders = [

@@ -14,6 +14,7 @@ from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tillhouse.operators import graph, joins, ordering
 from tillhouse.operators.calendar import fill_gaps
+from tillhouse.operators.differences import keyed_differences
 from tillhouse.operators.similarity import jaccard_join
 
 
@@ -31,7 +32,9 @@ def grouped_values(spark):
     return frame(spark, "key string, place int, value int", [*rows, ("alone", 0, 1)])
 
 
-def test_sliced_functions_equal_window_functions(grouped_values, many_partitions):
+@pytest.mark.parametrize("slice_bits", [3, 18])
+def test_sliced_functions_equal_window_functions(grouped_values, many_partitions, monkeypatch, slice_bits):
+    monkeypatch.setattr(ordering, "_SLICE_BITS", slice_bits)
     value, amount = F.col("value"), F.coalesce("value", F.lit(0))
     sliced = ordering.SortedGroups.of(grouped_values, ["key"], [F.desc("place")]).with_columns(
         number=ordering.row_number(),
@@ -39,12 +42,18 @@ def test_sliced_functions_equal_window_functions(grouped_values, many_partitions
         total=ordering.group_sum(value),
         before=ordering.previous(value),
         after=ordering.following(value),
+        highest=ordering.running_max(value),
     )
     group = Window.partitionBy("key")
     in_order = group.orderBy(F.desc("place"))
     plain = F.row_number().over(in_order), F.sum(amount).over(in_order), F.sum(value).over(group)
     neighbours = F.lag(value).over(in_order), F.lead(value).over(in_order)
-    assert_same_rows(sliced.rows, grouped_values.select("*", *plain, *neighbours))
+    assert_same_rows(sliced.rows, grouped_values.select("*", *plain, *neighbours, F.max(value).over(in_order)))
+
+
+def test_ranked_rows_are_not_shuffled_after_their_sort(grouped_values):
+    plan = ordering.with_rank(grouped_values, "rank", ["key"], ["place"])._jdf.queryExecution().executedPlan()
+    assert "Exchange hashpartitioning" not in plan.toString()
 
 
 def test_a_hot_group_is_ranked_by_several_tasks(grouped_values, many_partitions):
@@ -86,12 +95,24 @@ def test_a_lookup_in_a_grouped_table_splits_its_hot_key(spark, settings):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
-def test_absent_rows_are_found_with_or_without_a_broadcast(spark, max_broadcast_rows):
+def test_a_few_long_texts_are_too_large_to_broadcast(spark):
+    assert joins.is_small(frame(spark, "key string", [("a",), (None,)]), max_bytes=1000)
+    assert not joins.is_small(frame(spark, "key string", [("é" * 500,), (None,)]), max_bytes=1000)
+
+
+@pytest.mark.parametrize("max_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_absent_rows_are_found_with_or_without_a_broadcast(spark, max_bytes):
     # Spark gives the last two rows the same hash.
     rows = frame(spark, "a string, b string", [(None, None), ("x", "y"), ("x", None), (None, "x")])
     stored = frame(spark, "a string, b string", [(None, None), ("x", None), ("x", None), ("z", "z")])
-    assert_same_rows(joins.absent_from(rows, stored, ["a", "b"], max_broadcast_rows), [("x", "y"), (None, "x")])
+    assert_same_rows(joins.absent_from(rows, stored, ["a", "b"], max_bytes), [("x", "y"), (None, "x")])
+
+
+def test_differences_treat_null_as_a_key_and_as_a_value(spark):
+    before = frame(spark, "key string, value int", [(None, 1), ("same", None), ("filled", None), ("gone", None)])
+    after = frame(spark, "key string, value int", [(None, 1), ("same", None), ("filled", 2), ("new", 3)])
+    expected = [("filled", "changed", None, 2), ("gone", "removed", None, None), ("new", "added", None, 3)]
+    assert_same_rows(keyed_differences(before, after, ["key"]), expected)
 
 
 def test_gaps_are_filled_with_zeros_up_to_a_given_end(spark):

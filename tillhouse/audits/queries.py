@@ -2,63 +2,120 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import anomalies, drift, profiles, reconciliation, row_ids
+from tillhouse.audits import anomalies, completeness, conflicts, drift, profiles, reconciliation, row_ids
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import raw
+from tillhouse.plans.order_lines import chosen_headers
 from tillhouse.plans.sales_data import open_sales
 from tillhouse.sources.feeds import FEEDS, INDIA_ORDER_DETAILS, INDIA_ORDERS, USA_ORDER_CHANGES, USA_ORDERS
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, padding, cardinality and the commonest value of each text column of the feeds."""
+    """Nulls, blanks, padding, cardinality and the commonest value of each text column of the feeds.
+
+    It is the first look at a feed, before any rule is written for it.
+    """
     sales = open_sales(spark, data_dir)
     return profiles.column_profile({feed.name: sales.table(feed) for feed in FEEDS})
 
 
 def lenient_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The USA and UK source texts that become null instead of a number."""
+    """The USA and UK source texts that become null instead of a number.
+
+    The load drops these without a word, and the totals are lower for it.
+    """
     sales = open_sales(spark, data_dir)
     return union_all(profiles.lost_values(table, sales.table(table.feed)) for table in (raw.USA_SALES, raw.UK_SALES))
 
 
 def india_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The India orders whose lines the header join loses or multiplies."""
+    """The India orders whose lines the header join loses or multiplies.
+
+    A missing header hides an order's sales, and a conflicting one counts them twice.
+    """
     sales = open_sales(spark, data_dir)
     return reconciliation.india_join_problems(sales.table(INDIA_ORDERS), sales.table(INDIA_ORDER_DETAILS))
 
 
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How rounding, the header join and merging change each region's rows and sales."""
+    """How rounding, the header join and merging change each region's rows and sales.
+
+    It accounts for the gap between a region's own books and the marts.
+    """
     return reconciliation.sales_by_stage(open_sales(spark, data_dir).table)
 
 
 def merged_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines that the fact merges, and the sales that this removes."""
+    """The order lines that the fact merges, and the sales that this removes.
+
+    The fact has no line id, so it cannot tell a resent line from a second, equal sale.
+    """
     return reconciliation.merged_lines(open_sales(spark, data_dir).raw_orders())
 
 
 def target_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """India months and categories with a missing, unused, repeated or empty target."""
+    """India months and categories with a missing, unused, repeated or empty target.
+
+    The target mart hides unused targets and repeats the sales of repeated ones.
+    """
     sales = open_sales(spark, data_dir)
     return anomalies.target_coverage_problems(sales.fact(), sales.targets())
 
 
 def uk_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """UK lines priced more than ten times above or below their product's median."""
+    """UK lines priced more than ten times above or below their product's median.
+
+    One slipped decimal point can put a product at the top of the ranking.
+    """
     return anomalies.price_outliers(open_sales(spark, data_dir).lines("uk"))
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's lines per day, marked as a spike, a drop or normal."""
+    """Each feed's lines per day, marked as a spike, a drop or normal.
+
+    An export that was cut short, or sent twice, loads without any error.
+    """
     return anomalies.daily_volume(open_sales(spark, data_dir).lines())
 
 
 def delivery_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each column of the delivered files differs from its feed in nulls, values and formats."""
+    """How each column of the delivered files differs from its feed in nulls, values and formats.
+
+    A sender's change of format shows here before it turns into nulls in the raw layer.
+    """
     return drift.delivery_drift(open_sales(spark, data_dir).table)
 
 
 def usa_row_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The USA row ids that don't name exactly one line, and whether the change log touches them."""
+    """The USA row ids that don't name exactly one line, and whether the change log touches them.
+
+    A change to such an id replaces too many lines, or too few.
+    """
     sales = open_sales(spark, data_dir)
     return row_ids.row_id_problems(sales.table(USA_ORDERS), sales.table(USA_ORDER_CHANGES))
+
+
+def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of order numbers that each feed skips, with the days around them.
+
+    Totals agree from layer to layer even when a region's export lost orders; only the numbering shows it.
+    """
+    sales = open_sales(spark, data_dir)
+    india = chosen_headers(sales.table(INDIA_ORDERS)).selectExpr("'india' AS feed", "order_id", "order_date")
+    return completeness.number_gaps(sales.retail_lines().select(*india.columns).unionByName(india))
+
+
+def attribute_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, places and products whose rows disagree on an attribute, such as a city under two states.
+
+    Each conflict splits one thing over several rows of a report.
+    """
+    return conflicts.attribute_conflicts(open_sales(spark, data_dir).table)
+
+
+def product_rounding_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose published sales or rank would change if the load kept cents.
+
+    Whole-unit prices make anything under 0.50 free, so this shows what a switch to two decimals would restate.
+    """
+    return reconciliation.ranking_distortion(open_sales(spark, data_dir).table)

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_or_zero
+from tillhouse.operators.differences import keyed_differences
 from tillhouse.operators.joins import union_all
-from tillhouse.plans import fact, raw
+from tillhouse.plans import fact, marts, raw
 from tillhouse.plans.fact import FACT_COLUMNS, HEADER_COLUMNS, RawOrders
 from tillhouse.plans.order_lines import TOTAL, exact_sales_amount
+from tillhouse.runtime import map_concurrently
 from tillhouse.sources.feeds import Feed
 
 STAGES = ("source", "typed", "joined", "merged")
@@ -60,6 +62,19 @@ def merged_lines(orders: RawOrders) -> DataFrame:
     return repeated.withColumn("removed_sales", F.expr("sales_amount * (copies - 1)"))
 
 
+def ranking_distortion(staged: Callable[[Feed], DataFrame], money_scale: int = 2) -> DataFrame:
+    """The products whose sales or rank would differ if amounts kept ``money_scale`` decimals, not none."""
+
+    def ranking(decimals: int) -> DataFrame:
+        orders = RawOrders.read(lambda table: table.typed(staged(table.feed), decimals)).checked()
+        products = marts.top_products_by_revenue(fact.global_sales_order(orders))
+        sales = F.col("total_sales").cast(f"decimal(38,{money_scale})")
+        return products.select(*marts.PRODUCT_KEYS, sales, "product_rank")
+
+    rounded, exact = map_concurrently(staged(raw.UK_SALES.feed).sparkSession, ranking, (0, money_scale))
+    return keyed_differences(rounded, exact, marts.PRODUCT_KEYS).drop("change")
+
+
 def sales_by_stage(staged: Callable[[Feed], DataFrame]) -> DataFrame:
     """Each region's rows and sales at four stages, and the change from the stage before.
 

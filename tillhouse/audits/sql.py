@@ -2,9 +2,22 @@
 
 from pyspark.sql.types import StringType
 
+from tillhouse.audits.conflicts import DEPENDENCIES
 from tillhouse.deliveries.sql import RECORD_STEPS
-from tillhouse.functions.sql import grouped_number, number, query
-from tillhouse.plans.sql import FACT_STEPS, LINE_STEPS, MART_STEPS, UK_EXACT_AMOUNT
+from tillhouse.functions.sql import grouped_number, number, query, serial_number
+from tillhouse.plans.sql import (
+    FACT_STEPS,
+    LINE_STEPS,
+    MART_STEPS,
+    TYPED_DETAIL,
+    TYPED_UK,
+    TYPED_USA,
+    UK_EXACT_AMOUNT,
+    conformed,
+    product_ranking,
+    reporting,
+    same_product,
+)
 from tillhouse.sources.feeds import DELIVERIES, FEEDS
 
 FEED_COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -183,3 +196,57 @@ USA_ROW_ID_AUDIT_SQL = query(
            coalesce(row_id IN (SELECT row_id FROM usa_order_changes), false) AS is_changed
     FROM ids WHERE problem IS NOT NULL""",
 )
+
+ORDER_NUMBER_GAPS_SQL = query(
+    LINE_STEPS
+    | {
+        "numbers": f"""
+            SELECT feed, {serial_number("order_id")} AS number, min(order_date)::DATE AS day
+            FROM (SELECT feed, order_id, order_date FROM lines WHERE feed != 'india'
+                  UNION ALL SELECT 'india', order_id, order_date FROM first_headers)
+            GROUP BY 1, 2 HAVING number IS NOT NULL"""
+    },
+    """
+    SELECT feed, number + 1 AS first_missing, lead(number) OVER in_sequence - 1 AS last_missing,
+           last_missing - number AS missing_orders, day AS day_before, lead(day) OVER in_sequence AS day_after
+    FROM numbers WINDOW in_sequence AS (PARTITION BY feed ORDER BY number) QUALIFY missing_orders > 0""",
+)
+
+ATTRIBUTE_CONFLICT_AUDIT_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{feed.name}' AS table_name, '{key}' AS key_column, '{value}' AS value_column, key_value,
+           count(DISTINCT value) AS value_count, first(value ORDER BY copies DESC, value) AS usual_value,
+           count(*) AS row_count, count(*) - max(copies) AS conflicting_rows
+    FROM (SELECT {key} AS key_value, {value}::VARCHAR AS value, count(*) OVER (PARTITION BY {key}, {value}) AS copies
+          FROM {feed.name} WHERE {key} IS NOT NULL AND {value} IS NOT NULL)
+    GROUP BY key_value HAVING value_count > 1"""
+    for feed, pairs in DEPENDENCIES.items()
+    for key, value in pairs
+)
+
+
+def _with_cents(table: str, typed_columns: str, *amounts: str) -> str:
+    cents = ", ".join(f"{grouped_number(f'{table}.{name}', scale=2)} AS exact_{name}" for name in amounts)
+    replaced = ", ".join(f"exact_{name} AS {name}" for name in amounts)
+    return f"SELECT * REPLACE ({replaced}) FROM (SELECT {typed_columns}, {cents} FROM {table})"
+
+
+PRODUCT_ROUNDING_IMPACT_SQL = query(
+    MART_STEPS
+    | {
+        "exact_details": _with_cents("india_order_details", TYPED_DETAIL, "amount", "profit"),
+        "exact_usa": _with_cents("usa_orders", TYPED_USA, "sales", "profit"),
+        "exact_uk": _with_cents("uk_orders", TYPED_UK, "unit_price"),
+        "exact_fact": f"""
+            SELECT DISTINCT * EXCLUDE (feed)
+            FROM ({conformed("raw_headers", "exact_details", "exact_usa", "exact_uk")})""",
+        "exact_reporting": reporting("exact_fact"),
+    },
+    f"""
+    SELECT exact.country, exact.product_id, exact.product_name,
+           rounded.total_sales::DECIMAL(38,2) AS total_sales_before, exact.total_sales AS total_sales_after,
+           rounded.product_rank AS product_rank_before, exact.product_rank AS product_rank_after
+    FROM top_products_by_revenue rounded
+    JOIN ({product_ranking("exact_reporting")}) exact ON {same_product("rounded", "exact")}
+    WHERE total_sales_before IS DISTINCT FROM total_sales_after OR product_rank_before != product_rank_after""",
+)

@@ -13,13 +13,14 @@ from tillhouse.incremental import queries as incremental
 from tillhouse.models import queries as models
 from tillhouse.plans import queries as plans
 from tillhouse.products import queries as products
+from tillhouse.quality import queries as quality
 from tillhouse.refresh import queries as refresh
 from tillhouse.reports import queries as reports
 from tillhouse.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_WAREHOUSE_JOBS = (plans, refresh, deliveries, incremental, streaming, dimensions)
+_WAREHOUSE_JOBS = (plans, refresh, deliveries, incremental, streaming, quality, dimensions)
 _ANALYSES = (audits, reports, estimates, products, models)
 
 QUERIES: dict[str, Query] = {

@@ -12,21 +12,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import QUERIES
-from tillhouse.incremental import backfill, fact_load, mart_updates, usa_changes
+from tillhouse.incremental import backfill, fact_load, mart_updates, usa_changes, withdrawals
+from tillhouse.operators.differences import keyed_differences
+from tillhouse.plans.marts import MART_KEYS
 from tillhouse.plans.sales_data import StoredSalesData, open_sales
+from tillhouse.quality import gate
 from tillhouse.refresh import stages, verification
 from tillhouse.runtime import build_session, checkpointed
 from tillhouse.sources import feeds, views
-from tillhouse.sources.source_files import SourceFiles, read_later_input
-from tillhouse.sources.warehouse import STAGING, Warehouse
-from tillhouse.streaming.inputs import DEFAULT_FILES_PER_BATCH, arriving_files
+from tillhouse.sources.source_files import SourceFiles, export_feeds, read_later_input
+from tillhouse.sources.warehouse import CURATED, LOAD_TIME, STAGING, Warehouse
+from tillhouse.streaming.inputs import DEFAULT_FILES_PER_BATCH, arriving_file_names, arriving_files, lines_of_files
 from tillhouse.streaming.jobs import STREAMING_JOBS
+from tillhouse.streaming.loads import ingest_uk_files
 from tillhouse.streaming.sinks import StreamRunner
 
 logger = logging.getLogger(__name__)
 
 _LATER_INPUTS = {table.name: table for table in feeds.LATER_INPUTS}
 _STREAMING_JOBS = {job.name: job for job in STREAMING_JOBS}
+_DATA_HELP = "a refreshed warehouse, or a folder with one <table>.parquet per input"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -74,9 +79,28 @@ def refresh(given: Namespace) -> int:
 
 def verify(given: Namespace) -> int:
     """Check counts and sales from layer to layer; the exit status is 1 if a check fails."""
-    checks = checkpointed(verification.verify_warehouse(_warehouse(given)))
-    checks.orderBy("layer", "table_name").show(truncate=False)
-    return 0 if checks.where("NOT passed").isEmpty() else 1
+    return _verdict(verification.verify_warehouse(_warehouse(given)), "layer", "table_name")
+
+
+def check(given: Namespace) -> int:
+    """Check the order lines against the quality rules; the exit status is 1 if a rule fails."""
+    return _verdict(gate.check_rules(StoredSalesData(_warehouse(given)).lines()), "feed", "rule")
+
+
+def diff(given: Namespace) -> None:
+    """Show the rows of a mart that its last load changed, for review before they are published."""
+    table = _warehouse(given).table(CURATED, given.mart)
+    current = table.version()
+    earlier = table.version(given.since or max(current.number - 1, 1))
+    before, after = (table.read(version).drop(LOAD_TIME) for version in (earlier, current))
+    _deliver(keyed_differences(before, after, MART_KEYS[given.mart]), given)
+
+
+def export(given: Namespace) -> None:
+    """Write the five feeds as a new source folder, from which another warehouse can be refreshed."""
+    spark = _session(given)
+    for name in sorted(export_feeds(spark, open_sales(spark, given.data).table, given.source).multiline):
+        logger.warning("%s has line breaks in quoted fields; load it with --multiline %s", name, name)
 
 
 def stage(given: Namespace) -> None:
@@ -94,6 +118,14 @@ def load_deliveries(given: Namespace) -> None:
     mart_updates.update_all_marts(warehouse, _options(given))
 
 
+def withdraw(given: Namespace) -> None:
+    """Take delivered files back out of the raw layer and the fact, and update the marts."""
+    warehouse = _warehouse(given)
+    files = withdrawals.damaged_files(warehouse) if given.damaged else withdrawals.files_like(given.like, warehouse)
+    logger.info("removed %d rows from the fact", withdrawals.withdraw_files(files, warehouse).count())
+    mart_updates.update_all_marts(warehouse, _options(given))
+
+
 def apply_changes(given: Namespace) -> None:
     """Apply the staged USA change log to the raw layer and the fact, and update the marts."""
     warehouse = _warehouse(given)
@@ -113,6 +145,13 @@ def stream(given: Namespace) -> None:
     job.start(streams, at_rest, StreamRunner(warehouse, given.every)).awaitTermination()
 
 
+def stream_csv(given: Namespace) -> None:
+    """Load the UK CSV files that arrive in a folder into the raw layer, setting bad records aside."""
+    warehouse = _warehouse(given)
+    names = arriving_file_names(warehouse.spark, given.inbox, given.files_per_batch)
+    ingest_uk_files(names, StreamRunner(warehouse, given.every), lines_of_files).awaitTermination()
+
+
 def compact(given: Namespace) -> None:
     """Rewrite tables that lie in many pieces, and print the folders that are no longer needed."""
     for table in _warehouse(given).tables():
@@ -165,6 +204,12 @@ def _options(given: Namespace) -> stages.RefreshOptions:
     )
 
 
+def _verdict(checks: DataFrame, *order: str) -> int:
+    checks = checkpointed(checks)
+    checks.orderBy(*order).show(checks.count(), truncate=False)
+    return 0 if checks.where("NOT passed").isEmpty() else 1
+
+
 def _deliver(rows: DataFrame, given: Namespace) -> None:
     if given.output:
         rows.write.parquet(given.output)
@@ -183,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    source, warehouse, options, output = _shared_arguments()
+    source, warehouse, options, output, pace = _shared_arguments()
     command(setup, warehouse)
     command(refresh, source, warehouse, options)
     command(load_raw, source, warehouse, options)
@@ -191,6 +236,10 @@ def _parser() -> argparse.ArgumentParser:
     command(load_curated, warehouse, options)
     command(load_lines, warehouse)
     command(verify, warehouse)
+    command(check, warehouse)
+    comparing = command(diff, warehouse, output)
+    comparing.add_argument("mart", choices=MART_KEYS)
+    comparing.add_argument("--since", type=int, metavar="VERSION", help="compare with this version, not the last")
     command(publish, warehouse).add_argument("--schema", default="curated", help="the catalog schema of the views")
 
     staging = command(stage, warehouse)
@@ -198,25 +247,31 @@ def _parser() -> argparse.ArgumentParser:
     staging.add_argument("path", help="a file, or a folder of files")
     command(load_deliveries, warehouse, options)
     command(apply_changes, warehouse, options)
+    files = command(withdraw, warehouse, options).add_mutually_exclusive_group(required=True)
+    files.add_argument("--like", metavar="PATTERN", help="the files whose path matches this SQL LIKE pattern")
+    files.add_argument("--damaged", action="store_true", help="the files with a record in quarantine")
 
-    streaming = command(stream, warehouse)
+    streaming = command(stream, warehouse, pace)
     streaming.add_argument("job", choices=_STREAMING_JOBS)
     streaming.add_argument("inbox", help="a folder with a subfolder for each streamed input, such as uk_orders")
     streaming.add_argument("--at-rest", metavar="DATA", help="where the other inputs lie, if not in the warehouse")
-    streaming.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or so")
-    streaming.add_argument("--files-per-batch", type=int, default=DEFAULT_FILES_PER_BATCH)
+    command(stream_csv, warehouse, pace).add_argument("inbox", help="the folder in which the files arrive")
+
     command(compact, warehouse).add_argument("--keep-versions", type=int, default=2)
+    exporting = command(export)
+    exporting.add_argument("data", help=_DATA_HELP)
+    exporting.add_argument("source", help="the source folder to create")
 
     command(sql, warehouse, output).add_argument("statement")
     named = command(query, output)
     named.add_argument("name", choices=QUERIES, metavar="name", help="see the queries command")
-    named.add_argument("data", help="a refreshed warehouse, or a folder with one <table>.parquet per input")
+    named.add_argument("data", help=_DATA_HELP)
     command(queries)
     return parser
 
 
 def _shared_arguments() -> list[argparse.ArgumentParser]:
-    source, warehouse, options, output = groups = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
+    source, warehouse, options, output, pace = groups = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
     source.add_argument("source", help="the folder in which the regions put their files")
     source.add_argument(
         "--multiline",
@@ -232,4 +287,6 @@ def _shared_arguments() -> list[argparse.ArgumentParser]:
     options.add_argument("--unknown-sales-last", action="store_true", help="rank products with null sales last")
     output.add_argument("--output", metavar="PATH", help="write the whole result to this new Parquet folder")
     output.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output")
+    pace.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or so")
+    pace.add_argument("--files-per-batch", type=int, default=DEFAULT_FILES_PER_BATCH)
     return groups

@@ -14,22 +14,27 @@ logger = logging.getLogger(__name__)
 
 
 def staged_table(warehouse: Warehouse, delivery: Delivery) -> Table:
+    """Where a delivery's accepted records are staged."""
     return warehouse.table(STAGING, f"delivered_{delivery.feed.name}")
 
 
 def refused_files_table(warehouse: Warehouse, delivery: Delivery) -> Table:
+    """Where the files that a staging load refused are listed."""
     return warehouse.table(STAGING, f"refused_{delivery.feed.name}_files")
 
 
 def typed_table_name(delivery: Delivery) -> str:
+    """The name of ``typed_table``, which is apart from the table that a refresh replaces."""
     return f"delivered_{raw_table_of(delivery.feed).name}"
 
 
 def typed_table(warehouse: Warehouse, delivery: Delivery) -> Table:
+    """Where a delivery's good records are kept, typed as in the raw layer."""
     return warehouse.table(RAW, typed_table_name(delivery))
 
 
 def quarantine_table(warehouse: Warehouse, delivery: Delivery) -> Table:
+    """Where a delivery's bad records are kept, as they came."""
     return warehouse.table(RAW, f"quarantined_{delivery.feed.name}")
 
 

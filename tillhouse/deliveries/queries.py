@@ -15,37 +15,58 @@ def _staged(spark: SparkSession, data_dir: str, delivery: Delivery) -> DataFrame
 
 
 def csv_load_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the delivered UK files, skipping malformed records."""
+    """Stage the delivered UK files, skipping malformed records.
+
+    Most UK files have a few bad records, so refusing those files would lose most of the feed.
+    """
     return _staged(spark, data_dir, UK_ORDERS_CSV)
 
 
 def csv_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the delivered India line files, refusing each one that has a malformed record."""
+    """Stage the delivered India line files, refusing each one that has a malformed record.
+
+    Half a file would leave orders incomplete, so a file is loaded whole or sent again.
+    """
     return _staged(spark, data_dir, INDIA_DETAILS_CSV)
 
 
 def csv_load_dated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the delivered India header files, refusing each one with a malformed record or a bad date."""
+    """Stage the delivered India header files, refusing each one with a malformed record or a bad date.
+
+    A header dates all the lines of its order, so a file that gets one wrong is not trusted.
+    """
     return _staged(spark, data_dir, INDIA_ORDERS_CSV)
 
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records, loaded rows, first error and status of every delivered file."""
+    """Records, loaded rows, first error and status of every delivered file.
+
+    It tells a sender which file to correct, and at which line to start.
+    """
     return records.load_report(open_sales(spark, data_dir).deliveries())
 
 
 def uk_delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered UK records into the raw layer, and return those that were set aside."""
+    """Load the delivered UK records into the raw layer, and return those that were set aside.
+
+    One impossible time then costs one record, which can be corrected, instead of the whole load.
+    """
     warehouse = Warehouse.scratch(spark)
     loads.load_with_quarantine(open_sales(spark, data_dir).table(UK_ORDERS_CSV), UK_ORDERS_CSV, warehouse)
     return loads.quarantine_table(warehouse, UK_ORDERS_CSV).rows()
 
 
 def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered files that only repeat another file, each with its original."""
+    """Delivered files that only repeat another file, each with its original.
+
+    Senders retry under new names, and the raw layer would hold those records twice.
+    """
     return resends.resent_files(open_sales(spark, data_dir).deliveries())
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many months after their order new India headers and UK lines are delivered."""
+    """How many months after their order new India headers and UK lines are delivered.
+
+    It shows how long a month has to stay open before its figures stop moving.
+    """
     return lateness.lateness(open_sales(spark, data_dir).table)

@@ -9,23 +9,35 @@ from tillhouse.sources.warehouse import CURATED, Warehouse
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return one name and category for each USA and UK product."""
+    """Store and return one name and category for each USA and UK product.
+
+    Spelling variants and renames otherwise split a product over several rows of a report.
+    """
     dimension = products.product_dimension(open_sales(spark, data_dir).retail_lines())
     return Warehouse.scratch(spark).store(CURATED, products.PRODUCT_TABLE, dimension)
 
 
 def uk_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods during which each UK product sold at one price."""
+    """The periods during which each UK product sold at one price.
+
+    The feed comes without a price list, so the invoices are the only record of price changes.
+    """
     return products.price_history(open_sales(spark, data_dir).lines("uk"))
 
 
 def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the order lines as a star schema, and return each dimension member with its totals."""
+    """Store the order lines as a star schema, and return each dimension member with its totals.
+
+    Dashboard tools join on small numeric keys, and their saved filters need those keys to stay the same.
+    """
     warehouse = Warehouse.scratch(spark)
     star_schema.load_star_schema(open_sales(spark, data_dir).lines(), warehouse)
     return star_schema.member_totals(warehouse)
 
 
 def india_customer_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each India order with the customer that its name and place point to."""
+    """Each India order with the customer that its name and place point to.
+
+    India sends no customer id, so repeat business cannot be counted without this.
+    """
     return india_customers.resolve_customers(open_sales(spark, data_dir).table(INDIA_ORDERS))

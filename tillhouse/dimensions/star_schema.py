@@ -1,17 +1,24 @@
-"""The order lines as a star schema whose surrogate keys never change."""
+"""The order lines as a star schema whose surrogate keys never change.
+
+A member's key is a hash of its natural key, so each line works out its own keys and the line table is
+written without being shuffled against three dimensions. The rare member whose hash is already taken
+draws another, and only those few are looked up.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe, union_all
+from tillhouse.operators.joins import broadcast_if_small, join_null_safe, union_all
 from tillhouse.plans.order_lines import TOTAL
-from tillhouse.runtime import map_concurrently
+from tillhouse.runtime import checkpointed, map_concurrently
 from tillhouse.sources.warehouse import CURATED, Table, Warehouse, stamped
 
 LINE_TABLE = "star_order_line"
 
+_MAX_ATTEMPTS = 32
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -24,6 +31,11 @@ class Dimension:
     def key(self) -> str:
         return f"{self.name}_key"
 
+    def hashed_key(self, key_bits: int, attempt: int = 0) -> Column:
+        """The key that a member tries for. The hash skips nulls, so it is also told where they are."""
+        parts = (part for name in self.natural_key for part in (F.isnull(name), F.col(name)))
+        return F.shiftrightunsigned(F.xxhash64(F.lit(attempt), *parts), 64 - key_bits)
+
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(CURATED, f"star_{self.name}")
 
@@ -35,28 +47,41 @@ DIMENSIONS = (
 )
 
 
-def load_star_schema(lines: DataFrame, warehouse: Warehouse) -> None:
+def load_star_schema(lines: DataFrame, warehouse: Warehouse, key_bits: int = 53) -> None:
     """Add the lines' new members to the three dimensions, and replace the line table.
 
-    Members are only ever added, so the keys of an earlier load, and its line table, stay valid.
+    Members are only ever added, so the keys of an earlier load, and its line table, stay valid. Keys of
+    up to 53 bits survive dashboard tools that hold every number as a double.
     """
-    map_concurrently(warehouse.spark, lambda dimension: _add_members(lines, dimension, warehouse), DIMENSIONS)
+
+    def displaced_members(dimension: Dimension) -> DataFrame:
+        table = dimension.table(warehouse)
+        _add_members(lines, dimension, table, key_bits)
+        return broadcast_if_small(table.rows().where(F.col(dimension.key) != dimension.hashed_key(key_bits)))
+
     keyed = lines
-    for dimension in DIMENSIONS:
-        # Guests, India's unnamed product and the home market are hot members; these joins can split them.
-        keyed = join_null_safe(keyed, dimension.table(warehouse).rows(), dimension.natural_key)
+    for dimension, displaced in zip(DIMENSIONS, map_concurrently(warehouse.spark, displaced_members, DIMENSIONS)):
+        key = F.coalesce(dimension.key, dimension.hashed_key(key_bits))
+        keyed = join_null_safe(keyed, displaced, dimension.natural_key, "left").withColumn(dimension.key, key)
     natural_keys = {name for dimension in DIMENSIONS for name in dimension.natural_key}
     warehouse.store(CURATED, LINE_TABLE, keyed.drop(*natural_keys))
 
 
-def _add_members(lines: DataFrame, dimension: Dimension, warehouse: Warehouse) -> None:
-    """Keys have gaps, because each task numbers its own members above the highest key in use."""
-    table = dimension.table(warehouse)
-    members, highest_key = lines.select(*dimension.natural_key).distinct(), 0
-    if table.exists():
-        members = join_null_safe(members, table.rows(), dimension.natural_key, "left").where(F.isnull(dimension.key))
-        highest_key = table.read().agg(F.max(dimension.key)).first()[0] or 0
-    table.append(stamped(members.withColumn(dimension.key, F.monotonically_increasing_id() + highest_key + 1)))
+def _add_members(lines: DataFrame, dimension: Dimension, table: Table, key_bits: int) -> None:
+    """A key stays with its stored owner or else goes to its lowest claimant; the others try again."""
+    waiting = lines.select(*dimension.natural_key).distinct()
+    table.create_if_absent(stamped(waiting.withColumn(dimension.key, dimension.hashed_key(key_bits))).schema)
+    waiting = join_null_safe(waiting, table.rows(), dimension.natural_key, "left").where(F.isnull(dimension.key))
+    claimants = Window.partitionBy(dimension.key).orderBy("is_new", *dimension.natural_key)
+    for attempt in range(_MAX_ATTEMPTS):
+        claims = waiting.withColumns({dimension.key: dimension.hashed_key(key_bits, attempt), "is_new": F.lit(True)})
+        contest = claims.unionByName(table.rows().withColumn("is_new", F.lit(False)))
+        decided = checkpointed(contest.withColumn("wins", F.row_number().over(claimants) == 1).where("is_new"))
+        table.append(stamped(decided.where("wins").drop("is_new", "wins")))
+        waiting = decided.where("NOT wins").drop("wins")
+        if waiting.isEmpty():
+            return
+    raise OverflowError(f"the {dimension.name} dimension has outgrown keys of {key_bits} bits")
 
 
 def member_totals(warehouse: Warehouse) -> DataFrame:

@@ -8,21 +8,33 @@ from tillhouse.sources.warehouse import CURATED, Warehouse
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct customers and orders per month, year and all time, from stored monthly sketches."""
+    """Distinct customers and orders per month, year and all time, from stored monthly sketches.
+
+    Exact distinct counts need the lines again for every period; sketches combine without them.
+    """
     monthly = sketches.monthly_sketches(open_sales(spark, data_dir).retail_lines())
     return sketches.distinct_counts(Warehouse.scratch(spark).store(CURATED, sketches.SKETCH_TABLE, monthly))
 
 
 def approx_line_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of line amounts per feed and category."""
+    """Estimated percentiles of line amounts per feed and category.
+
+    A dashboard gets the spread of amounts from one scan, without sorting the lines.
+    """
     return sketches.amount_quantiles(open_sales(spark, data_dir).lines())
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that appear on at least 0.2% of their feed's lines."""
+    """The products that appear on at least 0.2% of their feed's lines.
+
+    It finds the staples, and the hot keys, without keeping a count for the whole long tail.
+    """
     return sketches.frequent_products(open_sales(spark, data_dir).retail_lines())
 
 
 def audit_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random 1% of the orders of every feed and country."""
+    """A repeatable random 1% of the orders of every feed and country.
+
+    Auditors get whole orders from even the smallest market, and the same ones if they ask again.
+    """
     return sampling.sample_orders(open_sales(spark, data_dir).lines())

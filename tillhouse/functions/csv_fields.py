@@ -7,6 +7,8 @@ trace, so it cannot tell which records to refuse; these expressions can.
 """
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ def split_tokens(record: Column) -> Column:
 
 def has_broken_quoting(record: Column, tokens: Column) -> Column:
     """Whether ``split_tokens`` stopped before the end of the record."""
-    return F.concat_ws(",", tokens) != record
+    return record.contains('"') & (F.concat_ws(",", tokens) != record)
 
 
 def token_value(token: Column) -> Column:
@@ -40,6 +42,12 @@ def token_value(token: Column) -> Column:
 
 def format_record(values: Iterable[Column]) -> Column:
     """A record from which ``split_tokens`` and ``token_value`` recover exactly these values."""
-    quote, doubled, nothing = F.lit('"'), F.lit('""'), F.lit("")
-    quoted = (F.concat(quote, F.replace(value, quote, doubled), quote) for value in values)
-    return F.concat_ws(",", *(F.coalesce(token, nothing) for token in quoted))
+    return F.concat_ws(",", *map(_token_for, values))
+
+
+def _token_for(value: Column) -> Column:
+    """Quotes go only where they are needed, because a record without any is much faster to split."""
+    needs_quotes = reduce(or_, map(value.contains, '",\r\n'), value.isin(*_NULL_TOKENS))
+    quote = F.lit('"')
+    quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
+    return F.when(value.isNull(), "").when(needs_quotes, quoted).otherwise(value)

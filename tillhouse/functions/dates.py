@@ -11,14 +11,17 @@ _MONTH_LABEL = r"^ *+([A-Za-z]{3})-(\d\d) *+\z"
 
 def read_day_first_date(text: Column) -> Column:
     """``3-5-2023`` or ``03-05-2023`` as 3 May 2023; null for other text and impossible days."""
-    iso = F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1")
-    return F.when(text.rlike(_DAY_FIRST_DATE), iso.try_cast("date"))
+    return _rearranged(text, _DAY_FIRST_DATE, "$3-$2-$1").try_cast("date")
 
 
 def read_month_first_time(text: Column) -> Column:
     """``4/1/2022 9:05`` as 1 April 2022, 09:05, without a zone; null for anything else."""
-    iso = F.regexp_replace(text, _MONTH_FIRST_TIME, "$3-$1-$2 $4")
-    return F.when(text.rlike(_MONTH_FIRST_TIME), iso.try_cast("timestamp_ntz"))
+    return _rearranged(text, _MONTH_FIRST_TIME, "$3-$1-$2 $4").try_cast("timestamp_ntz")
+
+
+def _rearranged(text: Column, pattern: str, template: str) -> Column:
+    """Check and reorder in one match. Other text leaves only the template's separators, which no cast accepts."""
+    return F.regexp_replace(text, f"{pattern}|(?s:.+)", template)
 
 
 def read_month_label(text: Column) -> Column:

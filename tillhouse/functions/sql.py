@@ -27,3 +27,7 @@ def day_first_date(text: str) -> str:
 def month_first_time(text: str) -> str:
     pattern = " *[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2} *"
     return f"if(regexp_full_match({text}, '{pattern}'), try_strptime(trim({text}), '%m/%d/%Y %H:%M'), NULL)"
+
+
+def serial_number(identifier: str) -> str:
+    return f"TRY_CAST(regexp_extract({identifier}, '(?:^|[^0-9])([0-9]{{1,18}}) *$', 1) AS BIGINT)"

@@ -1,4 +1,4 @@
-"""Comparing names loosely."""
+"""Comparing names and ids loosely."""
 
 import unicodedata
 
@@ -22,3 +22,8 @@ def folded(text: Column) -> Column:
     """Only the letters and digits of ``text``, without case or accents; null if there are none."""
     plain = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     return F.nullif(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{Nd}]|\p{InCombiningDiacriticalMarks}", ""), F.lit(""))
+
+
+def serial_number(identifier: Column) -> Column:
+    """The number with which an id such as ``IN-1002220`` ends; null without one of at most 18 digits."""
+    return F.nullif(F.regexp_extract(identifier, r"(?<!\d)(\d{1,18}+) *+\z", 1), F.lit("")).cast("bigint")

@@ -6,7 +6,7 @@ change log that lie beside them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental import backfill, fact_load, mart_updates, restatements, usa_changes
+from tillhouse.incremental import backfill, fact_load, mart_updates, restatements, usa_changes, withdrawals
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans import raw
 from tillhouse.plans.sales_data import open_sales
@@ -17,13 +17,19 @@ from tillhouse.sources.warehouse import CURATED, RAW, TRANSFORMED, Warehouse
 
 
 def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the delivered files into the stored fact, and return the rows that they add."""
+    """Merge the delivered files into the stored fact, and return the rows that they add.
+
+    A day's files are a sliver of the fact, so they should not cost a full refresh.
+    """
     sales = open_sales(spark, data_dir)
     return fact_load.load_deliveries(sales.deliveries(), trial.with_fact(sales))
 
 
 def monthly_trend_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the stored monthly mart for the delivered files, and return the figures that changed."""
+    """Update the stored monthly mart for the delivered files, and return the figures that changed.
+
+    Late rows change months that were already reported, and their readers need to know which.
+    """
     sales, mart = open_sales(spark, data_dir), mart_updates.MONTHLY_SALES_TREND
     warehouse = trial.with_fact(sales)
     mart_updates.build_mart(warehouse, mart)
@@ -31,8 +37,37 @@ def monthly_trend_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_updates.update_mart(warehouse, mart)
 
 
+def product_ranking_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the stored product ranking for the delivered files, and return it with each previous rank.
+
+    Late sales reorder the ranking, and this finds the new order without summing the whole fact again.
+    """
+    sales, mart = open_sales(spark, data_dir), mart_updates.PRODUCT_RANKING
+    warehouse = trial.with_fact(sales)
+    mart_updates.build_mart(warehouse, mart)
+    table = warehouse.table(CURATED, mart.name)
+    before = table.rows().selectExpr(*mart.keys, "product_rank AS previous_rank")
+    fact_load.load_deliveries(sales.deliveries(), warehouse)
+    mart_updates.update_product_ranking(warehouse)
+    return join_null_safe(table.rows(), before, mart.keys, "left")
+
+
+def damaged_file_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries, take back each file that had a bad record, and return the fact rows that go.
+
+    A region can then send those files again, corrected, without their first version staying in the totals.
+    """
+    sales = open_sales(spark, data_dir)
+    warehouse = trial.with_fact(sales)
+    fact_load.load_deliveries(sales.deliveries(), warehouse)
+    return withdrawals.withdraw_files(withdrawals.damaged_files(warehouse), warehouse)
+
+
 def usa_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the change log to the stored raw USA table, and return the whole table."""
+    """Apply the change log to the stored raw USA table, and return the whole table.
+
+    The USA corrects and deletes lines through a log instead of sending its feed again.
+    """
     sales = open_sales(spark, data_dir)
     warehouse = trial.with_raw_tables(sales, [raw.USA_SALES])
     usa_changes.merge_changes(sales.table(USA_ORDER_CHANGES), warehouse)
@@ -40,13 +75,19 @@ def usa_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usa_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return every version of each line in the change log."""
+    """Store and return every version of each line in the change log.
+
+    The raw table has only the latest state; this says what a line looked like at any time.
+    """
     history = usa_changes.line_history(open_sales(spark, data_dir).table(USA_ORDER_CHANGES))
     return Warehouse.scratch(spark).store(TRANSFORMED, usa_changes.HISTORY_TABLE, history)
 
 
 def fact_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the fact months that the change log alters, and return what happened to every month."""
+    """Rewrite the fact months that the change log alters, and return what happened to every month.
+
+    Corrections touch few months, so the files of all the others can stay as they are.
+    """
     sales = open_sales(spark, data_dir)
     warehouse = trial.with_fact(sales, by_month=True)
     usa_changes.merge_changes(sales.table(USA_ORDER_CHANGES), warehouse)
@@ -54,7 +95,10 @@ def fact_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_performance_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the change log through to the stored category mart, and return it beside its old figures."""
+    """Carry the change log through to the stored category mart, and return it beside its old figures.
+
+    Corrections also move and remove sales, so the mart cannot be kept right by adding alone.
+    """
     sales, mart = open_sales(spark, data_dir), mart_updates.CATEGORY_PERFORMANCE
     warehouse = trial.with_fact(sales, by_month=True)
     run_concurrently(
@@ -70,6 +114,9 @@ def category_performance_maintenance(spark: SparkSession, data_dir: str) -> Data
 
 
 def usa_monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's USA lines and sales as they stood after every day of corrections that moved them."""
+    """Each month's USA lines and sales as they stood after every day of corrections that moved them.
+
+    It explains why a figure that was reported last week differs from today's.
+    """
     sales = open_sales(spark, data_dir)
     return restatements.monthly_restatements(sales.table(USA_ORDERS), sales.table(USA_ORDER_CHANGES))

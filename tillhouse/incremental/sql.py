@@ -10,16 +10,20 @@ from tillhouse.plans.sql import (
     TYPED_USA,
     category_totals,
     conformed,
+    product_ranking,
     reporting,
+    same_product,
 )
 
+_HAS_READABLE_NUMBERS = f"""
+    (amount IS NULL) = ({grouped_number("amount")} IS NULL)
+    AND (profit IS NULL) = ({grouped_number("profit")} IS NULL)
+    AND (quantity IS NULL) = ({number("quantity")} IS NULL)"""
+
 _DELIVERED_STEPS = MART_STEPS | RECORD_STEPS | {
     "all_headers": f"FROM raw_headers UNION ALL SELECT {TYPED_HEADER} FROM loaded_headers",
     "all_details": f"""
-        FROM raw_details UNION ALL SELECT {TYPED_DETAIL} FROM loaded_details
-        WHERE (amount IS NULL) = ({grouped_number("amount")} IS NULL)
-          AND (profit IS NULL) = ({grouped_number("profit")} IS NULL)
-          AND (quantity IS NULL) = ({number("quantity")} IS NULL)""",
+        FROM raw_details UNION ALL SELECT {TYPED_DETAIL} FROM loaded_details WHERE {_HAS_READABLE_NUMBERS}""",
     "all_uk": "FROM raw_uk UNION ALL SELECT * EXCLUDE (file_name, line_no) FROM typed_uk",
     "new_fact": f"SELECT DISTINCT * EXCLUDE (feed) FROM ({conformed('all_headers', 'all_details', uk='all_uk')})",
     "added": "FROM new_fact EXCEPT FROM fact",
@@ -56,6 +60,27 @@ MONTHLY_TREND_RESTATEMENT_SQL = query(
           AND a.country IS NOT DISTINCT FROM old.country""",
 )
 
+PRODUCT_RANKING_MAINTENANCE_SQL = query(
+    _DELIVERED_STEPS | {"new_reporting": reporting("new_fact")},
+    f"""
+    SELECT rebuilt.*, old.product_rank AS previous_rank
+    FROM ({product_ranking("new_reporting")}) rebuilt
+    LEFT JOIN top_products_by_revenue old ON {same_product("rebuilt", "old")}""",
+)
+
+DAMAGED_FILE_WITHDRAWAL_SQL = query(
+    _DELIVERED_STEPS
+    | {
+        "sound_details": f"""
+            FROM raw_details UNION ALL SELECT {TYPED_DETAIL} FROM loaded_details
+            WHERE file_name NOT IN (SELECT file_name FROM loaded_details WHERE NOT ({_HAS_READABLE_NUMBERS}))""",
+        "sound_uk": """
+            FROM raw_uk UNION ALL SELECT * EXCLUDE (file_name, line_no) FROM typed_uk
+            WHERE file_name NOT IN (SELECT file_name FROM timed_uk_records WHERE fault IS NOT NULL)""",
+    },
+    f"FROM new_fact EXCEPT SELECT * EXCLUDE (feed) FROM ({conformed('all_headers', 'sound_details', uk='sound_uk')})",
+)
+
 USA_CHANGES_MERGE_SQL = query(_CORRECTED_STEPS, "SELECT * FROM merged_usa")
 
 FACT_MONTH_BACKFILL_SQL = query(

@@ -8,40 +8,64 @@ from tillhouse.plans.sales_data import open_sales
 
 
 def uk_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for every named product, learned from the names of USA products."""
+    """A category for every named product, learned from the names of USA products.
+
+    The UK feed has no categories, which leaves the largest feed out of every category report.
+    """
     return categories.predict_categories(products.product_dimension(open_sales(spark, data_dir).retail_lines()))
 
 
 def usa_profit_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted profit for every USA sale, including those whose profit is missing."""
+    """A predicted profit for every USA sale, including those whose profit is missing.
+
+    A line with sales but no profit lowers the margin of every group that it falls in.
+    """
     return profit.estimate_profit(open_sales(spark, data_dir).lines("usa"))
 
 
 def uk_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the quantity ordered of each UK product responds to its price."""
+    """How the quantity ordered of each UK product responds to its price.
+
+    It shows where a higher price would cost little volume.
+    """
     return elasticity.price_elasticity(open_sales(spark, data_dir).lines("uk"))
 
 
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six months of forecast sales per feed and country, and a backtest on the last six."""
+    """Six months of forecast sales per feed and country, and a backtest on the last six.
+
+    The backtest shows how far each country's forecast can be trusted.
+    """
     return forecast.forecast_sales(open_sales(spark, data_dir).lines())
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's customers in five segments of similar buying behaviour."""
+    """Each feed's customers in five segments of similar buying behaviour.
+
+    Five groups are few enough for each to get a campaign of its own.
+    """
     return segments.segment_customers(open_sales(spark, data_dir).retail_lines())
 
 
 def customer_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that each customer buys nothing in the six months from October 2024."""
+    """The probability that each customer buys nothing in the six months from October 2024.
+
+    Offers can then go to those at risk. What really happened is listed beside each score, to judge it by.
+    """
     return churn.churn_scores(open_sales(spark, data_dir).retail_lines())
 
 
 def uk_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten products for each UK customer that they had not bought before 2025."""
+    """Ten products for each UK customer that they had not bought before 2025.
+
+    Later purchases are held back, so that the lists can be scored against them.
+    """
     return recommendations.recommend_products(open_sales(spark, data_dir).lines("uk"))
 
 
 def unusual_order_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All orders, ranked by how unusual they are for their customer and their feed."""
+    """All orders, ranked by how unusual they are for their customer and their feed.
+
+    Only a few orders can be checked by hand, and these are the ones to start with.
+    """
     return unusual_orders.rank_unusual_orders(open_sales(spark, data_dir).lines())

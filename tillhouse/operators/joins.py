@@ -1,14 +1,18 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.runtime import checkpointed
 
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+
+# The most that a value takes in a Spark row, apart from the bytes of a text.
+_BYTES_PER_VALUE = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,23 +39,37 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return join_null_safe(rows, known, keys, how)
 
 
-def broadcast_if_small(narrow: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a frame of short rows and mark it for broadcast; a larger one is left to a shuffle join."""
-    counted = checkpointed(narrow)
-    return F.broadcast(counted) if counted.count() <= max_rows else counted
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether a frame of texts, numbers and dates is fit to broadcast. It should be cheap to read."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
+    return rows.agg(sum_or_zero(row_bytes)).first()[0] <= max_bytes
 
 
-def absent_from(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """The ``rows`` whose ``keys`` are not in the much larger ``stored``, nulls being equal.
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a frame for broadcast if it ``is_small``; a larger one is left to a shuffle join."""
+    return F.broadcast(rows) if is_small(rows, max_bytes) else rows
+
+
+def key_filter(
+    rows: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter that spares a large table the shuffle of rows that cannot match ``rows`` on ``keys``.
 
-    An anti join shuffles all of ``stored``. While ``rows`` is small enough, its key hashes are broadcast
-    first, so that only likely matches leave the scan. The keys themselves still decide.
+    It broadcasts the hashes of the keys, nulls being equal, so it lets every match and hardly anything
+    else leave the scan. If there are too many hashes, it lets everything through.
     """
+    hashes = rows.select(F.xxhash64(*keys).alias("_key_hash"))
+    if not is_small(hashes, max_bytes):
+        return lambda table: table
+    return lambda table: table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+
+
+def absent_from(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The ``rows`` whose ``keys`` are not in the much larger ``stored``, nulls being equal."""
     rows = checkpointed(rows)
-    stored = stored.select(*keys)
-    if rows.count() <= max_broadcast_rows:
-        hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("_key_hash")))
-        stored = stored.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
-    return join_null_safe(rows, stored, keys, "left_anti")
+    # An anti join cannot split its right side, so copies are merged before they reach it.
+    likely_matches = stored.select(*keys).transform(key_filter(rows, keys, max_bytes)).distinct()
+    return join_null_safe(rows, likely_matches, keys, "left_anti")

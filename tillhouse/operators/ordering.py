@@ -11,9 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import checkpointed, written
 
 _GROUP, _SLICE, _POSITION = "_group", "_slice", "_position"
+# A slice has at most 2^18 rows. Many small ones spread evenly over the tasks, where a few large ones collide.
+_SLICE_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,23 @@ def running_sum(value: Column) -> SlicedFunction:
     )
 
 
+def running_max(value: Column) -> SlicedFunction:
+    """The greatest non-null ``value`` over the group's rows up to and including this one."""
+    return SlicedFunction(
+        F.max(value),
+        lambda maxima, slices: F.max(maxima).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
+        lambda earlier, rows: F.greatest(earlier, F.max(value).over(rows.rowsBetween(Window.unboundedPreceding, 0))),
+    )
+
+
 def row_number() -> SlicedFunction:
-    """The row's place in its group, from 1."""
-    return running_sum(F.lit(1))
+    """The row's place in its group, from 1. Positions within a slice are consecutive, so it needs no window."""
+
+    def offset(extents: Column, slices: WindowSpec) -> Column:
+        return F.sum(extents["rows"]).over(slices.rowsBetween(Window.unboundedPreceding, 0)) - extents["last"]
+
+    extent = F.struct(F.count("*").alias("rows"), F.max(_POSITION).alias("last"))
+    return SlicedFunction(extent, offset, lambda offsets, _: F.col(_POSITION) + offsets)
 
 
 def group_sum(value: Column) -> SlicedFunction:
@@ -83,15 +99,19 @@ class SortedGroups:
     def of(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> "SortedGroups":
         """Sort ``rows``. Null is a group like any other, and ``order`` must leave no ties in a group."""
         ranged = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-        placed = ranged.withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
         # Range bounds are sampled, so summaries and rows agree only if both read one stored result.
-        return cls(checkpointed(placed).withColumn(_GROUP, F.struct(*groups)))
+        placed = checkpointed(ranged.withColumn(_POSITION, F.monotonically_increasing_id()))
+        return cls(placed.withColumns({_GROUP: F.struct(*groups), _SLICE: F.shiftright(_POSITION, _SLICE_BITS)}))
 
     def with_columns(self, **functions: SlicedFunction) -> "SortedGroups":
-        """Add one column per function, all in a single pass."""
+        """Add one column per function, all in a single pass.
+
+        The carried values are stored, so that Spark knows their size. If they are few and no function needs
+        a window, as with ranks and group sums, the rows are not shuffled again.
+        """
         slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
         rows = Window.partitionBy(_SLICE, _GROUP).orderBy(_POSITION)
-        carried = (
+        carried = written(
             self._sliced.groupBy(_SLICE, _GROUP)
             .agg(*(function.summary.alias(name) for name, function in functions.items()))
             .withColumns({name: function.carry(F.col(name), slices) for name, function in functions.items()})

@@ -10,31 +10,41 @@ from tillhouse.runtime import checkpointed
 
 # Pairs that need at most this many words in common are found through subsets, the rest through rare words.
 _SUBSET_OVERLAP = 7
+_SIDES = ("left", "right")
 
 
-def jaccard_join(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair of a left and a right set whose Jaccard similarity is at least ``threshold``.
+def jaccard_join(rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every pair of a left and a right row whose words have a Jaccard similarity of at least ``threshold``.
 
-    ``sets`` has ``is_left``, an ``id`` that is unique on its side, and ``words``, an array without repeats.
-    The result has the two rows, as structs ``left`` and ``right``, and their ``similarity``. Both sides
-    emit signatures such that any similar pair shares one, and only pairs that do are compared.
+    ``rows`` has ``is_left`` and ``words``, an array without repeats. The result has the two rows, as structs
+    ``left`` and ``right``, and their ``similarity``. Rows with the same words are matched once, as one set.
     """
     if not Fraction(1, 2) <= threshold <= 1:
         raise ValueError("threshold must be between 1/2 and 1")
-    sets = checkpointed(sets.withColumns({"words": F.sort_array("words"), "size": F.size("words")}))
+    words = F.sort_array("words")
+    rows = checkpointed(rows.withColumns({"words": words, "set_id": F.unhex(F.sha2(F.to_json(words), 256))}))
+    sets = checkpointed(rows.select("is_left", "set_id", "words", F.size("words").alias("size")).distinct())
+    pairs = _similar_sets(sets, threshold)
+    for side in _SIDES:
+        pairs = pairs.join(_side(rows, side, f"struct(* EXCEPT (set_id)) AS `{side}`"), f"{side}_id")
+    return pairs.select(*_SIDES, "similarity")
+
+
+def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Both sides emit signatures such that any similar pair shares one, and only pairs that do are compared."""
     signed = _subset_signatures(sets, threshold).unionByName(_rare_word_signatures(sets, threshold))
     candidates = _side(signed, "left", "signature").join(_side(signed, "right", "signature"), "signature")
     pairs = candidates.select("left_id", "right_id").distinct()
-    for side in ("left", "right"):
-        pairs = pairs.join(_side(sets, side, f"struct(*) AS `{side}`"), f"{side}_id")
-    shared = F.size(F.array_intersect("left.words", "right.words"))
-    either = F.size("left.words") + F.size("right.words") - shared
+    for side in _SIDES:
+        pairs = pairs.join(_side(sets, side, f"words AS {side}_words"), f"{side}_id")
+    shared = F.size(F.array_intersect("left_words", "right_words"))
+    either = F.size("left_words") + F.size("right_words") - shared
     similar = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
-    return similar.select("left", "right", (shared / either).alias("similarity"))
+    return similar.select("left_id", "right_id", (shared / either).alias("similarity"))
 
 
 def _side(rows: DataFrame, side: str, column: str) -> DataFrame:
-    return rows.where(F.col("is_left") == (side == "left")).selectExpr(f"id AS {side}_id", column)
+    return rows.where(F.col("is_left") == (side == "left")).selectExpr(f"set_id AS {side}_id", column)
 
 
 def _subset_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -53,19 +63,19 @@ def _subset_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where("bit_count(chosen) = overlap")
         .withColumn("subset", F.expr("filter(words, (word, place) -> bit_get(chosen, place) = 1)"))
         .withColumn("sizes", F.expr("if(is_left, array(size, partner_size), array(partner_size, size))"))
-        .select("is_left", "id", F.xxhash64("sizes", "subset").alias("signature"))
+        .select("is_left", "set_id", F.xxhash64("sizes", "subset").alias("signature"))
     )
 
 
 def _rare_word_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The rarest words of each long set: one more than a similar set could lack (prefix filtering)."""
     long_sets = sets.where(F.col("size") > _SUBSET_OVERLAP)
-    words = long_sets.select("is_left", "id", "size", F.explode("words").alias("word"))
-    rarest_first = Window.partitionBy("is_left", "id").orderBy("count", "word")
+    words = long_sets.select("is_left", "set_id", "size", F.explode("words").alias("word"))
+    rarest_first = Window.partitionBy("is_left", "set_id").orderBy("count", "word")
     overlap = f"greatest({_SUBSET_OVERLAP + 1}, ceil(size * {threshold.numerator} / {threshold.denominator}))"
     return (
         lookup(words, words.groupBy("word").count(), ["word"])
         .withColumn("place", F.row_number().over(rarest_first))
         .where(f"place <= size - {overlap} + 1")
-        .select("is_left", "id", F.xxhash64("word").alias("signature"))
+        .select("is_left", "set_id", F.xxhash64("word").alias("signature"))
     )

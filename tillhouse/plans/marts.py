@@ -14,13 +14,9 @@ from tillhouse.operators.evaluation import evaluated
 from tillhouse.operators.ordering import with_rank
 from tillhouse.plans.fact import INDIA
 
-MART_NAMES = (
-    "sales_by_country",
-    "category_performance",
-    "monthly_sales_trend",
-    "india_sales_vs_target",
-    "top_products_by_revenue",
-)
+TARGET_MART = "india_sales_vs_target"
+PRODUCT_MART = "top_products_by_revenue"
+MART_NAMES = ("sales_by_country", "category_performance", "monthly_sales_trend", TARGET_MART, PRODUCT_MART)
 
 # Source spellings of countries, and the names under which they are reported.
 COUNTRY_NAMES = {
@@ -34,9 +30,19 @@ COUNTRY_NAMES = {
 TOTALS = {"total_sales": "sales_amount", "total_quantity": "quantity", "total_profit": "profit"}
 
 TARGET_KEYS = ["year", "month", "category"]
+PRODUCT_KEYS = ["country", "product_id", "product_name"]
+
+# The columns that identify a row. The target comparison has none, because repeated targets repeat its rows.
+MART_KEYS = {
+    "sales_by_country": ["country"],
+    "category_performance": ["country", "category"],
+    "monthly_sales_trend": ["year", "month", "country"],
+    PRODUCT_MART: PRODUCT_KEYS,
+}
 
 
 def totals() -> list[Column]:
+    """The three sums that the marts share."""
     return [F.sum(measure).alias(total) for total, measure in TOTALS.items()]
 
 
@@ -93,6 +99,11 @@ def target_calendar(targets: DataFrame) -> DataFrame:
     return evaluated(dated).withColumns(year_and_month("target_date"))
 
 
+def greatest_targets(targets: DataFrame) -> DataFrame:
+    """One ``target_amount`` for each month and category that has any, so that repeats don't add up."""
+    return target_calendar(targets).groupBy(*TARGET_KEYS).agg(F.max("target_amount").alias("target_amount")).dropna()
+
+
 def india_monthly_actuals(fact: DataFrame) -> DataFrame:
     """India's sales, and the number of fact rows behind them, per month and category.
 
@@ -128,15 +139,20 @@ def actuals_beside_targets(fact: DataFrame, targets: DataFrame) -> DataFrame:
 
 def product_sales(fact: DataFrame) -> DataFrame:
     """Totals per country, product id and name. India, which names no products, is a single row."""
-    return standardize_country(fact).groupBy("country", "product_id", "product_name").agg(*totals())
+    return standardize_country(fact).groupBy(*PRODUCT_KEYS).agg(*totals())
 
 
 def top_products_by_revenue(fact: DataFrame, nulls_first: bool = True) -> DataFrame:
-    """Every product, numbered within its country by descending sales, then by id and name.
+    """Every product's totals and its rank within its country. There is no cut-off."""
+    return rank_products(product_sales(fact), nulls_first)
+
+
+def rank_products(products: DataFrame, nulls_first: bool = True) -> DataFrame:
+    """Number each country's products by descending sales, then by id and name.
 
     Products whose sales are unknown come first, unless ``nulls_first`` is off.
     """
     by_sales = F.desc_nulls_first if nulls_first else F.desc_nulls_last
     order = [by_sales("total_sales"), F.asc_nulls_last("product_id"), F.asc_nulls_last("product_name")]
-    ranked = with_rank(product_sales(fact), "product_rank", ["country"], order)
+    ranked = with_rank(products, "product_rank", ["country"], order)
     return ranked.withColumn("product_rank", F.col("product_rank").cast("int"))

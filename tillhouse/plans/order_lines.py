@@ -71,17 +71,19 @@ def india_lines(india_orders: DataFrame, india_order_details: DataFrame) -> Data
     return _as_lines("india", india_amounts(joined).withColumn("country", F.lit(INDIA)))
 
 
-def usa_lines(usa_orders: DataFrame) -> DataFrame:
+def usa_lines(usa_orders: DataFrame, *extras: str) -> DataFrame:
+    """Every USA row as a line, followed by its ``extras``. Sales are already net of the discount."""
     numbers = {
         "quantity": _quantity(),
         "discount": _amount("discount"),
         "sales_amount": exact_sales_amount("usa"),
         "profit": _amount("profit"),
     }
-    return _as_lines("usa", standardize_country(usa_orders.withColumns(numbers)))
+    return _as_lines("usa", standardize_country(usa_orders.withColumns(numbers)), *extras)
 
 
-def uk_lines(uk_orders: DataFrame) -> DataFrame:
+def uk_lines(uk_orders: DataFrame, *extras: str) -> DataFrame:
+    """Every UK row as a line, followed by its ``extras``. Sales are the quantity times the unit price."""
     values = {
         "order_date": read_month_first_time(F.col("invoice_date")),
         "quantity": _quantity(),
@@ -89,7 +91,7 @@ def uk_lines(uk_orders: DataFrame) -> DataFrame:
         "sales_amount": exact_sales_amount("uk"),
     }
     names = {"invoice_no": "order_id", "stock_code": "product_id", "description": "product_name"}
-    return _as_lines("uk", standardize_country(uk_orders.withColumns(values).withColumnsRenamed(names)))
+    return _as_lines("uk", standardize_country(uk_orders.withColumns(values).withColumnsRenamed(names)), *extras)
 
 
 def exact_sales_amount(region: str) -> Column:
@@ -123,9 +125,9 @@ def _quantity() -> Column:
     return read_bigint(without_commas(F.col("quantity")))
 
 
-def _as_lines(region: str, rows: DataFrame) -> DataFrame:
+def _as_lines(region: str, rows: DataFrame, *extras: str) -> DataFrame:
     """Put a feed's columns in the common order, with nulls for those that it lacks."""
     sources = {**{name: name for name in rows.columns}, "feed": f"'{region}'"}
     return rows.selectExpr(
-        *(f"CAST({sources.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in LINE_COLUMNS.items())
+        *(f"CAST({sources.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in LINE_COLUMNS.items()), *extras
     )

@@ -16,112 +16,175 @@ def _load_raw_table(spark: SparkSession, data_dir: str, table: raw.RawTable) ->
 
 
 def raw_india_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """India order headers with their day-first dates read strictly."""
+    """India order headers with their day-first dates read strictly.
+
+    A date that cannot be read fails the load, because it would put all of an order's sales in no month.
+    """
     return _load_raw_table(spark, data_dir, raw.INDIA_ORDERS)
 
 
 def raw_india_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """India order lines with their numbers read strictly."""
+    """India order lines with their numbers read strictly.
+
+    India is measured against targets, so a bad amount fails the load instead of quietly lowering the actuals.
+    """
     return _load_raw_table(spark, data_dir, raw.INDIA_ORDER_DETAILS)
 
 
 def raw_india_sales_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """India's monthly targets with their amounts read strictly."""
+    """India's monthly targets with their amounts read strictly.
+
+    The month label stays text here; the target mart reads it.
+    """
     return _load_raw_table(spark, data_dir, raw.INDIA_SALES_TARGETS)
 
 
 def raw_usa_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """USA order lines, with nulls for unreadable numbers."""
+    """USA order lines, with nulls for unreadable numbers.
+
+    The feed is known to hold currency signs and spreadsheet errors, and these must not stop a refresh.
+    """
     return _load_raw_table(spark, data_dir, raw.USA_SALES)
 
 
 def raw_uk_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """UK invoice lines, with nulls for unreadable numbers and their times read strictly."""
+    """UK invoice lines, with nulls for unreadable numbers and their times read strictly.
+
+    A bad number costs one line its amount, whereas a bad time suggests a wrong format for the whole file.
+    """
     return _load_raw_table(spark, data_dir, raw.UK_SALES)
 
 
 def india_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """India lines joined to the date and place on their headers."""
+    """India lines joined to the date and place on their headers.
+
+    India sends the two in separate files, and a line without its header belongs to no month or place.
+    """
     orders = open_sales(spark, data_dir).raw_orders()
     return fact.india_order_lines(orders.india_headers.select(*fact.HEADER_COLUMNS), orders.india_details)
 
 
 def conform_india(spark: SparkSession, data_dir: str) -> DataFrame:
-    """India's lines in the fact's columns, before repeats merge."""
+    """India's lines in the fact's columns, before repeats merge.
+
+    Set beside the fact, it shows what this region contributes.
+    """
     return fact.conform_india(india_order_lines(spark, data_dir))
 
 
 def conform_usa(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The USA's lines in the fact's columns, before repeats merge."""
+    """The USA's lines in the fact's columns, before repeats merge.
+
+    Set beside the fact, it shows what this region contributes.
+    """
     return fact.conform_usa(open_sales(spark, data_dir).raw(raw.USA_SALES))
 
 
 def conform_uk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The UK's lines in the fact's columns, before repeats merge."""
+    """The UK's lines in the fact's columns, before repeats merge.
+
+    Set beside the fact, it shows what this region contributes.
+    """
     return fact.conform_uk(open_sales(spark, data_dir).raw(raw.UK_SALES))
 
 
 def global_sales_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct order lines of all three regions, without storing them."""
+    """The distinct order lines of all three regions, without storing them.
+
+    This is the fact, from which every mart is summed.
+    """
     return open_sales(spark, data_dir).fact()
 
 
 def standardize_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact under the country names that the marts use."""
+    """The fact under the country names that the marts use.
+
+    The feeds spell some countries in several ways, which would split them in reports.
+    """
     return marts.standardize_country(open_sales(spark, data_dir).fact())
 
 
 def filter_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows that count towards India's targets."""
+    """The fact rows that count towards India's targets.
+
+    The country decides, not the feed: the UK feed's exports to ``India`` are not ``INDIA``.
+    """
     return marts.filter_country(open_sales(spark, data_dir).fact())
 
 
 def target_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """India's targets with their month labels placed in the calendar."""
+    """India's targets with their month labels placed in the calendar.
+
+    Targets are sent as ``Apr-22``, and need a year and a month to meet the sales.
+    """
     return marts.target_calendar(open_sales(spark, data_dir).targets())
 
 
 def india_monthly_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """India's sales per month and category."""
+    """India's sales per month and category.
+
+    This is the grain at which the targets are set.
+    """
     return marts.india_monthly_actuals(open_sales(spark, data_dir).fact())
 
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per country and product, unranked."""
+    """Totals per country and product, unranked.
+
+    It is all that the product mart holds but the rank, and so needs no sort.
+    """
     return marts.product_sales(open_sales(spark, data_dir).fact())
 
 
 def order_line_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order line with its decimals, feed and customer."""
+    """Every order line with its decimals, feed and customer.
+
+    The fact rounds, merges and drops customers, so prices, baskets and loyalty are studied on these lines.
+    """
     return Warehouse.scratch(spark).store(TRANSFORMED, LINES_TABLE, open_sales(spark, data_dir).lines())
 
 
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart of sales, quantity and profit per country."""
+    """The mart of sales, quantity and profit per country.
+
+    It is the overview of where the business sells. Amounts stay in each feed's own currency.
+    """
     mart = marts.sales_by_country(open_sales(spark, data_dir).fact())
     return Warehouse.scratch(spark).store(CURATED, "sales_by_country", mart)
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart of totals and profit margin per country and category."""
+    """The mart of totals and profit margin per country and category.
+
+    It shows which ranges earn their sales, and in which markets.
+    """
     mart = marts.category_performance(open_sales(spark, data_dir).fact())
     return Warehouse.scratch(spark).store(CURATED, "category_performance", mart)
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart of totals per calendar month and country."""
+    """The mart of totals per calendar month and country.
+
+    Dashboards draw growth and seasons from it without touching the fact.
+    """
     mart = marts.monthly_sales_trend(open_sales(spark, data_dir).fact())
     return Warehouse.scratch(spark).store(CURATED, "monthly_sales_trend", mart)
 
 
 def india_sales_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart of India's monthly sales per category against plan."""
+    """The mart of India's monthly sales per category against plan.
+
+    It shows which categories missed or beat their target, and by how much.
+    """
     sales = open_sales(spark, data_dir)
     mart = marts.india_sales_vs_target(sales.fact(), sales.targets())
     return Warehouse.scratch(spark).store(CURATED, "india_sales_vs_target", mart)
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart that ranks all products by revenue within each country."""
+    """The mart that ranks all products by revenue within each country.
+
+    Every product is kept, so that a dashboard can choose its own cut-off.
+    """
     mart = marts.top_products_by_revenue(open_sales(spark, data_dir).fact())
     return Warehouse.scratch(spark).store(CURATED, "top_products_by_revenue", mart)

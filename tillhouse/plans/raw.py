@@ -114,4 +114,5 @@ RAW_TABLES = (INDIA_ORDERS, INDIA_ORDER_DETAILS, INDIA_SALES_TARGETS, USA_SALES,
 
 
 def raw_table_of(feed: feeds.Feed) -> RawTable:
+    """The raw table that a feed is typed into."""
     return next(table for table in RAW_TABLES if table.feed == feed)

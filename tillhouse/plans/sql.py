@@ -69,6 +69,19 @@ def category_totals(reporting_rows: str) -> str:
         FROM (SELECT country, category, {TOTALS} FROM {reporting_rows} GROUP BY ALL)"""
 
 
+def product_ranking(reporting_rows: str) -> str:
+    return f"""
+        SELECT *, row_number() OVER (
+            PARTITION BY country ORDER BY total_sales DESC NULLS FIRST, product_id NULLS LAST, product_name NULLS LAST
+        )::INT AS product_rank
+        FROM (SELECT country, product_id, product_name, {TOTALS} FROM {reporting_rows} GROUP BY ALL)"""
+
+
+def same_product(left: str, right: str) -> str:
+    keys = ("country", "product_id", "product_name")
+    return " AND ".join(f"{left}.{key} IS NOT DISTINCT FROM {right}.{key}" for key in keys)
+
+
 FACT_STEPS = RAW_STEPS | {
     "conformed": conformed(),
     "fact": "SELECT DISTINCT * EXCLUDE (feed) FROM conformed",
@@ -99,11 +112,7 @@ MART_STEPS = FACT_STEPS | TARGET_STEPS | {
         FROM actuals FULL JOIN targets USING (year, month, category)
         WHERE month IS NOT NULL AND category IS NOT NULL GROUP BY ALL""",
     "product_sales": f"SELECT country, product_id, product_name, {TOTALS} FROM reporting GROUP BY ALL",
-    "top_products_by_revenue": """
-        SELECT *, row_number() OVER (
-            PARTITION BY country ORDER BY total_sales DESC NULLS FIRST, product_id NULLS LAST, product_name NULLS LAST
-        )::INT AS product_rank
-        FROM product_sales""",
+    "top_products_by_revenue": product_ranking("reporting"),
 }
 
 _QUANTITY = f"TRY_CAST({grouped_number('quantity')} AS BIGINT)"

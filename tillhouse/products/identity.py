@@ -45,13 +45,13 @@ def cross_feed_matches(products: DataFrame, threshold: Fraction = Fraction(7, 10
     """Every USA and UK product of the product dimension whose names share ``threshold`` of their words."""
     names = products.select(
         (F.col("feed") == "usa").alias("is_left"),
-        F.col("product_id").alias("id"),
+        "product_id",
         "product_name",
         words_of(F.col("product_name")).alias("words"),
     )
     return jaccard_join(names, threshold).selectExpr(
-        "left.id AS usa_product_id",
-        "right.id AS uk_product_id",
+        "left.product_id AS usa_product_id",
+        "right.product_id AS uk_product_id",
         "left.product_name AS usa_name",
         "right.product_name AS uk_name",
         "similarity",

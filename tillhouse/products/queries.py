@@ -8,25 +8,40 @@ from tillhouse.products import affinity, bundles, identity
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that are bought in the same order, with confidence and lift."""
+    """Pairs of products that are bought in the same order, with confidence and lift.
+
+    Lift tells the pairs worth offering together from those that meet only because both are popular.
+    """
     return affinity.pair_affinity(open_sales(spark, data_dir).retail_lines())
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is among products bought together."""
+    """How central each product is among products bought together.
+
+    Dropping a central product puts more than its own sales at risk.
+    """
     return affinity.copurchase_rank(open_sales(spark, data_dir).retail_lines())
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of products, of any size, that are often ordered together."""
+    """Sets of products, of any size, that are often ordered together.
+
+    They are the candidates for bundles.
+    """
     return bundles.frequent_sets(open_sales(spark, data_dir).retail_lines())
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """UK stock codes grouped into products through chains of recoding and renaming."""
+    """UK stock codes grouped into products through chains of recoding and renaming.
+
+    A product that changed its code otherwise looks like one that failed and one that is new.
+    """
     return identity.identity_groups(open_sales(spark, data_dir).lines("uk"))
 
 
 def cross_feed_product_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """USA and UK products with nearly the same name."""
+    """USA and UK products with nearly the same name.
+
+    The two feeds share no product ids, so only names can show what sells in both.
+    """
     return identity.cross_feed_matches(products.product_dimension(open_sales(spark, data_dir).retail_lines()))

@@ -11,26 +11,38 @@ from tillhouse.sources.warehouse import RAW, STAGING, TRANSFORMED, Warehouse
 
 
 def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the five source files in staging, and count the rows of each table."""
+    """Land the five source files in staging, and count the rows of each table.
+
+    Staging keeps what the regions sent, so it can be typed again or audited without the files.
+    """
     warehouse = Warehouse.scratch(spark)
     stages.load_staging(trial.source_files_of(open_sales(spark, data_dir)), warehouse)
     return verification.layer_row_counts(warehouse, [STAGING])
 
 
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the source files into staging and raw, and return the ten tables' control totals."""
+    """Load the source files into staging and raw, and return the ten tables' control totals.
+
+    This is the first stage of a refresh, and the one in which bad input is caught.
+    """
     warehouse = Warehouse.scratch(spark)
     stages.load_raw(trial.source_files_of(open_sales(spark, data_dir)), warehouse)
     return verification.control_totals(warehouse, [STAGING, RAW])
 
 
 def load_transformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact from stored raw tables, and return its stored rows."""
+    """Build the fact from stored raw tables, and return its stored rows.
+
+    This is the second stage, after which the three regions can be summed as one table.
+    """
     return trial.with_fact(open_sales(spark, data_dir)).table(TRANSFORMED, FACT_TABLE).rows()
 
 
 def load_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the five marts from a stored fact, and return their totals per country."""
+    """Publish the five marts from a stored fact, and return their totals per country.
+
+    This is the last stage. Four marts sum the same rows, so their totals must agree.
+    """
     sales, warehouse = open_sales(spark, data_dir), Warehouse.scratch(spark)
     run_concurrently(
         spark,
@@ -42,28 +54,43 @@ def load_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stage from source files to marts, and return the sixteen tables' control totals."""
+    """Run every stage from source files to marts, and return the sixteen tables' control totals.
+
+    This is the scheduled job. It replaces everything, so running it again is always safe.
+    """
     return verification.control_totals(trial.refreshed(open_sales(spark, data_dir)))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of all sixteen tables after a refresh."""
-    return verification.layer_row_counts(trial.refreshed(open_sales(spark, data_dir)))
+    """Count the rows of all sixteen tables after a refresh.
+
+    It is the quickest sign of an empty or doubled load.
+    """
+    return verification.layer_row_counts(trial.for_reading(open_sales(spark, data_dir)))
 
 
 def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check after a refresh that counts and sales carry over from each layer to the next."""
-    return verification.verify_warehouse(trial.refreshed(open_sales(spark, data_dir)))
+    """Check after a refresh that counts and sales carry over from each layer to the next.
+
+    It is apart from the refresh, so it also catches a layer that a stopped run left behind.
+    """
+    return verification.verify_warehouse(trial.for_reading(open_sales(spark, data_dir)))
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw India lines by layer and name, knowing only where the warehouse lies."""
+    """Read the raw India lines by layer and name, knowing only where the warehouse lies.
+
+    Stages and outside readers find the current version this way, without a shared catalog.
+    """
     location = trial.with_raw_tables(open_sales(spark, data_dir), [raw.INDIA_ORDER_DETAILS]).location
     return Warehouse(spark, location).table(RAW, raw.INDIA_ORDER_DETAILS.name).rows()
 
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the whole-rupee raw India lines, rows and schema, with a load that keeps two decimals."""
+    """Replace the whole-rupee raw India lines, rows and schema, with a load that keeps two decimals.
+
+    Readers see the old table or the new one, so a type can change while the warehouse is in use.
+    """
     sales, table = open_sales(spark, data_dir), raw.INDIA_ORDER_DETAILS
     warehouse = trial.with_raw_tables(sales, [table])
     return warehouse.store(RAW, table.name, table.typed(sales.table(table.feed), money_scale=2))

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -102,10 +102,8 @@ def merged_fact_table(warehouse: Warehouse) -> Table:
     return fact
 
 
-def load_curated(
-    warehouse: Warehouse, options: RefreshOptions = RefreshOptions(), names: Collection[str] = marts.MART_NAMES
-) -> None:
-    """Replace the five marts, or those named, from the stored fact and raw targets, in two scans of the fact."""
+def load_curated(warehouse: Warehouse, options: RefreshOptions = RefreshOptions()) -> None:
+    """Replace the five marts from the stored fact and raw targets, in two scans of the fact."""
     table = warehouse.table(TRANSFORMED, FACT_TABLE)
     version = table.version()
     fact, targets = table.read(version), StoredSalesData(warehouse).targets()
@@ -117,7 +115,7 @@ def load_curated(
         "india_sales_vs_target": partial(marts.india_sales_vs_target, condensed, targets),
         "top_products_by_revenue": partial(marts.top_products_by_revenue, fact, options.unknown_sales_first),
     }
-    warehouse.store_together(CURATED, {name: builders[name] for name in names}, notes={FACT_VERSION: version.number})
+    warehouse.store_together(CURATED, builders, notes={FACT_VERSION: version.number})
 
 
 def load_order_lines(warehouse: Warehouse) -> None:

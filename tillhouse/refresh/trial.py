@@ -5,7 +5,7 @@ from functools import partial
 
 from tillhouse.plans.fact import ORDER_TABLES
 from tillhouse.plans.raw import RawTable
-from tillhouse.plans.sales_data import SalesData
+from tillhouse.plans.sales_data import SalesData, StoredSalesData
 from tillhouse.refresh import stages
 from tillhouse.runtime import scratch_path
 from tillhouse.sources.source_files import SourceFiles, export_feeds
@@ -36,3 +36,8 @@ def refreshed(sales: SalesData) -> Warehouse:
     warehouse = Warehouse.scratch(sales.spark)
     stages.full_refresh(source_files_of(sales), warehouse)
     return warehouse
+
+
+def for_reading(sales: SalesData) -> Warehouse:
+    """The warehouse that holds ``sales``, for a job that changes nothing; feed tables are refreshed into one."""
+    return sales.warehouse if isinstance(sales, StoredSalesData) else refreshed(sales)

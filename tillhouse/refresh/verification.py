@@ -9,14 +9,12 @@ from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import raw
 from tillhouse.plans.fact import FACT_TABLE, INDIA, global_sales_order
-from tillhouse.plans.marts import MART_NAMES, TOTALS
+from tillhouse.plans.marts import MART_NAMES, TARGET_MART, TOTALS
 from tillhouse.plans.sales_data import StoredSalesData
 from tillhouse.refresh.stages import MERGES_REPEATS
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.warehouse import CURATED, LAYERS, RAW, STAGING, TRANSFORMED, Warehouse
 
-TARGET_MART = "india_sales_vs_target"
-
 # The sixteen tables of a refresh, each with the amount column that serves as its control total.
 CONTROL_AMOUNTS = {
     **{(STAGING, feed.name): None for feed in FEEDS},

@@ -1,0 +1,72 @@
+"""Which parts of the business explain a feed's growth or decline."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import months_apart
+from tillhouse.functions.numbers import ratio, sum_or_zero
+from tillhouse.plans.order_lines import TOTAL, lines_where
+from tillhouse.runtime import checkpointed
+
+# The ways in which sales are cut into segments.
+BREAKDOWNS = (
+    ("country",),
+    ("state",),
+    ("category",),
+    ("sub_category",),
+    ("product_id",),
+    ("customer_id",),
+    ("state", "category"),
+    ("country", "product_id"),
+)
+
+
+def change_drivers(lines: DataFrame, breakdowns: Sequence[Sequence[str]] = BREAKDOWNS, top: int = 10) -> DataFrame:
+    """The ``top`` segments that most outran, and most trailed, their feed in its last twelve months.
+
+    ``excess_sales`` is what a segment sold beyond its sales of the twelve months before, grown at the feed's
+    rate. A large segment that merely kept pace therefore explains nothing. Segments of different breakdowns
+    overlap, so their excesses don't add up.
+    """
+    segments = checkpointed(_two_years_by_segment(lines, [("feed",), *breakdowns]))
+    current, prior, excess = F.col("current_sales"), F.col("prior_sales"), F.col("excess_sales")
+    one_row_per_feed = segments.where("breakdown = 'feed' AND prior_sales > 0").select(
+        "feed", ratio(current, prior).alias("feed_factor")
+    )
+    largest_first = Window.partitionBy("feed", "direction").orderBy(F.abs(excess).desc(), "breakdown", "segment")
+    return (
+        segments.join(F.broadcast(one_row_per_feed), "feed")
+        .withColumn("excess_sales", current - prior * F.col("feed_factor"))
+        .where(F.abs(excess) >= 1)
+        .withColumn("direction", F.when(excess > 0, "ahead").otherwise("behind"))
+        .withColumn("driver_rank", F.row_number().over(largest_first))
+        .where(F.col("driver_rank") <= top)
+        .select("feed", "direction", "driver_rank", "breakdown", "segment", prior, current, excess)
+    )
+
+
+def _two_years_by_segment(lines: DataFrame, breakdowns: Sequence[Sequence[str]]) -> DataFrame:
+    """One scan sums all breakdowns. A line with a null in a breakdown's columns is in none of its segments."""
+    columns = dict.fromkeys(name for breakdown in breakdowns for name in breakdown)
+    one_row_per_feed = lines.groupBy("feed").agg(F.max("order_date").alias("last_order"))
+    age, amount = months_apart("order_date", "last_order"), F.col("sales_amount")
+    return (
+        lines_where(lines, "sales_amount IS NOT NULL", *columns, "order_date", "sales_amount")
+        .join(F.broadcast(one_row_per_feed), "feed")
+        .where(age < 24)
+        .withColumn("is_current", age < 12)
+        .select("feed", "is_current", amount, F.inline(F.array(*map(_segment, breakdowns))))
+        .where("segment IS NOT NULL")
+        .groupBy("feed", "breakdown", "segment")
+        .agg(
+            sum_or_zero(F.when(~F.col("is_current"), amount)).cast(TOTAL).alias("prior_sales"),
+            sum_or_zero(F.when(F.col("is_current"), amount)).cast(TOTAL).alias("current_sales"),
+        )
+    )
+
+
+def _segment(breakdown: Sequence[str]) -> Column:
+    label = F.expr(" || ' / ' || ".join(breakdown))
+    return F.struct(F.lit(" / ".join(breakdown)).alias("breakdown"), label.alias("segment"))

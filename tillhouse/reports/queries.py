@@ -3,123 +3,228 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.sales_data import open_sales
-from tillhouse.reports import customers, demand, fulfilment, loyalty, rankings, rollups, trends
+from tillhouse.reports import (
+    currencies,
+    customers,
+    demand,
+    drivers,
+    fulfilment,
+    loyalty,
+    rankings,
+    rollups,
+    targets,
+    trends,
+)
 from tillhouse.sources.feeds import EXCHANGE_RATES, USA_ORDERS
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals by city, state and country, with subtotals and a grand total."""
+    """Totals by city, state and country, with subtotals and a grand total.
+
+    A dashboard can drill from the world down to a city within this one small table.
+    """
     return rollups.by_geography(open_sales(spark, data_dir).fact())
 
 
 def category_year_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals and exact order counts for every combination of country, category and year."""
+    """Totals and exact order counts for every combination of country, category and year.
+
+    Order counts don't add up across groups, so each combination of filters is counted ahead of time.
+    """
     return rollups.category_year_cube(open_sales(spark, data_dir).fact())
 
 
 def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-on-month growth, year-on-year growth and year-to-date sales per country."""
+    """Month-on-month growth, year-on-year growth and year-to-date sales per country.
+
+    The monthly mart skips months without sales, so its previous row is not always the previous month.
+    """
     return trends.monthly_growth(open_sales(spark, data_dir).fact())
 
 
 def india_fiscal_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """India's cumulative sales against cumulative targets through each fiscal year."""
+    """India's cumulative sales against cumulative targets through each fiscal year.
+
+    One missed month matters little if the year is still on plan.
+    """
     sales = open_sales(spark, data_dir)
-    return trends.fiscal_target_attainment(sales.fact(), sales.targets())
+    return targets.fiscal_target_attainment(sales.fact(), sales.targets())
 
 
 def sales_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sales and profit per country in dollars, so that regions can be compared."""
+    """Monthly sales and profit per country in dollars, so that regions can be compared.
+
+    The marts leave rupees, dollars and pounds as they are, even where one country has several.
+    """
     sales = open_sales(spark, data_dir)
-    return trends.sales_in_usd(sales.lines(), sales.table(EXCHANGE_RATES))
+    return currencies.sales_in_usd(sales.lines(), sales.table(EXCHANGE_RATES))
 
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's year-on-year change in sales, split into price, volume, new and lost products."""
+    """Each month's year-on-year change in sales, split into price, volume, new and lost products.
+
+    Growth from higher prices calls for other decisions than growth from a wider range.
+    """
     return trends.price_volume_bridge(open_sales(spark, data_dir).retail_lines())
 
 
 def monthly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-selling products per country and month, with their rank the month before."""
+    """The ten best-selling products per country and month, with their rank the month before.
+
+    It shows the risers and newcomers that an all-time ranking hides.
+    """
     return rankings.monthly_top_products(open_sales(spark, data_dir).fact())
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's products in classes A, B and C by their share of its sales."""
+    """Each country's products in classes A, B and C by their share of its sales.
+
+    The few products of class A are the ones that must never run out.
+    """
     return rankings.abc_classes(open_sales(spark, data_dir).fact())
 
 
 def order_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean basket size, mean order value and exact order-value percentiles per feed and country."""
+    """Mean basket size, mean order value and exact order-value percentiles per feed and country.
+
+    Bulk orders pull the mean far above what most customers spend.
+    """
     return rankings.order_value_distribution(open_sales(spark, data_dir).lines())
 
 
 def usa_discount_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The margin of each USA sub-category at each discount."""
+    """The margin of each USA sub-category at each discount.
+
+    It shows the discount from which a range is sold at a loss.
+    """
     return fulfilment.discount_profitability(open_sales(spark, data_dir).lines("usa"))
 
 
 def usa_shipping_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days from order to shipment per USA region and ship mode."""
+    """Days from order to shipment per USA region and ship mode.
+
+    The slow end matters more to a delivery promise than the mean does.
+    """
     return fulfilment.shipping_times(open_sales(spark, data_dir).table(USA_ORDERS))
 
 
 def usa_open_line_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """USA lines ordered but not yet shipped, per region and day."""
+    """USA lines ordered but not yet shipped, per region and day.
+
+    A growing backlog shows before shipping times do, since those count only what has left.
+    """
     return fulfilment.open_line_backlog(open_sales(spark, data_dir).table(USA_ORDERS))
 
 
 def uk_return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each UK return with the purchase that it most likely reverses."""
+    """Each UK return with the purchase that it most likely reverses.
+
+    Returns carry no reference to their invoice, so the time to return is otherwise unknown.
+    """
     return fulfilment.match_returns(open_sales(spark, data_dir).lines("uk"))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """USA and UK customers scored from 1 to 5 for recency, frequency and money spent."""
+    """USA and UK customers scored from 1 to 5 for recency, frequency and money spent.
+
+    The scores pick out whom to reward and whom to win back.
+    """
     return customers.rfm_scores(open_sales(spark, data_dir).retail_lines())
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new customers buy again in later months, and what they spend."""
+    """How many of each month's new customers buy again in later months, and what they spend.
+
+    Total sales can rise on new customers alone while earlier ones drift away.
+    """
     return customers.cohort_retention(open_sales(spark, data_dir).retail_lines())
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and trailing 28-day sales and exact numbers of buying customers per feed."""
+    """Daily and trailing 28-day sales and exact numbers of buying customers per feed.
+
+    Four whole weeks even out the weekday pattern, which leaves the trend.
+    """
     return customers.rolling_active_customers(open_sales(spark, data_dir).retail_lines())
 
 
 def constant_currency_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's yearly growth in dollars, with and without the movement of exchange rates."""
+    """Each feed's yearly growth in dollars, with and without the movement of exchange rates.
+
+    A region should be neither credited nor blamed for its currency.
+    """
     sales = open_sales(spark, data_dir)
-    return trends.constant_currency_growth(sales.lines(), sales.table(EXCHANGE_RATES))
+    return currencies.constant_currency_growth(sales.lines(), sales.table(EXCHANGE_RATES))
 
 
 def customer_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quarter's change in sales, split among new, returning, growing, shrinking and lapsed customers."""
+    """Each quarter's change in sales, split among new, returning, growing, shrinking and lapsed customers.
+
+    Flat sales can hide heavy losses that new customers only just make up for.
+    """
     return loyalty.revenue_movements(open_sales(spark, data_dir).retail_lines())
 
 
 def customer_repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a customer has bought again within each number of days."""
+    """The chance that a customer has bought again within each number of days.
+
+    It says after how long a silence a reminder is worth sending.
+    """
     return loyalty.repurchase_curve(open_sales(spark, data_dir).retail_lines())
 
 
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each feed's yearly sales depends on its few largest customers."""
+    """How much of each feed's yearly sales depends on its few largest customers.
+
+    It measures what the loss of one reseller would cost.
+    """
     return loyalty.concentration(open_sales(spark, data_dir).retail_lines())
 
 
 def product_demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's weekly demand classed as smooth, erratic, intermittent or lumpy."""
+    """Each product's weekly demand classed as smooth, erratic, intermittent or lumpy.
+
+    Only smooth demand suits an ordinary forecast and stock rule.
+    """
     return demand.demand_patterns(open_sales(spark, data_dir).retail_lines())
 
 
 def uk_promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temporary price cuts of UK products, and the units and sales that each one added."""
+    """The temporary price cuts of UK products, and the units and sales that each one added.
+
+    A promotion can raise units and still lower sales.
+    """
     return demand.promotion_uplift(open_sales(spark, data_dir).lines("uk"))
 
 
 def uk_excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """UK customers who returned more of a product than they had bought by then."""
+    """UK customers who returned more of a product than they had bought by then.
+
+    They point to refund abuse, or to sales that never reached the feed.
+    """
     return fulfilment.excess_returns(open_sales(spark, data_dir).lines("uk"))
+
+
+def india_state_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """India's monthly targets shared among the states by their past sales, with each state's variance.
+
+    Targets are set for the whole country, so the target mart cannot say where a shortfall arose.
+    """
+    sales = open_sales(spark, data_dir)
+    return targets.allocate_to_states(sales.fact(), sales.targets())
+
+
+def sales_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten places, ranges, products or customers that most outran, and most trailed, each feed's growth.
+
+    It answers "why did sales move?" without drilling into every dimension by hand.
+    """
+    return drivers.change_drivers(open_sales(spark, data_dir).lines())
+
+
+def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's price level per month, and its sales at constant prices.
+
+    It tells growth in what was sold from growth in what was charged for it.
+    """
+    return trends.price_index(open_sales(spark, data_dir).retail_lines())

@@ -3,6 +3,7 @@
 from tillhouse.dimensions.sql import PRICE_STEPS
 from tillhouse.functions.sql import query
 from tillhouse.plans.sql import FACT_STEPS, LINE_STEPS, MART_STEPS, TOTALS
+from tillhouse.reports.drivers import BREAKDOWNS
 
 GEOGRAPHY_ROLLUP_SQL = query(
     FACT_STEPS,
@@ -363,3 +364,77 @@ UK_EXCESS_RETURNS_SQL = query(
            min(day) FILTER (balance < 0) AS first_excess_day
     FROM moves GROUP BY customer_id, product_id HAVING excess_units > 0""",
 )
+
+INDIA_STATE_TARGETS_SQL = query(
+    MART_STEPS
+    | {
+        "goals": """
+            SELECT year, month, category, target_date, max(target_amount)::HUGEINT AS goal
+            FROM targets WHERE target_amount IS NOT NULL GROUP BY ALL""",
+        "states": """
+            SELECT year, month, category, state, goal,
+                   greatest(sum(sales_amount) FILTER (order_date < target_date), 0) AS prior_sales,
+                   coalesce(sum(sales_amount) FILTER (order_date >= target_date), 0) AS actual_sales
+            FROM goals JOIN fact USING (category)
+            WHERE country = 'INDIA' AND date_diff('month', order_date, target_date) BETWEEN 0 AND 12 GROUP BY ALL""",
+        "running": """
+            SELECT *, goal * (sum(prior_sales) OVER (plan ORDER BY state NULLS FIRST))::HUGEINT
+                      // nullif(sum(prior_sales) OVER plan, 0)::HUGEINT AS allotted
+            FROM states WINDOW plan AS (PARTITION BY year, month, category)""",
+    },
+    """
+    SELECT year, month, category, state, prior_sales,
+           (allotted - lag(allotted, 1, 0) OVER (PARTITION BY year, month, category ORDER BY state NULLS FIRST)
+           )::BIGINT AS state_target,
+           actual_sales, actual_sales - state_target AS variance
+    FROM running""",
+)
+
+SALES_CHANGE_DRIVERS_SQL = query(
+    LINE_STEPS
+    | {
+        "aged": """
+            SELECT *, date_diff('month', order_date, max(order_date) OVER (PARTITION BY feed)) AS age,
+                   if(age < 12, 0, sales_amount) AS earlier, if(age < 12, sales_amount, 0) AS later
+            FROM lines QUALIFY age < 24 AND sales_amount IS NOT NULL""",
+        "segments": " UNION ALL ".join(
+            f"""
+            SELECT feed, '{" / ".join(columns)}' AS breakdown, {" || ' / ' || ".join(columns)} AS segment,
+                   sum(earlier) AS prior_sales, sum(later) AS current_sales
+            FROM aged GROUP BY ALL HAVING segment IS NOT NULL"""
+            for columns in BREAKDOWNS
+        ),
+        "factors": "SELECT feed, sum(later) / sum(earlier) AS factor FROM aged GROUP BY feed HAVING sum(earlier) > 0",
+        "excesses": """
+            SELECT segments.*, current_sales - prior_sales * factor AS excess_sales
+            FROM segments JOIN factors USING (feed) WHERE abs(excess_sales) >= 1""",
+    },
+    """
+    SELECT feed, if(excess_sales > 0, 'ahead', 'behind') AS direction,
+           row_number() OVER (PARTITION BY feed, direction ORDER BY abs(excess_sales) DESC, breakdown, segment
+           )::INT AS driver_rank,
+           breakdown, segment, prior_sales, current_sales, excess_sales
+    FROM excesses QUALIFY driver_rank <= 10""",
+)
+
+MONTHLY_PRICE_INDEX_SQL = query(
+    LINE_STEPS
+    | {
+        "sold": """
+            SELECT feed, product_id, date_trunc('month', order_date)::DATE AS month_start,
+                   sum(sales_amount) AS amount, amount / sum(quantity) AS price
+            FROM sales WHERE product_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2, 3""",
+        "links": """
+            SELECT later.feed, later.product_id, later.month_start,
+                   ln(later.price / earlier.price) / 2 * (later.amount / sum(later.amount) OVER matched
+                                                          + earlier.amount / sum(earlier.amount) OVER matched) AS link
+            FROM sold later JOIN sold earlier USING (feed, product_id)
+            WHERE later.month_start = earlier.month_start + INTERVAL 1 MONTH
+            WINDOW matched AS (PARTITION BY later.feed, later.month_start)""",
+    },
+    """
+    SELECT feed, month_start, count(link) AS matched_products, sum(amount) AS total_sales,
+           100 * exp(sum(coalesce(sum(link), 0)) OVER (PARTITION BY feed ORDER BY month_start)) AS price_index,
+           total_sales * 100 / price_index AS real_sales
+    FROM sold LEFT JOIN links USING (feed, product_id, month_start) GROUP BY feed, month_start""",
+)

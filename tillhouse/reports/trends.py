@@ -1,19 +1,14 @@
-"""Sales over time. Every window here runs over sums per month or day, so the calendar bounds it."""
+"""Sales over time. Every window here runs over sums per month, so the calendar bounds it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, month_of, year_and_month
+from tillhouse.functions.dates import month_of, year_and_month
 from tillhouse.functions.numbers import ratio, sum_or_zero
 from tillhouse.operators.calendar import fill_gaps
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.marts import actuals_beside_targets, standardize_country
+from tillhouse.plans.marts import standardize_country
 from tillhouse.plans.order_lines import IS_SALE, TOTAL, lines_where
 
-FISCAL_YEAR_START = 4
-# The currency in which each region's feed states its amounts.
-CURRENCIES = {"india": "INR", "usa": "USD", "uk": "GBP"}
-
 
 def monthly_growth(fact: DataFrame) -> DataFrame:
     """Each country's monthly sales, without gaps, against the month and the year before.
@@ -43,112 +38,14 @@ def monthly_growth(fact: DataFrame) -> DataFrame:
     )
 
 
-def fiscal_target_attainment(fact: DataFrame, targets: DataFrame) -> DataFrame:
-    """India's sales and targets per category, accumulated through each April-to-March year.
-
-    Where a month has several targets, the greatest counts.
-    """
-    months = actuals_beside_targets(fact, targets).selectExpr(
-        "category",
-        "year",
-        "month",
-        f"if(month >= {FISCAL_YEAR_START}, year, year - 1) AS fiscal_year",
-        "coalesce(actual_sales, 0) AS actual_sales",
-        "coalesce(max_target, 0) AS target_amount",
-    )
-    so_far = Window.partitionBy("category", "fiscal_year").orderBy("year", "month")
-    actual, target = F.sum("actual_sales").over(so_far), F.sum("target_amount").over(so_far)
-    accumulated = months.withColumns({"actual_to_date": actual, "target_to_date": target})
-    return accumulated.withColumn("attainment", ratio(F.col("actual_to_date"), F.col("target_to_date")))
-
-
-def sales_in_usd(lines: DataFrame, exchange_rates: DataFrame) -> DataFrame:
-    """Sales and profit per month and country in dollars, at the latest rate known on each order day.
-
-    Lines are summed per day before they meet the rates, and each total is rounded only once. Lines
-    without a rate are left out of the totals and counted in ``unconverted_lines``.
-    """
-    days = _rated_days(lines, exchange_rates, "country").withColumns(year_and_month("order_day"))
-    return days.groupBy("year", "month", "country").agg(
-        F.sum("lines").alias("line_count"),
-        sum_or_zero(F.when(F.isnull("rate"), F.col("lines"))).alias("unconverted_lines"),
-        _in_dollars("sales").alias("sales_usd"),
-        _in_dollars("profit").alias("profit_usd"),
-    )
-
-
-def constant_currency_growth(lines: DataFrame, exchange_rates: DataFrame) -> DataFrame:
-    """Each feed's yearly growth in dollars per month, and what it would have been at unchanged rates.
-
-    ``currency_effect`` is the month's dollars less its local sales at the average rate of the year before.
-    Lines without a rate are left out, as are months without sales a year earlier.
-    """
-    months = (
-        _rated_days(lines, exchange_rates)
-        .where("rate IS NOT NULL AND order_day IS NOT NULL")
-        .withColumns(year_and_month("order_day"))
-        .groupBy("feed", "year", "month")
-        .agg(F.sum("sales").cast(TOTAL).alias("local_sales"), _in_dollars("sales").alias("sales_usd"))
-    )
-    a_year_earlier = Window.partitionBy("feed", "month").orderBy("year").rangeBetween(-1, -1)
-    local, dollars = F.col("local_sales"), F.col("sales_usd")
-    prior_local, prior_dollars = F.col("prior_local_sales"), F.col("prior_sales_usd")
-    return (
-        months.withColumns({f"prior_{name}": F.max(name).over(a_year_earlier) for name in ("local_sales", "sales_usd")})
-        .where(prior_local > 0)
-        .withColumns(
-            {
-                "reported_growth": ratio(dollars, prior_dollars) - 1,
-                "constant_currency_growth": ratio(local, prior_local) - 1,
-                "currency_effect": dollars - prior_dollars * ratio(local, prior_local),
-            }
-        )
-    )
-
-
-def _rated_days(lines: DataFrame, exchange_rates: DataFrame, *keys: str) -> DataFrame:
-    """Lines, sales and profit per feed, day and ``keys``, with the day's ``rate`` in dollars."""
-    days = (
-        lines.groupBy("feed", *keys, day_of("order_date").alias("order_day"))
-        .agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("sales"), F.sum("profit").alias("profit"))
-        .withColumn("currency", F.col("feed"))
-        .replace(CURRENCIES, subset=["currency"])
-    )
-    rate = F.when(F.col("currency") == "USD", F.lit(1).cast("decimal(12,6)")).otherwise(F.col("usd_per_unit"))
-    return _with_latest_rate(days, exchange_rates).withColumn("rate", rate)
-
-
-def _in_dollars(amount: str) -> Column:
-    # The widest amount whose product with a rate Spark keeps to the last decimal.
-    return F.sum(F.col(amount).cast("decimal(25,4)") * F.col("rate")).cast("decimal(38,2)")
-
-
-def _with_latest_rate(days: DataFrame, exchange_rates: DataFrame) -> DataFrame:
-    """An as-of join as two equi-joins: rates are carried over gaps, and later days take the last rate."""
-    known = exchange_rates.where("usd_per_unit IS NOT NULL")
-    every_day = fill_gaps(known, ["currency"], "rate_date", "day", measures=[])
-    last_days = known.groupBy("currency").agg(F.max("rate_date").alias("last_rate_date"))
-    rate_date = F.when(F.isnotnull("order_day"), F.least("order_day", "last_rate_date"))
-    clamped = lookup(days, last_days, ["currency"], "left").withColumn("rate_date", rate_date)
-    return lookup(clamped, every_day, ["currency", "rate_date"], "left")
-
-
 def price_volume_bridge(lines: DataFrame) -> DataFrame:
     """Each feed's monthly change in sales on the year before, split into four effects that add up to it.
 
     Products sold in both months give a volume effect, at last year's average price, and a price effect,
     on this year's quantity. The others give new or lost sales.
     """
-    sold = lines_where(
-        lines,
-        f"product_id IS NOT NULL AND order_date IS NOT NULL AND {IS_SALE}",
-        *("feed", "product_id", "order_date", "quantity", "sales_amount"),
-    )
-    months = sold.groupBy("feed", "product_id", month_of("order_date").alias("month_start")).agg(
-        F.sum("sales_amount").alias("sales"), F.sum(F.col("quantity").cast("decimal(19,0)")).alias("units")
-    )
     # Each month appears once as itself and once as the base of the month a year later.
-    roles = months.withColumn("is_base", F.explode(F.lit([False, True])))
+    roles = _product_months(lines).withColumn("is_base", F.explode(F.lit([False, True])))
     products = roles.groupBy(
         "feed", "product_id", F.expr("add_months(month_start, if(is_base, 12, 0))").alias("month_start")
     ).agg(
@@ -171,3 +68,43 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
         )
     )
     return bridge.dropna(subset=["prior_sales", "current_sales"])
+
+
+def price_index(lines: DataFrame) -> DataFrame:
+    """Each feed's monthly price level, starting at 100, and its sales at the prices of that first month.
+
+    A month is compared with the one before over the products sold in both, each weighted by its mean share
+    of their sales (a chained Törnqvist index). A shift to dearer products is therefore not read as a rise in
+    prices, as it would be in an average price. Without a product to compare, the level stays.
+    """
+    in_time = Window.partitionBy("feed", "product_id").orderBy("month_start")
+    sales, log_price = F.col("sales"), F.log(ratio(F.col("sales"), F.col("units")))
+    is_matched = F.lag("month_start").over(in_time) == F.add_months("month_start", -1)
+    products = _product_months(lines).withColumns(
+        {
+            "log_change": F.when(is_matched, log_price - F.lag(log_price).over(in_time)),
+            "sales_then": F.when(is_matched, F.lag(sales).over(in_time)),
+            "sales_now": F.when(is_matched, sales),
+        }
+    )
+    then, now = (ratio(F.sum(F.col(name) * F.col("log_change")), F.sum(name)) for name in ("sales_then", "sales_now"))
+    months = products.groupBy("feed", "month_start").agg(
+        F.count("log_change").alias("matched_products"),
+        F.sum(sales).cast(TOTAL).alias("total_sales"),
+        F.coalesce((then + now) / 2, F.lit(0.0)).alias("log_change"),
+    )
+    level = F.exp(F.sum("log_change").over(Window.partitionBy("feed").orderBy("month_start")))
+    deflated = months.withColumns({"price_index": 100 * level, "real_sales": F.col("total_sales") / level})
+    return deflated.drop("log_change")
+
+
+def _product_months(lines: DataFrame) -> DataFrame:
+    """The ``sales`` and ``units`` of each product in each month, without returns."""
+    sold = lines_where(
+        lines,
+        f"product_id IS NOT NULL AND order_date IS NOT NULL AND {IS_SALE}",
+        *("feed", "product_id", "order_date", "quantity", "sales_amount"),
+    )
+    return sold.groupBy("feed", "product_id", month_of("order_date").alias("month_start")).agg(
+        F.sum("sales_amount").alias("sales"), F.sum(F.col("quantity").cast("decimal(19,0)")).alias("units")
+    )

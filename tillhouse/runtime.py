@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs the following step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream checkpoints something in every batch, which would otherwise pile up in the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,13 +9,14 @@ from tillhouse.functions import csv_fields
 from tillhouse.operators.evaluation import evaluated
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ordering import SortedGroups, running_sum
+from tillhouse.runtime import checkpointed
 
 # The lower bits of monotonically_increasing_id() count a task's rows.
 _ROWS_IN_TASK = (1 << 33) - 1
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` for a file or all files below a folder.
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` for some files, or all files below a folder.
 
     A large file is read by many tasks. A first pass counts the lines of each split, from which each
     task learns the number of its first line, so the text itself is never shuffled.
@@ -33,11 +34,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
         .select(*split, (last_line_no - F.col("last_position")).alias("shift"))
     )
-    numbered = text.join(broadcast_if_small(shifts), split)
+    numbered = text.join(broadcast_if_small(checkpointed(shifts)), split)
     return numbered.selectExpr("file_name", "position + shift AS line_no", "line_text")
 
 
-def read_decoded_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_decoded_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``read_lines`` for text that will be stored, with U+FFFD in place of bytes that are not UTF-8."""
     return read_lines(spark, path).withColumn("line_text", F.make_valid_utf8("line_text"))
 

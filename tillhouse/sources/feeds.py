@@ -85,10 +85,10 @@ UK_ORDERS = Feed(
 )
 FEEDS = (INDIA_ORDERS, INDIA_ORDER_DETAILS, INDIA_SALES_TARGETS, USA_ORDERS, UK_ORDERS)
 
-_FILE_LINES = _schema("file_name line_no line_text", line_no=LongType())
-INDIA_ORDERS_CSV = Delivery("india_orders_csv", _FILE_LINES, INDIA_ORDERS)
-INDIA_DETAILS_CSV = Delivery("india_details_csv", _FILE_LINES, INDIA_ORDER_DETAILS)
-UK_ORDERS_CSV = Delivery("uk_orders_csv", _FILE_LINES, UK_ORDERS)
+FILE_LINES = _schema("file_name line_no line_text", line_no=LongType())
+INDIA_ORDERS_CSV = Delivery("india_orders_csv", FILE_LINES, INDIA_ORDERS)
+INDIA_DETAILS_CSV = Delivery("india_details_csv", FILE_LINES, INDIA_ORDER_DETAILS)
+UK_ORDERS_CSV = Delivery("uk_orders_csv", FILE_LINES, UK_ORDERS)
 DELIVERIES = (INDIA_ORDERS_CSV, INDIA_DETAILS_CSV, UK_ORDERS_CSV)
 
 _CHANGE = _schema(

@@ -1,10 +1,17 @@
-"""Small control files on whichever file system Spark is set up to use."""
+"""Paths and small control files on whichever file system Spark is set up to use."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(uri: str) -> str:
+    """The path by which to read a listed file. Spark lists files as URIs but reads paths as glob patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 class Folder:
     """A folder given by path or URI. Names are relative to it."""
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import broadcast_if_small, join_null_safe
 from tillhouse.runtime import map_concurrently, scratch_path
 from tillhouse.sources.folder import Folder
 
@@ -144,15 +144,23 @@ class Table:
     ) -> None:
         """Remove the rows whose ``keys`` are in ``removing``, nulls being equal, and add ``rows``.
 
-        Only the files that hold a removed row are rewritten.
+        Only the files that hold a removed row are rewritten. ``removing`` is read several times, so it
+        should be stored; while it is small, no stored row is shuffled.
         """
         base = self.version()
-        doomed = removing.select(*keys)
-        touched = self._files_holding(base, doomed) if base.paths else set()
+        if not base.paths:
+            self._amend(base, [], rows, notes)
+            return
+        doomed = broadcast_if_small(removing.select(*keys))
+        touched = self._files_holding(base, doomed)
         survivors = join_null_safe(self._read(base, touched), doomed, keys, "left_anti")
         kept = self._paths_without(base, lambda file: file in touched)
         self._amend(base, kept, survivors.unionByName(rows) if touched else rows, notes)
 
+    def remove(self, keys: DataFrame) -> None:
+        """Remove the rows that agree with a row of ``keys`` in all its columns."""
+        self.merge(self.read().limit(0), keys.columns, removing=keys)
+
     def compact(self) -> None:
         """Rewrite a table that appends and merges have left in many small files. Its rows stay the same."""
         version = self.version()

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.sales_data import SalesData
 from tillhouse.runtime import map_concurrently, scratch_path
-from tillhouse.sources.feeds import InputTable
+from tillhouse.sources.csv_files import read_decoded_lines
+from tillhouse.sources.feeds import FILE_LINES, InputTable
+from tillhouse.sources.folder import literal_path
 
 DEFAULT_FILES_PER_BATCH = 1000
 
+_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def arriving_files(
     spark: SparkSession, table: InputTable, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
@@ -19,6 +23,21 @@ def arriving_files(
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def arriving_file_names(spark: SparkSession, folder: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+    """The ``file_path`` of each file that lands below ``folder``, without its content."""
+    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS).option("recursiveFileLookup", True)
+    return files.load(folder, maxFilesPerTrigger=files_per_batch).select("_metadata.file_path")
+
+
+def lines_of_files(names: DataFrame) -> DataFrame:
+    """The numbered lines of one batch of ``arriving_file_names``.
+
+    A stream could number lines only by reading each file whole in one task; a batch read splits them.
+    """
+    spark, paths = names.sparkSession, [literal_path(file.file_path) for file in names.collect()]
+    return read_decoded_lines(spark, paths) if paths else spark.createDataFrame([], FILE_LINES)
+
+
 def replay(sales: SalesData, tables: Sequence[InputTable], batches: int = 3) -> dict[InputTable, DataFrame]:
     """Tables at rest as streams that deliver all their rows, unchanged, in ``batches`` or so.
 

@@ -20,6 +20,8 @@ Inputs = Callable[[feeds.InputTable], DataFrame]
 
 @dataclass(frozen=True)
 class StreamingJob:
+    """A job that reads ``streams`` as they arrive and keeps ``table`` in ``layer`` current."""
+
     name: str
     streams: tuple[feeds.InputTable, ...]
     layer: str

@@ -1,5 +1,7 @@
 """Streams that load rows into the raw and transformed layers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,14 +21,19 @@ from tillhouse.streaming.sinks import Batch, StreamRunner, declare
 LINE_STATE_TABLE = "usa_line_state"
 
 
-def ingest_uk_files(lines: DataFrame, runner: StreamRunner) -> StreamingQuery:
-    """Append delivered UK records to a raw table, and bad ones, with a reason, to a quarantine table."""
-    judged = records.raw_records(lines, UK_ORDERS_CSV)
-    typed = declare(typed_table(runner.warehouse, UK_ORDERS_CSV), records.typed_rows(judged, UK_ORDERS_CSV))
-    quarantine = declare(quarantine_table(runner.warehouse, UK_ORDERS_CSV), records.rejected_lines(judged))
+def ingest_uk_files(
+    stream: DataFrame, runner: StreamRunner, lines_of: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> StreamingQuery:
+    """Append delivered UK records to a raw table, and bad ones, with a reason, to a quarantine table.
+
+    ``stream`` holds the lines of the files, or something from which ``lines_of`` gets them batch by batch.
+    """
+    shape = records.raw_records(stream.sparkSession.createDataFrame([], UK_ORDERS_CSV.schema), UK_ORDERS_CSV)
+    typed = declare(typed_table(runner.warehouse, UK_ORDERS_CSV), records.typed_rows(shape, UK_ORDERS_CSV))
+    quarantine = declare(quarantine_table(runner.warehouse, UK_ORDERS_CSV), records.rejected_lines(shape))
 
     def store(batch: Batch) -> None:
-        parsed_once = batch.rows.persist()
+        parsed_once = records.raw_records(lines_of(batch.rows), UK_ORDERS_CSV).persist()
         try:
             run_concurrently(
                 parsed_once.sparkSession,
@@ -36,7 +43,7 @@ def ingest_uk_files(lines: DataFrame, runner: StreamRunner) -> StreamingQuery:
         finally:
             parsed_once.unpersist()
 
-    return runner.start("uk_file_ingest", judged, store)
+    return runner.start("uk_file_ingest", stream, store)
 
 
 def load_fact(orders: RawOrders, runner: StreamRunner, lanes: int = 8) -> StreamingQuery:

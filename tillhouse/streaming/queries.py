@@ -20,35 +20,56 @@ def _replayed(spark: SparkSession, data_dir: str, job: jobs.StreamingJob) -> Dat
 
 
 def stream_uk_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows of the delivered UK files, loaded as they arrive with bad records set aside."""
+    """The raw rows of the delivered UK files, loaded as they arrive with bad records set aside.
+
+    No record can stop the stream, so it can run unattended.
+    """
     return _replayed(spark, data_dir, jobs.UK_FILE_INGEST)
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact, built while the headers and lines of all regions arrive."""
+    """The fact, built while the headers and lines of all regions arrive.
+
+    It makes a line available within one batch, instead of after the next refresh.
+    """
     return _replayed(spark, data_dir, jobs.FACT_LOAD)
 
 
 def stream_usa_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest state of every changed USA line, kept from the change stream."""
+    """The latest state of every changed USA line, kept from the change stream.
+
+    The stream repeats itself and runs out of order, so the last change to arrive is not always the last made.
+    """
     return _replayed(spark, data_dir, jobs.USA_CHANGES_UPSERT)
 
 
 def stream_monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly mart, kept current while USA and UK lines arrive."""
+    """The monthly mart, kept current while USA and UK lines arrive.
+
+    Dashboards follow the running month, and late lines still reach their own.
+    """
     return _replayed(spark, data_dir, jobs.MONTHLY_SALES_TREND)
 
 
 def stream_india_target_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """India's sales against each monthly target, and the day on which it was reached."""
+    """India's sales against each monthly target, and the day on which it was reached.
+
+    A category that is falling behind shows while there is still time in the month.
+    """
     return _replayed(spark, data_dir, jobs.INDIA_TARGET_PROGRESS)
 
 
 def stream_uk_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, invoices, sales and returns of the UK feed per clock hour and country."""
+    """Lines, invoices, sales and returns of the UK feed per clock hour and country.
+
+    Only this feed has times of day, so it is where a rush or a standstill shows first.
+    """
     return _replayed(spark, data_dir, jobs.UK_HOURLY_SALES)
 
 
 def stream_uk_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """UK customers' buying sessions, in which lines are at most 30 minutes apart."""
+    """UK customers' buying sessions, in which lines are at most 30 minutes apart.
+
+    One visit often makes several invoices, so sessions count visits better than invoices do.
+    """
     return _replayed(spark, data_dir, jobs.UK_CUSTOMER_SESSIONS)

@@ -40,7 +40,7 @@ def track_monthly_sales(orders: RawOrders, runner: StreamRunner) -> StreamingQue
         opening.replace(conform_india(india_order_lines(headers, details)))
     lines = union_all([opening.read_as_stream(), conform_usa(usa), conform_uk(uk)])
     totals = marts.monthly_sales_trend(first_sightings(lines))
-    return _keep_current(MONTHLY_TABLE, totals, ["year", "month", "country"], runner)
+    return _keep_current(MONTHLY_TABLE, totals, marts.MART_KEYS[MONTHLY_TABLE], runner)
 
 
 def track_hourly_sales(uk_orders: DataFrame, runner: StreamRunner) -> StreamingQuery:
@@ -80,9 +80,7 @@ def track_target_progress(
     in a table of their own, from which the small progress table is rewritten after each batch.
     """
     order_days = written(order_lines.chosen_headers(india_orders).select("order_id", "order_date").dropna())
-    goals = written(
-        marts.target_calendar(targets).groupBy(*TARGET_KEYS).agg(F.max("target_amount").alias("target_amount")).dropna()
-    )
+    goals = written(marts.greatest_targets(targets))
     amounts = order_lines.india_amounts(india_order_details).select("order_id", "category", "sales_amount")
     daily = runner.warehouse.table(TRANSFORMED, "india_daily_sales")
     daily.create_if_absent(_daily_sales(lookup(amounts, order_days, ["order_id"])).schema)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental.usa_changes import LINE_VALUES
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import written
 
 
 def row_id_problems(usa_orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def row_id_problems(usa_orders: DataFrame, changes: DataFrame) -> DataFrame:
     Lines are compared by their SHA-256 digest, which keeps the shuffles narrow.
     """
     content = F.unhex(F.sha2(F.to_json(F.struct(*LINE_VALUES)), 256)).alias("content")
-    versions = checkpointed(usa_orders.groupBy("row_id", content).count())
+    versions = written(usa_orders.groupBy("row_id", content).count())
     shared = versions.groupBy("content").agg((F.count("row_id") - 1).alias("other_ids")).where("other_ids > 0")
     problem = """CASE
         WHEN row_id IS NULL THEN 'null_id'

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import commonest, lowest_with_nulls_last
 from tillhouse.functions.text import folded
 from tillhouse.operators.joins import join_null_safe, lookup
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import checkpointed, written
 
 # Shorter names are too much alike for a missing letter to be taken as a slip.
 _MIN_NAME_LENGTH = 5
@@ -30,10 +30,10 @@ def resolve_customers(india_orders: DataFrame) -> DataFrame:
     ``customer_key`` is the customer's lowest order id. ``resolved_name``, ``home_state`` and ``home_city``
     are how most of their orders have them. An order without a name is a customer of its own.
     """
-    orders = checkpointed(_with_identity(_one_header_per_order(india_orders)))
+    orders = written(_with_identity(_one_header_per_order(india_orders)))
     identities = checkpointed(orders.groupBy("identity").agg(F.count("*").alias("orders")))
     assignments = _attach_stray_orders(checkpointed(_correct_spellings(identities)))
-    resolved = checkpointed(lookup(orders, assignments, ["identity"]))
+    resolved = written(lookup(orders, assignments, ["identity"]))
 
     written_as = F.struct(*(F.trim(name).alias(name) for name in ("customer_name", "state", "city")))
     customers = (
@@ -63,7 +63,7 @@ def resolve_customers(india_orders: DataFrame) -> DataFrame:
 def _one_header_per_order(india_orders: DataFrame) -> DataFrame:
     header = lowest_with_nulls_last("customer_name", "state", "city").alias("header")
     chosen = india_orders.where("order_id IS NOT NULL").groupBy("order_id").agg(header)
-    return checkpointed(
+    return written(
         chosen.select("order_id", "header.customer_name", "header.state", "header.city").withColumns(
             {
                 "name_key": folded(F.col("customer_name")),

@@ -16,7 +16,7 @@ from tillhouse.functions.text import words_of
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ordering import SortedGroups, group_sum, row_number
 from tillhouse.plans.order_lines import purchases
-from tillhouse.runtime import checkpointed, written
+from tillhouse.runtime import written
 
 HISTORY_UNTIL = date(2025, 1, 1)
 
@@ -28,7 +28,7 @@ _PLACES_PER_ROW = 10_000
 
 def recommend_products(lines: DataFrame, until: date = HISTORY_UNTIL, count: int = 10) -> DataFrame:
     """For each customer with purchases before ``until``, the best ``count`` products that they lack."""
-    history = checkpointed(
+    history = written(
         purchases(lines, "product_id", "product_name")
         .where(f"product_id IS NOT NULL AND order_date < DATE '{until}'")
         .select("customer_id", "product_id", "product_name")

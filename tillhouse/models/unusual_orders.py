@@ -12,7 +12,7 @@ from tillhouse.functions.numbers import ratio
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_rank
 from tillhouse.plans.order_lines import TOTAL, lines_where
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import written
 
 # Each trait and how it follows from an order's totals.
 TRAITS = {
@@ -35,7 +35,7 @@ def rank_unusual_orders(lines: DataFrame) -> DataFrame:
     ``feed_score`` and ``customer_score`` are root mean squares of the deviations, so about 1 is ordinary,
     and ``unusual_score`` is their geometric mean. Without a customer history, the two are the same.
     """
-    orders = _against_customer(_against_feed(checkpointed(_orders(lines))))
+    orders = _against_customer(_against_feed(written(_orders(lines))))
     feed_score = _root_mean_square([F.col(trait) for trait in TRAITS])
     customer_score = _root_mean_square([F.col(f"own_{trait}") for trait in TRAITS])
     weights = (F.expr(f"struct(abs({trait} * own_{trait}) AS weight, '{trait}' AS trait)") for trait in TRAITS)
@@ -46,13 +46,13 @@ def rank_unusual_orders(lines: DataFrame) -> DataFrame:
         F.sqrt(feed_score * customer_score).alias("unusual_score"),
         F.greatest(*weights)["trait"].alias("main_reason"),
     )
-    return with_rank(checkpointed(scored), "review_rank", ["feed"], [F.desc("unusual_score"), "order_id"])
+    return with_rank(written(scored), "review_rank", ["feed"], [F.desc("unusual_score"), "order_id"])
 
 
 def _orders(lines: DataFrame) -> DataFrame:
     """Order totals. ``price_gap`` is how far the oddest price lies from its item's usual one, in logs."""
     columns = ("feed", "order_id", "customer_id", "order_date", "product_id", "sub_category")
-    priced = checkpointed(
+    priced = written(
         lines_where(lines, "order_id IS NOT NULL", *columns, "quantity", "discount", "sales_amount")
         .withColumn("item", F.coalesce("product_id", "sub_category"))
         .withColumn("log_price", F.log(ratio(F.col("sales_amount"), F.col("quantity"))))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import checkpointed, written
+from tillhouse.runtime import written
 
 _GROUP, _SLICE, _POSITION = "_group", "_slice", "_position"
 # A slice has at most 2^18 rows. Many small ones spread evenly over the tasks, where a few large ones collide.
@@ -100,7 +100,7 @@ class SortedGroups:
         """Sort ``rows``. Null is a group like any other, and ``order`` must leave no ties in a group."""
         ranged = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
         # Range bounds are sampled, so summaries and rows agree only if both read one stored result.
-        placed = checkpointed(ranged.withColumn(_POSITION, F.monotonically_increasing_id()))
+        placed = written(ranged.withColumn(_POSITION, F.monotonically_increasing_id()))
         return cls(placed.withColumns({_GROUP: F.struct(*groups), _SLICE: F.shiftright(_POSITION, _SLICE_BITS)}))
 
     def with_columns(self, **functions: SlicedFunction) -> "SortedGroups":
@@ -121,7 +121,7 @@ class SortedGroups:
 
     def keep(self, condition: Column, dropping: Sequence[str] = ()) -> "SortedGroups":
         """Narrow the rows and columns for another pass, without sorting again."""
-        return SortedGroups(checkpointed(self._sliced.where(condition).drop(*dropping)))
+        return SortedGroups(written(self._sliced.where(condition).drop(*dropping)))
 
     @property
     def rows(self) -> DataFrame:

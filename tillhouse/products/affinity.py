@@ -18,7 +18,7 @@ from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.graph import page_rank
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.order_lines import IS_SALE, lines_where
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import checkpointed, written
 
 BASKET = ["feed", "order_id"]
 PRODUCT = ["feed", "product_id"]
@@ -41,12 +41,12 @@ def basket_items(lines: DataFrame) -> DataFrame:
     """The distinct products sold in each order."""
     condition = f"order_id IS NOT NULL AND product_id IS NOT NULL AND {IS_SALE}"
     sold = lines_where(lines, condition, *BASKET, "product_id", "quantity", "sales_amount")
-    return checkpointed(sold.select(*BASKET, "product_id").distinct())
+    return written(sold.select(*BASKET, "product_id").distinct())
 
 
 def count_pairs(items: DataFrame, min_orders: int = MIN_ORDERS, block_size: int = BLOCK_SIZE) -> PairCounts:
     """Count the pairs of products that share at least ``min_orders`` baskets."""
-    baskets = checkpointed(items.groupBy(*BASKET).agg(F.count("*").alias("size")))
+    baskets = written(items.groupBy(*BASKET).agg(F.count("*").alias("size")))
     place = F.row_number().over(Window.partitionBy("feed").orderBy(F.desc("size"), "order_id"))
     few_largest = (
         baskets.withColumn("place", place)
@@ -118,5 +118,5 @@ def pair_affinity(lines: DataFrame, min_orders: int = MIN_ORDERS, block_size: in
 def copurchase_rank(lines: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Each product's PageRank among its feed's frequent pairs, weighted by the baskets that they share."""
     _, products, pairs = count_pairs(basket_items(lines), min_orders)
-    ranks = page_rank(checkpointed(pairs.selectExpr("feed AS graph", "a", "b", "pair_orders AS weight")))
+    ranks = page_rank(written(pairs.selectExpr("feed AS graph", "a", "b", "pair_orders AS weight")))
     return products.join(ranks.withColumnRenamed("node", "code"), "code").select(*PRODUCT, "partners", "score")

@@ -28,7 +28,7 @@ def frequent_sets(lines: DataFrame, min_orders: int = 10, min_support: Fraction
         return counts.join(F.broadcast(one_row_per_feed), "feed").where((orders >= min_orders) & has_support)
 
     products = frequent(items.groupBy(*PRODUCT).agg(F.count("*").alias("order_count")))
-    baskets = checkpointed(
+    baskets = written(
         lookup(items, products, PRODUCT, "left_semi")
         .groupBy(*BASKET)
         .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))

@@ -5,13 +5,15 @@ The load itself lets most bad values through as nulls. A few are normal, so each
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import commonest
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.numbers import ratio
+from tillhouse.functions.numbers import ratio, sum_or_zero
 from tillhouse.plans.order_lines import REGIONS, RETAIL_REGIONS
 
 
@@ -49,10 +51,10 @@ def check_rules(lines: DataFrame, rules: Sequence[Rule] = RULES, min_month_lines
     Years of good history would hide one bad delivery, so a rule must hold in every month as well as
     overall. Months with fewer than ``min_month_lines`` are too small to be judged on their own.
     """
-    tallies = F.array(*map(_tally, rules)).alias("tallies")
     months = (
-        lines.groupBy("feed", month_of("order_date").alias("month_start"))
-        .agg(F.count("*").alias("lines"), tallies)
+        _breach_patterns(lines, rules)
+        .groupBy("feed", "month_start")
+        .agg(F.sum("count").alias("lines"), F.array(*map(_tally, rules)).alias("tallies"))
         .select("feed", "month_start", "lines", F.inline("tallies"))
         .where("array_contains(regions, feed)")
     )
@@ -69,12 +71,23 @@ def check_rules(lines: DataFrame, rules: Sequence[Rule] = RULES, min_month_lines
     return verdicts.withColumn("passed", holds_overall & (F.col("failed_months") == 0))
 
 
+def _breach_patterns(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Lines counted by the rules that they break. Only those that break one keep their order id."""
+    breaches = [F.expr(f"({rule.breach}) IS TRUE") for rule in rules]
+    return lines.groupBy(
+        "feed",
+        month_of("order_date").alias("month_start"),
+        F.when(reduce(or_, breaches), F.col("order_id")).alias("order_id"),
+        *(breach.alias(rule.name) for rule, breach in zip(rules, breaches, strict=True)),
+    ).count()
+
+
 def _tally(rule: Rule) -> Column:
-    breach = F.expr(rule.breach)
+    breach = F.col(rule.name)
     return F.struct(
         F.lit(rule.name).alias("rule"),
         F.lit(rule.tolerated_percent).alias("tolerated_percent"),
         F.lit(list(rule.regions)).alias("regions"),
-        F.count_if(breach).alias("breaches"),
+        sum_or_zero(F.when(breach, F.col("count"))).alias("breaches"),
         F.min(F.when(breach, F.col("order_id"))).alias("example"),
     )

@@ -7,7 +7,7 @@ from tillhouse.functions.text import serial_number
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ordering import SortedGroups, running_max
 from tillhouse.plans.order_lines import TOTAL, chosen_headers, india_amounts
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import checkpointed, written
 
 
 def recover_orphans(india_orders: DataFrame, india_order_details: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def recover_orphans(india_orders: DataFrame, india_order_details: DataFrame) ->
     which also gives the place. Orders are numbered as they are taken, so otherwise the dated header with
     the nearest ``number`` at or below the order's gives a likely date. Failing both, it is ``nothing``.
     """
-    headers = checkpointed(chosen_headers(india_orders))
+    headers = written(chosen_headers(india_orders))
     orphans = (
         india_amounts(india_order_details.where("order_id IS NOT NULL"))
         .groupBy("order_id")

@@ -1,14 +1,12 @@
-"""What happens around a sale: discounts, shipping and returns."""
+"""What happens around a sale: discounts and shipping."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of
 from tillhouse.functions.numbers import ratio, sum_or_zero
 from tillhouse.operators.calendar import fill_gaps
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import exact_percentile
-from tillhouse.plans.order_lines import TOTAL, UNITS, lines_where
+from tillhouse.plans.order_lines import TOTAL, lines_where
 from tillhouse.runtime import checkpointed
 
 
@@ -85,66 +83,3 @@ def open_line_backlog(usa_orders: DataFrame) -> DataFrame:
 
 def _movement(day: Column, ordered: Column, shipped: Column) -> Column:
     return F.struct(day.alias("backlog_day"), ordered.alias("ordered_lines"), shipped.alias("shipped_lines"))
-
-
-def match_returns(lines: DataFrame) -> DataFrame:
-    """Each return with the same customer's latest purchase of the product at or before it, if any.
-
-    Among purchases at one time, the greatest quantity and then order id wins. Lines are first reduced to
-    one row per customer, product and minute, so the window is bounded by the clock, and returns are
-    never paired with all earlier purchases.
-    """
-    moment = ["customer_id", "product_id", "order_date"]
-    moved = lines_where(lines, "quantity != 0", "order_id", *moment, "quantity")
-    quantity = F.col("quantity")
-    minutes = (
-        moved.dropna(subset=moment)
-        .groupBy(*moment)
-        .agg(
-            F.max(F.when(quantity > 0, F.struct(quantity, "order_id", "order_date"))).alias("sale"),
-            F.bool_or(quantity < 0).alias("has_return"),
-        )
-    )
-    so_far = Window.partitionBy("customer_id", "product_id").orderBy("order_date")
-    matches = minutes.withColumn("sale", F.last("sale", ignorenulls=True).over(so_far)).where("has_return")
-    return lookup(moved.where(quantity < 0), matches, moment, "left").selectExpr(
-        "order_id",
-        *moment,
-        "quantity",
-        "sale.order_id AS sale_order_id",
-        "sale.order_date AS sale_date",
-        "sale.quantity AS sale_quantity",
-        "datediff(CAST(order_date AS DATE), CAST(sale.order_date AS DATE)) AS days_to_return",
-    )
-
-
-def excess_returns(lines: DataFrame) -> DataFrame:
-    """The customers who returned more of a product than they had bought by then.
-
-    A unit can be returned once, on the day of its purchase or later. The units for which no such purchase
-    is left equal the deepest that the customer's daily balance of the product falls below zero. They
-    point to refund abuse, or to sales that never reached the feed.
-    """
-    holding = ["customer_id", "product_id"]
-    units = F.col("quantity").cast(UNITS)
-    days = (
-        lines_where(lines, "quantity != 0", *holding, "order_date", "quantity")
-        .dropna()
-        .groupBy(*holding, day_of("order_date").alias("day"))
-        .agg(
-            sum_or_zero(F.when(units > 0, units)).alias("bought"),
-            sum_or_zero(F.when(units < 0, -units)).alias("returned"),
-        )
-    )
-    shortfall = F.sum(F.col("returned") - F.col("bought")).over(Window.partitionBy(*holding).orderBy("day"))
-    return (
-        days.withColumn("shortfall", shortfall)
-        .groupBy(*holding)
-        .agg(
-            F.sum("bought").alias("bought_units"),
-            F.sum("returned").alias("returned_units"),
-            F.max("shortfall").alias("excess_units"),
-            F.min(F.when(F.col("shortfall") > 0, F.col("day"))).alias("first_excess_day"),
-        )
-        .where("excess_units > 0")
-    )

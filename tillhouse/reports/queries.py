@@ -11,6 +11,7 @@ from tillhouse.reports import (
     fulfilment,
     loyalty,
     rankings,
+    returns,
     rollups,
     targets,
     trends,
@@ -121,7 +122,7 @@ def uk_return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns carry no reference to their invoice, so the time to return is otherwise unknown.
     """
-    return fulfilment.match_returns(open_sales(spark, data_dir).lines("uk"))
+    return returns.match_returns(open_sales(spark, data_dir).lines("uk"))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +203,7 @@ def uk_excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They point to refund abuse, or to sales that never reached the feed.
     """
-    return fulfilment.excess_returns(open_sales(spark, data_dir).lines("uk"))
+    return returns.excess_returns(open_sales(spark, data_dir).lines("uk"))
 
 
 def india_state_targets(spark: SparkSession, data_dir: str) -> DataFrame:

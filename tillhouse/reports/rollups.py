@@ -24,15 +24,16 @@ def category_year_cube(fact: DataFrame) -> DataFrame:
     """Totals and exact order counts for every subset of country, category and year.
 
     ``rolled_up`` has a bit for each of the three that a row sums over: 4, 2 and 1 in that order.
+
+    A plain ``cube`` would shuffle every order eight times to count it once per cell. Here an order's sums,
+    at most one per finest cell, are brought together first, so its repeats are merged without a shuffle.
     """
     axes = ["country", "category", "year"]
-    orders = reporting_rows(fact).groupBy(*axes, "order_id").agg(*totals())
-    cube = orders.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count_distinct("order_id").alias("order_count"),
-        *_sums(*TOTALS),
+    orders = reporting_rows(fact).groupBy(*axes, "order_id").agg(*totals()).repartition("order_id")
+    cells = orders.withColumn("rolled_up", F.explode(F.lit(list(range(8))))).withColumns(
+        {axis: F.expr(f"if(rolled_up & {bit} = 0, {axis}, NULL)") for axis, bit in zip(axes, (4, 2, 1), strict=True)}
     )
-    return cube.select("rolled_up", *axes, "order_count", *TOTALS)
+    return cells.groupBy("rolled_up", *axes).agg(F.count_distinct("order_id").alias("order_count"), *_sums(*TOTALS))
 
 
 def _sums(*names: str) -> list[Column]:

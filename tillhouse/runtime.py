@@ -51,7 +51,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, for a result that several steps read."""
+    """Compute ``rows`` once, into the shared folder, for a modest result that several steps read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -59,7 +59,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def written(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: later plans prune its columns and know its true size.
 
-    Loops need this, because a checkpoint inherits a size estimate that every join multiplies.
+    That takes longer to set up but reads far faster, so it suits results that grow with the order lines.
+    Loops need it too, because a checkpoint inherits a size estimate that every join multiplies.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")

@@ -51,6 +51,13 @@ def test_sliced_functions_equal_window_functions(grouped_values, many_partitions
     assert_same_rows(sliced.rows, grouped_values.select("*", *plain, *neighbours, F.max(value).over(in_order)))
 
 
+def test_rows_that_are_kept_are_numbered_without_gaps(grouped_values, many_partitions):
+    kept = ordering.SortedGroups.of(grouped_values, ["key"], ["place"]).keep(F.col("value") > 3)
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("place"))
+    numbered = kept.with_columns(number=ordering.row_number()).rows
+    assert_same_rows(numbered, grouped_values.where("value > 3").select("*", plain))
+
+
 def test_ranked_rows_are_not_shuffled_after_their_sort(grouped_values):
     plan = ordering.with_rank(grouped_values, "rank", ["key"], ["place"])._jdf.queryExecution().executedPlan()
     assert "Exchange hashpartitioning" not in plan.toString()

@@ -25,7 +25,7 @@ from tillhouse.deliveries.loads import quarantine_table
 from tillhouse.sources import feeds
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming import jobs
-from tillhouse.streaming.copies import with_fewer_copies
+from tillhouse.streaming.hot_keys import with_fewer_copies
 from tillhouse.streaming.inputs import arriving_files
 from tillhouse.streaming.sinks import Batch, ForeignTable, StreamRunner
 

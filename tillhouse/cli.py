@@ -142,7 +142,7 @@ def stream(given: Namespace) -> None:
         for table in job.streams
     }
     at_rest = open_sales(warehouse.spark, given.at_rest or given.warehouse)
-    job.start(streams, at_rest, StreamRunner(warehouse, given.every)).awaitTermination()
+    job.start(streams, at_rest, StreamRunner(warehouse, given.every, given.state_partitions)).awaitTermination()
 
 
 def stream_csv(given: Namespace) -> None:
@@ -255,6 +255,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=_STREAMING_JOBS)
     streaming.add_argument("inbox", help="a folder with a subfolder for each streamed input, such as uk_orders")
     streaming.add_argument("--at-rest", metavar="DATA", help="where the other inputs lie, if not in the warehouse")
+    streaming.add_argument("--state-partitions", type=int, help="tasks that share the state; fixed at the first start")
     command(stream_csv, warehouse, pace).add_argument("inbox", help="the folder in which the files arrive")
 
     command(compact, warehouse).add_argument("--keep-versions", type=int, default=2)

@@ -110,18 +110,18 @@ class SortedGroups:
         a window, as with ranks and group sums, the rows are not shuffled again.
         """
         slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
-        rows = Window.partitionBy(_SLICE, _GROUP).orderBy(_POSITION)
         carried = written(
             self._sliced.groupBy(_SLICE, _GROUP)
             .agg(*(function.summary.alias(name) for name, function in functions.items()))
             .withColumns({name: function.carry(F.col(name), slices) for name, function in functions.items()})
         )
-        finished = {name: function.finish(F.col(name), rows) for name, function in functions.items()}
+        finished = {name: function.finish(F.col(name), _slice_rows()) for name, function in functions.items()}
         return SortedGroups(self._sliced.join(carried, [_SLICE, _GROUP]).withColumns(finished))
 
     def keep(self, condition: Column, dropping: Sequence[str] = ()) -> "SortedGroups":
         """Narrow the rows and columns for another pass, without sorting again."""
-        return SortedGroups(written(self._sliced.where(condition).drop(*dropping)))
+        consecutive = F.first(_POSITION).over(_slice_rows()) + F.row_number().over(_slice_rows())
+        return SortedGroups(written(self._sliced.where(condition).drop(*dropping).withColumn(_POSITION, consecutive)))
 
     @property
     def rows(self) -> DataFrame:
@@ -129,6 +129,10 @@ class SortedGroups:
         return self._sliced.drop(_GROUP, _SLICE, _POSITION)
 
 
+def _slice_rows() -> WindowSpec:
+    return Window.partitionBy(_SLICE, _GROUP).orderBy(_POSITION)
+
+
 def with_rank(rows: DataFrame, name: str, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number each group's rows 1 to n by ``order``, in a bigint column."""
     return SortedGroups.of(rows, groups, order).with_columns(**{name: row_number()}).rows

@@ -99,6 +99,19 @@ def target_calendar(targets: DataFrame) -> DataFrame:
     return evaluated(dated).withColumns(year_and_month("target_date"))
 
 
+def with_trading_activity(months: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add to rows with a ``year`` and ``month`` the number of India orders in it, and of days with one."""
+    activity = (
+        headers.withColumns(year_and_month("order_date"))
+        .groupBy("year", "month")
+        .agg(
+            F.count_distinct("order_id").alias("order_count"),
+            F.expr("bit_count(bit_or(shiftleft(1L, day(order_date)))) AS trading_days"),
+        )
+    )
+    return months.join(activity, ["year", "month"], "left").fillna(0, ["order_count", "trading_days"])
+
+
 def greatest_targets(targets: DataFrame) -> DataFrame:
     """One ``target_amount`` for each month and category that has any, so that repeats don't add up."""
     return target_calendar(targets).groupBy(*TARGET_KEYS).agg(F.max("target_amount").alias("target_amount")).dropna()

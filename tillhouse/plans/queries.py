@@ -113,11 +113,13 @@ def filter_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """India's targets with their month labels placed in the calendar.
+    """India's targets placed in the calendar, each with the orders and trading days of its month.
 
-    Targets are sent as ``Apr-22``, and need a year and a month to meet the sales.
+    Targets are sent as ``Apr-22`` and need a year and a month to meet the sales. One whose month has no
+    orders lies in the future or is mislabelled.
     """
-    return marts.target_calendar(open_sales(spark, data_dir).targets())
+    sales = open_sales(spark, data_dir)
+    return marts.with_trading_activity(marts.target_calendar(sales.targets()), sales.raw(raw.INDIA_ORDERS))
 
 
 def india_monthly_actuals(spark: SparkSession, data_dir: str) -> DataFrame:

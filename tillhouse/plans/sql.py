@@ -161,7 +161,19 @@ STANDARDIZE_COUNTRY_SQL = query(FACT_STEPS, "SELECT * EXCLUDE (year, month) FROM
 FILTER_COUNTRY_SQL = query(FACT_STEPS, "SELECT * FROM fact WHERE country = 'INDIA'")
 ORDER_LINE_DETAIL_SQL = query(LINE_STEPS, "SELECT * FROM lines")
 
-TARGET_CALENDAR_SQL = query(TARGET_STEPS, "SELECT * FROM targets")
+TARGET_CALENDAR_SQL = query(
+    TARGET_STEPS
+    | {
+        "activity": """
+            SELECT date_trunc('month', order_date)::DATE AS target_date,
+                   count(DISTINCT order_id) AS orders, count(DISTINCT order_date)::INT AS days
+            FROM raw_headers GROUP BY 1"""
+    },
+    """
+    SELECT year, month, order_month, category, target_amount, target_date,
+           coalesce(orders, 0) AS order_count, coalesce(days, 0) AS trading_days
+    FROM targets LEFT JOIN activity USING (target_date)""",
+)
 INDIA_MONTHLY_ACTUALS_SQL = query(MART_STEPS, "SELECT * FROM actuals")
 PRODUCT_SALES_SQL = query(MART_STEPS, "SELECT * FROM product_sales")
 SALES_BY_COUNTRY_SQL = query(MART_STEPS, "SELECT * FROM sales_by_country")

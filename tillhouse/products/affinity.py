@@ -18,7 +18,7 @@ from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.graph import page_rank
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.order_lines import IS_SALE, lines_where
-from tillhouse.runtime import checkpointed, written
+from tillhouse.runtime import SHUFFLE_PARTITIONS, checkpointed, written
 
 BASKET = ["feed", "order_id"]
 PRODUCT = ["feed", "product_id"]
@@ -69,7 +69,7 @@ def count_pairs(items: DataFrame, min_orders: int = MIN_ORDERS, block_size: int
 
 def _basket_pairs(members: DataFrame, block_size: int) -> DataFrame:
     tile = [*BASKET, "low", "high"]
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     tiles = (
         members.withColumn("blocks", F.ceil(F.col("size") / block_size))
         .selectExpr(*BASKET, "code", "pmod(xxhash64(code), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")

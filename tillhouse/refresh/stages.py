@@ -12,7 +12,7 @@ from tillhouse.plans import marts, raw
 from tillhouse.plans.fact import FACT_TABLE, global_sales_order
 from tillhouse.plans.order_lines import LINES_TABLE
 from tillhouse.plans.sales_data import StoredSalesData
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import checkpointed, run_concurrently
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.source_files import SourceFiles
 from tillhouse.sources.warehouse import CURATED, RAW, STAGING, TRANSFORMED, Table, Warehouse, stamped
@@ -107,13 +107,17 @@ def load_curated(warehouse: Warehouse, options: RefreshOptions = RefreshOptions(
     table = warehouse.table(TRANSFORMED, FACT_TABLE)
     version = table.version()
     fact, targets = table.read(version), StoredSalesData(warehouse).targets()
-    condensed = checkpointed(marts.condensed_fact(fact))
+    condensed, ranking = run_concurrently(
+        warehouse.spark,
+        lambda: checkpointed(marts.condensed_fact(fact)),
+        lambda: marts.top_products_by_revenue(fact, options.unknown_sales_first),
+    )
     builders = {
         "sales_by_country": partial(marts.sales_by_country, condensed),
         "category_performance": partial(marts.category_performance, condensed),
         "monthly_sales_trend": partial(marts.monthly_sales_trend, condensed),
         "india_sales_vs_target": partial(marts.india_sales_vs_target, condensed, targets),
-        "top_products_by_revenue": partial(marts.top_products_by_revenue, fact, options.unknown_sales_first),
+        "top_products_by_revenue": lambda: ranking,
     }
     warehouse.store_together(CURATED, builders, notes={FACT_VERSION: version.number})
 

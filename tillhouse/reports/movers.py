@@ -23,7 +23,7 @@ BREAKDOWNS = (
 )
 
 
-def change_drivers(lines: DataFrame, breakdowns: Sequence[Sequence[str]] = BREAKDOWNS, top: int = 10) -> DataFrame:
+def top_movers(lines: DataFrame, breakdowns: Sequence[Sequence[str]] = BREAKDOWNS, top: int = 10) -> DataFrame:
     """The ``top`` segments that most outran, and most trailed, their feed in its last twelve months.
 
     ``excess_sales`` is what a segment sold beyond its sales of the twelve months before, grown at the feed's
@@ -41,9 +41,9 @@ def change_drivers(lines: DataFrame, breakdowns: Sequence[Sequence[str]] = BREAK
         .withColumn("excess_sales", current - prior * F.col("feed_factor"))
         .where(F.abs(excess) >= 1)
         .withColumn("direction", F.when(excess > 0, "ahead").otherwise("behind"))
-        .withColumn("driver_rank", F.row_number().over(largest_first))
-        .where(F.col("driver_rank") <= top)
-        .select("feed", "direction", "driver_rank", "breakdown", "segment", prior, current, excess)
+        .withColumn("mover_rank", F.row_number().over(largest_first))
+        .where(F.col("mover_rank") <= top)
+        .select("feed", "direction", "mover_rank", "breakdown", "segment", prior, current, excess)
     )
 
 

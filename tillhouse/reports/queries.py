@@ -7,9 +7,9 @@ from tillhouse.reports import (
     currencies,
     customers,
     demand,
-    drivers,
     fulfilment,
     loyalty,
+    movers,
     rankings,
     returns,
     rollups,
@@ -215,12 +215,12 @@ def india_state_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.allocate_to_states(sales.fact(), sales.targets())
 
 
-def sales_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sales_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten places, ranges, products or customers that most outran, and most trailed, each feed's growth.
 
     It answers "why did sales move?" without drilling into every dimension by hand.
     """
-    return drivers.change_drivers(open_sales(spark, data_dir).lines())
+    return movers.top_movers(open_sales(spark, data_dir).lines())
 
 
 def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from tillhouse.dimensions.sql import PRICE_STEPS
 from tillhouse.functions.sql import query
 from tillhouse.plans.sql import FACT_STEPS, LINE_STEPS, MART_STEPS, TOTALS
-from tillhouse.reports.drivers import BREAKDOWNS
+from tillhouse.reports.movers import BREAKDOWNS
 
 GEOGRAPHY_ROLLUP_SQL = query(
     FACT_STEPS,
@@ -390,7 +390,7 @@ INDIA_STATE_TARGETS_SQL = query(
     FROM running""",
 )
 
-SALES_CHANGE_DRIVERS_SQL = query(
+TOP_SALES_MOVERS_SQL = query(
     LINE_STEPS
     | {
         "aged": """
@@ -412,9 +412,9 @@ SALES_CHANGE_DRIVERS_SQL = query(
     """
     SELECT feed, if(excess_sales > 0, 'ahead', 'behind') AS direction,
            row_number() OVER (PARTITION BY feed, direction ORDER BY abs(excess_sales) DESC, breakdown, segment
-           )::INT AS driver_rank,
+           )::INT AS mover_rank,
            breakdown, segment, prior_sales, current_sales, excess_sales
-    FROM excesses QUALIFY driver_rank <= 10""",
+    FROM excesses QUALIFY mover_rank <= 10""",
 )
 
 MONTHLY_PRICE_INDEX_SQL = query(
@@ -430,6 +430,7 @@ MONTHLY_PRICE_INDEX_SQL = query(
                                                           + earlier.amount / sum(earlier.amount) OVER matched) AS link
             FROM sold later JOIN sold earlier USING (feed, product_id)
             WHERE later.month_start = earlier.month_start + INTERVAL 1 MONTH
+              AND abs(ln(later.price / earlier.price)) < 0.75
             WINDOW matched AS (PARTITION BY later.feed, later.month_start)""",
     },
     """

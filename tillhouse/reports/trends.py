@@ -9,6 +9,9 @@ from tillhouse.operators.calendar import fill_gaps
 from tillhouse.plans.marts import standardize_country
 from tillhouse.plans.order_lines import IS_SALE, TOTAL, lines_where
 
+# A price that moves further than this in a month, a little over double or half, is taken for a typing error.
+_MAX_LOG_CHANGE = 0.75
+
 
 def monthly_growth(fact: DataFrame) -> DataFrame:
     """Each country's monthly sales, without gaps, against the month and the year before.
@@ -79,10 +82,12 @@ def price_index(lines: DataFrame) -> DataFrame:
     """
     in_time = Window.partitionBy("feed", "product_id").orderBy("month_start")
     sales, log_price = F.col("sales"), F.log(ratio(F.col("sales"), F.col("units")))
-    is_matched = F.lag("month_start").over(in_time) == F.add_months("month_start", -1)
+    log_change = log_price - F.lag(log_price).over(in_time)
+    sold_month_before = F.lag("month_start").over(in_time) == F.add_months("month_start", -1)
+    is_matched = sold_month_before & (F.abs(log_change) < _MAX_LOG_CHANGE)
     products = _product_months(lines).withColumns(
         {
-            "log_change": F.when(is_matched, log_price - F.lag(log_price).over(in_time)),
+            "log_change": F.when(is_matched, log_change),
             "sales_then": F.when(is_matched, F.lag(sales).over(in_time)),
             "sales_now": F.when(is_matched, sales),
         }

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The jobs run unattended, so they open no web page.

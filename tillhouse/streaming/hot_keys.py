@@ -1,0 +1,43 @@
+"""Stateful steps for streams in which one key, or one repeated row, may be a large share of all rows.
+
+Adaptive execution splits the hot keys of a batch job, but it leaves stateful operators alone.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Part of a join's state: a stream that was started with one number cannot be resumed with another.
+_LANES = 1024
+
+
+def join_in_lanes(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """An inner join of two streams, in which either side waits for the other however long it takes.
+
+    The ``children`` of a key are spread over many lanes. A parent is copied only to the lanes in which its
+    key has been seen, so a huge order gets many tasks without every small one paying for as many copies.
+    """
+    laned = children.withColumn("_lane", F.pmod(F.xxhash64(*children.columns), F.lit(_LANES)))
+    lanes_in_use = laned.select(key, "_lane").dropDuplicates()
+    return parents.join(lanes_in_use, key).join(laned, [key, "_lane"]).drop("_lane")
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives."""
+    return with_fewer_copies(stream).dropDuplicates()
+
+
+def with_fewer_copies(stream: DataFrame) -> DataFrame:
+    """The same distinct rows, with the copies among each task's neighbouring rows merged.
+
+    Unlike a batch ``distinct``, streaming de-duplication and joins combine nothing before their shuffle,
+    so all copies of a row would meet in one task. This leaves one in every Arrow batch of 10,000 rows.
+    """
+
+    def merge_copies(batches):
+        import pyarrow
+
+        for batch in batches:
+            rows = pyarrow.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.sales_data import SalesData
-from tillhouse.runtime import map_concurrently, scratch_path
+from tillhouse.runtime import SHUFFLE_PARTITIONS, map_concurrently, scratch_path
 from tillhouse.sources.csv_files import read_decoded_lines
 from tillhouse.sources.feeds import FILE_LINES, InputTable
 from tillhouse.sources.folder import literal_path
@@ -54,3 +54,12 @@ def replay(sales: SalesData, tables: Sequence[InputTable], batches: int = 3) ->
         return arriving_files(spark, table, folder, min(math.ceil(files / batches), DEFAULT_FILES_PER_BATCH))
 
     return dict(zip(tables, map_concurrently(spark, stream, tables)))
+
+
+def replay_partitions(sales: SalesData, tables: Sequence[InputTable]) -> int:
+    """The state partitions for a ``replay``: the session's number, but no more than one per core or input file.
+
+    Every partition opens and saves its state stores in every batch, however few rows it has.
+    """
+    files = sum(len(sales.table(table).inputFiles()) for table in tables)
+    return min(int(sales.spark.conf.get(SHUFFLE_PARTITIONS)), max(files, sales.spark.sparkContext.defaultParallelism))

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.deliveries import records
 from tillhouse.deliveries.loads import quarantine_table, typed_table
 from tillhouse.incremental.usa_changes import CHANGE_ORDER, last_changes
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import key_filter, union_all
 from tillhouse.plans import raw
 from tillhouse.plans.fact import FACT_TABLE, HEADER_COLUMNS, RawOrders, conform_india, conform_uk, conform_usa
 from tillhouse.runtime import run_concurrently
 from tillhouse.sources.feeds import UK_ORDERS_CSV, USA_ORDERS
 from tillhouse.sources.warehouse import RAW, TRANSFORMED
-from tillhouse.streaming.copies import first_sightings, with_fewer_copies
+from tillhouse.streaming.hot_keys import first_sightings, join_in_lanes, with_fewer_copies
 from tillhouse.streaming.sinks import Batch, StreamRunner, declare
 
 LINE_STATE_TABLE = "usa_line_state"
@@ -46,18 +46,11 @@ def ingest_uk_files(
     return runner.start("uk_file_ingest", stream, store)
 
 
-def load_fact(orders: RawOrders, runner: StreamRunner, lanes: int = 8) -> StreamingQuery:
-    """Append each distinct order line to the fact as soon as it, and for India its header, has arrived.
-
-    India headers and lines wait for each other in the join's state. A stateful join is never split
-    adaptively, so an order's lines are spread over ``lanes`` keys and its header is copied to each.
-    ``lanes`` is part of the state and must stay the same across restarts.
-    """
+def load_fact(orders: RawOrders, runner: StreamRunner) -> StreamingQuery:
+    """Append each distinct order line to the fact as soon as it, and for India its header, has arrived."""
     headers, details, usa, uk = orders.checked()
-    in_every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-    laned_headers = first_sightings(headers.select(*HEADER_COLUMNS)).withColumn("lane", in_every_lane)
-    laned_details = with_fewer_copies(details).withColumn("lane", F.pmod(F.hash(*details.columns), F.lit(lanes)))
-    india = conform_india(laned_headers.join(laned_details, ["order_id", "lane"]))
+    distinct_headers = first_sightings(headers.select(*HEADER_COLUMNS))
+    india = conform_india(join_in_lanes(distinct_headers, with_fewer_copies(details), "order_id"))
     new_rows = first_sightings(union_all([india, conform_usa(usa), conform_uk(uk)]))
     fact = declare(runner.warehouse.table(TRANSFORMED, FACT_TABLE), new_rows)
     return runner.start("fact_load", new_rows, lambda batch: batch.append(fact, batch.rows))
@@ -73,7 +66,7 @@ def upsert_usa_changes(changes: DataFrame, runner: StreamRunner) -> StreamingQue
 
     def store(batch: Batch) -> None:
         position = F.struct(*CHANGE_ORDER)
-        reached = table.read().select("row_id", position.alias("reached"))
+        reached = table.read().select("row_id", position.alias("reached")).transform(key_filter(batch.rows, ["row_id"]))
         offered = last_changes(batch.rows).join(reached, "row_id", "left")
         batch.upsert(table, typed(offered.where(F.isnull("reached") | (position > F.col("reached")))), ["row_id"])
 

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.sales_data import open_sales
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import jobs
-from tillhouse.streaming.inputs import replay
+from tillhouse.streaming.inputs import replay, replay_partitions
 from tillhouse.streaming.sinks import StreamRunner
 
 
 def _replayed(spark: SparkSession, data_dir: str, job: jobs.StreamingJob) -> DataFrame:
     sales, warehouse = open_sales(spark, data_dir), Warehouse.scratch(spark)
-    job.start(replay(sales, job.streams), sales, StreamRunner(warehouse)).awaitTermination()
+    runner = StreamRunner(warehouse, state_partitions=replay_partitions(sales, job.streams))
+    job.start(replay(sales, job.streams), sales, runner).awaitTermination()
     return warehouse.table(job.layer, job.table).rows()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import epoch_minute
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import key_filter, union_all
 from tillhouse.plans.order_lines import TOTAL, lines_where, uk_lines
 from tillhouse.runtime import checkpointed, run_concurrently
 from tillhouse.sources.warehouse import CURATED, LOAD_TIME, TRANSFORMED, stamped
@@ -47,13 +47,15 @@ def track_sessions(uk_orders: DataFrame, runner: StreamRunner) -> StreamingQuery
         if batch.is_stored_in(sessions):
             return
         activity = checkpointed(_activity(batch.rows))
+        of_active_customers = key_filter(activity, ["customer_id"])
         pieces, _ = run_concurrently(
             activity.sparkSession,
-            lambda: checkpointed(_pieces_of_changed_sessions(activity, sessions.read())),
+            lambda: checkpointed(_pieces_of_changed_sessions(activity, of_active_customers(sessions.read()))),
             lambda: batch.append(invoices, _invoice_slots(activity)),
         )
         superseded = pieces.where("was_stored").selectExpr("customer_id", "first_at AS session_start")
-        sessions.merge(stamped(_sessions(pieces, invoices.read())), _SESSION, removing=superseded, notes=batch.notes)
+        changed = _sessions(pieces, of_active_customers(invoices.read()))
+        sessions.merge(stamped(changed), _SESSION, removing=superseded, notes=batch.notes)
 
     return runner.start(SESSION_TABLE, lines, store)
 

@@ -1,13 +1,14 @@
 """Running a stream into warehouse tables so that every batch is stored exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import SHUFFLE_PARTITIONS, checkpointed
 from tillhouse.sources.warehouse import Table, Warehouse, stamped
 
 # State is never expired, so it belongs on disk rather than on the heap.
@@ -19,6 +20,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_settings_lock = Lock()
+
 
 class ForeignTable(RuntimeError):
     """A stream found rows in its table that it did not write, and that its state knows nothing of."""
@@ -72,10 +75,14 @@ class StreamRunner:
 
     With an ``interval`` such as ``"1 minute"`` they run until stopped; without, they work off the files
     that have arrived and end. Either way, the next start resumes where the last one left off.
+
+    ``state_partitions`` is the number of tasks that share a stream's state, by default the session's number
+    of shuffle partitions. Spark fixes it at the first start and never merges small ones.
     """
 
     warehouse: Warehouse
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self, name: str, stream: DataFrame, store: Callable[[Batch], None], output_mode: str = "append"
@@ -85,18 +92,28 @@ class StreamRunner:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_batch).trigger(**trigger)
-        with _state_defaults(stream.sparkSession):
+        spark = stream.sparkSession
+        with _settings_lock, _applied(spark, self._settings(spark)):
             return writer.start(checkpointLocation=f"{self.warehouse.location}/_streams/{name}")
 
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        settings = {key: value for key, value in STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        if self.state_partitions:
+            settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
+        return settings
+
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts. Those that the user has made are kept."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they can be put back right after."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

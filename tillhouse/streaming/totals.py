@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import hour_of, year_and_month
 from tillhouse.functions.numbers import sum_or_zero
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import key_filter, lookup, union_all
 from tillhouse.plans import marts, order_lines
 from tillhouse.plans.fact import (
     RawOrders,
@@ -20,7 +20,7 @@ from tillhouse.plans.marts import TARGET_KEYS
 from tillhouse.plans.order_lines import TOTAL
 from tillhouse.runtime import written
 from tillhouse.sources.warehouse import CURATED, TRANSFORMED, stamped
-from tillhouse.streaming.copies import first_sightings
+from tillhouse.streaming.hot_keys import first_sightings
 from tillhouse.streaming.sinks import Batch, StreamRunner, declare
 
 MONTHLY_TABLE = "monthly_sales_trend"
@@ -90,7 +90,8 @@ def track_target_progress(
     def store(batch: Batch) -> None:
         if not batch.is_stored_in(daily):
             orders = batch.rows.groupBy("order_id", "category").agg(F.sum("sales_amount").alias("sales_amount"))
-            dated = lookup(orders, order_days, ["order_id"]).drop("order_id")
+            their_days = order_days.transform(key_filter(batch.rows, ["order_id"]))
+            dated = lookup(orders, their_days, ["order_id"]).drop("order_id")
             daily.replace(_daily_sales(daily.read().unionByName(dated)), notes=batch.notes)
         progress.replace(stamped(_progress(daily.read(), goals)))
 

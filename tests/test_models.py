@@ -10,8 +10,18 @@ import pytest
 
 from tests.builders import frame, order_lines, sale
 from tests.comparison import assert_same_rows, sql_records
-from tillhouse.models import categories, churn, forecast, profit, queries, recommendations, segments, unusual_orders
-from tillhouse.models.sql import MONTHLY_SALES_SQL, UK_PURCHASES_SQL
+from tillhouse.models import (
+    categories,
+    churn,
+    customer_value,
+    forecast,
+    profit,
+    queries,
+    recommendations,
+    segments,
+    unusual_orders,
+)
+from tillhouse.models.sql import MONTHLY_SALES_SQL, RECENT_SPENDING_SQL, UK_PURCHASES_SQL
 
 ODD_LINES = [{"feed": "uk"}, sale(None, order_id=None, customer_id=None, product_id=None, order_date=None)]
 
@@ -129,6 +139,29 @@ def test_churn_scores_rank_and_add_up_on_held_out_months(spark, samples):
     assert numpy.mean([row.churn_score - row.churned for row in scores]) == pytest.approx(0, abs=0.1)
 
 
+def test_a_regular_is_expected_to_keep_spending_and_one_who_left_is_not(spark):
+    def monthly(customer: str, months: int) -> list[dict]:
+        days = (datetime(2022 + month // 12, month % 12 + 1, 15) for month in range(months))
+        return [sale(100, customer_id=customer, order_date=day) for day in days]
+
+    lines = [line for copy in range(50) for line in monthly(f"regular {copy}", 33) + monthly(f"left {copy}", 3)]
+    later = [sale(10**6, customer_id=name, order_date=datetime(2024, 10, 1)) for name in ("left 0", "newcomer")]
+    rows = customer_value.expected_sales(order_lines(spark, [*lines, *later, *ODD_LINES])).collect()
+    expected = {row.customer_id: row.expected_sales for row in rows}
+    assert len(expected) == 100 and expected["regular 0"] == pytest.approx(600, rel=0.05)
+    assert expected["left 0"] == expected["left 1"] < 10
+
+
+def test_expected_spending_is_closer_than_repeating_the_last_six_months(spark, samples):
+    data = str(samples / "sf0.1")
+    recent = {(row["feed"], row["customer_id"]): row["sales"] for row in sql_records(data, RECENT_SPENDING_SQL)}
+    errors, baseline_errors = Counter(), Counter()
+    for row in queries.customer_value_forecast(spark, data).collect():
+        errors[row.feed] += abs(row.expected_sales - float(row.actual_sales))
+        baseline_errors[row.feed] += abs(recent.get((row.feed, row.customer_id), 0) - float(row.actual_sales))
+    assert all(errors[feed] < baseline_errors[feed] for feed in ("usa", "uk"))
+
+
 def test_recommendations_are_unbought_and_start_in_the_customers_range(spark):
     def bought(customer: str, *products: str, **values) -> list[dict]:
         return [sale(customer_id=customer, product_id=name, product_name=name.upper(), **values) for name in products]

@@ -1,8 +1,4 @@
-"""Which customers will stop buying.
-
-The model learns by asking the same question at earlier dates, whose answers were already known at the
-cut-off. Nothing on or after the cut-off affects a score.
-"""
+"""Which customers will stop buying, by logistic regression on what earlier customers did."""
 
 from datetime import date
 
@@ -11,17 +7,28 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of
+from tillhouse.models.histories import CUT_OFF, customer_histories
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.order_lines import RETAIL_REGIONS, purchases
-from tillhouse.runtime import checkpointed, map_concurrently
+from tillhouse.plans.order_lines import RETAIL_REGIONS
+from tillhouse.runtime import map_concurrently
 
-CUT_OFF = date(2024, 10, 1)
+# Logarithms keep the few very large customers from deciding the fit.
+FEATURES = (
+    "ln(recency)",
+    "least(recency, 365) / 365",
+    "ln(tenure)",
+    "ln(visits)",
+    "log1p(recent_visits)",
+    "log1p(past_sales / visits)",
+    "log1p(recency * visits / tenure)",
+)
 
 
 def churn_scores(lines: DataFrame, cut_off: date = CUT_OFF, months: int = 6) -> DataFrame:
     """For each customer at ``cut_off``, the probability of no purchase in the next ``months``, and the truth."""
-    snapshots = checkpointed(_snapshots(lines, cut_off, months))
+    snapshots = customer_histories(lines, cut_off, months).withColumns(
+        {"features": F.array(*map(F.expr, FEATURES)), "churned": F.col("next_sales") == 0}
+    )
 
     def scored(region: str) -> DataFrame:
         customers = snapshots.where(F.col("feed") == region)
@@ -31,39 +38,6 @@ def churn_scores(lines: DataFrame, cut_off: date = CUT_OFF, months: int = 6) ->
     return union_all(map_concurrently(lines.sparkSession, scored, RETAIL_REGIONS))
 
 
-def _snapshots(lines: DataFrame, cut_off: date, months: int) -> DataFrame:
-    """Each customer as they looked at the cut-off and one and two periods before, and what they did next."""
-    histories = (
-        purchases(lines)
-        .groupBy("feed", "customer_id", day_of("order_date").alias("day"))
-        .agg(F.sum("sales_amount").alias("sales"))
-        .withColumn("periods_back", F.explode(F.lit([0, 1, 2])))
-        .withColumn("as_of", F.add_months(F.lit(cut_off), -months * F.col("periods_back")))
-        .withColumn("age", F.datediff("as_of", "day"))
-        .groupBy("feed", "customer_id", "periods_back")
-        .agg(
-            F.expr("count_if(age > 0) AS visits"),
-            F.expr("count_if(age BETWEEN 1 AND 182) AS recent_visits"),
-            F.expr("min(age) FILTER (WHERE age > 0) AS recency"),
-            F.expr("max(age) AS tenure"),
-            F.expr("sum(sales) FILTER (WHERE age > 0) AS sales"),
-            F.expr(f"count_if(day >= as_of AND day < add_months(as_of, {months})) = 0 AS churned"),
-        )
-        .where("visits > 0")
-    )
-    features = (
-        "ln(recency)",
-        "least(recency, 365) / 365",
-        "ln(tenure)",
-        "ln(visits)",
-        "log1p(recent_visits)",
-        "log1p(sales / visits)",
-        "log1p(recency * visits / tenure)",
-    )
-    described = histories.withColumn("features", F.array(*map(F.expr, features)))
-    return described.select("feed", "customer_id", "periods_back", "churned", "features")
-
-
 def _fit(training: DataFrame) -> Column:
     """The churn probability as an expression on ``features``. Without both outcomes it is a constant."""
     customers, churned = training.agg(F.count("*"), F.count_if("churned")).first()

@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dimensions import products
-from tillhouse.models import categories, churn, elasticity, forecast, profit, recommendations, segments, unusual_orders
+from tillhouse.models import (
+    categories,
+    churn,
+    customer_value,
+    elasticity,
+    forecast,
+    profit,
+    recommendations,
+    segments,
+    unusual_orders,
+)
 from tillhouse.plans.sales_data import open_sales
 
 
@@ -55,6 +65,14 @@ def customer_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_scores(open_sales(spark, data_dir).retail_lines())
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer is expected to spend in the six months from October 2024, beside what they did.
+
+    A churn score says who may leave; this says how much it is worth spending to keep them.
+    """
+    return customer_value.expected_sales(open_sales(spark, data_dir).retail_lines())
+
+
 def uk_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each UK customer that they had not bought before 2025.
 

@@ -27,3 +27,11 @@ UK_PURCHASES_SQL = query(
     SELECT DISTINCT customer_id, product_id, day < '2025-01-01' AS is_history
     FROM purchases WHERE feed = 'uk' AND product_id IS NOT NULL""",
 )
+
+# What each customer spent in the six months before October 2024, as a naive forecast of the six after.
+RECENT_SPENDING_SQL = query(
+    LINE_STEPS,
+    """
+    SELECT feed, customer_id, sum(sales_amount)::DOUBLE AS sales FROM purchases
+    WHERE day BETWEEN DATE '2024-04-01' AND DATE '2024-09-30' GROUP BY ALL""",
+)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import ratio, sum_or_zero
 from tillhouse.operators.calendar import fill_gaps
 from tillhouse.operators.ordering import exact_percentile
-from tillhouse.plans.order_lines import TOTAL, lines_where
+from tillhouse.plans.order_lines import TOTAL, exact_sales_amount, lines_where
 from tillhouse.runtime import checkpointed
 
 
@@ -50,6 +50,35 @@ def shipping_times(usa_orders: DataFrame) -> DataFrame:
     )
 
 
+def order_milestones(usa_orders: DataFrame) -> DataFrame:
+    """One row per order with the days on which it was placed, first shipped and completed, and what is open.
+
+    An order is ``open``, ``partly_shipped`` or ``complete``. ``shipments`` counts its shipping days.
+    """
+    lines, is_open = F.col("lines"), F.isnull("ship_date")
+    orders = (
+        usa_orders.where("order_id IS NOT NULL")
+        .groupBy("order_id", "ship_date")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("order_date").alias("order_date"),
+            F.sum(exact_sales_amount("usa")).alias("sales"),
+        )
+        .groupBy("order_id")
+        .agg(
+            F.min("order_date").alias("ordered_on"),
+            F.min("ship_date").alias("first_shipped_on"),
+            F.when(~F.bool_or(is_open), F.max("ship_date")).alias("completed_on"),
+            F.count("ship_date").alias("shipments"),
+            F.sum(lines).alias("line_count"),
+            sum_or_zero(F.when(is_open, lines)).alias("open_lines"),
+            sum_or_zero(F.when(is_open, F.col("sales"))).cast(TOTAL).alias("open_sales"),
+        )
+    )
+    status = "CASE WHEN open_lines = 0 THEN 'complete' WHEN shipments > 0 THEN 'partly_shipped' ELSE 'open' END"
+    return orders.selectExpr("*", f"{status} AS status", "datediff(completed_on, ordered_on) AS days_to_complete")
+
+
 def open_line_backlog(usa_orders: DataFrame) -> DataFrame:
     """Lines ordered, shipped and still open per region, for every day from the first order to the last.
 

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.incremental.usa_changes import with_changes
 from tillhouse.plans.sales_data import open_sales
 from tillhouse.reports import (
     currencies,
     customers,
     demand,
+    disclosure,
     fulfilment,
     loyalty,
     movers,
@@ -16,7 +18,7 @@ from tillhouse.reports import (
     targets,
     trends,
 )
-from tillhouse.sources.feeds import EXCHANGE_RATES, USA_ORDERS
+from tillhouse.sources.feeds import EXCHANGE_RATES, USA_ORDER_CHANGES, USA_ORDERS
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,3 +231,20 @@ def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     It tells growth in what was sold from growth in what was charged for it.
     """
     return trends.price_index(open_sales(spark, data_dir).retail_lines())
+
+
+def usa_order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each USA order has got, from placed to completely shipped, after the change log.
+
+    Shipping is recorded per line, but a customer waits until the last line of the order has left.
+    """
+    sales = open_sales(spark, data_dir)
+    return fulfilment.order_milestones(with_changes(sales.table(USA_ORDERS), sales.table(USA_ORDER_CHANGES)))
+
+
+def publishable_place_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly sales by place, with places of fewer than five customers pooled into larger ones.
+
+    A small town's sales would otherwise tell an outside reader what its one customer spends.
+    """
+    return disclosure.publishable_sales(open_sales(spark, data_dir).retail_lines())

@@ -1,7 +1,8 @@
 """The reports, stated in DuckDB SQL in the most direct way rather than the most scalable."""
 
 from tillhouse.dimensions.sql import PRICE_STEPS
-from tillhouse.functions.sql import query
+from tillhouse.functions.sql import grouped_number, query
+from tillhouse.incremental.sql import LAST_CHANGES
 from tillhouse.plans.sql import FACT_STEPS, LINE_STEPS, MART_STEPS, TOTALS
 from tillhouse.reports.movers import BREAKDOWNS
 
@@ -439,3 +440,46 @@ MONTHLY_PRICE_INDEX_SQL = query(
            total_sales * 100 / price_index AS real_sales
     FROM sold LEFT JOIN links USING (feed, product_id, month_start) GROUP BY feed, month_start""",
 )
+
+USA_ORDER_MILESTONES_SQL = query(
+    {
+        "corrected": f"""
+            FROM usa_orders ANTI JOIN usa_order_changes USING (row_id)
+            UNION ALL BY NAME FROM ({LAST_CHANGES}) WHERE NOT is_deleted"""
+    },
+    f"""
+    SELECT order_id, min(order_date) AS ordered_on, min(ship_date) AS first_shipped_on,
+           if(count(ship_date) = count(*), max(ship_date), NULL) AS completed_on,
+           count(DISTINCT ship_date) AS shipments, count(*) AS line_count, count(*) - count(ship_date) AS open_lines,
+           coalesce(sum({grouped_number("sales", 18, 4)}) FILTER (ship_date IS NULL), 0) AS open_sales,
+           CASE open_lines WHEN 0 THEN 'complete' WHEN line_count THEN 'open' ELSE 'partly_shipped' END AS status,
+           (completed_on - ordered_on)::INT AS days_to_complete
+    FROM corrected WHERE order_id IS NOT NULL GROUP BY order_id""",
+)
+
+
+def _assigned_to(level: str, rows: str, place: str) -> str:
+    """Give ``level`` to the sales that have none yet and whose place has enough such customers."""
+    return f"""
+        SELECT * REPLACE (coalesce(place_level, if({level} IS NOT NULL AND count(DISTINCT customer_id) OVER (
+            PARTITION BY feed, quarter_start, place_level, {place}) >= 5, '{level}', NULL)) AS place_level)
+        FROM {rows}"""
+
+
+PUBLISHABLE_PLACE_SALES_SQL = query(
+    LINE_STEPS
+    | {
+        "unassigned": """
+            SELECT *, date_trunc('quarter', day)::DATE AS quarter_start, NULL::VARCHAR AS place_level FROM purchases""",
+        "by_city": _assigned_to("city", "unassigned", "country, state, city"),
+        "by_state": _assigned_to("state", "by_city", "country, state"),
+        "by_country": _assigned_to("country", "by_state", "country"),
+    },
+    """
+    SELECT feed, quarter_start, if(place_level IS NULL, NULL, country) AS country,
+           if(place_level IN ('city', 'state'), state, NULL) AS state, if(place_level = 'city', city, NULL) AS city,
+           coalesce(place_level, 'elsewhere') AS place_level,
+           if(count(DISTINCT customer_id) >= 5, count(DISTINCT customer_id), NULL) AS customers,
+           if(customers IS NULL, NULL, sum(sales_amount)) AS total_sales
+    FROM by_country GROUP BY 1, 2, 3, 4, 5, 6""",
+)

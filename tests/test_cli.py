@@ -72,3 +72,5 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     run("queries")
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == QUERIES.keys()
+    run("queries", "full_refresh")
+    assert "scheduled job" in capsys.readouterr().out

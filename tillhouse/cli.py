@@ -178,7 +178,10 @@ def query(given: Namespace) -> None:
 
 
 def queries(given: Namespace) -> None:
-    """List the names that the query command takes."""
+    """List the names that the query command takes, or say what one query does and why."""
+    if given.name:
+        print(inspect.getdoc(QUERIES[given.name]))
+        return
     for name, function in QUERIES.items():
         print(f"{name:34}{inspect.getdoc(function).splitlines()[0]}")
 
@@ -267,7 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     named = command(query, output)
     named.add_argument("name", choices=QUERIES, metavar="name", help="see the queries command")
     named.add_argument("data", help=_DATA_HELP)
-    command(queries)
+    command(queries).add_argument("name", nargs="?", choices=QUERIES, metavar="name")
     return parser
 
 

@@ -48,6 +48,7 @@ def recommend_products(lines: DataFrame, until: date = HISTORY_UNTIL, count: int
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
     )
+    # The rank filter is applied in each task before the shuffle, so a reseller's candidates never all meet.
     item_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     return unowned.select("customer_id", item_rank.alias("item_rank"), "product_id").where(F.col("item_rank") <= count)
 

@@ -47,6 +47,7 @@ def basket_items(lines: DataFrame) -> DataFrame:
 def count_pairs(items: DataFrame, min_orders: int = MIN_ORDERS, block_size: int = BLOCK_SIZE) -> PairCounts:
     """Count the pairs of products that share at least ``min_orders`` baskets."""
     baskets = written(items.groupBy(*BASKET).agg(F.count("*").alias("size")))
+    # With the rank filter right after it, each task passes only its own few largest on to this window.
     place = F.row_number().over(Window.partitionBy("feed").orderBy(F.desc("size"), "order_id"))
     few_largest = (
         baskets.withColumn("place", place)

@@ -35,6 +35,7 @@ def top_movers(lines: DataFrame, breakdowns: Sequence[Sequence[str]] = BREAKDOWN
     one_row_per_feed = segments.where("breakdown = 'feed' AND prior_sales > 0").select(
         "feed", ratio(current, prior).alias("feed_factor")
     )
+    # With the rank filter right after it, each task passes only its own top rows on to this window.
     largest_first = Window.partitionBy("feed", "direction").orderBy(F.abs(excess).desc(), "breakdown", "segment")
     return (
         segments.join(F.broadcast(one_row_per_feed), "feed")

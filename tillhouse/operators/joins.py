@@ -3,15 +3,16 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.runtime import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-# The most that a value takes in a Spark row, apart from the bytes of a text.
+# The most that a value takes in a Spark row, apart from the bytes of a text or the values nested in it.
 _BYTES_PER_VALUE = 32
 
 
@@ -40,12 +41,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure whether a frame of texts, numbers and dates is fit to broadcast. It should be cheap to read."""
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
+    """Measure whether a frame without maps is fit to broadcast. It should be cheap to read."""
+    row_bytes = sum(_bytes_of(rows[field.name], field.dataType) for field in rows.schema)
     return rows.agg(sum_or_zero(row_bytes)).first()[0] <= max_bytes
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    own = F.lit(_BYTES_PER_VALUE).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), own)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, own, lambda total, item: total + _bytes_of(item, kind.elementType)), own)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(own + F.octet_length(value), own)
+    return own
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a frame for broadcast if it ``is_small``; a larger one is left to a shuffle join."""
     return F.broadcast(rows) if is_small(rows, max_bytes) else rows

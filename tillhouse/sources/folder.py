@@ -41,14 +41,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with its whole content, or raise if the name is taken."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._file_system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._file_system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._file_system.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self.location}/{name} was written by another job")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file another name, or raise if that is taken."""
+        if self.exists(new_name) or not self._file_system.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(f"{self.location}/{new_name} was written by another job")
 
     def _path(self, name: str):
         return self._path_class(f"{self.location}/{name}")

@@ -13,7 +13,6 @@ stays within the radius. Only built-in functions run, and the windows are never
 """
 
 import math
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -26,9 +25,10 @@ from tillhouse.runtime import written
 
 # The votes of one stride are counted in half-bytes, which stay clear of a long's sign up to 7.
 _STRIDES = (1, 3, 7)
-_MAX_STEPS = 8
-_LANES = 4
-_EVERY_HALF_BYTE, _EVERY_BYTE = 0x1111111111111111, 0x0101010101010101
+_STEPS = range(8)
+_LANES = range(4)
+# The lowest bit of every counter.
+_HALF_BYTES, _BYTES = 0x1111111111111111, 0x0101010101010101
 _BLOCKS, _BLOCK_BITS = 4, 16
 
 
@@ -97,70 +97,63 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def window_fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys``, ``start``, ``size`` and ``simhash`` of windows over the array of word ``hashes``.
+    """``keys``, ``start``, ``size``, ``simhash`` and index ``blocks`` of windows over the array of word ``hashes``.
 
     A window starts every ``stride`` words, for each number of strides in the array ``steps``. A bit is set where
     most of the window's hashes have it. All 64 bits are counted at once, in counters packed into longs: first per
     stride, and then per window from the strides' tallies.
     """
-    stride, steps = F.col("stride"), F.col("steps")
-
-    def tally(hashes: Column) -> Column:
-        def lane_votes(lane: int) -> Column:
-            zero = F.lit(0).cast("long")
-            votes = F.aggregate(hashes, zero, lambda n, word: n + F.shiftright(word, lane).bitwiseAND(_EVERY_HALF_BYTE))
-            return F.coalesce(votes, zero).alias(f"lane{lane}")
-
-        return F.struct(*map(lane_votes, range(_LANES)))
-
-    strides = indexes(F.floor(F.size("hashes") / stride))
-    tallies = F.transform(strides, lambda at: bind(F.slice("hashes", at * stride + 1, stride), tally))
+    additions = (f"(total, hash) -> total + (shiftright(hash, {lane}) & {_HALF_BYTES})" for lane in _LANES)
+    lanes = (f"coalesce(aggregate(part, 0L, {addition}), 0L)" for addition in additions)
+    parts = F.transform(
+        indexes(F.expr("size(hashes) div stride")), lambda at: F.slice("hashes", at * F.col("stride") + 1, "stride")
+    )
+    tallies = f"transform(parts, part -> struct({', '.join(lanes)})) AS tallies"
     windows = (
-        texts.select(*keys, "stride", "steps", tallies.alias("tallies"))
+        texts.withColumn("parts", parts)
+        .selectExpr(*keys, "stride", "steps", tallies)
         .withColumn("steps", F.explode_outer("steps"))
-        .withColumn("first", F.explode(indexes(F.size("tallies") - steps + 1)))
-    )
-    nothing = F.struct(*(F.lit(0).cast("long").alias(f"lane{lane}") for lane in range(_LANES)))
-    covered = {
-        f"tally{step}": F.coalesce(F.when(steps > step, F.get("tallies", F.col("first") + step)), nothing)
-        for step in range(_MAX_STEPS)
-    }
-    # With this head start a counter reaches 64, and so sets its seventh bit, exactly when it has a majority.
-    head_start = (63 - F.shiftright(stride * steps, 1)) * _EVERY_BYTE
-
-    def majority(lane: int, half: int) -> Column:
-        votes = (F.shiftright(F.col(name)[f"lane{lane}"], 4 * half).bitwiseAND(15 * _EVERY_BYTE) for name in covered)
-        won = F.shiftright(sum(votes, F.col("head_start")), 6).bitwiseAND(_EVERY_BYTE)
-        return F.shiftleft(won, 4 * half + lane)
-
-    simhash = reduce(lambda a, b: a.bitwiseOR(b), (majority(lane, half) for lane in range(_LANES) for half in (0, 1)))
-    return windows.withColumns({**covered, "head_start": head_start}).select(
-        *keys, (F.col("first") * stride).alias("start"), (stride * steps).alias("size"), simhash.alias("simhash")
+        .withColumn("first", F.explode(indexes(F.expr("size(tallies) - steps + 1"))))
     )
+    nothing = f"struct({', '.join('0L' for _ in _LANES)})"
+    covered = (f"coalesce(if(steps > {n}, get(tallies, first + {n}), NULL), {nothing}) AS tally{n}" for n in _STEPS)
+    placed = windows.selectExpr(*keys, "first * stride AS start", "coalesce(stride * steps, 0) AS size", *covered)
+
+    def majority(lane: int, shift: int) -> str:
+        votes = " + ".join(f"((tally{n}.col{lane + 1} >> {shift}) & {15 * _BYTES})" for n in _STEPS)
+        # With this head start a counter reaches 64, and so sets its seventh bit, exactly when it has a majority.
+        head_start = f"(63 - (size >> 1)) * {_BYTES}"
+        return f"(((({head_start} + {votes}) >> 6) & {_BYTES}) << {shift + lane})"
+
+    # Shared by two columns, the sum is compiled as a method of its own, which is small enough for the JIT compiler.
+    simhash = F.expr(" | ".join(majority(lane, shift) for lane in _LANES for shift in (0, 4)))
+    return placed.select(*keys, "start", "size", simhash.alias("simhash"), index_blocks(simhash).alias("blocks"))
+
+
+def index_blocks(simhash: Column) -> Column:
+    """The blocks of a fingerprint, each marked with its number and the window's ``size``."""
+
+    def key(block: int) -> Column:
+        bits = F.shiftright(simhash, block * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
+        return F.shiftleft(F.col("size") * _BLOCKS + block, _BLOCK_BITS).bitwiseOR(bits)
+
+    return F.array(*map(key, range(_BLOCKS)))
 
 
 def hamming_join(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
     """All pairs of equal ``size`` whose ``simhash`` is within ``radius`` bits, once for each block that finds them.
 
-    ``indexed`` is broadcast with the neighbours of its blocks, so the caller has to bound it.
+    ``indexed`` is broadcast with the neighbours of its ``blocks``, so the caller has to bound it.
     """
     index = (
-        indexed.withColumn("block", F.explode(_block_keys()))
+        indexed.withColumn("block", F.explode_outer("blocks"))
         .withColumn("flips", F.explode(F.lit(_bit_flips(radius))))
         .withColumn("block", F.col("block").bitwiseXOR(F.col("flips")))
         .withColumnRenamed("simhash", "indexed_simhash")
-        .drop("flips", "size")
+        .drop("flips", "size", "blocks")
     )
-    pairs = windows.withColumn("block", F.explode(_block_keys())).join(F.broadcast(index), "block")
-    return pairs.where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("indexed_simhash"))) <= radius).drop("block")
-
-
-def _block_keys() -> Column:
-    def key(block: int) -> Column:
-        bits = F.shiftright("simhash", block * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
-        return F.shiftleft(F.col("size") * _BLOCKS + block, _BLOCK_BITS).bitwiseOR(bits)
-
-    return F.array(*map(key, range(_BLOCKS)))
+    pairs = windows.withColumn("block", F.explode_outer("blocks")).join(F.broadcast(index), "block")
+    return pairs.where(F.expr("bit_count(simhash ^ indexed_simhash)") <= radius).drop("block", "blocks")
 
 
 def _bit_flips(radius: int) -> list[int]:
@@ -187,7 +180,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
     """The distinct items, each with the longest window that some stride is sure to place inside it."""
 
     def window(stride: int) -> Column:
-        steps = F.least(F.floor((F.col("n_words") + 1) / stride).cast("int") - 1, F.lit(_MAX_STEPS))
+        steps = F.least(F.floor((F.col("n_words") + 1) / stride).cast("int") - 1, F.lit(len(_STEPS)))
         return F.struct((steps * stride).alias("size"), F.lit(stride).alias("stride"), steps.alias("steps"))
 
     longest = F.greatest(*map(window, _STRIDES))

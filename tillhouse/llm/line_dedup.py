@@ -67,10 +67,17 @@ def dedup_lines(docs: DataFrame, **options) -> DataFrame:
     return _without_runs(docs, **options).select("doc_id", "text", "n_lines_removed")
 
 
-def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with all its columns and the texts of ``dedup_lines``, less the rows that this has left blank."""
-    kept = _without_runs(docs, **options).where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
-    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+def drop_repeated_lines(docs: DataFrame, length_column: str | None = None, **options) -> DataFrame:
+    """``docs`` with all its columns and the texts of ``dedup_lines``, less the rows that this has left blank.
+
+    Where a text has changed, ``length_column`` is set to its number of characters.
+    """
+    changed = F.col("n_lines_removed") > 0
+    row = F.col("row").withField("text", F.col("text"))
+    if length_column:
+        row = row.withField(length_column, F.when(changed, F.length("text")).otherwise(F.col("row")[length_column]))
+    kept = _without_runs(docs, **options).where(~changed | F.col("text").rlike(r"\S"))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def _without_runs(docs: DataFrame, **options) -> DataFrame:

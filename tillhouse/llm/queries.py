@@ -1,11 +1,21 @@
 """The corpus operators applied to a folder of tables, with the settings used in production."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import flag_contaminated
 from tillhouse.llm.line_dedup import dedup_lines
+from tillhouse.llm.minhash import MinHash
+from tillhouse.llm.near_duplicates import near_duplicate_groups
+from tillhouse.llm.personal_data import summarize_personal_data
+from tillhouse.llm.piece_encoding import encode_and_verify
+from tillhouse.llm.piece_lattice import PieceModel
+from tillhouse.llm.secret_scan import summarize_secrets
+from tillhouse.llm.toxicity import SeverityModel, fit_severity, grade_severity
 from tillhouse.llm.url_filter import judge_urls, rule_table
 
+TOKENIZER_FILE = "piece_bpe_32k.model"
+
 # The crawl policy: a verdict, a host with its subdomains, and the start of a path.
 CRAWL_RULES = [
     ("allow", "org", "/"),
@@ -20,11 +30,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
+    """Trained on the labelled documents in three grades: 0 not toxic, 1 toxic, 2 toxic and of poor quality too."""
+    grade = F.expr("CASE WHEN toxic = 0 THEN 0 WHEN toxic = 1 THEN if(quality = 0, 2, 1) END AS grade")
+    grades = read_table(spark, data_dir, "labels").select("doc_id", grade)
+    return fit_severity(read_table(spark, data_dir, "documents"), grades)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity, and whether it is toxic."""
+    return grade_severity(read_table(spark, data_dir, "documents"), severity_model(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies by four-word shingles, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words=4))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the crawl policy allows each page, and by which rule."""
     return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, CRAWL_RULES))
 
 
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return encode_and_verify(read_table(spark, data_dir, "documents"), PieceModel.load(TOKENIZER_FILE))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document."""
+    return summarize_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document. A source is an owner, and each of its languages one of its repositories."""
+    return summarize_secrets(read_table(spark, data_dir, "documents"), F.col("source"), F.col("lang"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of three lines, or fifty words, that have appeared before."""
     return dedup_lines(read_table(spark, data_dir, "documents"))

@@ -31,10 +31,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
-    """Trained on the labelled documents in three grades: 0 not toxic, 1 toxic, 2 toxic and of poor quality too."""
-    grade = F.expr("CASE WHEN toxic = 0 THEN 0 WHEN toxic = 1 THEN if(quality = 0, 2, 1) END AS grade")
-    grades = read_table(spark, data_dir, "labels").select("doc_id", grade)
-    return fit_severity(read_table(spark, data_dir, "documents"), grades)
+    """Trained on the labelled documents in four grades: 0 for clean ones, and 1 to 3 for thirds of the toxic ones."""
+    grades = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return fit_severity(read_table(spark, data_dir, "documents"), grades, degrees=3)
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

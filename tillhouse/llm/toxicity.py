@@ -1,15 +1,17 @@
 """Grades how toxic a text is, by cumulative-link ordinal regression (McCullagh, "Regression Models for Ordinal Data").
 
-A text has one score, a weighted sum of sparse word features. The weights are shared by all grades, which differ only
-in their ordered thresholds: P(grade above the k-th) = sigmoid(score - threshold k).
+A text has one score, a weighted sum over its terms: its words, and their first few letters, which carry what is
+learnt over to unseen forms. The weights are shared by all grades, which differ only in their ordered thresholds:
+P(grade above the k-th) = sigmoid(score - threshold k).
 
-Word weights are never negative and mostly zero, so friendly words cannot cancel an insult. The text's length is one
-more feature, because a long text has a given word by chance more often.
+Term weights are never negative and mostly zero, so friendly words cannot cancel an insult. The text's length is one
+more feature, because a long text has a given term by chance more often.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,25 @@ from tillhouse.llm.fitting import descend, logit, sigmoid
 from tillhouse.llm.tasks import use_small_batches
 from tillhouse.runtime import written
 
+_STEM_LETTERS = (4, 6, 8)
+
+
+class _Counts(NamedTuple):
+    """How often texts have terms, as a sparse matrix in row order, and each text's number of words."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+
+    def features(self) -> tuple[np.ndarray, np.ndarray]:
+        """The damped counts and lengths that the weights multiply."""
+        return 1 + np.log(self.counts), np.log1p(self.lengths / 500)
+
+    def scores(self, weights: np.ndarray, length_weight: float) -> np.ndarray:
+        terms, lengths = self.features()
+        return np.bincount(self.rows, terms * weights[self.columns], len(lengths)) + length_weight * lengths
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -28,19 +49,18 @@ class SeverityModel:
 
     grades: list[int]
     thresholds: list[float]
-    word_weights: dict[str, float]
+    term_weights: dict[str, float]
     length_weight: float = 0.0
 
     def score(self, text: Column) -> Column:
         """The score of a whole text; minus infinity, and so the lowest grade, for one that is null or has no words."""
-        words, weights = list(self.word_weights), np.array(list(self.word_weights.values()))
+        terms, weights = pa.array(self.term_weights, pa.string()), np.array(list(self.term_weights.values()))
         length_weight = self.length_weight
 
         @F.arrow_udf("double")
         def severity_score(texts: pa.Array) -> pa.Array:
-            rows, columns, values, lengths = _features(texts, words)
-            scores = np.bincount(rows, values * weights[columns], len(texts)) + length_weight * _length_feature(lengths)
-            return pa.array(np.where(lengths > 0, scores, -np.inf))
+            counts, _ = _count_terms(texts, terms)
+            return pa.array(np.where(counts.lengths > 0, counts.scores(weights, length_weight), -np.inf))
 
         return severity_score(F.make_valid_utf8(text))
 
@@ -48,39 +68,38 @@ class SeverityModel:
 def fit_severity(
     docs: DataFrame,
     grades: DataFrame,
+    degrees: int = 1,
     max_examples: int = 50_000,
-    max_words: int = 4096,
-    min_evidence: float = 5.0,
-    penalty: float = 0.5,
+    max_terms: int = 4096,
+    min_evidence: float = 4.0,
+    penalty: float = 0.3,
 ) -> SeverityModel:
     """Fit the model to the texts of ``docs`` that have an integer ``grade`` in ``grades``, matched by ``doc_id``.
 
-    At most ``max_examples`` texts are used, chosen by hash. Spark counts their words, and keeps up to ``max_words``
-    that are commoner above the lowest grade by a log likelihood ratio of ``min_evidence``. Only those features reach
-    the optimiser, whose L1 ``penalty`` prunes them further.
+    At most ``max_examples`` texts are used, chosen by hash. Spark counts their terms, and keeps up to ``max_terms``
+    that are twice as common above the lowest grade, with a log likelihood ratio of ``min_evidence``. Only those reach
+    the optimiser, whose L1 ``penalty`` prunes them further. For labels that say only toxic or not, ``degrees`` divides
+    the highest grade into that many, equally common, by the scores of a first fit.
 
     Rows with a null id, grade or text are no examples. Copies of a text count once, with their highest grade.
     With fewer than two grades there is nothing to tell apart, and the model gives every text the same one, or 0.
     """
     use_small_batches(docs.sparkSession)
     examples = _examples(docs, grades, max_examples)
-    counts = dict(sorted(examples.groupBy("grade").count().collect()))
-    levels = list(counts)
-    if len(levels) < 2:
-        return SeverityModel(levels or [0], [], {})
-    raised_share = 1 - counts[levels[0]] / sum(counts.values())
-    labelled = examples.select("text", (F.col("grade") > levels[0]).alias("raised"))
-    words = _telling_words(labelled, raised_share, max_words, min_evidence)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, columns, values, lengths = _features(batch["text"], words)
-            bounds = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-            sparse = [pa.ListArray.from_arrays(bounds, part) for part in (columns, values)]
-            yield pa.record_batch([batch["grade"], lengths, *sparse], ["grade", "length", "columns", "values"])
-
-    table = examples.mapInArrow(describe, "grade int, length long, columns array<long>, values array<double>").toArrow()
-    return _fit(table, levels, words, penalty)
+    sizes = dict(examples.groupBy("grade").count().collect())
+    if len(sizes) < 2:
+        return SeverityModel(list(sizes) or [0], [], {})
+    labelled = examples.select("text", (F.col("grade") > min(sizes)).alias("raised"))
+    terms = _telling_terms(labelled, 1 - sizes[min(sizes)] / sum(sizes.values()), max_terms, min_evidence)
+    counts, labels = _design(examples, terms)
+
+    weights, length_weight, thresholds = _maximize_likelihood(counts, labels, len(terms), penalty)
+    if degrees > 1:
+        scores, is_top = counts.scores(weights, length_weight), labels == labels.max()
+        labels = labels + is_top * np.searchsorted(np.quantile(scores[is_top], np.arange(1, degrees) / degrees), scores)
+        weights, length_weight, thresholds = _maximize_likelihood(counts, labels, len(terms), penalty)
+    kept = {term: weight for term, weight in zip(terms.to_pylist(), weights.tolist()) if weight > 0}
+    return SeverityModel(np.unique(labels).tolist(), thresholds.tolist(), kept, length_weight)
 
 
 def grade_severity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
@@ -126,79 +145,85 @@ def _examples(docs: DataFrame, grades: DataFrame, max_examples: int) -> DataFram
     return distinct.where(F.xxhash64("text") <= hashes.agg(F.max("hash")).first()[0])
 
 
-def _telling_words(examples: DataFrame, raised_share: float, max_words: int, min_evidence: float) -> list[str]:
+def _telling_terms(examples: DataFrame, raised_share: float, max_terms: int, min_evidence: float) -> pa.Array:
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, words = _words(batch["text"])
-            coded = words.dictionary_encode()
-            size = len(coded.dictionary)
-            rows, columns, _ = _cells(rows, coded.indices.to_numpy())
-            raised = batch["raised"].to_numpy(zero_copy_only=False)[rows]
-            counts = [np.bincount(columns[side], minlength=size) for side in (raised, ~raised)]
-            yield pa.record_batch([coded.dictionary, *counts], ["word", "raised", "lowest"])
+            counts, terms = _count_terms(batch["text"])
+            raised = batch["raised"].to_numpy(zero_copy_only=False)[counts.rows]
+            sides = [np.bincount(counts.columns[side], minlength=len(terms)) for side in (raised, ~raised)]
+            yield pa.record_batch([terms, *sides], ["term", "raised", "lowest"])
 
     def surprise(side: str, share: float) -> Column:
         return F.when(F.col(side) > 0, F.col(side) * F.log(F.col(side) / (texts * share))).otherwise(0.0)
 
     texts = F.col("raised") + F.col("lowest")
     evidence = surprise("raised", raised_share) + surprise("lowest", 1 - raised_share)
-    counted = examples.mapInArrow(count_texts, "word string, raised long, lowest long")
-    totals = counted.groupBy("word").agg(F.sum("raised").alias("raised"), F.sum("lowest").alias("lowest"))
-    telling = totals.where((F.col("raised") > texts * raised_share) & (evidence >= min_evidence))
-    return [row.word for row in telling.orderBy(evidence.desc(), "word").limit(max_words).collect()]
-
-
-def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The lower-cased runs of letters and digits in a batch, and the row of each."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[^\pL\pM\pN\s]+", " ")
-    split = pc.ascii_split_whitespace(spaced)
-    real = pc.not_equal(split.flatten(), "")
-    return pc.list_parent_indices(split).filter(real).to_numpy(), split.flatten().filter(real)
+    counted = examples.mapInArrow(count_texts, "term string, raised long, lowest long")
+    totals = counted.groupBy("term").agg(F.sum("raised").alias("raised"), F.sum("lowest").alias("lowest"))
+    is_commoner = F.col("raised") / raised_share > 2 * F.col("lowest") / (1 - raised_share)
+    telling = totals.where(is_commoner & (evidence >= min_evidence))
+    return telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].combine_chunks()
 
 
-def _cells(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of row and column, in order, and how often each occurs."""
-    cells, counts = np.unique(rows << 32 | columns, return_counts=True)
-    return cells >> 32, cells & 0xFFFFFFFF, counts
-
-
-def _features(texts: pa.Array, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of a batch's damped word counts, and each text's number of words."""
-    rows, words = _words(texts)
-    columns = pc.index_in(words, pa.array(vocabulary, words.type)).fill_null(-1).to_numpy()
-    known_rows, known_columns, counts = _cells(rows[columns >= 0], columns[columns >= 0])
-    return known_rows, known_columns, 1 + np.log(counts), np.bincount(rows, minlength=len(texts))
+def _design(examples: DataFrame, terms: pa.Array) -> tuple[_Counts, np.ndarray]:
+    """The sample's counts of the chosen terms, and its grades, in an order that doesn't depend on the partitioning."""
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, _ = _count_terms(batch["text"], terms)
+            bounds = np.searchsorted(counts.rows, np.arange(len(batch) + 1)).astype(np.int32)
+            sparse = {name: pa.ListArray.from_arrays(bounds, getattr(counts, name)) for name in ("columns", "counts")}
+            yield pa.record_batch({"hash": batch["hash"], "grade": batch["grade"], "length": counts.lengths, **sparse})
 
-def _length_feature(lengths: np.ndarray) -> np.ndarray:
-    return np.log1p(lengths / 500)
+    schema = "hash long, grade int, length long, columns array<long>, counts array<long>"
+    table = examples.withColumn("hash", F.xxhash64("text")).mapInArrow(describe, schema).toArrow().sort_by("hash")
+    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["columns"]).to_numpy())
+    columns, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "counts"))
+    return _Counts(rows, columns, counts, table["length"].to_numpy()), table["grade"].to_numpy()
 
 
-def _fit(table: pa.Table, grades: list[int], words: list[str], penalty: float) -> SeverityModel:
-    """Maximise the penalised likelihood. Thresholds are the first one plus positive gaps, which keeps them ordered."""
-    ranks = np.searchsorted(grades, table["grade"].to_numpy())
-    length = _length_feature(table["length"].to_numpy())
-    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["columns"]).to_numpy())
-    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    n_words, n_grades = len(words), len(grades)
+def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[_Counts, pa.Array]:
+    """Count the given terms, or else all, in a batch. Words are runs of letters and digits, lower-cased."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[^\pL\pM\pN\s]+", " ")
+    split = pc.ascii_split_whitespace(spaced)
+    is_word = pc.not_equal(split.flatten(), "")
+    rows, words = pc.list_parent_indices(split).filter(is_word).to_numpy(), split.flatten().filter(is_word)
+    coded = words.dictionary_encode()
+
+    def stems(letters: int) -> pa.Array:
+        is_longer = pc.greater(pc.utf8_length(coded.dictionary), letters)
+        return pc.if_else(is_longer, pc.utf8_replace_slice(coded.dictionary, letters, 2**31, "*"), None)
+
+    forms = pa.concat_arrays([coded.dictionary, *map(stems, _STEM_LETTERS)])
+    terms = forms.drop_null().unique() if terms is None else terms
+    places = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(1 + len(_STEM_LETTERS), -1)
+    columns = places[:, coded.indices.to_numpy()]
+    known = columns >= 0
+    cells, counts = np.unique(np.broadcast_to(rows, known.shape)[known] << 32 | columns[known], return_counts=True)
+    return _Counts(cells >> 32, cells & 0xFFFFFFFF, counts, np.bincount(rows, minlength=len(texts))), terms
+
+
+def _maximize_likelihood(
+    counts: _Counts, labels: np.ndarray, n_terms: int, penalty: float
+) -> tuple[np.ndarray, float, np.ndarray]:
+    """Term weights, length weight and thresholds. These are the first one plus positive gaps, and so stay ordered."""
+    grades, ranks = np.unique(labels, return_inverse=True)
+    terms, lengths = counts.features()
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
-        return point[:n_words], float(point[n_words]), np.cumsum(point[n_words + 1 :])
+        return point[:n_terms], float(point[n_terms]), np.cumsum(point[n_terms + 1 :])
 
     def gradient(point: np.ndarray) -> np.ndarray:
         weights, length_weight, thresholds = unpack(point)
-        scores = np.bincount(rows, values * weights[columns], len(ranks)) + length_weight * length
-        edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
+        scores, edges = counts.scores(weights, length_weight), np.concatenate([[-np.inf], thresholds, [np.inf]])
         low, high = sigmoid(edges[ranks] - scores), sigmoid(edges[ranks + 1] - scores)
-        crowding = 1 / np.expm1(np.diff(edges))[ranks]
+        crowding = (-1 / np.expm1(-np.diff(edges)) - 1)[ranks]
         by_score = 1 - low - high
         by_edge = np.bincount(ranks, low + crowding)[1:] - np.bincount(ranks, 1 - high + crowding)[:-1]
-        by_word = np.bincount(columns, values * by_score[rows], n_words) + penalty
-        return np.concatenate([by_word, [by_score @ length + length_weight], np.cumsum(by_edge[::-1])[::-1]])
+        by_term = np.bincount(counts.columns, terms * by_score[counts.rows], n_terms) + penalty
+        return np.concatenate([by_term, [by_score @ lengths + length_weight], np.cumsum(by_edge[::-1])[::-1]])
 
     marginal = logit(np.cumsum(np.bincount(ranks))[:-1] / len(ranks))
-    start = np.concatenate([np.zeros(n_words + 1), np.diff(marginal, prepend=0)])
-    lower = np.concatenate([np.zeros(n_words), [-np.inf, -np.inf], np.full(n_grades - 2, 0.01)])
-    weights, length_weight, thresholds = unpack(descend(gradient, start, lower))
-    kept = {word: weight for word, weight in zip(words, weights.tolist()) if weight > 0}
-    return SeverityModel(grades, thresholds.tolist(), kept, length_weight)
+    start = np.concatenate([np.zeros(n_terms + 1), np.diff(marginal, prepend=0)])
+    lower = np.concatenate([np.zeros(n_terms), [-np.inf, -np.inf], np.full(len(grades) - 2, 0.01)])
+    return unpack(descend(gradient, start, lower))

@@ -191,8 +191,11 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_index_rows: int) -> DataFrame:
     """Where an item would begin in a document, for every pair of windows within the radius."""
-    hashed = items.withColumns({"hashes": _hashes(F.col("words")), "steps": F.array("steps")})
-    item_windows = written(window_fingerprints(hashed, ["item", "n_words"]).withColumnRenamed("start", "offset"))
+    phased = items.withColumn("phase", F.explode(indexes(F.col("stride")))).withColumns(
+        {"hashes": _hashes(F.slice("words", F.col("phase") + 1, "n_words")), "steps": F.array("steps")}
+    )
+    at_every_offset = window_fingerprints(phased, ["item", "n_words", "phase"])
+    item_windows = written(at_every_offset.withColumn("offset", F.expr("phase + start")).drop("phase", "start"))
     parts = max(1, math.ceil(item_windows.count() * _BLOCKS * len(_bit_flips(radius)) / max_index_rows))
 
     in_use = items.groupBy("stride").agg(F.collect_set("steps")).collect()

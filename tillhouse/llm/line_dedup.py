@@ -31,8 +31,8 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50)
     ``doc_id``, with null last and ties broken by a hash of the text. Repeated rows are one document, and so are not
     repeats of each other.
     """
-    if min(min_lines, min_words) < 1:
-        raise ValueError("min_lines and min_words must be positive")
+    if min_lines < 2 or min_words < 1:
+        raise ValueError("min_lines must be at least 2; min_words=1 deletes every repeated line")
     reach = min_lines - 1
     positions = written(_fingerprints(docs, min_lines, min_words))
     repeated = positions.groupBy("fingerprint").agg(F.count("*").alias("uses")).where("uses > 1")

@@ -12,6 +12,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, edited, own_columns, prose
 from tillhouse.llm import queries
 from tillhouse.llm.decontamination import (
+    block_index,
     drop_contaminated,
     find_leaks,
     flag_contaminated,
@@ -42,7 +43,7 @@ def test_packed_counters_give_the_majority_of_every_bit(spark, capsys):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT
 
 
-@pytest.mark.parametrize("radius", [3, 7, 11])
+@pytest.mark.parametrize("radius", [0, 3, 6, 7, 9, 11])
 def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     chance, centre = random.Random(radius), 0x1234_5678_9ABC_DEF0
     flips = [sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, radius + 2))) for _ in range(3000)]
@@ -52,14 +53,15 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
         table = frame(spark, f"{key} int, size int, simhash long", rows)
         return table.withColumn("blocks", index_blocks(F.col("simhash")))
 
-    found = hamming_join(fingerprints("at", [centre ^ mask for mask in flips]), fingerprints("item", [centre]), radius)
+    index = block_index(fingerprints("item", [centre]).withColumn("radius", F.lit(radius)), radius)
+    found = hamming_join(fingerprints("at", [centre ^ mask for mask in flips]), index)
     assert {row.at for row in found.collect()} == {at for at, mask in enumerate(flips) if mask.bit_count() <= radius}
 
 
 def test_verbatim_items_of_every_length_are_found_at_every_alignment(spark):
     items = [(size, prose(("item", size), size)) for size in [*range(1, 70), 300]]
     rows = [(size * 10 + at, f"{prose(0, at)} {text}") for size, text in items for at in range(8)]
-    leaks = find_leaks(documents(spark, rows), frame(spark, ITEMS, items), max_index_rows=10_000)
+    leaks = find_leaks(documents(spark, rows), frame(spark, ITEMS, items), max_index_rows=150_000)
     assert_same_rows(leaks.drop("text_hash"), [(doc_id, doc_id // 10, doc_id % 10, 1.0) for doc_id, _ in rows])
 
 

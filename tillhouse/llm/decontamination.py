@@ -2,14 +2,14 @@
 
 1. Windows as long as the items slide over every document, and each gets a 64-bit SimHash of its words
    (Charikar, "Similarity Estimation Techniques from Rounding Algorithms").
-2. A fingerprint is cut into four blocks. Two that differ in at most ``radius`` bits differ in at most
-   ``radius // 4`` bits of some block, so an index of the items' blocks and their neighbours finds every such
-   pair (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing").
+2. A fingerprint is cut into four blocks. Two that differ in at most r bits differ in at most (r - j) // 4 bits of
+   some block j, so an index of the items' blocks and those neighbours finds every pair within the
+   radius (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing").
 3. The passage under each candidate is compared with the item exactly, by weighted word shingles.
 
-Windows advance by a stride of a few words. An item's window is shorter than the item by about one stride, and is
-indexed at every offset, so one of them always lines up with a verbatim copy. Edited copies are found when a window
-stays within the radius. Only built-in functions run, and the windows are never shuffled.
+Windows advance by a stride of a few words. An item takes the largest of a few sizes that leaves it a stride to spare,
+and is indexed at every offset, so some window always lines up with a verbatim copy. An edited copy is found when a
+window stays within the radius. Only built-in functions run, and the windows are never shuffled.
 """
 
 import math
@@ -23,8 +23,9 @@ from tillhouse.llm.documents import DOCUMENT, document_key, side_table, with_fin
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.runtime import written
 
+# The sizes of windows, as a stride in words and a number of strides. Each size in use is another pass over every text.
 # The votes of one stride are counted in half-bytes, which stay clear of a long's sign up to 7.
-_STRIDES = (1, 3, 7)
+_SHAPES = (*((1, steps) for steps in (1, 2, 3, 4, 6)), (3, 3), (3, 4), *((7, steps) for steps in (2, 3, 4, 6, 8)))
 _STEPS = range(8)
 _LANES = range(4)
 # The lowest bit of every counter.
@@ -37,7 +38,7 @@ def find_leaks(
     benchmark: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    radius: int = 7,
+    radius: int = 9,
     max_index_rows: int = 1_000_000,
 ) -> DataFrame:
     """One row per document and item in it: ``doc_id``, ``text_hash``, ``item_id``, ``first_word``, ``similarity``.
@@ -47,19 +48,11 @@ def find_leaks(
     best such passage. A shingle weighs less the more items have it, so a shared question template counts little.
     An item with fewer words than a shingle is one shingle. Texts without words, on either side, match nothing.
 
+    Short windows resemble each other by chance, so a window's radius is at most half its number of words.
     The index is broadcast in parts of about ``max_index_rows`` rows, with one pass over the corpus for each.
     """
     items = _items(benchmark)
-    candidates = _candidates(docs, items, radius, max_index_rows)
-    places = candidates.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("item", "n_words", "first_word")).alias("places"))
-
-    def passages(words: Column) -> Column:
-        def passage(place: Column) -> Column:
-            return place.withField("words", F.slice(words, place["first_word"] + 1, place["n_words"]))
-
-        return F.transform("places", passage)
-
-    found = with_findings(docs, places, "inner").select(*DOCUMENT, F.inline(bind(_words(F.col("row.text")), passages)))
+    found = _candidates(docs, items, radius, max_index_rows)
     shingles = found.select(*DOCUMENT, "item", "first_word", F.explode(_shingles(shingle_words)).alias("shingle"))
     scored = (
         lookup(shingles, side_table(_shingle_weights(items, shingle_words)), ["item", "shingle"])
@@ -140,25 +133,24 @@ def index_blocks(simhash: Column) -> Column:
     return F.array(*map(key, range(_BLOCKS)))
 
 
-def hamming_join(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
-    """All pairs of equal ``size`` whose ``simhash`` is within ``radius`` bits, once for each block that finds them.
-
-    ``indexed`` is broadcast with the neighbours of its ``blocks``, so the caller has to bound it.
-    """
-    index = (
-        indexed.withColumn("block", F.explode_outer("blocks"))
-        .withColumn("flips", F.explode(F.lit(_bit_flips(radius))))
-        .withColumn("block", F.col("block").bitwiseXOR(F.col("flips")))
+def block_index(windows: DataFrame, max_radius: int) -> DataFrame:
+    """Each window under every ``block`` that is needed to find it from within its own ``radius``."""
+    chosen = (bits for count in range(max_radius // _BLOCKS + 1) for bits in combinations(range(_BLOCK_BITS), count))
+    flips = ", ".join(str(sum(1 << bit for bit in bits)) for bits in chosen)
+    return (
+        windows.selectExpr("*", "posexplode_outer(blocks) AS (number, block)")
+        .selectExpr("*", f"explode(array({flips})) AS flips")
+        .where(f"bit_count(flips) * {_BLOCKS} + number <= radius")
+        .withColumn("block", F.expr("block ^ flips"))
         .withColumnRenamed("simhash", "indexed_simhash")
-        .drop("flips", "size", "blocks")
+        .drop("number", "flips", "size", "blocks")
     )
-    pairs = windows.withColumn("block", F.explode_outer("blocks")).join(F.broadcast(index), "block")
-    return pairs.where(F.expr("bit_count(simhash ^ indexed_simhash)") <= radius).drop("block", "blocks")
 
 
-def _bit_flips(radius: int) -> list[int]:
-    chosen = (bits for count in range(radius // _BLOCKS + 1) for bits in combinations(range(_BLOCK_BITS), count))
-    return [sum(1 << bit for bit in bits) for bits in chosen]
+def hamming_join(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Each window with the indexed ones of its size that it is near to, once for every block that finds the pair."""
+    pairs = windows.withColumn("block", F.explode_outer("blocks")).join(index, "block")
+    return pairs.where("bit_count(simhash ^ indexed_simhash) <= radius").drop("block", "blocks")
 
 
 def _words(text: Column) -> Column:
@@ -177,39 +169,38 @@ def _shingles(shingle_words: int) -> Column:
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """The distinct items, each with the longest window that some stride is sure to place inside it."""
-
-    def window(stride: int) -> Column:
-        steps = F.least(F.floor((F.col("n_words") + 1) / stride).cast("int") - 1, F.lit(len(_STEPS)))
-        return F.struct((steps * stride).alias("size"), F.lit(stride).alias("stride"), steps.alias("steps"))
-
-    longest = F.greatest(*map(window, _STRIDES))
+    """The distinct items, each with the longest window that its stride is sure to place inside the item."""
+    fitting = (f"WHEN n_words >= {(steps + 1) * stride - 1} THEN array({stride}, {steps})" for stride, steps in _SHAPES)
+    longest = F.expr(f"CASE {' '.join(reversed(list(fitting)))} END")
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct()
     sized = items.withColumns({"item": F.xxhash64("item_id", "words"), "n_words": F.size("words")}).where("n_words > 0")
-    return written(sized.withColumns({"stride": longest["stride"], "steps": longest["steps"]}))
+    return written(sized.withColumns({"stride": longest[0], "steps": longest[1]}))
 
 
 def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_index_rows: int) -> DataFrame:
-    """Where an item would begin in a document, for every pair of windows within the radius."""
+    """The ``words`` that an item would cover in a document, for every pair of windows within the radius."""
     phased = items.withColumn("phase", F.explode(indexes(F.col("stride")))).withColumns(
         {"hashes": _hashes(F.slice("words", F.col("phase") + 1, "n_words")), "steps": F.array("steps")}
     )
     at_every_offset = window_fingerprints(phased, ["item", "n_words", "phase"])
-    item_windows = written(at_every_offset.withColumn("offset", F.expr("phase + start")).drop("phase", "start"))
-    parts = max(1, math.ceil(item_windows.count() * _BLOCKS * len(_bit_flips(radius)) / max_index_rows))
+    placed = {"offset": F.expr("phase + start"), "radius": F.least(F.lit(radius), F.shiftright("size", 1))}
+    item_windows = written(at_every_offset.withColumns(placed).drop("phase", "start"))
+    parts = max(1, math.ceil(block_index(item_windows, radius).count() / max_index_rows))
 
     in_use = items.groupBy("stride").agg(F.collect_set("steps")).collect()
     shapes = F.array(*(F.struct(F.lit(stride), F.lit(steps)) for stride, steps in in_use))
-    texts = docs.select(*document_key(), _hashes(_words(F.col("text"))).alias("hashes"))
+    split = docs.select(*document_key(), _words(F.col("text")).alias("words"))
+    texts = split.withColumn("hashes", _hashes(F.col("words")))
     shaped = texts.select("*", F.inline(shapes.cast("array<struct<stride int, steps array<int>>>")))
-    windows = window_fingerprints(shaped, DOCUMENT)
+    windows = window_fingerprints(shaped, [*DOCUMENT, "words"])
 
     def search(part: int) -> DataFrame:
-        indexed = item_windows.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
-        first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0)).alias("first_word")
-        return written(hamming_join(windows, indexed, radius).select(*DOCUMENT, "item", "n_words", first_word))
+        index = block_index(item_windows.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part), radius)
+        near = hamming_join(windows, F.broadcast(index)).withColumn("first_word", F.expr("greatest(start - offset, 0)"))
+        passage = "slice(words, first_word + 1, n_words) AS words"
+        return written(near.selectExpr(*DOCUMENT, "item", "n_words", "first_word", passage))
 
-    return union_all(map(search, range(parts)))
+    return union_all(map(search, range(parts))).distinct()
 
 
 def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:

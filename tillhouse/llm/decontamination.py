@@ -18,7 +18,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bind, indexes
+from tillhouse.llm.arrays import indexes
 from tillhouse.llm.documents import DOCUMENT, document_key, side_table, with_findings
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.runtime import written

@@ -14,7 +14,10 @@ def logit(chances: np.ndarray | float) -> np.ndarray:
 
 
 def descend(
-    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, lower: np.ndarray | float = -np.inf, steps: int = 300
+    gradient: Callable[[np.ndarray], np.ndarray],
+    start: np.ndarray,
+    lower: np.ndarray | float = -np.inf,
+    steps: int = 300,
 ) -> np.ndarray:
     """Minimise a function from its ``gradient`` by Adam, with a falling step size and no value under ``lower``."""
     point, mean, square = start, np.zeros_like(start), np.zeros_like(start)

@@ -50,7 +50,7 @@ class SpanClassifier:
 
 
 def find_personal_data(docs: DataFrame, cutoff: float = 0.65) -> DataFrame:
-    """A row per span and row of ``docs``: ``doc_id``, ``text_hash``, ``kind``, ``start``, ``end``, ``base``, ``probability``.
+    """Each row's spans: ``doc_id``, ``text_hash``, ``kind``, ``start``, ``end``, ``base`` and ``probability``.
 
     ``base`` spans are always reported: email addresses, IP addresses, card numbers of 16 to 19 digits that pass
     Luhn's check, and international phone numbers. Others are added where the classifier's probability reaches

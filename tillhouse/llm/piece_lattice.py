@@ -74,8 +74,8 @@ class Lattice:
     def __init__(self, model: PieceModel):
         processor = model.processor()
         every = list(range(len(processor)))
-        kinds = zip(processor.is_byte(every), processor.is_control(every), processor.is_unknown(every))
-        self._pieces = {piece: at for at, piece, kind in zip(every, processor.id_to_piece(every), kinds) if not any(kind)}
+        special = np.any([processor.is_byte(every), processor.is_control(every), processor.is_unknown(every)], axis=0)
+        self._pieces = {piece: at for at, piece in enumerate(processor.id_to_piece(every)) if not special[at]}
         self._scores = np.array(processor.get_score(every))
         self._longest = max(map(len, self._pieces))
         self._by_merging = not _ranks_alternatives(processor)

@@ -13,6 +13,7 @@ from tillhouse.llm.piece_lattice import PieceModel
 from tillhouse.llm.secret_scan import summarize_secrets
 from tillhouse.llm.toxicity import SeverityModel, fit_severity, grade_severity
 from tillhouse.llm.url_filter import judge_urls, rule_table
+from tillhouse.sources.folder import Folder
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
@@ -30,20 +31,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A table in a single file is often a single row group, so it is first dealt to all cores."""
+    docs = read_table(spark, data_dir, "documents")
+    is_one_file = Folder(spark, str(data_dir)).is_file("documents.parquet")
+    return docs.repartition(spark.sparkContext.defaultParallelism) if is_one_file else docs
+
+
 def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
     """Trained on the labelled documents in four grades: 0 for clean ones, and 1 to 3 for thirds of the toxic ones."""
     grades = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    return fit_severity(read_table(spark, data_dir, "documents"), grades, degrees=3)
+    return fit_severity(read_documents(spark, data_dir), grades, degrees=3)
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected severity, and whether it is toxic."""
-    return grade_severity(read_table(spark, data_dir, "documents"), severity_model(spark, data_dir))
+    return grade_severity(read_documents(spark, data_dir), severity_model(spark, data_dir))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies by four-word shingles, and whether it is the one to keep."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words=4))
+    return near_duplicate_groups(read_documents(spark, data_dir), MinHash(shingle_words=4))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,24 +61,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return encode_and_verify(read_table(spark, data_dir, "documents"), PieceModel.load(TOKENIZER_FILE))
+    return encode_and_verify(read_documents(spark, data_dir), PieceModel.load(TOKENIZER_FILE))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of personal data in each document."""
-    return summarize_personal_data(read_table(spark, data_dir, "documents"))
+    return summarize_personal_data(read_documents(spark, data_dir))
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document. A source is an owner, and each of its languages one of its repositories."""
-    return summarize_secrets(read_table(spark, data_dir, "documents"), F.col("source"), F.col("lang"))
+    return summarize_secrets(read_documents(spark, data_dir), F.col("source"), F.col("lang"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of three lines, or fifty words, that have appeared before."""
-    return dedup_lines(read_table(spark, data_dir, "documents"))
+    return dedup_lines(read_documents(spark, data_dir))
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and the closest one."""
-    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return flag_contaminated(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))

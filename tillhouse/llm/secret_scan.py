@@ -28,8 +28,10 @@ class _Kind:
 
 
 _SEPARATOR = "[:=_-]"
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]++)"""
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END [A-Z ]++-----"
 _BASE_KINDS = (
-    _Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]++)""", _SEPARATOR, 2, 12),
+    _Kind("assign", _ASSIGNMENT, _SEPARATOR, group=2, least_chars=12),
     _Kind("access", "AKIA[A-Z0-9]{14,}+", "AKIA"),
     _Kind("hex", "[0-9a-f]{16,}+", "[0-9a-f]"),
 )
@@ -37,9 +39,9 @@ _BASE_KINDS = (
 _FURTHER_KINDS = (
     _Kind("vendor", r"\b(?:gh[opsu]_|github_pat_|glpat-|xox[abp]-|[rs]k_live_|npm_)[\w-]{20,}+", _SEPARATOR),
     _Kind("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{16,}+", "eyJ"),
-    _Kind("url_password", r"://[^\s:/@]++:([^\s/@]++)@", _SEPARATOR, 1, 8),
-    _Kind("bearer", r"Bearer ([\w.~+/-]{20,}+=*+)", "Bearer ", 1),
-    _Kind("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END [A-Z ]++-----", _SEPARATOR, 1),
+    _Kind("url_password", r"://[^\s:/@]++:([^\s/@]++)@", _SEPARATOR, group=1, least_chars=8),
+    _Kind("bearer", r"Bearer ([\w.~+/-]{20,}+=*+)", "Bearer ", group=1),
+    _Kind("private_key", _PRIVATE_KEY, _SEPARATOR, group=1),
 )
 # What people write in place of a secret.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|x{5}|\$\{|0123456789|1234567890"

@@ -146,7 +146,9 @@ def _take_bytes(parts: Iterator[bytes], enough: int) -> list[bytes]:
     return taken
 
 
-def _record(date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, stored_as: int | None) -> bytes:
+def _record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, stored_as: int | None
+) -> bytes:
     def record_id(page: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page}:{digest}').urn}>"
 

@@ -49,7 +49,8 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     if len(block) == len(rest) or (headers["content-length"].lstrip("0") or "0") != str(len(block)):
         raise WarcError("the content length doesn't match the frame")
 
-    payload = block.partition(_BLANK_LINE)[2] if headers.get("content-type", "").startswith("application/http") else block
+    is_http = headers.get("content-type", "").startswith("application/http")
+    payload = block.partition(_BLANK_LINE)[2] if is_http else block
     _check_digest(headers.get("warc-block-digest"), block, "block")
     if headers["warc-type"] != "revisit" and headers.keys().isdisjoint(("warc-truncated", "warc-segment-number")):
         _check_digest(headers.get("warc-payload-digest"), payload, "payload")

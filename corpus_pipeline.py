@@ -12,9 +12,9 @@ from tillhouse.llm.line_dedup import drop_repeated_lines
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.piece_encoding import encode_and_verify
 from tillhouse.llm.piece_lattice import PieceModel
-from tillhouse.llm.queries import TOKENIZER_FILE, read_table, severity_model
+from tillhouse.llm.queries import TOKENIZER_FILE, read_documents, read_table, severity_model
 from tillhouse.llm.toxicity import drop_toxic
-from tillhouse.runtime import written
+from tillhouse.runtime import scratch_path, temporary_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of ``sf_dir``, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+    docs = read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with temporary_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -14,7 +14,7 @@ def run(*arguments) -> int:
 
 def test_refresh_deliver_correct_verify_and_publish(spark, tmp_path, capsys):
     warehouse, log = tmp_path / "warehouse", tmp_path / "inbox" / USA_ORDER_CHANGES.name
-    assert run("refresh", write_source_folder(tmp_path / "source"), warehouse) == 0
+    assert run("refresh", write_source_folder(tmp_path / "source"), warehouse, "--publish") == 0
 
     late_header = write_file(tmp_path / "late" / "orders.csv", "header\nIN-2,1-6-2023,Asha,,\n")
     run("stage", warehouse, "india_orders_csv", late_header)
@@ -31,7 +31,7 @@ def test_refresh_deliver_correct_verify_and_publish(spark, tmp_path, capsys):
     # The USA rows name no customer.
     assert run("check", warehouse) == 1
 
-    run("publish", warehouse, "--schema", "sales")
+    run("publish", warehouse, "--snapshot", "sales")
     by_country = [("INDIA", 1242), ("United States", 180), ("Ireland", 18)]
     for mart in ("sales_by_country", "top_products_by_revenue"):
         assert_same_rows(spark.table(f"sales.{mart}").select("country", "total_sales"), by_country)
@@ -46,6 +46,8 @@ def test_refresh_deliver_correct_verify_and_publish(spark, tmp_path, capsys):
     run("withdraw", warehouse, "--like", "%/late/orders.csv")
     run("sql", warehouse, "SELECT sum(total_sales) FROM curated_top_products_by_revenue")
     assert "1433" in capsys.readouterr().out
+    layers = ("staging.india_orders", "raw.india_orders", "transformed.global_sales_order", "curated.sales_by_country")
+    assert [spark.table(name).count() for name in layers] == [2, 2, 4, 3]
 
 
 def test_exported_files_can_be_streamed_in_as_they_arrive(spark, samples, warehouse, tmp_path):

@@ -108,13 +108,24 @@ def test_a_few_long_texts_are_too_large_to_broadcast(spark):
 
 
 @pytest.mark.parametrize("max_bytes", [0, joins.MAX_BROADCAST_BYTES])
-def test_absent_rows_are_found_with_or_without_a_broadcast(spark, max_bytes):
+def test_absent_rows_are_found_however_small_the_filter(spark, max_bytes):
     # Spark gives the last two rows the same hash.
     rows = frame(spark, "a string, b string", [(None, None), ("x", "y"), ("x", None), (None, "x")])
     stored = frame(spark, "a string, b string", [(None, None), ("x", None), ("x", None), ("z", "z")])
     assert_same_rows(joins.absent_from(rows, stored, ["a", "b"], max_bytes), [("x", "y"), (None, "x")])
 
 
+def test_a_key_filter_is_sized_by_distinct_keys_and_weakens_gradually(spark):
+    keys, table = spark.range(2_200_000).selectExpr("id % 10000 AS id"), spark.range(110_000)
+    passed = [joins.key_filter(keys, ["id"], max_bytes)(table).count() for max_bytes in (1 << 20, 20_000)]
+    assert 10_000 <= passed[0] < 10_400 < passed[1] < 16_000
+
+
+def test_nested_values_count_towards_a_broadcast(spark):
+    rows = frame(spark, "items array<struct<text string>>", [([{"text": "x" * 100}] * 5,), (None,)])
+    assert joins.is_small(rows, max_bytes=1000) and not joins.is_small(rows, max_bytes=500)
+
+
 def test_differences_treat_null_as_a_key_and_as_a_value(spark):
     before = frame(spark, "key string, value int", [(None, 1), ("same", None), ("filled", None), ("gone", None)])
     after = frame(spark, "key string, value int", [(None, 1), ("same", None), ("filled", 2), ("new", 3)])

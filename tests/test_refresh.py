@@ -87,6 +87,6 @@ def test_a_refresh_can_keep_cents_and_repeats(source, warehouse):
     stages.full_refresh(source, warehouse, options)
     mart = warehouse.table(CURATED, "sales_by_country").rows().select("country", "total_sales")
     assert_same_rows(mart, [("INDIA", Decimal("1234.5")), ("United States", 150), ("Ireland", Decimal("30.6"))])
-    assert all("year=2023/month=5" in file for file in warehouse.table(TRANSFORMED, FACT_TABLE).files())
+    assert all("year=2023/month=5" in file for file in warehouse.table(TRANSFORMED, FACT_TABLE).read().inputFiles())
     with pytest.raises(ValueError, match="only be rebuilt"):
         stages.merged_fact_table(warehouse)

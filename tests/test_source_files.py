@@ -1,5 +1,7 @@
 """Reading real CSV and Parquet files. The damage in them is made up."""
 
+import random
+import re
 from datetime import date
 
 import pyarrow
@@ -8,6 +10,7 @@ from pyarrow import parquet
 
 from tests.builders import frame, write_file
 from tests.comparison import assert_same_rows
+from tillhouse.refresh import stages
 from tillhouse.sources import csv_files, feeds, parquet_files
 from tillhouse.sources.source_files import SourceFiles, export_feeds
 
@@ -26,6 +29,42 @@ def test_lines_keep_their_numbers_when_files_are_split_among_tasks(spark, settin
     assert all(line.line_text == str(line.line_no) for line in lines)
 
 
+@pytest.mark.parametrize("cores", [(2, 7), (7, 2)])
+def test_no_line_is_lost_when_the_cluster_changes_size_during_a_load(spark, settings, tmp_path, cores):
+    settings({"spark.sql.leafNodeDefaultParallelism": cores[0], "spark.sql.files.openCostInBytes": "1"})
+    lines = csv_files.read_lines(spark, write_file(tmp_path / "a.csv", "\n".join(map(str, range(1, 5001)))))
+    settings({"spark.sql.leafNodeDefaultParallelism": cores[1]})
+    assert_same_rows(lines.drop("file_name"), [(line_no, str(line_no)) for line_no in range(1, 5001)])
+
+
+def test_line_breaks_need_no_flag_and_an_unclosed_quote_costs_one_line(spark, warehouse, tmp_path):
+    lines = ["header", '1,S,6" POT,,,,,', '"cut off', "2,S,JUG,,,,,", '3,S,"TWO', "4,S,NO RECORD,,,,,", 'LINES",,,,,']
+    write_file(tmp_path / feeds.UK_ORDERS.path, "\r\n".join([*lines, '5,S,"open', "6,S,CUP,,,,,"]))
+    stages.load_staging(SourceFiles(str(tmp_path)), warehouse, [feeds.UK_ORDERS])
+    loaded = [("1", '6" POT'), ("2", "JUG"), ("3", "TWO\r\n4,S,NO RECORD,,,,,\r\nLINES"), ("6", "CUP")]
+    assert_same_rows(warehouse.table("staging", "uk_orders").rows().select("invoice_no", "description"), loaded)
+    rejects = stages.rejects_table(warehouse, feeds.UK_ORDERS)
+    assert_same_rows(rejects.rows().drop("file_name"), [(3, '"cut off', "quoting"), (8, '5,S,"open', "quoting")])
+    assert rejects.version().notes == {"read": 6, "loaded": 4, "rejected": 2}
+
+
+@pytest.mark.parametrize("n_fields", [1, 2])
+def test_records_are_those_of_reading_each_file_from_the_top(spark, n_fields):
+    field = '(?:"(?:[^"]|"")*+"|(?!")[^,\n]*)'
+    record = re.compile(rf"{','.join([field] * n_fields)}(?=\n)|.*")
+    chance = random.Random(n_fields)
+    files = {name: chance.choices(['"', '"', '",', ',"', '","', "a", '""', 'a"', '"a', ","], k=1500) for name in "ab"}
+    expected = []
+    for name, lines in files.items():
+        text, at = "\n".join([*lines, ""]), 0
+        while at < len(text):
+            found = record.match(text, at)
+            expected.append((name, text.count("\n", 0, at) + 1, found[0]))
+            at = found.end() + 1
+    rows = [(name, at, line) for name, lines in files.items() for at, line in enumerate(lines, start=1)]
+    assert_same_rows(csv_files.join_continued_lines(frame(spark, feeds.FILE_LINES, rows), n_fields), expected)
+
+
 def test_the_uk_feed_skips_the_same_records_whichever_columns_are_read(spark, tmp_path):
     good = b'1,S,"JUG, ""BIG""",,\\N,"",6" POT,caf\xc3\xa9\r\n'
     bad = [b"2,too,few\n", b"3,,,,,,,,too many\n", b"\n", b'4,"open,,,,,,\n', b"5,caf\xe9,,,,,,\n"]
@@ -50,21 +89,28 @@ def test_exported_feeds_read_back_unchanged_even_with_line_breaks(spark, tmp_pat
     feed = feeds.INDIA_SALES_TARGETS
     values = [(None, None, None), ("", r"\N", '"'), ("two\nlines", '"\n\n"', "end\r"), ("a,b", "�", "c\r\nd")] * 2
     source = export_feeds(spark, lambda _: frame(spark, feed.schema, values), str(tmp_path), [feed])
-    assert source.multiline == {feed.name}
     assert_same_rows(source.read(spark, feed), values)
 
 
-@pytest.mark.parametrize("few_files", [0, parquet_files.FEW_FILES])
-def test_parquet_columns_are_matched_by_name_in_every_layout(spark, tmp_path, few_files):
+def test_parquet_columns_are_matched_by_name_in_every_layout(spark, tmp_path):
     day = date(2024, 5, 3)
     write_parquet(tmp_path / "old [1].parquet", {"Row ID": [1], "Order Date": [day], "Sub-Category": ["Mugs"]})
     write_parquet(tmp_path / "new" / "a.parquet", {"BATCH": [7], "SALES": [2.5], "ORDER DATE": ["2024-05-03"]})
-    rows = parquet_files.read_by_name(spark, str(tmp_path), feeds.USA_ORDERS.schema, few_files)
+    rows = parquet_files.read_by_name(spark, str(tmp_path), feeds.USA_ORDERS.schema)
     assert rows.schema == feeds.USA_ORDERS.schema
     shown = rows.select("row_id", "order_date", "sub_category", "sales")
     assert_same_rows(shown, [(1, day, "Mugs", None), (None, day, None, "2.5")])
 
 
+@pytest.mark.parametrize("count", [16, 17])
+def test_any_number_of_parquet_files_is_read_through_sparks_own_file_system(spark, settings, tmp_path, count):
+    for at in range(count):
+        write_parquet(tmp_path / f"{at:02}.parquet", {"row_id": [str(at)]} if at in (3, 4) else {"Row ID": [at]})
+    settings({f"fs.viewfs.mounttable.files{count}.link./in": tmp_path.as_uri()})
+    rows = parquet_files.read_by_name(spark, f"viewfs://files{count}/in", feeds.USA_ORDERS.schema)
+    assert_same_rows(rows.select("row_id"), [(at,) for at in range(count)])
+
+
 def test_a_parquet_file_with_two_spellings_of_a_column_is_refused(spark, tmp_path):
     write_parquet(tmp_path / "a.parquet", {"Sales": ["1"], "SALES": ["2"]})
     with pytest.raises(parquet_files.AmbiguousColumns):

@@ -11,21 +11,22 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import (
     detail,
     file_lines,
-    frame,
     header,
     sales_data,
     target,
     uk_order,
     usa_change,
     usa_order,
+    write_source_folder,
     write_table,
 )
 from tests.comparison import assert_same_rows
 from tillhouse.deliveries.loads import quarantine_table
+from tillhouse.refresh import stages, verification
 from tillhouse.sources import feeds
+from tillhouse.sources.source_files import SourceFiles
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming import jobs
-from tillhouse.streaming.hot_keys import with_fewer_copies
 from tillhouse.streaming.inputs import arriving_files
 from tillhouse.streaming.sinks import Batch, ForeignTable, StreamRunner
 
@@ -52,7 +53,7 @@ class Inbox:
 
         def publish_and_crash(table, version):
             publish(table, version)
-            if "batch" in version.notes:
+            if f"stream {self.job.name}" in version.notes:
                 raise OSError("made-up crash")
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
@@ -64,11 +65,6 @@ class Inbox:
         return self.warehouse.table(self.job.layer, self.job.table).rows().select(*columns)
 
 
-@pytest.fixture(autouse=True)
-def few_state_stores(settings):
-    settings({"spark.sql.shuffle.partitions": "2"})
-
-
 def test_uk_files_are_ingested_and_quarantined_once(warehouse, tmp_path):
     inbox = Inbox(jobs.UK_FILE_INGEST, warehouse, tmp_path)
     good = "1,S,,1,4/1/2025 9:00,1,,"
@@ -137,14 +133,18 @@ def test_a_late_line_moves_the_day_on_which_a_target_was_reached(warehouse, tmp_
     assert_same_rows(inbox.rows("month", "actual_sales", "reached_on"), [(5, 140, date(2023, 5, 1)), (6, 0, None)])
 
 
-def test_a_stream_refuses_a_table_that_another_job_filled(spark, warehouse):
-    table = warehouse.table("raw", "shared")
-    table.replace(spark.range(1))
-    with pytest.raises(ForeignTable):
-        Batch(spark.range(1), "stream", 0).is_stored_in(table)
+def test_a_stream_keeps_a_refreshed_and_published_warehouse_current(spark, warehouse, tmp_path):
+    stages.full_refresh(SourceFiles(write_source_folder(tmp_path / "source")), warehouse, publish=True)
+    inbox = Inbox(jobs.MONTHLY_SALES_TREND, warehouse, tmp_path)
+    inbox.receive_with_a_crash({feeds.USA_ORDERS: [usa_order(1), usa_order(3)], feeds.UK_ORDERS: [uk_order("501")]})
+    for mart in ("monthly_sales_trend", "sales_by_country"):
+        totals = spark.sql(f"SELECT country, total_sales FROM curated.{mart}")
+        assert_same_rows(totals, [("INDIA", 1235), ("United States", 200), ("Ireland", 36)])
+    assert verification.verify_warehouse(warehouse).where("NOT passed").isEmpty()
 
 
-def test_copies_are_merged_before_they_are_shuffled(spark):
-    distinct = [("hot", 1), (None, None), (None, 1), ("", None)]
-    rows = frame(spark, "text string, number decimal(38,0)", distinct * 500).coalesce(1)
-    assert_same_rows(with_fewer_copies(rows), distinct)
+def test_a_stream_refuses_a_table_that_it_filled_under_another_checkpoint(spark, warehouse):
+    table = warehouse.table("raw", "shared")
+    Batch(spark.range(1), "job", "lost checkpoint", 0).append(table, spark.range(1))
+    with pytest.raises(ForeignTable):
+        Batch(spark.range(1), "job", "new checkpoint", 0).is_stored_in(table)

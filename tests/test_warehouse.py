@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparison import assert_same_rows
+from tillhouse.incremental.merges import compact, merge
+from tillhouse.runtime import temporary_scratch, written
 from tillhouse.sources import views
 from tillhouse.sources.warehouse import CURATED, LOAD_TIME, RAW, MissingTable, Warehouse
 
@@ -50,15 +52,15 @@ def test_a_reader_keeps_its_version_and_a_second_writer_is_refused(spark, wareho
     assert table.read().columns == ["id"]
 
 
-def test_a_merge_rewrites_only_the_files_that_it_changes(spark, warehouse):
+def test_a_merge_rewrites_only_the_folders_that_it_changes(spark, warehouse):
     table = warehouse.table(RAW, "amounts")
     table.append(amounts(spark, ("a", 1)))
-    untouched = table.files()
+    untouched = set(table.read().inputFiles())
     table.append(amounts(spark, ("b", 2), (None, 3), (None, 4), ("c", 5)))
     changes = amounts(spark, (None, 6), ("d", 7))
-    table.merge(changes, ["key"], removing=changes.union(amounts(spark, ("c", 0))))
+    merge(table, changes, removing=changes.union(amounts(spark, ("c", 0))).select("key"))
     assert_same_rows(table.rows(), [("a", 1), ("b", 2), (None, 6), ("d", 7)])
-    assert untouched < table.files()
+    assert untouched < set(table.read().inputFiles())
 
 
 def test_an_append_may_add_a_column_but_not_change_a_type(spark, warehouse):
@@ -73,7 +75,9 @@ def test_an_append_may_add_a_column_but_not_change_a_type(spark, warehouse):
 def test_partitions_are_replaced_or_cleared(spark, warehouse):
     table = warehouse.table(RAW, "amounts")
     table.replace(amounts(spark, ("a", 1), ("b", 2), ("c", None)), partition_by=["amount"])
-    table.replace_partitions(amounts(spark, ("d", 2)), [(2,), (None,)])
+    before = set(table.version().paths)
+    merge(table, amounts(spark, ("d", 2)), removing=frame(spark, "key string", [("b",), ("c",)]))
+    assert [path.rpartition("/")[2] for path in before & set(table.version().paths)] == ["amount=1"]
     assert_same_rows(table.read(), [("a", 1), ("d", 2)])
 
 
@@ -81,9 +85,9 @@ def test_compaction_keeps_rows_and_notes_and_frees_folders_without_deleting_them
     table = warehouse.table(RAW, "amounts")
     for batch in range(3):
         table.append(amounts(spark, ("a", batch)), notes={"batch": batch})
-    table.compact()
+    compact(table)
     assert_same_rows(table.rows(), [("a", 0), ("a", 1), ("a", 2)])
-    assert (len(table.files()), table.version().notes) == (1, {"batch": 2})
+    assert (len(table.read().inputFiles()), table.version().notes) == (1, {"batch": 2})
     assert table.unused_folders(keep_versions=2) == []
     assert [Path(folder).is_dir() for folder in table.unused_folders(keep_versions=1)] == [True] * 3
 
@@ -91,11 +95,34 @@ def test_compaction_keeps_rows_and_notes_and_frees_folders_without_deleting_them
 def test_views_show_the_version_that_was_published(spark, warehouse):
     table = warehouse.table(CURATED, "amounts")
     warehouse.store(CURATED, "amounts", amounts(spark, ("a", 1), ("b", 2)))
-    assert views.publish_curated_views(warehouse, "dashboards") == ["dashboards.amounts"]
+    assert views.publish_snapshot(warehouse, "dashboards") == ["dashboards.amounts"]
     table.append(amounts(spark, ("c", 3)))
     assert_same_rows(spark.table("dashboards.amounts").drop(LOAD_TIME), [("a", 1), ("b", 2)])
 
-    views.publish_curated_views(warehouse, "dashboards")
+    views.publish_snapshot(warehouse, "dashboards")
     assert views.register_session_views(warehouse) == ["curated_amounts"]
     for name in ("dashboards.amounts", "curated_amounts"):
         assert spark.sql(f"SELECT sum(amount) FROM {name}").first()[0] == 6
+
+
+def test_published_names_follow_every_successful_load(spark, warehouse):
+    table = warehouse.table(RAW, "amounts")
+    table.create_if_absent(amounts(spark).schema)
+    assert views.publish_tables(warehouse) == views.publish_tables(warehouse) == ["raw.amounts"]
+    assert (spark.table("raw.amounts").collect(), table.version().number) == ([], 1)
+
+    reopened = Warehouse(spark, warehouse.location).table(RAW, "amounts")
+    reopened.replace(amounts(spark, ("a", 1)).withColumn("year", F.lit(2024)), partition_by=["year"])
+    reopened.append(amounts(spark, ("b", 2)).withColumns({"year": F.lit(None).cast("int"), "note": F.lit("late")}))
+    with pytest.raises(Exception, match="made up"):
+        reopened.replace(failing(spark).toDF("key"))
+    Warehouse.scratch(spark).table(RAW, "amounts").replace(amounts(spark, ("another warehouse", 3)))
+    assert_same_rows(spark.newSession().sql("SELECT * FROM raw.amounts"), [("a", 1, None), ("b", 2, "late")])
+
+
+def test_a_block_releases_its_own_scratch_data_and_no_other(spark):
+    earlier = written(spark.range(3))
+    with temporary_scratch(spark):
+        (file, *_) = written(earlier).inputFiles()
+    assert not Path(file.removeprefix("file://")).exists()
+    assert earlier.count() == written(earlier).count() == 3

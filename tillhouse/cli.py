@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import QUERIES
-from tillhouse.incremental import backfill, fact_load, mart_updates, usa_changes, withdrawals
+from tillhouse.incremental import backfill, fact_load, merges, updates, usa_changes, withdrawals
 from tillhouse.operators.differences import keyed_differences
 from tillhouse.plans.marts import MART_KEYS
 from tillhouse.plans.sales_data import StoredSalesData, open_sales
@@ -49,7 +49,7 @@ def setup(given: Namespace) -> None:
 
 def load_raw(given: Namespace) -> None:
     """Load the source files into staging, and type them into the raw layer."""
-    stages.load_raw(_source(given), _warehouse(given), _options(given))
+    stages.load_raw(SourceFiles(given.source), _warehouse(given), _options(given))
 
 
 def load_transformed(given: Namespace) -> None:
@@ -70,7 +70,7 @@ def load_lines(given: Namespace) -> None:
 def refresh(given: Namespace) -> int:
     """Rebuild every table from the source files."""
     try:
-        stages.full_refresh(_source(given), _warehouse(given), _options(given))
+        stages.full_refresh(SourceFiles(given.source), _warehouse(given), _options(given), given.publish)
     except stages.StageFailed as failure:
         logger.error("%s: %s", failure, failure.__cause__)
         return 1
@@ -97,10 +97,9 @@ def diff(given: Namespace) -> None:
 
 
 def export(given: Namespace) -> None:
-    """Write the five feeds as a new source folder, from which another warehouse can be refreshed."""
+    """Write the five feeds, with all that has been loaded into them, as a new source folder for a refresh."""
     spark = _session(given)
-    for name in sorted(export_feeds(spark, open_sales(spark, given.data).table, given.source).multiline):
-        logger.warning("%s has line breaks in quoted fields; load it with --multiline %s", name, name)
+    export_feeds(spark, open_sales(spark, given.data).current, given.source)
 
 
 def stage(given: Namespace) -> None:
@@ -109,13 +108,19 @@ def stage(given: Namespace) -> None:
     warehouse.store(STAGING, table.name, read_later_input(warehouse.spark, table, given.path))
 
 
+def update(given: Namespace) -> None:
+    """Apply the staged deliveries and USA change log to every layer, without rebuilding any."""
+    warehouse = _warehouse(given)
+    changes = _staged(warehouse, [feeds.USA_ORDER_CHANGES]).get(feeds.USA_ORDER_CHANGES)
+    updates.refresh_incrementally(warehouse, _staged(warehouse, feeds.DELIVERIES), changes)
+
+
 def load_deliveries(given: Namespace) -> None:
     """Add the staged deliveries to the raw layer and the fact, and update the marts."""
     warehouse = _warehouse(given)
-    staged = {delivery: warehouse.table(STAGING, delivery.name) for delivery in feeds.DELIVERIES}
-    lines = {delivery: table.rows() for delivery, table in staged.items() if table.exists()}
+    lines = _staged(warehouse, feeds.DELIVERIES)
     logger.info("added %d rows to the fact", fact_load.load_deliveries(lines, warehouse).count())
-    mart_updates.update_all_marts(warehouse, _options(given))
+    updates.update_derived_tables(warehouse)
 
 
 def withdraw(given: Namespace) -> None:
@@ -123,7 +128,7 @@ def withdraw(given: Namespace) -> None:
     warehouse = _warehouse(given)
     files = withdrawals.damaged_files(warehouse) if given.damaged else withdrawals.files_like(given.like, warehouse)
     logger.info("removed %d rows from the fact", withdrawals.withdraw_files(files, warehouse).count())
-    mart_updates.update_all_marts(warehouse, _options(given))
+    updates.update_derived_tables(warehouse)
 
 
 def apply_changes(given: Namespace) -> None:
@@ -131,7 +136,7 @@ def apply_changes(given: Namespace) -> None:
     warehouse = _warehouse(given)
     usa_changes.merge_changes(StoredSalesData(warehouse).table(feeds.USA_ORDER_CHANGES), warehouse)
     logger.info("rewrote %d months of the fact", backfill.backfill_months(warehouse).where("rewritten").count())
-    mart_updates.update_all_marts(warehouse, _options(given))
+    updates.update_derived_tables(warehouse)
 
 
 def stream(given: Namespace) -> None:
@@ -142,7 +147,7 @@ def stream(given: Namespace) -> None:
         for table in job.streams
     }
     at_rest = open_sales(warehouse.spark, given.at_rest or given.warehouse)
-    job.start(streams, at_rest, StreamRunner(warehouse, given.every, given.state_partitions)).awaitTermination()
+    job.start(streams, at_rest, StreamRunner(warehouse, given.every)).awaitTermination()
 
 
 def stream_csv(given: Namespace) -> None:
@@ -155,14 +160,16 @@ def stream_csv(given: Namespace) -> None:
 def compact(given: Namespace) -> None:
     """Rewrite tables that lie in many pieces, and print the folders that are no longer needed."""
     for table in _warehouse(given).tables():
-        table.compact()
+        merges.compact(table)
         for folder in table.unused_folders(given.keep_versions):
             print(folder)
 
 
 def publish(given: Namespace) -> None:
-    """Point the catalog's views, which dashboards read, at the current curated tables."""
-    logger.info("published %s", ", ".join(views.publish_curated_views(_warehouse(given), given.schema)))
+    """Give every table a SQL name, such as raw.india_orders, that follows its later loads."""
+    warehouse = _warehouse(given)
+    names = views.publish_snapshot(warehouse, given.snapshot) if given.snapshot else views.publish_tables(warehouse)
+    logger.info("published %s", ", ".join(names))
 
 
 def sql(given: Namespace) -> None:
@@ -194,8 +201,9 @@ def _warehouse(given: Namespace) -> Warehouse:
     return Warehouse(_session(given), given.warehouse)
 
 
-def _source(given: Namespace) -> SourceFiles:
-    return SourceFiles(given.source, given.multiline)
+def _staged(warehouse: Warehouse, inputs: Sequence[feeds.InputTable]) -> dict[feeds.InputTable, DataFrame]:
+    tables = {staged: warehouse.table(STAGING, staged.name) for staged in inputs}
+    return {staged: table.rows() for staged, table in tables.items() if table.exists()}
 
 
 def _options(given: Namespace) -> stages.RefreshOptions:
@@ -233,7 +241,8 @@ def _parser() -> argparse.ArgumentParser:
 
     source, warehouse, options, output, pace = _shared_arguments()
     command(setup, warehouse)
-    command(refresh, source, warehouse, options)
+    refreshing = command(refresh, source, warehouse, options)
+    refreshing.add_argument("--publish", action="store_true", help="then make every table readable as layer.table")
     command(load_raw, source, warehouse, options)
     command(load_transformed, warehouse, options)
     command(load_curated, warehouse, options)
@@ -243,14 +252,16 @@ def _parser() -> argparse.ArgumentParser:
     comparing = command(diff, warehouse, output)
     comparing.add_argument("mart", choices=MART_KEYS)
     comparing.add_argument("--since", type=int, metavar="VERSION", help="compare with this version, not the last")
-    command(publish, warehouse).add_argument("--schema", default="curated", help="the catalog schema of the views")
+    publishing = command(publish, warehouse)
+    publishing.add_argument("--snapshot", metavar="SCHEMA", help="instead show the marts, fixed as they are, in SCHEMA")
 
     staging = command(stage, warehouse)
     staging.add_argument("table", choices=_LATER_INPUTS)
     staging.add_argument("path", help="a file, or a folder of files")
-    command(load_deliveries, warehouse, options)
-    command(apply_changes, warehouse, options)
-    files = command(withdraw, warehouse, options).add_mutually_exclusive_group(required=True)
+    command(update, warehouse)
+    command(load_deliveries, warehouse)
+    command(apply_changes, warehouse)
+    files = command(withdraw, warehouse).add_mutually_exclusive_group(required=True)
     files.add_argument("--like", metavar="PATTERN", help="the files whose path matches this SQL LIKE pattern")
     files.add_argument("--damaged", action="store_true", help="the files with a record in quarantine")
 
@@ -258,7 +269,6 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=_STREAMING_JOBS)
     streaming.add_argument("inbox", help="a folder with a subfolder for each streamed input, such as uk_orders")
     streaming.add_argument("--at-rest", metavar="DATA", help="where the other inputs lie, if not in the warehouse")
-    streaming.add_argument("--state-partitions", type=int, help="tasks that share the state; fixed at the first start")
     command(stream_csv, warehouse, pace).add_argument("inbox", help="the folder in which the files arrive")
 
     command(compact, warehouse).add_argument("--keep-versions", type=int, default=2)
@@ -277,13 +287,6 @@ def _parser() -> argparse.ArgumentParser:
 def _shared_arguments() -> list[argparse.ArgumentParser]:
     source, warehouse, options, output, pace = groups = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
     source.add_argument("source", help="the folder in which the regions put their files")
-    source.add_argument(
-        "--multiline",
-        action="append",
-        default=[],
-        choices=[feed.name for feed in feeds.FEEDS if feed.is_csv],
-        help="a CSV feed whose quoted fields may hold line breaks",
-    )
     warehouse.add_argument("warehouse", help="the path or URI of the warehouse")
     options.add_argument("--money-scale", type=int, default=0, help="decimals kept in raw amounts (default: none)")
     options.add_argument("--keep-repeats", action="store_true", help="don't merge equal lines in the fact")

@@ -10,7 +10,7 @@ from tillhouse.functions.dates import day_of, months_apart
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators.joins import absent_from, union_all
 from tillhouse.plans.raw import raw_table_of
-from tillhouse.runtime import map_concurrently
+from tillhouse.runtime import map_concurrently, written
 from tillhouse.sources.feeds import INDIA_ORDERS_CSV, UK_ORDERS_CSV, Delivery, InputTable
 
 # India's line files have no order date of their own.
@@ -38,7 +38,7 @@ def lateness(rows_of: Callable[[InputTable], DataFrame]) -> DataFrame:
 def _new_records(rows_of: Callable[[InputTable], DataFrame], delivery: Delivery) -> DataFrame:
     columns = delivery.feed.columns
     delivered_on = F.regexp_extract("file_name", _DATE_IN_FILE_NAME, 1).try_cast("date")
-    first_sent = (
+    first_sent = written(
         records.raw_records(rows_of(delivery), delivery)
         .where("fault IS NULL")
         .groupBy(*columns)

@@ -14,8 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NULL_TOKENS = ("", r"\N")
+_OPEN_TOKEN = '"(?:[^"]++|"")*+'
+_TOKEN = f'{_OPEN_TOKEN}"|(?!")[^,]*+'
 # Each match starts where the previous one ended, so matching stops at the first broken field.
-_TOKEN_AND_COMMA = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+_TOKEN_AND_COMMA = rf"\G({_TOKEN}),"
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -34,6 +36,18 @@ def has_broken_quoting(record: Column, tokens: Column) -> Column:
     return record.contains('"') & (F.concat_ws(",", tokens) != record)
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text that starts a record stops in a quoted field, with nothing broken before it."""
+    return text.contains('"') & text.rlike(rf"\A(?:(?:{_TOKEN}),)*+{_OPEN_TOKEN}\z")
+
+
+def separator_count(text: Column) -> Column:
+    """The commas between fields in text that starts a record; null if its quoting is broken."""
+    closed = F.when(ends_inside_quotes(text), F.concat(text, F.lit('"'))).otherwise(text)
+    tokens = split_tokens(closed)
+    return F.when(~has_broken_quoting(closed, tokens), F.size(tokens) - 1)
+
+
 def token_value(token: Column) -> Column:
     """The text, or null, that one token stands for."""
     inner = F.replace(token.substr(F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
@@ -47,7 +61,7 @@ def format_record(values: Iterable[Column]) -> Column:
 
 def _token_for(value: Column) -> Column:
     """Quotes go only where they are needed, because a record without any is much faster to split."""
-    needs_quotes = reduce(or_, map(value.contains, '",\r\n'), value.isin(*_NULL_TOKENS))
+    needs_quotes = reduce(or_, map(value.contains, ",\r\n"), value.isin(*_NULL_TOKENS) | value.startswith('"'))
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
     return F.when(value.isNull(), "").when(needs_quotes, quoted).otherwise(value)

@@ -1,20 +1,52 @@
-"""Sets of calendar months, by which work on the fact is narrowed down."""
+"""Tables stored in monthly folders, so that a change reads and rewrites only the months that it touches."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import year_and_month
+from tillhouse.sources.warehouse import Table
+
+MONTH_COLUMNS = ["year", "month"]
 # Year and month. Undated rows form a month in which both are None.
 Month = tuple[int | None, int | None]
 
 
+def with_month(rows: DataFrame, moment: str = "order_date") -> DataFrame:
+    return rows.withColumns(year_and_month(moment))
+
+
+def stored_by_month(table: Table) -> Table:
+    """The table, rearranged by the month of ``order_date`` if that hasn't been done since it was last replaced."""
+    version = table.version()
+    if not version.partition_by:
+        table.replace(with_month(table.read(version)), MONTH_COLUMNS, version.notes)
+    return table
+
+
 def months_of(rows: DataFrame) -> set[Month]:
     """The months in the ``year`` and ``month`` columns, of which there are at most twelve a year."""
-    return {tuple(month) for month in rows.select("year", "month").distinct().collect()}
+    return {tuple(month) for month in rows.select(*MONTH_COLUMNS).distinct().collect()}
 
 
 def in_months(months: Iterable[Month]) -> Column:
-    """A filter on the ``year`` and ``month`` columns, which prunes a table that is stored by month."""
+    """A filter on the ``year`` and ``month`` columns."""
     codes = [0 if year is None else year * 100 + month for year, month in months]
     return F.expr("coalesce(year * 100 + month, 0)").isin(codes)
+
+
+def month_folders(table: Table, months: Collection[Month]) -> list[str]:
+    """The current folders of these months."""
+
+    def month_of(path: str) -> Month:
+        dated = re.search(r"/year=(-?\d+)/month=(\d+)$", path)
+        return (int(dated[1]), int(dated[2])) if dated else (None, None)
+
+    return [path for path in table.version().paths if month_of(path) in months]
+
+
+def read_months(table: Table, months: Collection[Month]) -> DataFrame:
+    """The rows of these months. The other months' folders are not even listed."""
+    return table.read(paths=month_folders(table, months))

@@ -6,23 +6,36 @@ change log that lie beside them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental import backfill, fact_load, mart_updates, restatements, usa_changes, withdrawals
+from tillhouse.incremental import backfill, fact_load, mart_updates, restatements, updates, usa_changes, withdrawals
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans import raw
 from tillhouse.plans.sales_data import open_sales
-from tillhouse.refresh import trial
+from tillhouse.refresh import stages, trial
 from tillhouse.runtime import run_concurrently
 from tillhouse.sources.feeds import USA_ORDER_CHANGES, USA_ORDERS
 from tillhouse.sources.warehouse import CURATED, RAW, TRANSFORMED, Warehouse
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the deliveries and the change log to a whole warehouse, and say what each table gained and lost.
+
+    This is the daily job between refreshes. It leaves the fact, the marts and the detailed lines as a rebuild would.
+    """
+    sales = open_sales(spark, data_dir)
+    warehouse = trial.refreshed(sales, by_month=True)
+    stages.load_order_lines(warehouse)
+    before = updates.read_tables(warehouse)
+    updates.refresh_incrementally(warehouse, sales.deliveries(), sales.table(USA_ORDER_CHANGES))
+    return updates.summarize_update(before, updates.read_tables(warehouse))
+
+
 def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered files into the stored fact, and return the rows that they add.
 
     A day's files are a sliver of the fact, so they should not cost a full refresh.
     """
     sales = open_sales(spark, data_dir)
-    return fact_load.load_deliveries(sales.deliveries(), trial.with_fact(sales))
+    return fact_load.load_deliveries(sales.deliveries(), trial.with_fact(sales, by_month=True))
 
 
 def monthly_trend_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +44,7 @@ def monthly_trend_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     Late rows change months that were already reported, and their readers need to know which.
     """
     sales, mart = open_sales(spark, data_dir), mart_updates.MONTHLY_SALES_TREND
-    warehouse = trial.with_fact(sales)
+    warehouse = trial.with_fact(sales, by_month=True)
     mart_updates.build_mart(warehouse, mart)
     fact_load.load_deliveries(sales.deliveries(), warehouse)
     return mart_updates.update_mart(warehouse, mart)
@@ -43,7 +56,7 @@ def product_ranking_maintenance(spark: SparkSession, data_dir: str) -> DataFrame
     Late sales reorder the ranking, and this finds the new order without summing the whole fact again.
     """
     sales, mart = open_sales(spark, data_dir), mart_updates.PRODUCT_RANKING
-    warehouse = trial.with_fact(sales)
+    warehouse = trial.with_fact(sales, by_month=True)
     mart_updates.build_mart(warehouse, mart)
     table = warehouse.table(CURATED, mart.name)
     before = table.rows().selectExpr(*mart.keys, "product_rank AS previous_rank")
@@ -58,7 +71,7 @@ def damaged_file_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     A region can then send those files again, corrected, without their first version staying in the totals.
     """
     sales = open_sales(spark, data_dir)
-    warehouse = trial.with_fact(sales)
+    warehouse = trial.with_fact(sales, by_month=True)
     fact_load.load_deliveries(sales.deliveries(), warehouse)
     return withdrawals.withdraw_files(withdrawals.damaged_files(warehouse), warehouse)
 

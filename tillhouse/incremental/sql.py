@@ -3,6 +3,7 @@
 from tillhouse.deliveries.sql import RECORD_STEPS
 from tillhouse.functions.sql import grouped_number, number, query
 from tillhouse.plans.sql import (
+    LINE_STEPS,
     MART_STEPS,
     TOTALS,
     TYPED_DETAIL,
@@ -14,6 +15,7 @@ from tillhouse.plans.sql import (
     reporting,
     same_product,
 )
+from tillhouse.sources.feeds import INDIA_ORDER_DETAILS, INDIA_ORDERS, UK_ORDERS, USA_ORDERS
 
 _HAS_READABLE_NUMBERS = f"""
     (amount IS NULL) = ({grouped_number("amount")} IS NULL)
@@ -41,6 +43,47 @@ _CORRECTED_STEPS = MART_STEPS | {
     "new_reporting": reporting("new_fact"),
 }
 
+CORRECTED_USA_ORDERS = f"""
+    FROM main.usa_orders ANTI JOIN usa_order_changes USING (row_id)
+    UNION ALL SELECT {", ".join(USA_ORDERS.columns)} FROM ({LAST_CHANGES}) WHERE NOT is_deleted"""
+
+_ACCEPTED = {
+    INDIA_ORDERS: "loaded_headers",
+    INDIA_ORDER_DETAILS: f"loaded_details WHERE {_HAS_READABLE_NUMBERS}",
+    UK_ORDERS: "timed_uk_records WHERE fault IS NULL",
+}
+# These steps take the feeds' names, so that the steps after them read the enlarged and corrected feeds.
+_UPDATED_FEEDS = RECORD_STEPS | {
+    **{
+        feed.name: f"FROM (FROM main.{feed.name} UNION ALL SELECT {', '.join(feed.columns)} FROM {accepted})"
+        for feed, accepted in _ACCEPTED.items()
+    },
+    "usa_orders": f"FROM ({CORRECTED_USA_ORDERS})",
+}
+_ROWS_AS_TEXT = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, {country} AS country, {sales}::DECIMAL(38,4) AS sales, t::VARCHAR AS line"
+    f" FROM {step} t"
+    for name, step, country, sales in (
+        ("global_sales_order", "fact", "country", "sales_amount"),
+        ("order_line_detail", "lines", "country", "sales_amount"),
+        ("india_sales_vs_target", "india_sales_vs_target", "'INDIA'", "actual_sales"),
+        *(
+            (mart, mart, "country", "total_sales")
+            for mart in ("sales_by_country", "category_performance", "monthly_sales_trend", "top_products_by_revenue")
+        ),
+    )
+)
+
+INCREMENTAL_REFRESH_SQL = f"""
+    SELECT table_name, country, sum(after)::BIGINT AS row_count, sum(greatest(after - before, 0))::BIGINT AS rows_added,
+           sum(greatest(before - after, 0))::BIGINT AS rows_removed, sum(sales) AS total_sales
+    FROM (SELECT table_name, country, count(*) FILTER (NOT is_after) AS before, count(*) FILTER (is_after) AS after,
+                 sum(sales) FILTER (is_after) AS sales
+          FROM (SELECT *, false AS is_after FROM ({query(MART_STEPS | LINE_STEPS, _ROWS_AS_TEXT)})
+                UNION ALL SELECT *, true FROM ({query(_UPDATED_FEEDS | MART_STEPS | LINE_STEPS, _ROWS_AS_TEXT)}))
+          GROUP BY table_name, country, line)
+    GROUP BY table_name, country"""
+
 FACT_INCREMENTAL_LOAD_SQL = query(_DELIVERED_STEPS, "SELECT * FROM added")
 
 MONTHLY_TREND_RESTATEMENT_SQL = query(

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.fact_load import QUARANTINE_TABLE, fact_rows_of, raw_table_for
+from tillhouse.incremental.fact_load import DAMAGED_TABLE, fact_rows_of, raw_table_for
+from tillhouse.incremental.merges import remove
 from tillhouse.operators.joins import absent_from, broadcast_if_small, key_filter, lookup, union_all
 from tillhouse.plans import raw
 from tillhouse.plans.fact import FACT_COLUMNS, RawOrders, conformed_lines, without_repeated_headers
-from tillhouse.plans.sales_data import StoredSalesData
+from tillhouse.plans.sales_data import ARRIVAL_TABLES, StoredSalesData
 from tillhouse.refresh.stages import merged_fact_table
 from tillhouse.runtime import map_concurrently, written
 from tillhouse.sources.feeds import DELIVERIES, INDIA_DETAILS_CSV, INDIA_ORDERS_CSV, UK_ORDERS_CSV, Delivery
-from tillhouse.sources.warehouse import RAW, Warehouse
+from tillhouse.sources.warehouse import RAW, STAGING, Warehouse
 
 
 def damaged_files(warehouse: Warehouse) -> DataFrame:
-    """The ``source_table`` and ``file_name`` of each delivered file with a quarantined record."""
-    return warehouse.table(RAW, QUARANTINE_TABLE).read().select("source_table", "file_name").distinct()
+    """The ``source_table`` and ``file_name`` of each file whose latest load had a bad record, until it is withdrawn."""
+    return warehouse.table(RAW, DAMAGED_TABLE).rows()
 
 
 def files_like(pattern: str, warehouse: Warehouse) -> DataFrame:
@@ -33,7 +34,8 @@ def withdraw_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     ``files`` has ``source_table`` and ``file_name``. A fact row stays if the feeds or another file also
     give it. The fact changes first, while the raw rows still tell what to remove, so a run that stops
-    halfway can be repeated. The quarantine is kept as a record.
+    halfway can be repeated. The quarantine is kept as a record, but the files no longer count as damaged, so they
+    can be sent again under the same names.
     """
     fact, files = merged_fact_table(warehouse), broadcast_if_small(written(files.distinct()))
 
@@ -44,9 +46,9 @@ def withdraw_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
         return lookup(_raw_rows(warehouse, delivery), names_for(delivery), ["file_name"], how)
 
     def remove_raw_rows(delivery: Delivery) -> None:
-        table = raw_table_for(warehouse, delivery)
-        if "file_name" in table.read().columns:
-            table.remove(names_for(delivery))
+        for table in (warehouse.table(STAGING, ARRIVAL_TABLES[delivery.feed]), raw_table_for(warehouse, delivery)):
+            if table.exists() and "file_name" in table.read().columns:
+                remove(table, names_for(delivery))
 
     withdrawn = {delivery: rows_by_file(delivery, "left_semi") for delivery in DELIVERIES}
     kept = RawOrders(
@@ -56,8 +58,10 @@ def withdraw_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
         uk=rows_by_file(UK_ORDERS_CSV, "left_anti"),
     )
     removed = written(_not_given_by(kept, written(fact_rows_of(withdrawn, kept))))
-    fact.remove(removed)
+    remove(fact, removed)
     map_concurrently(warehouse.spark, remove_raw_rows, DELIVERIES)
+    if (damaged := warehouse.table(RAW, DAMAGED_TABLE)).exists():
+        remove(damaged, files)
     return removed
 
 

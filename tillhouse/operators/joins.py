@@ -2,18 +2,20 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillhouse.functions.numbers import sum_or_zero
-from tillhouse.runtime import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 
 # The most that a value takes in a Spark row, apart from the bytes of a text or the values nested in it.
 _BYTES_PER_VALUE = 32
+# A block of a Bloom filter: its 64-bit words, the keys that it is meant for, and its size in a broadcast table.
+_BLOCK_WORDS, _BLOCK_KEYS, _BLOCK_BYTES = 4, 12, 72
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -67,20 +69,34 @@ def key_filter(
 ) -> Callable[[DataFrame], DataFrame]:
     """A filter that spares a large table the shuffle of rows that cannot match ``rows`` on ``keys``.
 
-    It broadcasts the hashes of the keys, nulls being equal, so it lets every match and hardly anything
-    else leave the scan. If there are too many hashes, it lets everything through.
+    It broadcasts a blocked Bloom filter of the keys, nulls being equal, sized to the number of distinct ones. Every
+    match leaves the scan, and about one in 500 other rows. The filter never outgrows ``max_bytes``, by default enough
+    for ten million keys; beyond that, the share of other rows rises gradually. ``rows`` should be cheap to read.
     """
-    hashes = rows.select(F.xxhash64(*keys).alias("_key_hash"))
-    if not is_small(hashes, max_bytes):
-        return lambda table: table
-    return lambda table: table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+    hashed = F.xxhash64(*keys)
+    distinct = rows.agg(F.approx_count_distinct(hashed)).first()[0]
+    block = F.pmod(hashed, F.lit(max(1, min(distinct // _BLOCK_KEYS, max_bytes // _BLOCK_BYTES))))
+    # A shift takes the lowest six bits of its distance, so each word gets its own part of the hash.
+    one = F.lit(1).cast("long")
+    bits = {f"_word{n}": F.call_function("shiftleft", one, _top_bits(hashed, 6 * n + 6)) for n in range(_BLOCK_WORDS)}
+    bloom = rows.groupBy(block.alias("_block")).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    passes = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()), block == F.col("_block"))
+    return lambda table: table.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def _top_bits(hashed: Column, count: int) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - count).cast("int")
 
 
 def absent_from(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """The ``rows`` whose ``keys`` are not in the much larger ``stored``, nulls being equal."""
-    rows = checkpointed(rows)
-    # An anti join cannot split its right side, so copies are merged before they reach it.
-    likely_matches = stored.select(*keys).transform(key_filter(rows, keys, max_bytes)).distinct()
-    return join_null_safe(rows, likely_matches, keys, "left_anti")
+    """The distinct ``keys`` of ``rows`` that the much larger ``stored`` lacks, with the least of each other column.
+
+    Nulls are equal. ``rows`` is read three times, so it should be stored. Both sides are merged before their one
+    shuffle, which only the stored rows that pass a ``key_filter`` take part in.
+    """
+    likely_matches = stored.select(*keys).transform(key_filter(rows, keys, max_bytes)).withColumn("_stored", F.lit(1))
+    both = union_all([rows, likely_matches])
+    least = (F.min(name).alias(name) for name in both.columns if name not in keys)
+    return both.groupBy(*keys).agg(*least).where("_stored IS NULL").select(*rows.columns)

@@ -1,5 +1,7 @@
 """Where queries get their input: a folder of feed tables, or a warehouse that has been refreshed."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,27 @@ from tillhouse.plans.raw import INDIA_SALES_TARGETS, USA_SALES, RawTable
 from tillhouse.sources import feeds
 from tillhouse.sources.warehouse import RAW, STAGING, TRANSFORMED, Warehouse
 
+# Staging tables for what a feed has gained since the last refresh: its later rows, and each USA line's last change.
+ARRIVAL_TABLES = {feed: f"{feed.name}_arrivals" for feed in feeds.FEEDS}
+CORRECTIONS_TABLE = "usa_orders_corrections"
+LATER_TABLES = (*ARRIVAL_TABLES.values(), CORRECTIONS_TABLE)
+
+
+def lines_from(rows_of: Callable[[feeds.Feed], DataFrame], regions: Iterable[str] = order_lines.REGIONS) -> DataFrame:
+    """The detailed order lines of these regions' feeds."""
+    builders = {
+        "india": lambda: order_lines.india_lines(rows_of(feeds.INDIA_ORDERS), rows_of(feeds.INDIA_ORDER_DETAILS)),
+        "usa": lambda: order_lines.usa_lines(rows_of(feeds.USA_ORDERS)),
+        "uk": lambda: order_lines.uk_lines(rows_of(feeds.UK_ORDERS)),
+    }
+    return union_all(builders[region]() for region in regions)
+
+
+def corrected(usa_orders: DataFrame, last_changes: DataFrame) -> DataFrame:
+    """The USA feed, still as text, after at most one change for each ``row_id``."""
+    unchanged = usa_orders.join(last_changes, "row_id", "left_anti")
+    return unchanged.unionByName(last_changes.where("NOT is_deleted").select(*feeds.USA_ORDERS.columns))
+
 
 class SalesData:
     """A folder with one ``<table>.parquet`` per input table. Later layers are derived on the fly."""
@@ -50,16 +73,13 @@ class SalesData:
         """The detailed order lines of these regions, or of all. Other regions' feeds are not read."""
         return self.derive_lines(*regions)
 
+    def current(self, feed: feeds.Feed) -> DataFrame:
+        """A feed with whatever has been loaded into it since it was sent."""
+        return self.table(feed)
+
     def derive_lines(self, *regions: str) -> DataFrame:
         """``lines``, always worked out from the feeds."""
-        builders = {
-            "india": lambda: order_lines.india_lines(
-                self.table(feeds.INDIA_ORDERS), self.table(feeds.INDIA_ORDER_DETAILS)
-            ),
-            "usa": lambda: order_lines.usa_lines(self.table(feeds.USA_ORDERS)),
-            "uk": lambda: order_lines.uk_lines(self.table(feeds.UK_ORDERS)),
-        }
-        return union_all(builders[region]() for region in regions or order_lines.REGIONS)
+        return lines_from(self.current, regions or order_lines.REGIONS)
 
     def retail_lines(self) -> DataFrame:
         """The lines of the regions that name products and customers."""
@@ -79,6 +99,14 @@ class StoredSalesData(SalesData):
     def path_of(self, table: feeds.InputTable) -> str:
         return self.warehouse.table(STAGING, table.name).only_folder()
 
+    def current(self, feed: feeds.Feed) -> DataFrame:
+        rows = self.table(feed)
+        if (arrivals := self.warehouse.table(STAGING, ARRIVAL_TABLES[feed])).exists():
+            rows = rows.union(arrivals.read().select(*feed.columns))
+        if feed is feeds.USA_ORDERS and (corrections := self.warehouse.table(STAGING, CORRECTIONS_TABLE)).exists():
+            rows = corrected(rows, corrections.read())
+        return rows
+
     def raw(self, table: RawTable) -> DataFrame:
         return self.warehouse.table(RAW, table.name).read().select(*table.columns)
 
@@ -89,18 +117,21 @@ class StoredSalesData(SalesData):
         return self.warehouse.table(TRANSFORMED, FACT_TABLE).rows()
 
     def lines(self, *regions: str) -> DataFrame:
-        """The stored lines, unless staging has been reloaded since they were built."""
+        """The stored lines, unless the feeds have been reloaded, added to or corrected since they were built."""
         stored = self.warehouse.table(TRANSFORMED, order_lines.LINES_TABLE)
         if not stored.exists() or stored.version().notes != self.staging_versions():
             return self.derive_lines(*regions)
         return stored.rows().where(F.col("feed").isin(*(regions or order_lines.REGIONS)))
 
     def money_scale(self) -> int:
-        """The number of decimals with which the raw layer was loaded."""
-        return self.raw(USA_SALES).schema["sales"].dataType.scale
+        """The number of decimals with which the raw layer was loaded, or 0 if it hasn't been."""
+        usa = self.warehouse.table(RAW, USA_SALES.name)
+        return usa.read(paths=()).schema["sales"].dataType.scale if usa.exists() else 0
 
     def staging_versions(self) -> dict[str, int]:
-        return {feed.name: self.warehouse.table(STAGING, feed.name).version().number for feed in feeds.FEEDS}
+        """The versions of the tables that the order lines come from."""
+        tables = (self.warehouse.table(STAGING, name) for name in (*(feed.name for feed in feeds.FEEDS), *LATER_TABLES))
+        return {table.name: table.version().number for table in tables if table.exists()}
 
 
 def open_sales(spark: SparkSession, location: str) -> SalesData:

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.incremental.usa_changes import merge_changes
 from tillhouse.plans import raw
 from tillhouse.plans.fact import FACT_TABLE
 from tillhouse.plans.sales_data import open_sales
 from tillhouse.refresh import stages, trial, verification
-from tillhouse.runtime import run_concurrently
+from tillhouse.runtime import run_concurrently, shared_folder
+from tillhouse.sources.catalog_views import location_behind
+from tillhouse.sources.feeds import USA_ORDER_CHANGES
 from tillhouse.sources.warehouse import RAW, STAGING, TRANSFORMED, Warehouse
 
 
@@ -61,6 +64,32 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.control_totals(trial.refreshed(open_sales(spark, data_dir)))
 
 
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a refreshed warehouse SQL names, and read its totals through them before and after the USA corrections.
+
+    Analysts query ``curated.sales_by_country`` and the like, and should not have to know when it was last loaded.
+    """
+    owner = location_behind(spark, f"{TRANSFORMED}.{FACT_TABLE}")
+    is_shared_catalog = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+    if is_shared_catalog and owner and not owner.startswith(shared_folder(spark)):
+        raise RuntimeError(f"a trial run would take the published names away from {owner}")
+
+    def through_names(moment: str) -> DataFrame:
+        return verification.totals_of(lambda layer, name: spark.table(f"{layer}.{name}")).selectExpr(
+            "concat(layer, '.', table_name) AS qualified_name",
+            f"row_count AS rows_{moment}",
+            f"amount_total AS amount_{moment}",
+        )
+
+    sales, warehouse = open_sales(spark, data_dir), Warehouse.scratch(spark)
+    stages.full_refresh(trial.source_files_of(sales), warehouse, publish=True)
+    before = through_names("before")
+    merge_changes(sales.table(USA_ORDER_CHANGES), warehouse)
+    stages.load_transformed(warehouse)
+    stages.load_curated(warehouse)
+    return before.join(through_names("after"), "qualified_name")
+
+
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of all sixteen tables after a refresh.
 

@@ -1,6 +1,7 @@
 """What the refresh stages store and report, stated in DuckDB SQL."""
 
 from tillhouse.functions.sql import grouped_number, number, query
+from tillhouse.incremental.sql import CORRECTED_USA_ORDERS
 from tillhouse.plans import sql as layers
 
 _STEPS = layers.MART_STEPS | {
@@ -30,6 +31,13 @@ STAGING_REFRESH_SQL = query(_STEPS, "SELECT layer, table_name, row_count FROM st
 LOAD_TRANSFORMED_SQL = layers.GLOBAL_SALES_ORDER_SQL
 TABLE_SCAN_SQL = layers.RAW_INDIA_ORDER_DETAILS_SQL
 
+_CORRECTED = {"raw_usa": f"SELECT {layers.TYPED_USA} FROM ({CORRECTED_USA_ORDERS})"}
+PUBLISH_WAREHOUSE_SQL = f"""
+    SELECT layer || '.' || table_name AS qualified_name, earlier.row_count AS rows_before,
+           earlier.amount_total AS amount_before, later.row_count AS rows_after, later.amount_total AS amount_after
+    FROM ({FULL_REFRESH_SQL}) earlier
+    JOIN ({query(_STEPS | _CORRECTED, "FROM stored")}) later USING (layer, table_name)"""
+
 TABLE_OVERWRITE_SQL = f"""
     SELECT order_id, {grouped_number("amount", 38, 2)} AS amount, {grouped_number("profit", 38, 2)} AS profit,
            {number("quantity")} AS quantity, category, sub_category

@@ -2,29 +2,32 @@
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from tillhouse.functions.dates import year_and_month
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tillhouse.incremental.months import MONTH_COLUMNS, stored_by_month, with_month
 from tillhouse.plans import marts, raw
 from tillhouse.plans.fact import FACT_TABLE, global_sales_order
 from tillhouse.plans.order_lines import LINES_TABLE
-from tillhouse.plans.sales_data import StoredSalesData
-from tillhouse.runtime import checkpointed, run_concurrently
-from tillhouse.sources.feeds import FEEDS
-from tillhouse.sources.source_files import SourceFiles
+from tillhouse.plans.sales_data import LATER_TABLES, StoredSalesData
+from tillhouse.runtime import checkpointed, run_concurrently, temporary_scratch
+from tillhouse.sources.feeds import FEEDS, Feed
+from tillhouse.sources.source_files import SourceFiles, accepted_rows, rejected_rows
+from tillhouse.sources.views import publish_tables
 from tillhouse.sources.warehouse import CURATED, RAW, STAGING, TRANSFORMED, Table, Warehouse, stamped
 
 logger = logging.getLogger(__name__)
 
-MONTH_COLUMNS = ["year", "month"]
-
 # Notes from which incremental jobs learn what a table was built from, and how.
 FACT_VERSION = "fact_version"
 USA_VERSION = "usa_version"
 MERGES_REPEATS = "merges_repeats"
+UNKNOWN_SALES_FIRST = "unknown_sales_first"
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,7 @@ class RefreshOptions:
 
     ``money_scale``: decimals kept in amounts, up to 6. At 0, six items at 2.55 come to 18.
     ``merge_repeats``: whether lines that agree in all the fact's columns become one row.
-    ``fact_by_month``: whether the fact is stored in monthly folders, for backfills.
+    ``fact_by_month``: whether the fact is stored in monthly folders at once, and not only by the first update.
     ``unknown_sales_first``: whether products with null sales lead the ranking or end it.
     """
 
@@ -62,10 +65,36 @@ def setup(warehouse: Warehouse) -> None:
         warehouse.table(STAGING, feed.name).create_if_absent(feed.schema)
 
 
-def load_staging(source: SourceFiles, warehouse: Warehouse) -> None:
-    """Replace the five staging tables with the content of the source files."""
+def load_staging(source: SourceFiles, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Replace the staging tables with the content of the source files, which supersede all later arrivals.
+
+    What a tolerant feed skips goes to its ``rejects_table``, whose notes count the records read, loaded and rejected.
+    """
+    spark, tolerated = warehouse.spark, {}
+
+    def rows_of(feed: Feed) -> DataFrame:
+        if not feed.tolerant:
+            return source.read(spark, feed)
+        records, counts = tolerated[feed] = source.records(spark, feed), Observation()
+        read, rejected = F.count("*"), F.count("fault")
+        tallies = read.alias("read"), (read - rejected).alias("loaded"), rejected.alias("rejected")
+        return accepted_rows(records.observe(counts, *tallies), feed)
+
     setup(warehouse)
-    warehouse.store_together(STAGING, {feed.name: partial(source.read, warehouse.spark, feed) for feed in FEEDS})
+    with temporary_scratch(spark):
+        warehouse.store_together(STAGING, {feed.name: partial(rows_of, feed) for feed in feeds})
+        for feed, (records, counts) in tolerated.items():
+            rejected = rejected_rows(records if counts.get["rejected"] else records.limit(0))
+            rejects_table(warehouse, feed).replace(rejected, notes=counts.get)
+            logger.info("records of %s: %s", feed.name, counts.get)
+    for table in (warehouse.table(STAGING, name) for name in LATER_TABLES):
+        if table.exists():
+            table.replace(table.read(paths=()))
+
+
+def rejects_table(warehouse: Warehouse, feed: Feed) -> Table:
+    """The lines of a tolerant feed's source files that its last load skipped."""
+    return warehouse.table(STAGING, f"{feed.name}_rejects")
 
 
 def load_raw(source: SourceFiles, warehouse: Warehouse, options: RefreshOptions = RefreshOptions()) -> None:
@@ -89,17 +118,17 @@ def load_transformed(warehouse: Warehouse, options: RefreshOptions = RefreshOpti
     rows = stamped(global_sales_order(StoredSalesData(warehouse).raw_orders(), options.merge_repeats))
     fact = warehouse.table(TRANSFORMED, FACT_TABLE)
     if options.fact_by_month:
-        fact.replace(rows.withColumns(year_and_month("order_date")), MONTH_COLUMNS, notes)
+        fact.replace(with_month(rows), MONTH_COLUMNS, notes)
     else:
         fact.replace(rows, notes=notes)
 
 
 def merged_fact_table(warehouse: Warehouse) -> Table:
-    """The stored fact, for a job that relies on each of its rows occurring once."""
+    """The stored fact in monthly folders, for a job that updates it and relies on each row occurring once."""
     fact = warehouse.table(TRANSFORMED, FACT_TABLE)
     if not fact.version().notes.get(MERGES_REPEATS, True):
         raise ValueError("a fact that keeps repeated lines can only be rebuilt, not updated")
-    return fact
+    return stored_by_month(fact)
 
 
 def load_curated(warehouse: Warehouse, options: RefreshOptions = RefreshOptions()) -> None:
@@ -119,18 +148,22 @@ def load_curated(warehouse: Warehouse, options: RefreshOptions = RefreshOptions(
         "india_sales_vs_target": partial(marts.india_sales_vs_target, condensed, targets),
         "top_products_by_revenue": lambda: ranking,
     }
-    warehouse.store_together(CURATED, builders, notes={FACT_VERSION: version.number})
+    notes = {FACT_VERSION: version.number, UNKNOWN_SALES_FIRST: options.unknown_sales_first}
+    warehouse.store_together(CURATED, builders, notes)
 
 
 def load_order_lines(warehouse: Warehouse) -> None:
-    """Store the detailed order lines, so that reports and models don't each parse staging again."""
+    """Store the detailed order lines by month, so that reports and models don't each parse staging again."""
     sales = StoredSalesData(warehouse)
     built_from = sales.staging_versions()
-    warehouse.table(TRANSFORMED, LINES_TABLE).replace(stamped(sales.derive_lines()), notes=built_from)
+    rows = stamped(with_month(sales.derive_lines()))
+    warehouse.table(TRANSFORMED, LINES_TABLE).replace(rows, MONTH_COLUMNS, built_from)
 
 
-def full_refresh(source: SourceFiles, warehouse: Warehouse, options: RefreshOptions = RefreshOptions()) -> None:
-    """Rebuild all sixteen tables from the source files, or raise ``StageFailed``."""
+def full_refresh(
+    source: SourceFiles, warehouse: Warehouse, options: RefreshOptions = RefreshOptions(), publish: bool = False
+) -> None:
+    """Rebuild all sixteen tables from the source files, or raise ``StageFailed``. ``publish`` gives them SQL names."""
     with _stage("setup"):
         setup(warehouse)
     with _stage("load_raw"):
@@ -139,6 +172,9 @@ def full_refresh(source: SourceFiles, warehouse: Warehouse, options: RefreshOpti
         load_transformed(warehouse, options)
     with _stage("load_curated"):
         load_curated(warehouse, options)
+    if publish:
+        with _stage("publish"):
+            publish_tables(warehouse)
 
 
 @contextmanager

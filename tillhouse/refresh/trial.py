@@ -31,10 +31,10 @@ def with_fact(sales: SalesData, by_month: bool = False) -> Warehouse:
     return warehouse
 
 
-def refreshed(sales: SalesData) -> Warehouse:
+def refreshed(sales: SalesData, by_month: bool = False) -> Warehouse:
     """A warehouse after a full refresh from source files."""
     warehouse = Warehouse.scratch(sales.spark)
-    stages.full_refresh(source_files_of(sales), warehouse)
+    stages.full_refresh(source_files_of(sales), warehouse, stages.RefreshOptions(fact_by_month=by_month))
     return warehouse
 
 

@@ -1,6 +1,6 @@
 """Read-only checks of a refreshed warehouse."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +30,13 @@ CONTROL_AMOUNTS = {
 
 def control_totals(warehouse: Warehouse, layers: Collection[str] = LAYERS) -> DataFrame:
     """The row count and control total of each table in these layers, read from storage."""
+    return totals_of(lambda layer, name: warehouse.table(layer, name).read(), layers)
+
+
+def totals_of(rows_of: Callable[[str, str], DataFrame], layers: Collection[str] = LAYERS) -> DataFrame:
+    """``control_totals`` of tables that are read in some other way, given their layer and name."""
     return union_all(
-        warehouse.table(layer, name)
-        .read()
-        .selectExpr(
+        rows_of(layer, name).selectExpr(
             f"'{layer}' AS layer",
             f"'{name}' AS table_name",
             "count(*) AS row_count",
@@ -82,7 +85,7 @@ def verify_warehouse(warehouse: Warehouse) -> DataFrame:
 
 def _expected(warehouse: Warehouse) -> list[DataFrame]:
     sales = StoredSalesData(warehouse)
-    staged = [_figure(sales.table(table.feed), RAW, table.name, F.count("*")) for table in raw.RAW_TABLES]
+    staged = [_figure(sales.current(table.feed), RAW, table.name, F.count("*")) for table in raw.RAW_TABLES]
 
     merges_repeats = warehouse.table(TRANSFORMED, FACT_TABLE).version().notes.get(MERGES_REPEATS, True)
     rederived = _figure(global_sales_order(sales.raw_orders(), merges_repeats), TRANSFORMED, FACT_TABLE, F.count("*"))
@@ -103,9 +106,6 @@ def _actual(warehouse: Warehouse) -> list[DataFrame]:
         if layer == STAGING:
             continue
         rows = warehouse.table(layer, name).read()
-        if "file_name" in rows.columns:
-            # Rows delivered after the refresh name their file, and never passed through staging.
-            rows = rows.where("file_name IS NULL")
         figures.append(_figure(rows, layer, name, sum_or_zero(amount) if layer == CURATED else F.count("*")))
     return figures
 

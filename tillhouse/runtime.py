@@ -2,17 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.folder import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SCRATCH_FOLDER = "tillhouse.scratchFolder"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,7 +53,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = spark.sparkContext.getLocalProperty(_SCRATCH_FOLDER) or shared_folder(spark)
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own, and remove it afterwards. Its results must be stored elsewhere."""
+    context, shared, name = spark.sparkContext, Folder(spark, shared_folder(spark)), f"block-{uuid.uuid4().hex}"
+    outer = context.getLocalProperty(_SCRATCH_FOLDER)
+    context.setLocalProperty(_SCRATCH_FOLDER, f"{shared.location}/{name}")
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_FOLDER, outer)
+        shared.remove(name)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

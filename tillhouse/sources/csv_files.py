@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import csv_fields
 from tillhouse.operators.evaluation import evaluated
-from tillhouse.operators.joins import broadcast_if_small
-from tillhouse.operators.ordering import SortedGroups, running_sum
-from tillhouse.runtime import checkpointed
+from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.ordering import SortedGroups, running_max, running_sum
+from tillhouse.runtime import written
 
 # The lower bits of monotonically_increasing_id() count a task's rows.
 _ROWS_IN_TASK = (1 << 33) - 1
@@ -18,15 +18,17 @@ _ROWS_IN_TASK = (1 << 33) - 1
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` for some files, or all files below a folder.
 
-    A large file is read by many tasks. A first pass counts the lines of each split, from which each
-    task learns the number of its first line, so the text itself is never shuffled.
+    A large file is read by many tasks, and Spark may split it differently each time. So the files are scanned
+    once and stored. The number of each split's first line comes from that copy, and the text is never shuffled.
     """
     split = ["file_name", "split_start"]
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
-        "value AS line_text",
+    text = written(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS position",
+            "value AS line_text",
+        )
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = (
@@ -34,7 +36,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
         .select(*split, (last_line_no - F.col("last_position")).alias("shift"))
     )
-    numbered = text.join(broadcast_if_small(checkpointed(shifts)), split)
+    numbered = text.join(broadcast_if_small(written(shifts)), split)
     return numbered.selectExpr("file_name", "position + shift AS line_no", "line_text")
 
 
@@ -43,27 +45,72 @@ def read_decoded_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return read_lines(spark, path).withColumn("line_text", F.make_valid_utf8("line_text"))
 
 
-def join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that has line breaks in quoted fields, under its first number.
+def join_continued_lines(lines: DataFrame, n_fields: int) -> DataFrame:
+    """Join the lines of each well-formed record that has line breaks in quoted fields, under its first number.
 
-    A record starts wherever an even number of quotes came before. That holds only for senders who
-    quote every field that contains a quote, and it costs a sort, so feeds have to opt in.
+    The result is that of reading each file from the top, and going on at the next line after a malformed record.
+    So a quote that never closes costs one line. Only lines with a quote are examined, and only if one is left open.
     """
-    quotes = F.regexp_count("line_text", F.lit('"'))
-    starts_record = (F.col("quotes_so_far") - quotes) % 2 == 0
-    numbered = (
-        SortedGroups.of(lines, ["file_name"], ["line_no"])
-        .with_columns(quotes_so_far=running_sum(quotes))
-        .with_columns(record_no=running_sum(starts_record.cast("int")))
+    text = csv_fields.without_carriage_return(F.col("line_text"))
+    unfinished = lines.where(csv_fields.ends_inside_quotes(text)).select("file_name")
+    if unfinished.isEmpty():
+        return lines
+    telling = lines.where(F.col("line_text").contains('"') | ~F.is_valid_utf8("line_text"))
+    possible = _possible_records(lookup(telling, unfinished.distinct(), ["file_name"], "left_semi"), n_fields)
+    members = _records_reached(possible).selectExpr("file_name", "first", "explode(sequence(first, last)) AS line_no")
+    marked = lines.join(broadcast_if_small(written(members)), ["file_name", "line_no"], "left")
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = marked.where("first IS NOT NULL").groupBy("file_name", "first").agg(F.array_join(pieces, "\n"))
+    return marked.where("first IS NULL").drop("first").union(joined)
+
+
+def _possible_records(lines: DataFrame, n_fields: int) -> DataFrame:
+    """The well-formed records of several lines that a reader would find, if it came to their first line.
+
+    A line ``closes`` if a record that is inside quotes at its start cannot go on past its end. Such lines cut a file
+    into numbered stretches, and a record that is left open runs to the ``last`` line of its stretch. It may begin on
+    the ``edge``, the line that closed the stretch before, or else on an ``inner`` line, of which the earliest counts.
+    """
+    text = csv_fields.without_carriage_return(F.col("line_text"))
+    resumed, is_text = F.concat(F.lit('"'), text), F.is_valid_utf8("line_text")
+    marks = lines.select(
+        "file_name",
+        "line_no",
+        (~csv_fields.ends_inside_quotes(resumed)).alias("closes"),
+        F.when(is_text & csv_fields.ends_inside_quotes(text), csv_fields.separator_count(text)).alias("opening_commas"),
+        # A damaged line counts as more commas than any record has.
+        F.coalesce(F.when(is_text, csv_fields.separator_count(resumed)), F.lit(n_fields)).alias("commas"),
     )
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    return (
-        numbered.rows.groupBy("file_name", "record_no")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(pieces["line_text"], "\n").alias("line_text"))
-        .drop("record_no")
+    in_order = SortedGroups.of(written(marks), ["file_name"], ["line_no"])
+    summed = in_order.with_columns(stretch=running_sum(F.expr("int(closes)")), total=running_sum(F.col("commas")))
+    counted = written(summed.rows)
+    beginnings = counted.withColumn("total", F.col("total") - F.col("opening_commas") + n_fields - 1)
+    ends = counted.where("closes").selectExpr("file_name", "stretch - 1 AS stretch", "total", "line_no AS last")
+    return written(
+        beginnings.join(ends, ["file_name", "stretch", "total"])
+        .groupBy("file_name", "stretch", "last")
+        .agg(F.expr("min(if(closes, line_no, NULL)) AS edge"), F.expr("min(if(closes, NULL, line_no)) AS inner"))
     )
 
 
+def _records_reached(possible: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of the possible records that don't begin on a line which another has used up.
+
+    Where records can begin only on the last line of the one before, every second one is reached.
+    """
+
+    def with_edges_taken(records: DataFrame) -> DataFrame:
+        used = records.selectExpr("file_name", "last AS edge", "true AS is_taken")
+        return records.join(used, ["file_name", "edge"], "left").fillna(False, "is_taken")
+
+    reached = with_edges_taken(possible)
+    if not reached.where("is_taken").isEmpty():
+        certain = running_max(F.expr("if(is_taken AND inner IS NULL, NULL, stretch)"))
+        chained = SortedGroups.of(reached, ["file_name"], ["stretch"]).with_columns(certain=certain).rows
+        reached = with_edges_taken(written(chained.where("(stretch - certain) % 2 = 0").drop("is_taken")))
+    return reached.selectExpr("file_name", "if(is_taken, inner, coalesce(edge, inner)) AS first", "last")
+
+
 def parse_records(lines: DataFrame, columns: Sequence[str], decoded: bool = True) -> DataFrame:
     """Every line after the header, with its fields bound to ``columns`` by position, and its ``fault``.
 
@@ -87,15 +134,14 @@ def parse_records(lines: DataFrame, columns: Sequence[str], decoded: bool = True
     return evaluated(split, ["_record", "_tokens"]).withColumns({**fields, "fault": fault}).drop(record, tokens)
 
 
-def write_csv(rows: DataFrame, path: str) -> bool:
-    """Write text columns as CSV files, each with a header, that read back as exactly the same values.
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write text columns as CSV files that read back as exactly the same values."""
+    write_records(rows.select(csv_fields.format_record(map(F.col, rows.columns))), rows.columns, path)
 
-    Returns whether any value holds a line break, in which case readers need ``join_continued_lines``.
-    """
-    found = Observation()
-    records = rows.select(csv_fields.format_record(map(F.col, rows.columns)).alias("record"))
-    observed = records.observe(found, F.count_if(F.col("record").contains("\n")).alias("line_breaks"))
+
+def write_records(records: DataFrame, header: Sequence[str], path: str) -> None:
+    """Write one column of formatted records as files that each begin with a header line."""
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROWS_IN_TASK) == 0
-    text = F.concat_ws("\n", F.when(opens_file, ",".join(rows.columns)), "record")
-    observed.select(text).write.option("maxRecordsPerFile", 0).text(path)
-    return found.get["line_breaks"] > 0
+    text = F.concat_ws("\n", F.when(opens_file, ",".join(header)), "record")
+    # Rows held in memory would otherwise be numbered during planning, before they are dealt to tasks.
+    evaluated(records.toDF("record")).select(text).write.option("maxRecordsPerFile", 0).text(path)

@@ -24,6 +24,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._path(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._file_system.getFileStatus(self._path(name)).isFile()
+
     def make_folder(self, name: str) -> None:
         self._file_system.mkdirs(self._path(name))
 
@@ -54,5 +57,9 @@ class Folder:
         if self.exists(new_name) or not self._file_system.rename(self._path(name), self._path(new_name)):
             raise FileExistsError(f"{self.location}/{new_name} was written by another job")
 
+    def remove(self, name: str) -> None:
+        """Delete a folder that this run has made, if it is there."""
+        self._file_system.delete(self._path(name), True)
+
     def _path(self, name: str):
         return self._path_class(f"{self.location}/{name}")

@@ -1,8 +1,8 @@
 """Parquet tables in four layers, which readers see before or after a write but never in between.
 
 Spark's overwrite mode deletes a table before it writes the new one, so a failed job leaves nothing.
-Here every write goes to a new folder, and becomes visible when a small version file that lists the
-table's paths is put in place. Nothing is ever changed or deleted. A table takes one writer at a time.
+Here every write goes to a new folder, and becomes visible when a small version file that points to the
+table's folders is put in place. Nothing is ever changed or deleted. A table takes one writer at a time.
 
     <warehouse>/<layer>/<table>/write=<id>/[year=.../month=.../]part-*.parquet
     <warehouse>/<layer>/<table>/_versions/<number>.json
@@ -17,17 +17,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tillhouse.operators.joins import broadcast_if_small, join_null_safe
 from tillhouse.runtime import map_concurrently, scratch_path
+from tillhouse.sources import catalog_views
 from tillhouse.sources.folder import Folder
 
 STAGING, RAW, TRANSFORMED, CURATED = LAYERS = ("staging", "raw", "transformed", "curated")
 LOAD_TIME = "insert_dts"
 
 _WRITE_PREFIX = "write="
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Notes = Mapping[str, Any]
 
@@ -45,8 +44,8 @@ def stamped(rows: DataFrame) -> DataFrame:
 class Version:
     """One state of a table.
 
-    ``paths`` are folders and files below the table's own. In ``notes`` a job records how far it has
-    got; they are published together with the rows, which is what makes reruns safe.
+    ``paths`` are folders below the table's own: whole writes, or their partitions. In ``notes`` a job records how
+    far it has got; they are published together with the rows, which is what makes reruns safe.
     """
 
     number: int
@@ -63,6 +62,7 @@ class Table:
         self.spark = spark
         self.layer = layer
         self.name = name
+        self.qualified_name = f"{layer}.{name}"
         self.location = f"{root.location}/{layer}/{name}"
         self._root = root
 
@@ -76,10 +76,14 @@ class Table:
             raise MissingTable(f"{self.layer}.{self.name} has not been loaded in {self._root.location}")
         return Version(**json.loads(self._root.read_text(self._version_file(number))))
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the current or a given version. Later writes don't affect the result."""
+    def read(self, version: Version | None = None, paths: Collection[str] | None = None) -> DataFrame:
+        """The rows of the current or a given version, or of some of its ``paths``. Later writes don't affect them."""
         version = version or self.version()
-        return self._read(version, version.paths)
+        schema, paths = StructType.fromJson(version.schema), version.paths if paths is None else paths
+        if not paths:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        reader = self.spark.read.schema(schema).option("basePath", self.location)
+        return reader.parquet(*(f"{self.location}/{path}" for path in sorted(paths))).select(*schema.names)
 
     def rows(self) -> DataFrame:
         """The current rows without the columns that only serve storage: load time and partition."""
@@ -91,122 +95,66 @@ class Table:
         (folder,) = self.version().paths
         return f"{self.location}/{folder}"
 
-    def read_as_stream(self) -> DataFrame:
-        """A table that was written in one go, as a stream that delivers it all in its first batch."""
-        return self.spark.readStream.schema(StructType.fromJson(self.version().schema)).parquet(self.only_folder())
-
-    def files(self, version: Version | None = None) -> set[str]:
-        """The data files of the current or a given version, relative to the table."""
-        return {_relative(uri) for uri in self.read(version).inputFiles()}
-
     def changes(self, earlier: Version, later: Version) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files added, and of the files dropped, between two versions.
-
-        A row that was only copied into a rewritten file is in both.
-        """
-        before, after = self.files(earlier), self.files(later)
-        return self._read(later, after - before), self._read(earlier, before - after)
+        """The rows of the folders added, and of those dropped, between two versions. A copied row is in both."""
+        before, after = set(earlier.paths), set(later.paths)
+        return self.read(later, after - before), self.read(earlier, before - after)
 
-    def create_if_absent(self, schema: StructType, notes: Notes | None = None) -> None:
+    def create_if_absent(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         if not self.exists():
-            self.publish(Version(1, schema.jsonValue(), notes=dict(notes or {})))
+            self.publish(Version(1, schema.jsonValue(), list(partition_by)))
 
     def prepare(self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Notes | None = None) -> Version:
         """Write a replacement for the whole table, which stays invisible until it is published."""
         number = self._latest_number() + 1
-        folder = self._write(rows, partition_by)
-        return Version(number, rows.schema.jsonValue(), list(partition_by), [folder], dict(notes or {}))
+        paths = self._write(rows, partition_by)
+        return Version(number, rows.schema.jsonValue(), list(partition_by), paths, dict(notes or {}))
 
     def publish(self, version: Version) -> None:
+        """Make a version the current one, also under the table's SQL name if it has been given that."""
         self._root.create_text(self._version_file(version.number), json.dumps(asdict(version)))
+        if catalog_views.location_behind(self.spark, self.qualified_name) == self.location:
+            self.show_as(self.qualified_name)
+
+    def show_as(self, view: str) -> None:
+        """Point a catalog view at the current version, without the partition columns."""
+        version = self.version()
+        columns = [column for column in StructType.fromJson(version.schema) if column.name not in version.partition_by]
+        catalog_views.point_view(self.spark, view, self.location, version.paths, columns)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Notes | None = None) -> None:
         """Replace rows, schema, layout and notes."""
         self.publish(self.prepare(rows, partition_by, notes))
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows. A column that the table lacks is added too, and is null in the older rows."""
+    def append(self, rows: DataFrame, notes: Notes | None = None, replacing: Collection[str] = ()) -> None:
+        """Add rows, in place of the folders ``replacing``. A column that older rows lack is null in them."""
         self.create_if_absent(rows.schema)
         base = self.version()
-        self._amend(base, base.paths, rows, notes)
-
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[Sequence[int | None]], notes: Notes | None = None
-    ) -> None:
-        """Put ``rows`` in place of these partitions. One that gets no rows is cleared."""
-        base = self.version()
-        folders = {_partition_folder(base.partition_by, values) for values in partitions}
-        kept = self._paths_without(base, lambda file: "/".join(file.split("/")[1:-1]) in folders)
-        self._amend(base, kept, rows, notes)
-
-    def merge(
-        self, rows: DataFrame, keys: Sequence[str], removing: DataFrame, notes: Notes | None = None
-    ) -> None:
-        """Remove the rows whose ``keys`` are in ``removing``, nulls being equal, and add ``rows``.
-
-        Only the files that hold a removed row are rewritten. ``removing`` is read several times, so it
-        should be stored; while it is small, no stored row is shuffled.
-        """
-        base = self.version()
-        if not base.paths:
-            self._amend(base, [], rows, notes)
-            return
-        doomed = broadcast_if_small(removing.select(*keys))
-        touched = self._files_holding(base, doomed)
-        survivors = join_null_safe(self._read(base, touched), doomed, keys, "left_anti")
-        kept = self._paths_without(base, lambda file: file in touched)
-        self._amend(base, kept, survivors.unionByName(rows) if touched else rows, notes)
-
-    def remove(self, keys: DataFrame) -> None:
-        """Remove the rows that agree with a row of ``keys`` in all its columns."""
-        self.merge(self.read().limit(0), keys.columns, removing=keys)
-
-    def compact(self) -> None:
-        """Rewrite a table that appends and merges have left in many small files. Its rows stay the same."""
-        version = self.version()
-        if len(version.paths) > 1:
-            rows = self.read(version)
-            self.replace(rows if version.partition_by else rows.hint("rebalance"), version.partition_by, version.notes)
+        stored = self.read(base, paths=())
+        schema = stored.unionByName(rows, allowMissingColumns=True).schema
+        if changed := [column.name for column in [*stored.schema, *rows.schema] if not _has_type(schema, column)]:
+            raise TypeError(f"{self.qualified_name} has another type for {changed[0]}")
+        paths = [path for path in base.paths if path not in replacing] + self._write(rows, base.partition_by)
+        self.publish(Version(base.number + 1, schema.jsonValue(), base.partition_by, paths, base.notes | (notes or {})))
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that only older versions, failed writes or a write that is still running refer to."""
         latest = self._latest_number()
         recent = range(latest, max(latest - keep_versions, 0), -1)
-        used = {_write_of(path) for number in recent for path in self.version(number).paths}
+        used = {path.partition("/")[0] for number in recent for path in self.version(number).paths}
         names = self._root.names_in(f"{self.layer}/{self.name}")
         return [f"{self.location}/{name}" for name in names if name.startswith(_WRITE_PREFIX) and name not in used]
 
-    def _files_holding(self, base: Version, keys: DataFrame) -> set[str]:
-        located = self.read(base).select(*keys.columns, "_metadata.file_path")
-        files = join_null_safe(located, keys, keys.columns, "left_semi").select("file_path").distinct()
-        return {_relative(file.file_path) for file in files.collect()}
-
-    def _paths_without(self, base: Version, is_dropped: Callable[[str], bool]) -> list[str]:
-        """Untouched folders stay whole; the others are listed file by file."""
-        files = self.files(base)
-        broken = {_write_of(file) for file in files if is_dropped(file)}
-        whole = [path for path in base.paths if _write_of(path) not in broken]
-        return whole + sorted(file for file in files if _write_of(file) in broken and not is_dropped(file))
-
-    def _amend(self, base: Version, kept: Sequence[str], rows: DataFrame, notes: Notes | None) -> None:
-        schema = _widened(StructType.fromJson(base.schema), rows.schema).jsonValue()
-        paths = [*kept, self._write(rows, base.partition_by)]
-        self.publish(Version(base.number + 1, schema, base.partition_by, paths, {**base.notes, **(notes or {})}))
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        folder = f"{_WRITE_PREFIX}{uuid.uuid4()}"
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+        paths = [f"{_WRITE_PREFIX}{uuid.uuid4()}"]
         if partition_by:
             # Gathers small partitions into few files and spreads large ones over many tasks.
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
-        return folder
-
-    def _read(self, version: Version, paths: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = self.spark.read.schema(schema).option("basePath", self.location)
-        return reader.parquet(*(f"{self.location}/{path}" for path in sorted(paths))).select(*schema.names)
+        rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{paths[0]}")
+        for column in partition_by:
+            found = ((path, name) for path in paths for name in self._root.names_in(f"{self.layer}/{self.name}/{path}"))
+            paths = [f"{path}/{name}" for path, name in found if name.startswith(f"{column}=")]
+        return paths
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes replace listing a long history."""
@@ -269,23 +217,5 @@ class Warehouse:
             table.publish(version)
 
 
-def _relative(uri: str) -> str:
-    return uri[uri.rindex(f"/{_WRITE_PREFIX}") + 1 :]
-
-
-def _write_of(path: str) -> str:
-    return path.partition("/")[0]
-
-
-def _partition_folder(columns: Sequence[str], values: Sequence[int | None]) -> str:
-    parts = zip(columns, values, strict=True)
-    return "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in parts)
-
-
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    """The stored columns followed by any new ones. Old files cannot be read under a changed type."""
-    for column in incoming:
-        if column.name in stored.names and column.dataType != stored[column.name].dataType:
-            expected = stored[column.name].simpleString()
-            raise TypeError(f"cannot add {column.simpleString()} to a table that has {expected}")
-    return StructType(stored.fields + [column for column in incoming if column.name not in stored.names])
+def _has_type(schema: StructType, column: StructField) -> bool:
+    return schema[column.name].dataType == column.dataType

@@ -2,4 +2,7 @@
 
 Sales lines can be months late and must still count, so no job sets a watermark. Results don't depend on
 arrival order, batch boundaries or restarts.
+
+What a job has to remember lies in the warehouse tables themselves. Each batch is an ordinary Spark job against them,
+in which adaptive execution splits hot keys, and no state store holds a second copy.
 """

@@ -39,6 +39,15 @@ def _raw_orders(inputs: Inputs) -> RawOrders:
     return RawOrders.read(lambda table: table.typed(inputs(table.feed)))
 
 
+def _fact_load(inputs: Inputs, runner: StreamRunner) -> StreamingQuery:
+    return loads.load_fact({feed: inputs(feed) for feed in FACT_LOAD.streams}, runner)
+
+
+def _monthly_sales(inputs: Inputs, runner: StreamRunner) -> StreamingQuery:
+    streams = {feed: inputs(feed) for feed in MONTHLY_SALES_TREND.streams}
+    return totals.track_monthly_sales(streams, lambda: _raw_orders(inputs), runner)
+
+
 def _target_progress(inputs: Inputs, runner: StreamRunner) -> StreamingQuery:
     targets = raw.INDIA_SALES_TARGETS.typed(inputs(feeds.INDIA_SALES_TARGETS))
     return totals.track_target_progress(inputs(feeds.INDIA_ORDER_DETAILS), inputs(feeds.INDIA_ORDERS), targets, runner)
@@ -56,7 +65,7 @@ FACT_LOAD = StreamingJob(
     (feeds.INDIA_ORDERS, feeds.INDIA_ORDER_DETAILS, feeds.USA_ORDERS, feeds.UK_ORDERS),
     TRANSFORMED,
     FACT_TABLE,
-    lambda inputs, runner: loads.load_fact(_raw_orders(inputs), runner),
+    _fact_load,
 )
 USA_CHANGES_UPSERT = StreamingJob(
     "usa_changes_upsert",
@@ -70,7 +79,7 @@ MONTHLY_SALES_TREND = StreamingJob(
     (feeds.USA_ORDERS, feeds.UK_ORDERS),
     CURATED,
     totals.MONTHLY_TABLE,
-    lambda inputs, runner: totals.track_monthly_sales(_raw_orders(inputs), runner),
+    _monthly_sales,
 )
 INDIA_TARGET_PROGRESS = StreamingJob(
     "india_target_progress", (feeds.INDIA_ORDER_DETAILS,), CURATED, totals.PROGRESS_TABLE, _target_progress

@@ -1,6 +1,7 @@
 """Streams that load rows into the raw and transformed layers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.deliveries import records
 from tillhouse.deliveries.loads import quarantine_table, typed_table
+from tillhouse.incremental.fact_load import add_to_fact, india_rows_of
+from tillhouse.incremental.merges import merge
+from tillhouse.incremental.months import MONTH_COLUMNS, with_month
+from tillhouse.incremental.updates import update_derived_tables
 from tillhouse.incremental.usa_changes import CHANGE_ORDER, last_changes
 from tillhouse.operators.joins import key_filter, union_all
 from tillhouse.plans import raw
-from tillhouse.plans.fact import FACT_TABLE, HEADER_COLUMNS, RawOrders, conform_india, conform_uk, conform_usa
-from tillhouse.runtime import run_concurrently
-from tillhouse.sources.feeds import UK_ORDERS_CSV, USA_ORDERS
-from tillhouse.sources.warehouse import RAW, TRANSFORMED
-from tillhouse.streaming.hot_keys import first_sightings, join_in_lanes, with_fewer_copies
+from tillhouse.plans.fact import FACT_TABLE, conform_uk, conform_usa
+from tillhouse.plans.sales_data import ARRIVAL_TABLES, StoredSalesData
+from tillhouse.refresh.stages import merged_fact_table
+from tillhouse.runtime import run_concurrently, written
+from tillhouse.sources.feeds import INDIA_ORDER_DETAILS, INDIA_ORDERS, UK_ORDERS, UK_ORDERS_CSV, USA_ORDERS, Feed
+from tillhouse.sources.warehouse import RAW, STAGING, TRANSFORMED, stamped
 from tillhouse.streaming.sinks import Batch, StreamRunner, declare
 
 LINE_STATE_TABLE = "usa_line_state"
 
+_INDIA = (INDIA_ORDERS, INDIA_ORDER_DETAILS)
+
 
 def ingest_uk_files(
     stream: DataFrame, runner: StreamRunner, lines_of: Callable[[DataFrame], DataFrame] = lambda lines: lines
@@ -46,28 +54,59 @@ def ingest_uk_files(
     return runner.start("uk_file_ingest", stream, store)
 
 
-def load_fact(orders: RawOrders, runner: StreamRunner) -> StreamingQuery:
-    """Append each distinct order line to the fact as soon as it, and for India its header, has arrived."""
-    headers, details, usa, uk = orders.checked()
-    distinct_headers = first_sightings(headers.select(*HEADER_COLUMNS))
-    india = conform_india(join_in_lanes(distinct_headers, with_fewer_copies(details), "order_id"))
-    new_rows = first_sightings(union_all([india, conform_usa(usa), conform_uk(uk)]))
-    fact = declare(runner.warehouse.table(TRANSFORMED, FACT_TABLE), new_rows)
-    return runner.start("fact_load", new_rows, lambda batch: batch.append(fact, batch.rows))
+def load_fact(streams: Mapping[Feed, DataFrame], runner: StreamRunner, job: str = "fact_load") -> StreamingQuery:
+    """Append each distinct order line to the fact as soon as it, and for India its header, has arrived.
+
+    ``streams`` has the USA and UK feeds, and both India feeds or neither. India rows wait for their other half in the
+    raw tables. Whatever else the warehouse has stored, as after a refresh, is kept current too.
+    """
+    warehouse, sales = runner.warehouse, StoredSalesData(runner.warehouse)
+
+    def typed(feed: Feed, rows: DataFrame) -> DataFrame:
+        return raw.raw_table_of(feed).typed(rows, sales.money_scale())
+
+    raw_tables = {feed: warehouse.table(RAW, raw.raw_table_of(feed).name) for feed in streams}
+    for feed in streams.keys() & _INDIA:
+        declare(raw_tables[feed], typed(feed, streams[feed]))
+    shape = with_month(conform_usa(typed(USA_ORDERS, streams[USA_ORDERS])))
+    declare(warehouse.table(TRANSFORMED, FACT_TABLE), shape, MONTH_COLUMNS)
+
+    def store(batch: Batch) -> None:
+        arrived = written(batch.rows)
+        sent = {feed: arrived.where(F.isnotnull(feed.name)).select(f"{feed.name}.*") for feed in streams}
+        new = {feed: typed(feed, rows) for feed, rows in sent.items()}
+
+        def keep(feed: Feed) -> None:
+            if raw_tables[feed].exists():
+                batch.append(raw_tables[feed], new[feed])
+            if warehouse.table(STAGING, feed.name).exists():
+                batch.append(warehouse.table(STAGING, ARRIVAL_TABLES[feed]), sent[feed])
+
+        lines = [conform_usa(new[USA_ORDERS]), conform_uk(new[UK_ORDERS])]
+        if INDIA_ORDERS in streams:
+            lines.append(india_rows_of(*map(new.get, _INDIA), *(sales.raw(raw.raw_table_of(feed)) for feed in _INDIA)))
+        add_lines = partial(add_to_fact, merged_fact_table(warehouse), union_all(lines), batch.notes)
+        run_concurrently(warehouse.spark, add_lines, *(partial(keep, feed) for feed in streams))
+        update_derived_tables(warehouse)
+
+    together = union_all(rows.select(F.struct("*").alias(feed.name)) for feed, rows in streams.items())
+    return runner.start(job, together, store)
 
 
 def upsert_usa_changes(changes: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Keep the last change of every USA line in a table. Deletions stay, to fend off older late changes."""
 
     def typed(rows: DataFrame) -> DataFrame:
-        return raw.USA_SALES.typed(rows.select(*USA_ORDERS.columns, "change_id", "changed_at", "is_deleted"))
+        state = rows.select(*USA_ORDERS.columns, "change_id", "changed_at", "is_deleted")
+        return with_month(raw.USA_SALES.typed(state), "changed_at")
 
-    table = declare(runner.warehouse.table(RAW, LINE_STATE_TABLE), typed(changes))
+    table = declare(runner.warehouse.table(RAW, LINE_STATE_TABLE), typed(changes), MONTH_COLUMNS)
 
     def store(batch: Batch) -> None:
         position = F.struct(*CHANGE_ORDER)
         reached = table.read().select("row_id", position.alias("reached")).transform(key_filter(batch.rows, ["row_id"]))
         offered = last_changes(batch.rows).join(reached, "row_id", "left")
-        batch.upsert(table, typed(offered.where(F.isnull("reached") | (position > F.col("reached")))), ["row_id"])
+        newer = written(typed(offered.where(F.isnull("reached") | (position > F.col("reached")))))
+        merge(table, stamped(newer), newer.select("row_id"), batch.notes)
 
     return runner.start("usa_changes_upsert", changes, store)

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import epoch_minute
+from tillhouse.incremental.merges import merge
+from tillhouse.incremental.months import MONTH_COLUMNS, with_month
 from tillhouse.operators.joins import key_filter, union_all
 from tillhouse.plans.order_lines import TOTAL, lines_where, uk_lines
 from tillhouse.runtime import checkpointed, run_concurrently
@@ -24,7 +26,7 @@ GAP_MINUTES = 30
 _SESSION = ["customer_id", "session_start"]
 _SESSION_COLUMNS = (
     "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
-    f"line_count bigint, order_count bigint, total_sales {TOTAL}, {LOAD_TIME} timestamp"
+    f"line_count bigint, order_count bigint, total_sales {TOTAL}, {LOAD_TIME} timestamp, year int, month int"
 )
 
 
@@ -41,7 +43,7 @@ def track_sessions(uk_orders: DataFrame, runner: StreamRunner) -> StreamingQuery
     )
     invoices = declare(runner.warehouse.table(TRANSFORMED, "uk_session_invoices"), _invoice_slots(_activity(lines)))
     sessions = runner.warehouse.table(CURATED, SESSION_TABLE)
-    sessions.create_if_absent(StructType.fromDDL(_SESSION_COLUMNS))
+    sessions.create_if_absent(StructType.fromDDL(_SESSION_COLUMNS), MONTH_COLUMNS)
 
     def store(batch: Batch) -> None:
         if batch.is_stored_in(sessions):
@@ -55,7 +57,7 @@ def track_sessions(uk_orders: DataFrame, runner: StreamRunner) -> StreamingQuery
         )
         superseded = pieces.where("was_stored").selectExpr("customer_id", "first_at AS session_start")
         changed = _sessions(pieces, of_active_customers(invoices.read()))
-        sessions.merge(stamped(changed), _SESSION, removing=superseded, notes=batch.notes)
+        merge(sessions, stamped(with_month(changed, "session_start")), superseded, batch.notes)
 
     return runner.start(SESSION_TABLE, lines, store)
 

@@ -1,71 +1,49 @@
 """Running a stream into warehouse tables so that every batch is stored exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.runtime import SHUFFLE_PARTITIONS, checkpointed
-from tillhouse.sources.warehouse import Table, Warehouse, stamped
-
-# State is never expired, so it belongs on disk rather than on the heap.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-_settings_lock = Lock()
+from tillhouse.runtime import temporary_scratch
+from tillhouse.sources.warehouse import STAGING, Table, Warehouse, stamped
 
 
 class ForeignTable(RuntimeError):
-    """A stream found rows in its table that it did not write, and that its state knows nothing of."""
+    """A stream found rows that the same job stored under another checkpoint, and would store them a second time."""
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. After a stop, Spark repeats the last one with the same rows and number."""
+    """One micro-batch of a job. After a stop, Spark repeats the last one with the same rows and number."""
 
     rows: DataFrame
+    job: str
     stream_id: str
     number: int
 
     @property
     def notes(self) -> dict:
         """To be published with whatever the batch writes."""
-        return {"stream_id": self.stream_id, "batch": self.number}
+        return {f"stream {self.job}": [self.stream_id, self.number]}
 
     def is_stored_in(self, table: Table) -> bool:
-        version = table.version()
-        if not version.paths:
-            return False
-        if version.notes.get("stream_id") != self.stream_id:
-            raise ForeignTable(f"{table.layer}.{table.name} was written by another job or checkpoint")
-        return version.notes["batch"] >= self.number
+        notes = table.version().notes if table.exists() else {}
+        stream_id, reached = notes.get(f"stream {self.job}", (self.stream_id, -1))
+        if stream_id != self.stream_id:
+            raise ForeignTable(f"{table.qualified_name} has rows from another checkpoint of {self.job}")
+        return reached >= self.number
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows``, with a load time, unless an earlier attempt at this batch already has."""
-        if self.is_stored_in(table):
-            # A stateful stream saves its state only when its rows are consumed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            table.append(stamped(rows), self.notes)
-
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows``, with a load time, in place of the stored rows with the same ``keys``."""
-        rows = checkpointed(rows)
+        """Add ``rows``, with a load time after staging, unless an earlier attempt at this batch already has."""
         if not self.is_stored_in(table):
-            table.merge(stamped(rows), keys, removing=rows, notes=self.notes)
+            table.append(rows if table.layer == STAGING else stamped(rows), self.notes)
 
 
-def declare(table: Table, rows: DataFrame) -> Table:
+def declare(table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
     """Create an empty table for such rows, so that it can be read before the first batch."""
-    table.create_if_absent(stamped(rows).schema)
+    table.create_if_absent(stamped(rows).schema, partition_by)
     return table
 
 
@@ -75,45 +53,16 @@ class StreamRunner:
 
     With an ``interval`` such as ``"1 minute"`` they run until stopped; without, they work off the files
     that have arrived and end. Either way, the next start resumes where the last one left off.
-
-    ``state_partitions`` is the number of tasks that share a stream's state, by default the session's number
-    of shuffle partitions. Spark fixes it at the first start and never merges small ones.
     """
 
     warehouse: Warehouse
     interval: str | None = None
-    state_partitions: int | None = None
 
-    def start(
-        self, name: str, stream: DataFrame, store: Callable[[Batch], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, job: str, stream: DataFrame, store: Callable[[Batch], None]) -> StreamingQuery:
         def store_batch(rows: DataFrame, number: int) -> None:
-            store(Batch(rows, rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+            with temporary_scratch(spark := rows.sparkSession):
+                store(Batch(rows, job, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_batch).trigger(**trigger)
-        spark = stream.sparkSession
-        with _settings_lock, _applied(spark, self._settings(spark)):
-            return writer.start(checkpointLocation=f"{self.warehouse.location}/_streams/{name}")
-
-    def _settings(self, spark: SparkSession) -> dict[str, str]:
-        settings = {key: value for key, value in STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-        if self.state_partitions:
-            settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
-        return settings
-
-
-@contextmanager
-def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be put back right after."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        writer = stream.writeStream.foreachBatch(store_batch).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.warehouse.location}/_streams/{job}")

@@ -1,74 +1,80 @@
 """Streams that keep tables of totals current. A late line restates its own period, however old."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import hour_of, year_and_month
 from tillhouse.functions.numbers import sum_or_zero
-from tillhouse.operators.joins import key_filter, lookup, union_all
+from tillhouse.incremental.mart_updates import MONTHLY_SALES_TREND, build_mart
+from tillhouse.incremental.months import MONTH_COLUMNS, months_of, read_months, with_month
+from tillhouse.operators.joins import absent_from, key_filter, lookup, union_all
 from tillhouse.plans import marts, order_lines
-from tillhouse.plans.fact import (
-    RawOrders,
-    conform_india,
-    conform_uk,
-    conform_usa,
-    india_order_lines,
-    without_repeated_headers,
-)
+from tillhouse.plans.fact import FACT_TABLE, RawOrders, conform_india, india_order_lines, without_repeated_headers
 from tillhouse.plans.marts import TARGET_KEYS
 from tillhouse.plans.order_lines import TOTAL
 from tillhouse.runtime import written
+from tillhouse.sources.feeds import Feed
 from tillhouse.sources.warehouse import CURATED, TRANSFORMED, stamped
-from tillhouse.streaming.hot_keys import first_sightings
+from tillhouse.streaming.loads import load_fact
 from tillhouse.streaming.sinks import Batch, StreamRunner, declare
 
-MONTHLY_TABLE = "monthly_sales_trend"
+MONTHLY_TABLE = MONTHLY_SALES_TREND.name
 HOURLY_TABLE = "uk_hourly_sales"
 PROGRESS_TABLE = "india_target_progress"
 
 
-def track_monthly_sales(orders: RawOrders, runner: StreamRunner) -> StreamingQuery:
-    """Keep the monthly mart current from streams of USA and UK rows and India tables at rest.
+def track_monthly_sales(
+    streams: Mapping[Feed, DataFrame], at_rest: Callable[[], RawOrders], runner: StreamRunner
+) -> StreamingQuery:
+    """Keep the monthly mart current from streams of USA and UK rows, going on from the stored fact and mart.
 
-    India's fact rows are stored on the first start and enter with the first batch. They then share the
-    de-duplication state, so a line counts once whichever feed or batch repeats it.
+    A line counts once because only what the fact gains reaches the mart. Where there is no fact yet, it starts with
+    the India rows that are ``at_rest``.
     """
-    headers, details, usa, uk = without_repeated_headers(orders.checked())
-    opening = runner.warehouse.table(TRANSFORMED, "india_opening_lines")
-    if not opening.exists():
-        opening.replace(conform_india(india_order_lines(headers, details)))
-    lines = union_all([opening.read_as_stream(), conform_usa(usa), conform_uk(uk)])
-    totals = marts.monthly_sales_trend(first_sightings(lines))
-    return _keep_current(MONTHLY_TABLE, totals, marts.MART_KEYS[MONTHLY_TABLE], runner)
+    fact = runner.warehouse.table(TRANSFORMED, FACT_TABLE)
+    if not fact.exists():
+        headers, details, _, _ = without_repeated_headers(at_rest().checked())
+        fact.replace(stamped(with_month(conform_india(india_order_lines(headers, details)).distinct())), MONTH_COLUMNS)
+    if not runner.warehouse.table(CURATED, MONTHLY_TABLE).exists():
+        build_mart(runner.warehouse, MONTHLY_SALES_TREND)
+    return load_fact(streams, runner, MONTHLY_TABLE)
 
 
 def track_hourly_sales(uk_orders: DataFrame, runner: StreamRunner) -> StreamingQuery:
-    """Keep the UK feed's lines, exact invoice counts, sales and returns per clock hour and country."""
-    keys = ["hour_start", "country"]
+    """Keep the UK feed's lines, exact invoice counts, sales and returns per clock hour and country.
+
+    An invoice may span batches, so those seen in each hour are stored too, and count only the first time.
+    """
+    keys, invoice = ["hour_start", "country"], ["hour_start", "country", "order_id"]
     dated = order_lines.lines_where(
         order_lines.uk_lines(uk_orders), "order_date IS NOT NULL", "order_date", "country", "order_id", "sales_amount"
     )
-    lines = dated.withColumn("hour_start", hour_of("order_date"))
-    # Streams cannot count distinct values, so an invoice adds one extra row the first time it is seen.
-    new_invoices = first_sightings(lines.select(*keys, "order_id").where("order_id IS NOT NULL"))
-    amount = F.col("sales_amount")
-    totals = (
-        union_all([lines.select(*keys, amount), new_invoices])
-        .groupBy(*keys)
-        .agg(
-            F.count_if(F.isnull("order_id")).alias("line_count"),
-            F.count("order_id").alias("order_count"),
-            sum_or_zero(F.when(amount > 0, amount)).cast(TOTAL).alias("gross_sales"),
-            sum_or_zero(F.when(amount < 0, amount)).cast(TOTAL).alias("returned_sales"),
-        )
+    lines = dated.withColumn("hour_start", hour_of("order_date")).selectExpr(
+        *invoice,
+        "1L AS line_count",
+        "0L AS order_count",
+        f"CAST(greatest(sales_amount, 0) AS {TOTAL}) AS gross_sales",
+        f"CAST(least(sales_amount, 0) AS {TOTAL}) AS returned_sales",
     )
-    return _keep_current(HOURLY_TABLE, totals, keys, runner)
-
+    sums = [F.sum(name).alias(name) for name in lines.columns if name not in invoice]
+    totals = declare(runner.warehouse.table(CURATED, HOURLY_TABLE), lines.drop("order_id"))
+    seen = runner.warehouse.table(TRANSFORMED, "uk_hourly_invoices")
+    declare(seen, with_month(lines.select(*invoice), "hour_start"), MONTH_COLUMNS)
 
-def _keep_current(name: str, totals: DataFrame, keys: list[str], runner: StreamRunner) -> StreamingQuery:
-    table = declare(runner.warehouse.table(CURATED, name), totals)
-    return runner.start(name, totals, lambda batch: batch.upsert(table, batch.rows, keys), output_mode="update")
+    def store(batch: Batch) -> None:
+        activity = written(batch.rows.groupBy(*invoice).agg(*sums))
+        invoices = with_month(activity.select(*invoice).where("order_id IS NOT NULL"), "hour_start")
+        unseen = written(absent_from(invoices, read_months(seen, months_of(invoices)), invoice))
+        # The totals go first: once the invoices are stored, a repeat of the batch would no longer find them new.
+        if not batch.is_stored_in(totals):
+            parts = union_all([totals.rows(), activity, unseen.selectExpr(*keys, "1L AS order_count")])
+            totals.replace(stamped(parts.groupBy(*keys).agg(*sums)), notes=batch.notes)
+        batch.append(seen, unseen)
+
+    return runner.start(HOURLY_TABLE, lines, store)
 
 
 def track_target_progress(

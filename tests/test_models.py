@@ -145,18 +145,22 @@ def test_a_regular_is_expected_to_keep_spending_and_one_who_left_is_not(spark):
         return [sale(100, customer_id=customer, order_date=day) for day in days]
 
     lines = [line for copy in range(50) for line in monthly(f"regular {copy}", 33) + monthly(f"left {copy}", 3)]
-    later = [sale(10**6, customer_id=name, order_date=datetime(2024, 10, 1)) for name in ("left 0", "newcomer")]
+    later = [sale(10**6, customer_id=name, order_date=datetime(2025, 3, 31)) for name in ("left 0", "newcomer")]
     rows = customer_value.expected_sales(order_lines(spark, [*lines, *later, *ODD_LINES])).collect()
-    expected = {row.customer_id: row.expected_sales for row in rows}
+    expected = {row.customer_id: row.expected_sales for row in rows if row.kind == "backtest"}
     assert len(expected) == 100 and expected["regular 0"] == pytest.approx(600, rel=0.05)
     assert expected["left 0"] == expected["left 1"] < 10
 
+    future = {row.customer_id: row for row in rows if row.kind == "future"}
+    assert len(future) == 101 and future["newcomer"].expected_sales > 0
+    assert {(row.as_of, row.actual_sales) for row in future.values()} == {(date(2025, 4, 1), None)}
+
 
 def test_expected_spending_is_closer_than_repeating_the_last_six_months(spark, samples):
     data = str(samples / "sf0.1")
     recent = {(row["feed"], row["customer_id"]): row["sales"] for row in sql_records(data, RECENT_SPENDING_SQL)}
     errors, baseline_errors = Counter(), Counter()
-    for row in queries.customer_value_forecast(spark, data).collect():
+    for row in queries.customer_value_forecast(spark, data).where("kind = 'backtest'").collect():
         errors[row.feed] += abs(row.expected_sales - float(row.actual_sales))
         baseline_errors[row.feed] += abs(recent.get((row.feed, row.customer_id), 0) - float(row.actual_sales))
     assert all(errors[feed] < baseline_errors[feed] for feed in ("usa", "uk"))

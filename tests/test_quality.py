@@ -16,17 +16,26 @@ from tillhouse.sources import feeds
 def test_one_bad_month_fails_a_rule_that_holds_overall(spark):
     good = [sale(order_date=datetime(2024, month, 1)) for month in range(1, 12) for _ in range(10)]
     bad_month = [sale(None, order_id="lost", order_date=datetime(2024, 12, 1))] * 5
-    too_few_to_judge = [sale(order_date=datetime(2025, 1, 1), quantity=None)]
+    within_chance = [sale(order_date=datetime(2025, 1, 1), quantity=None)]
     rules = [
         gate.Rule("has_sales", "sales_amount IS NULL", 10),
         gate.Rule("has_quantity", "quantity IS NULL", 10),
         gate.Rule("for_another_feed", "true", 0, ("usa",)),
     ]
-    verdicts = gate.check_rules(order_lines(spark, good + bad_month + too_few_to_judge), rules, min_month_lines=5)
-    expected = [("has_sales", 5, date(2024, 12, 1), "lost", False), ("has_quantity", 1, None, "1", True)]
+    verdicts = gate.check_rules(order_lines(spark, good + bad_month + within_chance), rules)
+    expected = [("has_sales", 5, date(2024, 12, 1), "lost", False), ("has_quantity", 1, date(2025, 1, 1), "1", True)]
     assert_same_rows(verdicts.select("rule", "breach_count", "worst_month", "example_order_id", "passed"), expected)
 
 
+def test_months_of_every_size_are_judged(spark):
+    def month(number: int, lines: int, bad: int) -> list[dict]:
+        return [sale(None if at < bad else 10, order_date=datetime(2024, number, 1)) for at in range(lines)]
+
+    lines = order_lines(spark, month(1, 499, 499) + month(2, 3, 3) + month(3, 20, 1) + month(4, 2000, 80))
+    rules = [gate.Rule("tolerant", "sales_amount IS NULL", 2), gate.Rule("strict", "sales_amount IS NULL", 0)]
+    assert_same_rows(gate.check_rules(lines, rules).select("rule", "failed_months"), [("tolerant", 3), ("strict", 4)])
+
+
 def test_dressed_up_numbers_are_read_and_nonsense_stays_null(spark):
     usa = [usa_order(1, "$1,009.50", quantity="Two", discount="20%", profit="(3.10)"), usa_order(2, "n/a"), {}]
     lines = repairs.repair_lines(frame(spark, feeds.USA_ORDERS.schema, usa), frame(spark, feeds.UK_ORDERS.schema, []))

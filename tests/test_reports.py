@@ -1,12 +1,13 @@
 """What the reports are meant to show, on small made-up cases whose answer is plain."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import numpy
 import pytest
 
 from tests.builders import detail, header, order_lines, sale, sales_data, target
 from tests.comparison import assert_same_rows
-from tillhouse.reports import movers, targets, trends
+from tillhouse.reports import demand, movers, targets, trends
 from tillhouse.sources import feeds
 
 
@@ -21,16 +22,46 @@ def test_the_price_index_follows_prices_but_not_the_mix_or_a_typing_error(spark)
     assert [row.price_index for row in index.orderBy("month_start").collect()] == pytest.approx([100, 100, 110, 110])
 
 
+def test_a_deep_cut_and_its_slow_recovery_leave_no_trace_in_the_index(spark):
+    lines = [sale(price, order_date=datetime(2024, month, 1)) for month, price in enumerate([10, 4, 7, 10], start=1)]
+    index = trends.price_index(order_lines(spark, lines)).orderBy("month_start")
+    assert [row.price_index for row in index.collect()] == pytest.approx([100, 40, 70, 100])
+
+
+@pytest.mark.parametrize("uplift", [0, 0.6])
+def test_a_promotions_uplift_is_recovered_from_sparse_sales(spark, uplift):
+    chance, start = numpy.random.default_rng(1), datetime(2024, 1, 1)
+    is_cut = [100 <= day < 120 for day in range(160)]
+    lines = [
+        sale(product_id=f"{pace} {copy}", order_date=start + timedelta(day), quantity=units, unit_price=10 - 3 * cut)
+        for pace in (0.03, 0.4, 1.5)
+        for copy in range(150)
+        for day, cut in enumerate(is_cut)
+        if (units := int(chance.poisson(pace * (1 + uplift * cut))))
+    ]
+    found = demand.promotion_uplift(order_lines(spark, lines)).collect()
+    measured = [row for row in found if row.unit_uplift is not None]
+    assert 290 <= len(measured) <= 300 < len(found)
+    assert numpy.mean([row.unit_uplift for row in measured]) == pytest.approx(uplift, abs=0.12)
+
+
+def test_a_very_deep_cut_is_reported_as_suspect(spark):
+    prices = enumerate([10, 2, 10, 1, 10], start=1)
+    lines = [sale(order_date=datetime(2024, 1, day), unit_price=price) for day, price in prices]
+    found = demand.promotion_uplift(order_lines(spark, lines))
+    assert_same_rows(found.select("promotion_price", "is_suspect", "unit_uplift"), [(2, False, None), (1, True, None)])
+
+
 def test_state_targets_are_whole_and_add_up_to_the_national_one(spark, tmp_path):
     amounts = {"East": "10", "North": "10", None: "10", "Returns": "-5"}
     tables = {
         feeds.INDIA_ORDERS: [header(f"IN-{state}", "3-4-2023", state=state) for state in amounts],
         feeds.INDIA_ORDER_DETAILS: [detail(f"IN-{state}", amount) for state, amount in amounts.items()],
-        feeds.INDIA_SALES_TARGETS: [target("May-23", "100"), target("May-23", "100")],
+        feeds.INDIA_SALES_TARGETS: [target("May-23", "100"), target("May-23", "100"), target(category="Unsold")],
     }
     sales = sales_data(spark, tmp_path, tables)
     shares = targets.allocate_to_states(sales.fact(), sales.targets()).select("state", "state_target")
-    assert_same_rows(shares, [(None, 33), ("East", 33), ("North", 34), ("Returns", 0)])
+    assert_same_rows(shares, [(None, 33), ("East", 33), ("North", 34), ("Returns", 0), (None, None)])
 
 
 def test_a_large_segment_that_keeps_pace_is_not_behind_the_change(spark):

@@ -42,26 +42,30 @@ def price_history(lines: DataFrame) -> DataFrame:
     return price_periods(lines).drop("units")
 
 
-def price_periods(lines: DataFrame) -> DataFrame:
-    """Each product's runs of selling days with one price, and the ``units`` sold during each.
-
-    A day's price is the one on most of its lines, the lowest in a tie, and days without sales don't end
-    a period. The windows see one row per product and day, however many lines the product has.
-    """
+def selling_days(lines: DataFrame) -> DataFrame:
+    """Each product's ``units`` and price on each ``day`` with a sale: that on most lines, the lowest in a tie."""
     sold = lines_where(
         lines,
         "product_id IS NOT NULL AND order_date IS NOT NULL AND quantity > 0 AND unit_price > 0",
         *("product_id", "order_date", "quantity", "unit_price"),
     )
-    days = (
+    return (
         sold.groupBy("product_id", day_of("order_date").alias("day"), "unit_price")
         .agg(F.count("*").alias("lines"), F.sum(F.col("quantity").cast(UNITS)).alias("units"))
         .groupBy("product_id", "day")
         .agg(commonest(F.col("unit_price"), F.col("lines")).alias("unit_price"), F.sum("units").alias("units"))
     )
+
+
+def price_periods(lines: DataFrame) -> DataFrame:
+    """Each product's runs of selling days with one price, and the ``units`` sold during each.
+
+    Days without sales don't end a period. The windows see one row per product and day, however many lines it has.
+    """
     by_day = Window.partitionBy("product_id").orderBy("day")
     periods = (
-        days.withColumn("changes", ~F.lag("unit_price").over(by_day).eqNullSafe(F.col("unit_price")))
+        selling_days(lines)
+        .withColumn("changes", ~F.lag("unit_price").over(by_day).eqNullSafe(F.col("unit_price")))
         .withColumn("period", F.count_if("changes").over(by_day))
         .groupBy("product_id", "period", "unit_price")
         .agg(F.min("day").alias("valid_from"), F.count("*").alias("selling_days"), F.sum("units").alias("units"))

@@ -5,39 +5,44 @@ someone has bought, so customers are put in bands by both, and each band learns
 share that came true. The model is a small table of sums, and needs no iteration.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.models.histories import CUT_OFF, customer_histories
+from tillhouse.models.histories import customer_histories
 
-_RECENCY = ["feed", "recency_band"]
+_RECENCY = ["feed", "periods_back", "recency_band"]
 # Added to a customer's tenure, so that one purchase yesterday is not read as one every day.
 _SETTLING_DAYS = 90
 # The share among all equally recent customers weighs as much as this many customers of a band.
 _PRIOR_CUSTOMERS = 5
 
 
-def expected_sales(lines: DataFrame, cut_off: date = CUT_OFF, months: int = 6) -> DataFrame:
-    """Each customer at ``cut_off`` with their expected sales in the next ``months``, and the actual ones."""
-    histories = customer_histories(lines, cut_off, months).withColumns(
+def expected_sales(lines: DataFrame, months: int = 6) -> DataFrame:
+    """Every customer's expected sales in the ``months`` after their feed's last purchase, as a ``future`` row.
+
+    Those who were customers one period earlier also get a ``backtest`` row, predicted from what was known then, with
+    the actual sales beside it.
+    """
+    histories = customer_histories(lines, None, months).withColumns(
         {
             "pace": F.expr(f"double(past_sales) / (tenure + {_SETTLING_DAYS}) * 365 * {months} / 12"),
             "visit_band": F.expr("least(floor(log2(visits)), 5)"),
             "recency_band": F.expr("least(recency DIV 45, 9)"),
         }
     )
-    ten_rows_per_feed = _lasting_shares(histories.where("periods_back > 0"))
+    later_dates = F.expr("explode(filter(array(0, 1), later -> later < periods_back))")
+    twenty_rows_per_feed = _lasting_shares(histories.withColumn("periods_back", later_dates))
     return (
-        histories.where("periods_back = 0")
-        .join(F.broadcast(ten_rows_per_feed), _RECENCY, "left")
+        histories.where("periods_back <= 1")
+        .join(F.broadcast(twenty_rows_per_feed), _RECENCY, "left")
         .selectExpr(
             "feed",
             "customer_id",
+            "if(periods_back = 0, 'future', 'backtest') AS kind",
+            "as_of",
             "past_sales",
             "pace * coalesce(try_element_at(shares, visit_band), usual_share, 1) AS expected_sales",
-            "next_sales AS actual_sales",
+            "if(periods_back = 0, NULL, next_sales) AS actual_sales",
         )
     )
 

@@ -15,11 +15,12 @@ from tillhouse.runtime import checkpointed
 _RUN = ["feed", "kind"]
 
 
-def forecast_sales(lines: DataFrame, horizon: int = 6) -> DataFrame:
+def forecast_sales(lines: DataFrame, horizon: int = 6, max_growth: float = 2.0) -> DataFrame:
     """Forecast each feed and country twice, ``horizon`` months ahead, from the months before.
 
     The ``backtest`` covers the feed's last months and has their actual sales beside it. The ``future``
-    forecast follows on from there.
+    forecast follows on from there. A yearly rise or fall by more than the factor ``max_growth``, as in a feed's first
+    year, is not expected to recur and counts as that much; infinity turns this off.
     """
     monthly = checkpointed(
         lines_where(lines, "order_date IS NOT NULL", "feed", "country", "order_date", "sales_amount")
@@ -43,7 +44,7 @@ def forecast_sales(lines: DataFrame, horizon: int = 6) -> DataFrame:
         .agg(level.alias("level"))
         .withColumn("month_start", F.explode(coming_months))
         .withColumn("month", F.month("month_start"))
-        .join(_monthly_factors(aged), [*_RUN, "month"], "left")
+        .join(_monthly_factors(aged, max_growth), [*_RUN, "month"], "left")
     )
     return join_null_safe(ahead, monthly, ["feed", "country", "month_start"], "left").selectExpr(
         "feed",
@@ -55,7 +56,7 @@ def forecast_sales(lines: DataFrame, horizon: int = 6) -> DataFrame:
     )
 
 
-def _monthly_factors(aged: DataFrame) -> DataFrame:
+def _monthly_factors(aged: DataFrame, max_growth: float) -> DataFrame:
     """Each calendar month's weight in the feed's whole years of history, times its damped yearly growth."""
     months = (
         aged.where("age BETWEEN 1 AND known_months DIV 12 * 12")
@@ -69,5 +70,5 @@ def _monthly_factors(aged: DataFrame) -> DataFrame:
     total = {name: F.sum(name).over(Window.partitionBy(*_RUN)) for name in ("all_years", "last_year", "year_before")}
     season = F.try_divide(12 * F.col("all_years"), total["all_years"])
     growth = F.coalesce(F.try_divide(total["last_year"], total["year_before"]), F.lit(1.0))
-    damped_growth = F.sqrt(F.least(F.greatest(growth, F.lit(0.5)), F.lit(2.0)))
+    damped_growth = F.sqrt(F.least(F.greatest(growth, F.lit(1 / max_growth)), F.lit(max_growth)))
     return months.select(*_RUN, "month", (season * damped_growth).alias("factor"))

@@ -1,7 +1,7 @@
-"""Customers as they looked at several past dates, with what they went on to do.
+"""Customers as they looked at every past period, with what they went on to do.
 
-A model learns from the earlier dates, whose outcomes were already known at the cut-off, and is applied to
-the cut-off itself. Nothing on or after the cut-off then affects a prediction.
+A model learns from the earlier dates, whose outcomes were already known at some later date, and is applied to
+that one. Nothing on or after it then affects a prediction.
 """
 
 from datetime import date
@@ -16,21 +16,32 @@ from tillhouse.runtime import written
 CUT_OFF = date(2024, 10, 1)
 
 
-def customer_histories(lines: DataFrame, cut_off: date, months: int) -> DataFrame:
-    """Each customer at the cut-off and one and two periods of ``months`` before, told apart by ``periods_back``.
+def customer_histories(lines: DataFrame, cut_off: date | None, months: int) -> DataFrame:
+    """Each customer ``as_of`` the cut-off, and as of the start of each earlier period of ``months`` that had sales.
 
+    ``periods_back`` tells them apart. Without a ``cut_off``, it is the day after each feed's last purchase.
     ``visits`` are days with a purchase, ``recency`` and ``tenure`` the days since the last and first, and
     ``next_sales`` what the customer spent in the period that followed.
     """
-    is_next = f"day >= as_of AND day < add_months(as_of, {months})"
-    return written(
+    days = written(
         purchases(lines)
         .groupBy("feed", "customer_id", day_of("order_date").alias("day"))
         .agg(F.sum("sales_amount").alias("sales"))
-        .withColumn("periods_back", F.explode(F.lit([0, 1, 2])))
-        .withColumn("as_of", F.add_months(F.lit(cut_off), -months * F.col("periods_back")))
+    )
+    origin = F.lit(cut_off) if cut_off else F.date_add(F.max("day"), 1)
+    periods = f"transform(calendar, day -> greatest(int(ceil(months_between(origin, day) / {months})), 0))"
+    one_row_per_feed = (
+        days.groupBy("feed")
+        .agg(origin.alias("origin"), F.collect_set("day").alias("calendar"))
+        .selectExpr("feed", "origin", f"array_union({periods}, array(0)) AS periods")
+    )
+    is_next = f"day >= as_of AND day < add_months(origin, {months} * (1 - periods_back))"
+    return written(
+        days.join(F.broadcast(one_row_per_feed), "feed")
+        .withColumn("periods_back", F.explode("periods"))
+        .withColumn("as_of", F.add_months("origin", -months * F.col("periods_back")))
         .withColumn("age", F.datediff("as_of", "day"))
-        .groupBy("feed", "customer_id", "periods_back")
+        .groupBy("feed", "customer_id", "periods_back", "as_of")
         .agg(
             F.expr("count_if(age > 0) AS visits"),
             F.expr("count_if(age BETWEEN 1 AND 182) AS recent_visits"),

@@ -16,21 +16,23 @@ from tillhouse.runtime import checkpointed
 
 TEST_FROM = date(2025, 1, 1)
 
-# A margin beyond this is a typing error, and counts only this much in training.
-_MARGIN_LIMIT = 10.0
 # The overall line weighs as much as this many lines of a sub-category.
 _PRIOR_LINES = 1.0
 
 
-def estimate_profit(lines: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
-    """Predict the profit of every line with positive sales, from the known profits before ``test_from``."""
+def estimate_profit(lines: DataFrame, test_from: date = TEST_FROM, max_margin: float = 10.0) -> DataFrame:
+    """Predict the profit of every line with positive sales, from the known profits before ``test_from``.
+
+    In training, a margin beyond ``max_margin`` either way counts as that much, so that a typing error cannot tilt a
+    line; infinity turns this off. A discount that is no fraction below 1 counts as unknown.
+    """
     shown = ["order_id", "product_id", "order_date", "sales_amount", "profit"]
     split = f"CASE WHEN profit IS NULL THEN 'score' WHEN order_date >= DATE '{test_from}' THEN 'test' ELSE 'train' END"
-    markup = "if(discount BETWEEN 0 AND 0.95, 1d / (1 - discount), NULL)"
+    markup = "if(discount >= 0 AND discount < 1, 1d / (1 - discount), NULL)"
     sold = lines_where(lines, "sales_amount > 0", *shown, "sub_category", "discount").selectExpr(
         *shown, "sub_category", f"{split} AS split", f"{markup} AS markup"
     )
-    fits = checkpointed(_fits(sold.where("split = 'train'")))
+    fits = checkpointed(_fits(sold.where("split = 'train'"), max_margin))
     overall = fits.where("is_overall").fillna({"markup": 1.0, "spread": 0.0, "covariation": 0.0}).first()
     if overall is None:
         return sold.select(*shown, "split", F.lit(0.0).alias("predicted_profit"))
@@ -50,10 +52,10 @@ def estimate_profit(lines: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     return fitted.selectExpr(*shown, "split", f"sales_amount * ({margin}) AS predicted_profit")
 
 
-def _fits(training: DataFrame) -> DataFrame:
+def _fits(training: DataFrame, max_margin: float) -> DataFrame:
     """The sums for a least-squares line of margin on markup, per sub-category and overall."""
     margin = F.col("profit").cast("double") / F.col("sales_amount")
-    limited = training.withColumn("margin", F.greatest(F.lit(-_MARGIN_LIMIT), F.least(margin, F.lit(_MARGIN_LIMIT))))
+    limited = training.withColumn("margin", F.greatest(F.lit(-max_margin), F.least(margin, F.lit(max_margin))))
     return limited.rollup("sub_category").agg(
         (F.grouping_id() == 1).alias("is_overall"),
         F.count("*").alias("lines"),

@@ -66,7 +66,7 @@ def customer_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each customer is expected to spend in the six months from October 2024, beside what they did.
+    """What each customer is expected to spend in the next six months, beside a backtest of the last six.
 
     A churn score says who may leave; this says how much it is worth spending to keep them.
     """

@@ -3,6 +3,7 @@
 The load itself lets most bad values through as nulls. A few are normal, so each rule tolerates a share.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -45,11 +46,12 @@ RULES = (
 )
 
 
-def check_rules(lines: DataFrame, rules: Sequence[Rule] = RULES, min_month_lines: int = 500) -> DataFrame:
+def check_rules(lines: DataFrame, rules: Sequence[Rule] = RULES, false_alarms: float = 0.001) -> DataFrame:
     """One row per feed and rule, with its breaches, its worst month, an order to look at, and a verdict.
 
     Years of good history would hide one bad delivery, so a rule must hold in every month as well as
-    overall. Months with fewer than ``min_month_lines`` are too small to be judged on their own.
+    overall. A month of any size fails if it has more breaches than chance explains: at the tolerated rate, as many
+    would come with a probability under ``false_alarms``, by the Chernoff bound on a binomial count.
     """
     months = (
         _breach_patterns(lines, rules)
@@ -59,11 +61,14 @@ def check_rules(lines: DataFrame, rules: Sequence[Rule] = RULES, min_month_lines
         .where("array_contains(regions, feed)")
     )
     breaches, checked, tolerated = F.col("breaches"), F.col("lines"), F.col("tolerated_percent")
-    judged_month = F.when((checked >= min_month_lines) & (breaches > 0), F.col("month_start"))
+    judged_month = F.when(breaches > 0, F.col("month_start"))
+    expected = checked * tolerated / 100
+    surprise = _log_ratio(breaches, expected) + _log_ratio(checked - breaches, checked - expected)
+    is_excessive = (breaches > expected) & (surprise > -math.log(false_alarms))
     verdicts = months.groupBy("feed", "rule", "tolerated_percent").agg(
         F.sum(checked).alias("line_count"),
         F.sum(breaches).alias("breach_count"),
-        F.count(F.when(breaches * 100 > checked * tolerated, judged_month)).alias("failed_months"),
+        F.count(F.when(is_excessive, judged_month)).alias("failed_months"),
         commonest(judged_month, ratio(breaches, checked)).alias("worst_month"),
         F.min("example").alias("example_order_id"),
     )
@@ -71,6 +76,10 @@ def check_rules(lines: DataFrame, rules: Sequence[Rule] = RULES, min_month_lines
     return verdicts.withColumn("passed", holds_overall & (F.col("failed_months") == 0))
 
 
+def _log_ratio(seen: Column, expected: Column) -> Column:
+    return F.when(seen == 0, 0.0).when(expected == 0, math.inf).otherwise(seen * F.log(seen / expected))
+
+
 def _breach_patterns(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Lines counted by the rules that they break. Only those that break one keep their order id."""
     breaches = [F.expr(f"({rule.breach}) IS TRUE") for rule in rules]

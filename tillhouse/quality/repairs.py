@@ -42,6 +42,11 @@ def plain_notation(text: Column) -> Column:
     return F.when(read_decimal(figures, precision=18, scale=4).isNotNull(), figures).otherwise(spelled)
 
 
+def has_slipped_point(price: Column, usual: Column) -> Column:
+    """Whether a price looks like one that was typed without its decimal point."""
+    return price.between(usual * 50, usual * 200)
+
+
 def _in_plain_notation(feed: DataFrame, region: str, numbers: Sequence[str]) -> DataFrame:
     """Only the few values with a character that no plain number has are looked at closely."""
     mended = {f"plain_{name}": F.when(F.col(name).rlike("[^0-9.,eE+ -]"), plain_notation(name)) for name in numbers}
@@ -65,7 +70,7 @@ def _with_plausible_prices(uk_lines: DataFrame) -> DataFrame:
         .agg(commonest(F.col("unit_price"), F.col("count")).alias("usual_price"))
     )
     price, usual = F.col("unit_price"), F.col("usual_price")
-    has_slipped = price.between(usual * 50, usual * 200)
+    has_slipped = has_slipped_point(price, usual)
     repair = F.when(price.isNull() & usual.isNotNull(), "missing_price").when(has_slipped, "slipped_point")
     plausible = F.when(has_slipped, (price / 100).cast(AMOUNT)).otherwise(F.coalesce(price, usual))
     return (

@@ -19,9 +19,15 @@ QUALITY_GATE_SQL = query(
     },
     """
     SELECT feed, rule, tolerated_percent, sum(checked)::BIGINT AS line_count, sum(breaches)::BIGINT AS breach_count,
-           count(month) FILTER (checked >= 500 AND breaches * 100 > checked * tolerated_percent) AS failed_months,
+           count(month) FILTER (
+               breaches * 100 > checked * tolerated_percent
+               AND (tolerated_percent = 0
+                    OR breaches * ln(greatest(breaches, 1) * 100 / (checked * greatest(tolerated_percent, 1)))
+                       + (checked - breaches)
+                         * ln(greatest(checked - breaches, 1) * 100 / (checked * (100 - tolerated_percent))) > ln(1000))
+           ) AS failed_months,
            first(month ORDER BY breaches / checked DESC, month)
-               FILTER (checked >= 500 AND breaches > 0 AND month IS NOT NULL) AS worst_month,
+               FILTER (breaches > 0 AND month IS NOT NULL) AS worst_month,
            min(example) AS example_order_id,
            failed_months = 0 AND breach_count * 100 <= line_count * tolerated_percent AS passed
     FROM months GROUP BY feed, rule, tolerated_percent""",

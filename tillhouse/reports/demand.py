@@ -1,9 +1,9 @@
 """How products sell: steadily or in bursts, and with or without promotions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.dimensions.products import price_periods
+from tillhouse.dimensions.products import selling_days
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.numbers import ratio
 from tillhouse.plans.order_lines import IS_SALE, UNITS, lines_where
@@ -44,34 +44,63 @@ def demand_patterns(lines: DataFrame) -> DataFrame:
     return described.withColumn("pattern", pattern)
 
 
-def promotion_uplift(lines: DataFrame, min_discount: int = 10, max_discount: int = 80) -> DataFrame:
-    """Find promotions in each product's prices, and compare their sales with the price period before.
+def promotion_uplift(
+    lines: DataFrame,
+    min_discount: int = 10,
+    suspect_discount: int = 80,
+    window_days: int = 7,
+    baseline_days: int = 56,
+    min_selling_days: int = 10,
+) -> DataFrame:
+    """Find promotions in each product's prices, and compare their first days with the weeks before.
 
-    A promotion is a period priced ``min_discount`` to ``max_discount`` percent below both its neighbours;
-    a deeper cut is taken for a typing error. ``unit_uplift`` is the rise in units per calendar day, and
-    ``extra_sales`` what it took beyond the earlier pace at the earlier price, so it can be negative.
+    A promotion is a period priced at least ``min_discount`` percent below both its neighbours. One deeper than
+    ``suspect_discount`` is marked ``is_suspect``, as it is more often a typing error.
+
+    Prices are known only from sales, so the days on which the old and the new price were seen have sales by
+    construction, and those between have none. All are left out. ``units`` are those of the next ``window_days``
+    calendar days, and ``regular_daily_units`` comes from the ``baseline_days`` before, idle days included.
+    ``unit_uplift`` is the rise in daily units, and ``extra_sales`` the takings beyond the old pace at the old price.
+    Both are null unless the windows lie within the product's life and it sells on ``min_selling_days`` of a typical
+    baseline. A promotion shorter than the window has its uplift understated.
     """
-    in_time = Window.partitionBy("product_id").orderBy("valid_from")
-    periods = price_periods(lines).withColumn("days", F.datediff("valid_to", "valid_from"))
-    neighboured = periods.withColumns(
-        {
-            "regular_price": F.lag("unit_price").over(in_time),
-            "regular_daily_units": F.lag(ratio(F.col("units"), F.col("days"))).over(in_time),
-            "price_after": F.lead("unit_price").over(in_time),
-        }
+    product, number = Window.partitionBy("product_id"), F.col("number")
+    in_time = product.orderBy("number")
+
+    def units_between(first: int, last: int) -> Column:
+        return F.coalesce(F.sum("units").over(in_time.rangeBetween(first, last)), F.lit(0))
+
+    first_day, last_day = F.min(number).over(product), F.max(number).over(product)
+    has_evidence = (
+        (F.lag(number).over(in_time) - first_day >= baseline_days)
+        & (last_day - number >= window_days)
+        & (F.count("*").over(product) * baseline_days >= min_selling_days * (last_day - first_day + 1))
     )
-    is_promotion = " AND ".join(
-        f"unit_price * 100 BETWEEN {price} * {100 - max_discount} AND {price} * {100 - min_discount}"
-        for price in ("regular_price", "price_after")
+    around = {
+        "regular_price": F.lag("unit_price").over(in_time),
+        "regular_daily_units": F.lag("units_before").over(in_time).cast("double") / baseline_days,
+        "units": units_between(1, window_days),
+        "has_evidence": has_evidence,
+    }
+    changes = (
+        selling_days(lines)
+        .withColumn("number", F.unix_date("day"))
+        .withColumn("units_before", units_between(-baseline_days, -1))
+        .withColumns(around)
+        .where("unit_price != regular_price")
+        .withColumns({"valid_to": F.lead("day").over(in_time), "price_after": F.lead("unit_price").over(in_time)})
+        .where("valid_to IS NOT NULL")
     )
-    return neighboured.where(is_promotion).selectExpr(
+    regular_units = f"regular_daily_units * {window_days}"
+    return changes.where(f"unit_price * 100 <= least(regular_price, price_after) * {100 - min_discount}").selectExpr(
         "product_id",
-        "valid_from",
+        "day AS valid_from",
         "valid_to",
         "regular_price",
         "unit_price AS promotion_price",
+        f"unit_price * 100 < greatest(regular_price, price_after) * {100 - suspect_discount} AS is_suspect",
         "units",
         "regular_daily_units",
-        "double(units) / days / regular_daily_units - 1 AS unit_uplift",
-        "double(units) * unit_price - regular_daily_units * days * regular_price AS extra_sales",
+        f"if(has_evidence, try_divide(double(units), {regular_units}) - 1, NULL) AS unit_uplift",
+        f"if(has_evidence, double(units) * unit_price - {regular_units} * regular_price, NULL) AS extra_sales",
     )

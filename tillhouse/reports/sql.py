@@ -331,22 +331,28 @@ PRODUCT_DEMAND_PATTERNS_SQL = query(
 UK_PROMOTION_UPLIFT_SQL = query(
     PRICE_STEPS
     | {
-        "sold": """
-            SELECT periods.*, valid_to - valid_from AS days, (
-                SELECT sum(quantity)::DECIMAL(38,0) FROM priced
-                WHERE priced.product_id = periods.product_id AND day >= valid_from AND day < valid_to) AS units
-            FROM periods""",
+        "cuts": """
+            SELECT cut.product_id, cut.valid_from, cut.valid_to, earlier.unit_price AS regular_price,
+                   cut.unit_price AS promotion_price,
+                   cut.unit_price < greatest(earlier.unit_price, later.unit_price)::DECIMAL(30,4) * 0.2 AS is_suspect,
+                   (SELECT max(day) FROM daily WHERE product_id = cut.product_id AND day < cut.valid_from) AS last_seen
+            FROM periods cut
+            JOIN periods earlier ON earlier.product_id = cut.product_id AND earlier.valid_to = cut.valid_from
+            JOIN periods later ON later.product_id = cut.product_id AND later.valid_from = cut.valid_to
+            WHERE cut.unit_price <= least(earlier.unit_price, later.unit_price)::DECIMAL(30,4) * 0.9""",
+        "measured": """
+            SELECT cuts.*, coalesce(sum(quantity) FILTER (day - valid_from BETWEEN 1 AND 7), 0)::DECIMAL(38,0) AS units,
+                   coalesce(sum(quantity) FILTER (last_seen - day BETWEEN 1 AND 56), 0) / 56 AS regular_daily_units,
+                   last_seen - min(day) >= 56 AND max(day) - valid_from >= 7
+                   AND count(DISTINCT day) * 56 >= 10 * (max(day) - min(day) + 1) AS has_evidence
+            FROM cuts JOIN priced USING (product_id) GROUP BY 1, 2, 3, 4, 5, 6, 7""",
     },
     """
-    SELECT cut.product_id, cut.valid_from, cut.valid_to, earlier.unit_price AS regular_price,
-           cut.unit_price AS promotion_price, cut.units, earlier.units::DOUBLE / earlier.days AS regular_daily_units,
-           cut.units::DOUBLE / cut.days / regular_daily_units - 1 AS unit_uplift,
-           cut.units::DOUBLE * cut.unit_price - regular_daily_units * cut.days * regular_price AS extra_sales
-    FROM sold cut
-    JOIN sold earlier ON earlier.product_id = cut.product_id AND earlier.valid_to = cut.valid_from
-    JOIN sold later ON later.product_id = cut.product_id AND later.valid_from = cut.valid_to
-    WHERE cut.unit_price <= least(earlier.unit_price, later.unit_price)::DECIMAL(30,4) * 0.9
-      AND cut.unit_price >= greatest(earlier.unit_price, later.unit_price)::DECIMAL(30,4) * 0.2""",
+    SELECT * EXCLUDE (last_seen, has_evidence),
+           if(has_evidence, units::DOUBLE / 7 / nullif(regular_daily_units, 0) - 1, NULL) AS unit_uplift,
+           if(has_evidence, units::DOUBLE * promotion_price - regular_daily_units * 7 * regular_price, NULL)
+               AS extra_sales
+    FROM measured""",
 )
 
 UK_EXCESS_RETURNS_SQL = query(
@@ -371,13 +377,14 @@ INDIA_STATE_TARGETS_SQL = query(
     | {
         "goals": """
             SELECT year, month, category, target_date, max(target_amount)::HUGEINT AS goal
-            FROM targets WHERE target_amount IS NOT NULL GROUP BY ALL""",
+            FROM targets WHERE target_amount IS NOT NULL AND month IS NOT NULL AND category IS NOT NULL GROUP BY ALL""",
         "states": """
-            SELECT year, month, category, state, goal,
+            SELECT year, month, goals.category, state, goal,
                    greatest(sum(sales_amount) FILTER (order_date < target_date), 0) AS prior_sales,
                    coalesce(sum(sales_amount) FILTER (order_date >= target_date), 0) AS actual_sales
-            FROM goals JOIN fact USING (category)
-            WHERE country = 'INDIA' AND date_diff('month', order_date, target_date) BETWEEN 0 AND 12 GROUP BY ALL""",
+            FROM goals LEFT JOIN (FROM fact WHERE country = 'INDIA') fact
+                 ON fact.category = goals.category AND date_diff('month', order_date, target_date) BETWEEN 0 AND 12
+            GROUP BY ALL""",
         "running": """
             SELECT *, goal * (sum(prior_sales) OVER (plan ORDER BY state NULLS FIRST))::HUGEINT
                       // nullif(sum(prior_sales) OVER plan, 0)::HUGEINT AS allotted
@@ -421,17 +428,26 @@ TOP_SALES_MOVERS_SQL = query(
 MONTHLY_PRICE_INDEX_SQL = query(
     LINE_STEPS
     | {
+        "paid": """
+            SELECT *, sales_amount::DOUBLE / quantity AS paid FROM sales
+            WHERE product_id IS NOT NULL AND order_date IS NOT NULL""",
+        "usual": """
+            SELECT feed, product_id, paid AS usual FROM paid GROUP BY 1, 2, 3
+            QUALIFY row_number() OVER (PARTITION BY feed, product_id ORDER BY count(*) DESC, paid) = 1""",
         "sold": """
             SELECT feed, product_id, date_trunc('month', order_date)::DATE AS month_start,
-                   sum(sales_amount) AS amount, amount / sum(quantity) AS price
-            FROM sales WHERE product_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2, 3""",
+                   sum(if(paid BETWEEN usual * 50 AND usual * 200, round(total * 0.01, 4), total)) AS amount,
+                   amount / sum(units) AS price
+            FROM (SELECT feed, product_id, date_trunc('month', order_date) AS order_date, paid,
+                         sum(sales_amount) AS total, sum(quantity) AS units
+                  FROM paid GROUP BY ALL) JOIN usual USING (feed, product_id)
+            GROUP BY 1, 2, 3""",
         "links": """
             SELECT later.feed, later.product_id, later.month_start,
                    ln(later.price / earlier.price) / 2 * (later.amount / sum(later.amount) OVER matched
                                                           + earlier.amount / sum(earlier.amount) OVER matched) AS link
             FROM sold later JOIN sold earlier USING (feed, product_id)
             WHERE later.month_start = earlier.month_start + INTERVAL 1 MONTH
-              AND abs(ln(later.price / earlier.price)) < 0.75
             WINDOW matched AS (PARTITION BY later.feed, later.month_start)""",
     },
     """

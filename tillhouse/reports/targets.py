@@ -34,7 +34,8 @@ def allocate_to_states(fact: DataFrame, targets: DataFrame, months: int = 12) ->
     """Share each target among the states by their sales in the ``months`` before, beside what they then sold.
 
     Shares are whole rupees that add up to the target, because each is the step between two rounded
-    running totals. A state without earlier net sales gets 0, and a target with no history at all gets nulls.
+    running totals. A state without earlier net sales gets 0. A target with no history at all gets null shares, on
+    one row without a state if its own month has no sales either.
     """
     lag, sales = F.col("lag"), F.col("sales")
     states = (
@@ -49,7 +50,8 @@ def allocate_to_states(fact: DataFrame, targets: DataFrame, months: int = 12) ->
             F.greatest(F.sum(F.when(lag > 0, sales)), F.lit(0)).alias("prior_sales"),
             sum_or_zero(F.when(lag == 0, sales)).alias("actual_sales"),
         )
-        .join(greatest_targets(targets), TARGET_KEYS)
+        .join(greatest_targets(targets), TARGET_KEYS, "right")
+        .fillna(0, ["prior_sales", "actual_sales"])
     )
     weight = F.col("prior_sales")
     weighed = SortedGroups.of(states, TARGET_KEYS, ["state"]).with_columns(

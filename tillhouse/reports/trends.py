@@ -1,16 +1,17 @@
 """Sales over time. Every window here runs over sums per month, so the calendar bounds it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import commonest
 from tillhouse.functions.dates import month_of, year_and_month
 from tillhouse.functions.numbers import ratio, sum_or_zero
 from tillhouse.operators.calendar import fill_gaps
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.marts import standardize_country
 from tillhouse.plans.order_lines import IS_SALE, TOTAL, lines_where
-
-# A price that moves further than this in a month, a little over double or half, is taken for a typing error.
-_MAX_LOG_CHANGE = 0.75
+from tillhouse.quality.repairs import has_slipped_point
+from tillhouse.runtime import written
 
 
 def monthly_growth(fact: DataFrame) -> DataFrame:
@@ -78,14 +79,14 @@ def price_index(lines: DataFrame) -> DataFrame:
 
     A month is compared with the one before over the products sold in both, each weighted by its mean share
     of their sales (a chained Törnqvist index). A shift to dearer products is therefore not read as a rise in
-    prices, as it would be in an average price. Without a product to compare, the level stays.
+    prices, as it would be in an average price. Without a product to compare, the level stays. Every change of price
+    counts, however large, but a line at about 100 times its product's usual price has its decimal point put back.
     """
     in_time = Window.partitionBy("feed", "product_id").orderBy("month_start")
     sales, log_price = F.col("sales"), F.log(ratio(F.col("sales"), F.col("units")))
     log_change = log_price - F.lag(log_price).over(in_time)
-    sold_month_before = F.lag("month_start").over(in_time) == F.add_months("month_start", -1)
-    is_matched = sold_month_before & (F.abs(log_change) < _MAX_LOG_CHANGE)
-    products = _product_months(lines).withColumns(
+    is_matched = F.lag("month_start").over(in_time) == F.add_months("month_start", -1)
+    products = _mended_product_months(lines).withColumns(
         {
             "log_change": F.when(is_matched, log_change),
             "sales_then": F.when(is_matched, F.lag(sales).over(in_time)),
@@ -103,13 +104,30 @@ def price_index(lines: DataFrame) -> DataFrame:
     return deflated.drop("log_change")
 
 
-def _product_months(lines: DataFrame) -> DataFrame:
-    """The ``sales`` and ``units`` of each product in each month, without returns."""
-    sold = lines_where(
+def _sold(lines: DataFrame) -> DataFrame:
+    return lines_where(
         lines,
         f"product_id IS NOT NULL AND order_date IS NOT NULL AND {IS_SALE}",
         *("feed", "product_id", "order_date", "quantity", "sales_amount"),
-    )
-    return sold.groupBy("feed", "product_id", month_of("order_date").alias("month_start")).agg(
-        F.sum("sales_amount").alias("sales"), F.sum(F.col("quantity").cast("decimal(19,0)")).alias("units")
-    )
+    ).withColumn("month_start", month_of("order_date"))
+
+
+def _sales_and_units() -> list[Column]:
+    return [F.sum("sales_amount").alias("sales"), F.sum(F.col("quantity").cast("decimal(19,0)")).alias("units")]
+
+
+def _product_months(lines: DataFrame) -> DataFrame:
+    """The ``sales`` and ``units`` of each product in each month, without returns."""
+    return _sold(lines).groupBy("feed", "product_id", "month_start").agg(*_sales_and_units())
+
+
+def _mended_product_months(lines: DataFrame) -> DataFrame:
+    """``_product_months`` with slipped decimal points put back."""
+    product, price = ["feed", "product_id"], ratio(F.col("sales_amount"), F.col("quantity")).alias("price")
+    priced = _sold(lines).groupBy(*product, "month_start", price)
+    prices = written(priced.agg(F.count("*").alias("lines"), *_sales_and_units()))
+    usual = prices.groupBy(*product, "price").agg(F.sum("lines").alias("lines")).groupBy(*product)
+    judged = lookup(prices, usual.agg(commonest(F.col("price"), F.col("lines")).alias("usual_price")), product)
+    mended = F.when(has_slipped_point(F.col("price"), F.col("usual_price")), F.expr("round(sales * 0.01, 4)"))
+    months = judged.groupBy(*product, "month_start")
+    return months.agg(F.sum(mended.otherwise(F.col("sales"))).alias("sales"), F.sum("units").alias("units"))

@@ -32,7 +32,7 @@ def counted(baskets, size: int, min_orders: int) -> dict:
     return {chosen: count for chosen, count in counts.items() if count >= min_orders}
 
 
-@pytest.mark.parametrize(("min_orders", "block_size"), [(1, 256), (5, 3)])
+@pytest.mark.parametrize(("min_orders", "block_size"), [(1, 256), (5, 3), (3, 1)])
 def test_pairs_are_counted_exactly_however_baskets_are_cut(lines, baskets, min_orders, block_size):
     orders = Counter(name for basket in baskets for name in basket)
     expected = [
@@ -43,6 +43,19 @@ def test_pairs_are_counted_exactly_however_baskets_are_cut(lines, baskets, min_o
     assert_same_rows(pairs.select("product_a", "product_b", "pair_orders", "confidence_a", "lift"), expected)
 
 
+def test_huge_baskets_that_overlap_little_are_not_expanded(spark, monkeypatch):
+    # Every product is frequent: it is in one huge basket, and in four small ones with its neighbour.
+    huge = [[f"{basket}-{place}" for place in range(300)] for basket in range(10)]
+    small = [basket[at : at + 2] for basket in huge for at in range(0, 300, 2)] * 4
+    baskets = [sorted([*basket, "bag", "box"]) for basket in huge] + list(map(sorted, small))
+    formed, form_pairs = [], affinity._basket_pairs
+    monkeypatch.setattr(affinity, "_basket_pairs", lambda *given: formed.append(form_pairs(*given)) or formed[-1])
+    sales = [sale(order_id=str(place), product_id=name) for place, basket in enumerate(baskets) for name in basket]
+    pairs = affinity.pair_affinity(order_lines(spark, sales)).select("product_a", "product_b", "pair_orders")
+    assert_same_rows(pairs, [(*pair, count) for pair, count in counted(baskets, 2, 5).items()])
+    assert formed[0].count() == len(small) + 6
+
+
 def test_sets_of_every_size_are_found(lines, baskets):
     expected = {chosen: count for size in range(2, 13) for chosen, count in counted(baskets, size, 6).items()}
     found = bundles.frequent_sets(lines, min_orders=2, min_support=Fraction(1, 7)).collect()

@@ -3,10 +3,11 @@
 A basket of n products holds n(n-1)/2 pairs, so three things keep large ones from dominating:
 
 * A product in too few baskets cannot be in a frequent pair, and is dropped first.
-* A pair that needs k baskets must occur outside the k-1 largest. Those are never expanded; each product
-  carries a bit for each of them, and the bits that two products share complete their count.
-* Any other large basket is cut into blocks, and each pair of blocks is an independent piece of work of
-  bounded size. Pairs are counted where they are formed, so only counts are shuffled.
+* A pair that needs k baskets must meet outside the k-1 largest baskets of either product. So each product
+  stays out of its own k-1 largest when pairs are formed, if they are larger than a block, and only the pairs
+  that could still be frequent are looked up in them. Huge baskets that overlap little form hardly any pairs.
+* What remains of a large basket is cut into blocks, and each pair of blocks is an independent piece of
+  work of bounded size. Pairs are counted where they are formed, so only counts are shuffled.
 """
 
 from typing import NamedTuple
@@ -14,20 +15,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.graph import page_rank
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.order_lines import IS_SALE, lines_where
-from tillhouse.runtime import SHUFFLE_PARTITIONS, checkpointed, written
+from tillhouse.runtime import SHUFFLE_PARTITIONS, run_concurrently, written
 
 BASKET = ["feed", "order_id"]
 PRODUCT = ["feed", "product_id"]
 MIN_ORDERS = 5
 BLOCK_SIZE = 256
 
-# A product's code is a serial number followed by this many bits for the largest baskets.
-_BASKET_BITS = 8
-
 
 class PairCounts(NamedTuple):
     """``products`` has a ``code`` and ``orders``; ``pairs`` has ``feed``, codes ``a`` and ``b``, ``pair_orders``."""
@@ -46,28 +43,52 @@ def basket_items(lines: DataFrame) -> DataFrame:
 
 def count_pairs(items: DataFrame, min_orders: int = MIN_ORDERS, block_size: int = BLOCK_SIZE) -> PairCounts:
     """Count the pairs of products that share at least ``min_orders`` baskets."""
-    baskets = written(items.groupBy(*BASKET).agg(F.count("*").alias("size")))
-    # With the rank filter right after it, each task passes only its own few largest on to this window.
-    place = F.row_number().over(Window.partitionBy("feed").orderBy(F.desc("size"), "order_id"))
-    few_largest = (
-        baskets.withColumn("place", place)
-        .where(F.col("place") <= min(min_orders - 1, _BASKET_BITS))
-        .selectExpr(*BASKET, "shiftleft(1, place - 1) AS basket_bit")
-    )
-    marked = items.join(F.broadcast(few_largest), BASKET, "left")
-    products = checkpointed(
-        marked.groupBy(*PRODUCT)
-        .agg(F.count("*").alias("orders"), sum_or_zero("basket_bit").alias("bits"))
-        .where(F.col("orders") >= min_orders)
-        .selectExpr(*PRODUCT, "orders", f"shiftleft(monotonically_increasing_id(), {_BASKET_BITS}) | bits AS code")
+    frequent = items.groupBy(*PRODUCT).agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
+    baskets, products = run_concurrently(
+        items.sparkSession,
+        lambda: written(_sizes(items)),
+        lambda: written(frequent.withColumn("code", F.monotonically_increasing_id())),
     )
-    members = lookup(lookup(marked.where("basket_bit IS NULL"), products, PRODUCT), baskets, BASKET)
-    in_largest = F.expr(f"bit_count(a & b & {(1 << _BASKET_BITS) - 1})")
-    pair_orders = (F.count("*") + in_largest).alias("pair_orders")
-    pairs = _basket_pairs(members, block_size).groupBy("feed", "a", "b").agg(pair_orders)
+    members = lookup(lookup(items, products, PRODUCT), baskets, BASKET).select(*BASKET, "code", "size")
+    if baskets.where(F.col("size") > block_size).isEmpty():
+        pairs = _counted(_basket_pairs(members, block_size))
+    else:
+        pairs = _counted_sparing_largest(written(members), min_orders, block_size)
     return PairCounts(baskets, products, pairs.where(F.col("pair_orders") >= min_orders))
 
 
+def _sizes(items: DataFrame) -> DataFrame:
+    return items.groupBy(*BASKET).agg(F.count("*").alias("size"))
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("feed", "a", "b").agg(F.count("*").alias("pair_orders"))
+
+
+def _counted_sparing_largest(members: DataFrame, min_orders: int, block_size: int) -> DataFrame:
+    """Exact counts for every pair that reaches ``min_orders``, and for some that don't."""
+    in_large = members.where(F.col("size") > block_size)
+    # With the rank filter right after it, each task passes only a product's few largest on to this window.
+    place = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("size"), "order_id"))
+    spared = written(in_large.withColumn("place", place).where(F.col("place") < min_orders).select("order_id", "code"))
+    rest = written(members.join(spared, ["order_id", "code"], "left_anti").drop("size"))
+    candidates = _counted(_basket_pairs(lookup(rest, _sizes(rest), BASKET), block_size))
+    for end in ("a", "b"):
+        absences = spared.groupBy(F.col("code").alias(end)).agg(F.collect_list("order_id").alias(f"spared_{end}"))
+        candidates = lookup(candidates, absences, [end], "left")
+    unchecked = "array_union(coalesce(spared_a, array()), coalesce(spared_b, array())) AS unchecked"
+    hopeful = written(
+        candidates.selectExpr("feed", "a", "b", "pair_orders", unchecked).where(
+            F.col("pair_orders") + F.size("unchecked") >= min_orders
+        )
+    )
+    found = hopeful.selectExpr("feed", "a", "b", "1L AS pair_orders", "explode(unchecked) AS order_id")
+    for end in ("a", "b"):
+        found = lookup(found, in_large.withColumnRenamed("code", end), ["order_id", end], "left_semi")
+    both = hopeful.drop("unchecked").union(found.drop("order_id"))
+    return both.groupBy("feed", "a", "b").agg(F.sum("pair_orders").alias("pair_orders"))
+
+
 def _basket_pairs(members: DataFrame, block_size: int) -> DataFrame:
     tile = [*BASKET, "low", "high"]
     tasks = int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS))

@@ -1,8 +1,9 @@
 """Sets of products that are often ordered together.
 
 Sets grow one product at a time, in id order. A basket is carried along as a frequent set that it holds
-and the later products that could still extend it, so it shrinks with every step. No basket has more
-frequent products than the feed's mean basket size over the minimum support, however large it was.
+and the later products that could still extend it, so it shrinks with every step, and baskets that
+have become equal are merged. No basket has more frequent products than the feed's mean basket size
+over the minimum support, however large it was.
 """
 
 from fractions import Fraction
@@ -28,24 +29,22 @@ def frequent_sets(lines: DataFrame, min_orders: int = 10, min_support: Fraction
         return counts.join(F.broadcast(one_row_per_feed), "feed").where((orders >= min_orders) & has_support)
 
     products = frequent(items.groupBy(*PRODUCT).agg(F.count("*").alias("order_count")))
-    baskets = written(
+    baskets = _merged(
         lookup(items, products, PRODUCT, "left_semi")
         .groupBy(*BASKET)
         .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))
-        .where("size(rest) > 1")
-        .selectExpr("feed", "CAST(array() AS ARRAY<STRING>) AS prefix", "rest")
+        .selectExpr("feed", "CAST(array() AS ARRAY<STRING>) AS prefix", "rest", "1L AS weight")
     )
     levels = []
     while True:
         grown = _grow_prefixes(baskets)
-        counts = grown.select(*_PREFIX, F.explode("rest").alias("last")).groupBy(*_PREFIX, "last")
-        levels.append(written(frequent(counts.agg(F.count("*").alias("order_count")))))
+        counts = grown.select(*_PREFIX, "weight", F.explode("rest").alias("last")).groupBy(*_PREFIX, "last")
+        levels.append(written(frequent(counts.agg(F.sum("weight").alias("order_count")))))
         # A larger set needs two frequent sets that differ only in their last product.
         extensions = levels[-1].groupBy(*_PREFIX).agg(F.collect_list("last").alias("lasts")).where("size(lasts) > 1")
         if extensions.isEmpty():
             break
-        narrowed = lookup(grown, extensions, _PREFIX).select(*_PREFIX, F.array_intersect("rest", "lasts").alias("rest"))
-        baskets = written(narrowed.where("size(rest) > 1"))
+        baskets = _merged(lookup(grown, extensions, _PREFIX).withColumn("rest", F.array_intersect("rest", "lasts")))
     return union_all(levels).selectExpr(
         "feed",
         "array_append(prefix, last) AS product_ids",
@@ -55,10 +54,17 @@ def frequent_sets(lines: DataFrame, min_orders: int = 10, min_support: Fraction
     )
 
 
+def _merged(baskets: DataFrame) -> DataFrame:
+    """The baskets that can still grow, with equal ones as one row whose ``weight`` counts them."""
+    return written(baskets.where("size(rest) > 1").groupBy(*_PREFIX, "rest").agg(F.sum("weight").alias("weight")))
+
+
 def _grow_prefixes(baskets: DataFrame) -> DataFrame:
     """Move each remaining product but the last into the prefix, keeping the products after it."""
     return (
-        baskets.selectExpr(*_PREFIX, "rest", "posexplode(rest) AS (place, product_id)")
+        baskets.selectExpr("*", "posexplode(rest) AS (place, product_id)")
         .where("place + 1 < size(rest)")
-        .selectExpr("feed", "array_append(prefix, product_id) AS prefix", "slice(rest, place + 2, size(rest)) AS rest")
+        .selectExpr(
+            "feed", "array_append(prefix, product_id) AS prefix", "slice(rest, place + 2, size(rest)) AS rest", "weight"
+        )
     )

@@ -24,23 +24,22 @@ from tillhouse.llm.tasks import use_small_batches
 from tillhouse.runtime import written
 
 _STEM_LETTERS = (4, 6, 8)
+_USUAL_WORDS = 500
+# In a large sample even everyday words differ significantly between the grades, but not by this factor.
+_LEAST_LIFT = 1.4
 
 
-class _Counts(NamedTuple):
-    """How often texts have terms, as a sparse matrix in row order, and each text's number of words."""
+class _Features(NamedTuple):
+    """The damped ``counts`` of terms in texts, as a sparse matrix in row order, and each text's damped length."""
 
     rows: np.ndarray
     columns: np.ndarray
     counts: np.ndarray
     lengths: np.ndarray
 
-    def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """The damped counts and lengths that the weights multiply."""
-        return 1 + np.log(self.counts), np.log1p(self.lengths / 500)
-
     def scores(self, weights: np.ndarray, length_weight: float) -> np.ndarray:
-        terms, lengths = self.features()
-        return np.bincount(self.rows, terms * weights[self.columns], len(lengths)) + length_weight * lengths
+        by_terms = np.bincount(self.rows, self.counts * weights[self.columns], len(self.lengths))
+        return by_terms + length_weight * self.lengths
 
 
 @dataclass(frozen=True)
@@ -59,8 +58,8 @@ class SeverityModel:
 
         @F.arrow_udf("double")
         def severity_score(texts: pa.Array) -> pa.Array:
-            counts, _ = _count_terms(texts, terms)
-            return pa.array(np.where(counts.lengths > 0, counts.scores(weights, length_weight), -np.inf))
+            features, _ = _count_terms(texts, terms)
+            return pa.array(np.where(features.lengths > 0, features.scores(weights, length_weight), -np.inf))
 
         return severity_score(F.make_valid_utf8(text))
 
@@ -91,13 +90,13 @@ def fit_severity(
         return SeverityModel(list(sizes) or [0], [], {})
     labelled = examples.select("text", (F.col("grade") > min(sizes)).alias("raised"))
     terms = _telling_terms(labelled, 1 - sizes[min(sizes)] / sum(sizes.values()), max_terms, min_evidence)
-    counts, labels = _design(examples, terms)
+    features, labels = _design(examples, terms)
 
-    weights, length_weight, thresholds = _maximize_likelihood(counts, labels, len(terms), penalty)
+    weights, length_weight, thresholds = _maximize_likelihood(features, labels, len(terms), penalty)
     if degrees > 1:
-        scores, is_top = counts.scores(weights, length_weight), labels == labels.max()
+        scores, is_top = features.scores(weights, length_weight), labels == labels.max()
         labels = labels + is_top * np.searchsorted(np.quantile(scores[is_top], np.arange(1, degrees) / degrees), scores)
-        weights, length_weight, thresholds = _maximize_likelihood(counts, labels, len(terms), penalty)
+        weights, length_weight, thresholds = _maximize_likelihood(features, labels, len(terms), penalty)
     kept = {term: weight for term, weight in zip(terms.to_pylist(), weights.tolist()) if weight > 0}
     return SeverityModel(np.unique(labels).tolist(), thresholds.tolist(), kept, length_weight)
 
@@ -148,9 +147,9 @@ def _examples(docs: DataFrame, grades: DataFrame, max_examples: int) -> DataFram
 def _telling_terms(examples: DataFrame, raised_share: float, max_terms: int, min_evidence: float) -> pa.Array:
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, terms = _count_terms(batch["text"])
-            raised = batch["raised"].to_numpy(zero_copy_only=False)[counts.rows]
-            sides = [np.bincount(counts.columns[side], minlength=len(terms)) for side in (raised, ~raised)]
+            features, terms = _count_terms(batch["text"])
+            raised = batch["raised"].to_numpy(zero_copy_only=False)[features.rows]
+            sides = [np.bincount(features.columns[side], minlength=len(terms)) for side in (raised, ~raised)]
             yield pa.record_batch([terms, *sides], ["term", "raised", "lowest"])
 
     def surprise(side: str, share: float) -> Column:
@@ -160,28 +159,30 @@ def _telling_terms(examples: DataFrame, raised_share: float, max_terms: int, min
     evidence = surprise("raised", raised_share) + surprise("lowest", 1 - raised_share)
     counted = examples.mapInArrow(count_texts, "term string, raised long, lowest long")
     totals = counted.groupBy("term").agg(F.sum("raised").alias("raised"), F.sum("lowest").alias("lowest"))
-    telling = totals.where((F.col("raised") > texts * raised_share) & (evidence >= min_evidence))
+    is_commoner = F.col("raised") / raised_share > _LEAST_LIFT * F.col("lowest") / (1 - raised_share)
+    telling = totals.where(is_commoner & (evidence >= min_evidence))
     return telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].combine_chunks()
 
 
-def _design(examples: DataFrame, terms: pa.Array) -> tuple[_Counts, np.ndarray]:
+def _design(examples: DataFrame, terms: pa.Array) -> tuple[_Features, np.ndarray]:
     """The sample's counts of the chosen terms, and its grades, in an order that doesn't depend on the partitioning."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, _ = _count_terms(batch["text"], terms)
-            bounds = np.searchsorted(counts.rows, np.arange(len(batch) + 1)).astype(np.int32)
-            sparse = {name: pa.ListArray.from_arrays(bounds, getattr(counts, name)) for name in ("columns", "counts")}
-            yield pa.record_batch({"hash": batch["hash"], "grade": batch["grade"], "length": counts.lengths, **sparse})
+            features, _ = _count_terms(batch["text"], terms)
+            bounds = np.searchsorted(features.rows, np.arange(len(batch) + 1)).astype(np.int32)
+            sparse = [pa.ListArray.from_arrays(bounds, part) for part in (features.columns, features.counts)]
+            names = ["hash", "grade", "length", "columns", "counts"]
+            yield pa.record_batch([batch["hash"], batch["grade"], features.lengths, *sparse], names)
 
-    schema = "hash long, grade int, length long, columns array<long>, counts array<long>"
+    schema = "hash long, grade int, length double, columns array<long>, counts array<double>"
     table = examples.withColumn("hash", F.xxhash64("text")).mapInArrow(describe, schema).toArrow().sort_by("hash")
     rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["columns"]).to_numpy())
     columns, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "counts"))
-    return _Counts(rows, columns, counts, table["length"].to_numpy()), table["grade"].to_numpy()
+    return _Features(rows, columns, counts, table["length"].to_numpy()), table["grade"].to_numpy()
 
 
-def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[_Counts, pa.Array]:
+def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[_Features, pa.Array]:
     """Count the given terms, or else all, in a batch. Words are runs of letters and digits, lower-cased."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[^\pL\pM\pN\s]+", " ")
     split = pc.ascii_split_whitespace(spaced)
@@ -199,28 +200,28 @@ def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[_Count
     columns = places[:, coded.indices.to_numpy()]
     known = columns >= 0
     cells, counts = np.unique(np.broadcast_to(rows, known.shape)[known] << 32 | columns[known], return_counts=True)
-    return _Counts(cells >> 32, cells & 0xFFFFFFFF, counts, np.bincount(rows, minlength=len(texts))), terms
+    lengths = np.log1p(np.bincount(rows, minlength=len(texts)) / _USUAL_WORDS)
+    return _Features(cells >> 32, cells & 0xFFFFFFFF, 1 + np.log(counts), lengths), terms
 
 
 def _maximize_likelihood(
-    counts: _Counts, labels: np.ndarray, n_terms: int, penalty: float
+    features: _Features, labels: np.ndarray, n_terms: int, penalty: float
 ) -> tuple[np.ndarray, float, np.ndarray]:
     """Term weights, length weight and thresholds. These are the first one plus positive gaps, and so stay ordered."""
     grades, ranks = np.unique(labels, return_inverse=True)
-    terms, lengths = counts.features()
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
         return point[:n_terms], float(point[n_terms]), np.cumsum(point[n_terms + 1 :])
 
     def gradient(point: np.ndarray) -> np.ndarray:
         weights, length_weight, thresholds = unpack(point)
-        scores, edges = counts.scores(weights, length_weight), np.concatenate([[-np.inf], thresholds, [np.inf]])
+        scores, edges = features.scores(weights, length_weight), np.concatenate([[-np.inf], thresholds, [np.inf]])
         low, high = sigmoid(edges[ranks] - scores), sigmoid(edges[ranks + 1] - scores)
         crowding = (-1 / np.expm1(-np.diff(edges)) - 1)[ranks]
         by_score = 1 - low - high
         by_edge = np.bincount(ranks, low + crowding)[1:] - np.bincount(ranks, 1 - high + crowding)[:-1]
-        by_term = np.bincount(counts.columns, terms * by_score[counts.rows], n_terms) + penalty
-        return np.concatenate([by_term, [by_score @ lengths + length_weight], np.cumsum(by_edge[::-1])[::-1]])
+        by_term = np.bincount(features.columns, features.counts * by_score[features.rows], n_terms) + penalty
+        return np.concatenate([by_term, [by_score @ features.lengths + length_weight], np.cumsum(by_edge[::-1])[::-1]])
 
     marginal = logit(np.cumsum(np.bincount(ranks))[:-1] / len(ranks))
     start = np.concatenate([np.zeros(n_terms + 1), np.diff(marginal, prepend=0)])

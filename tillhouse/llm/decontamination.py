@@ -96,15 +96,16 @@ def window_fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     most of the window's hashes have it. All 64 bits are counted at once, in counters packed into longs: first per
     stride, and then per window from the strides' tallies.
     """
-    additions = (f"(total, hash) -> total + (shiftright(hash, {lane}) & {_HALF_BYTES})" for lane in _LANES)
-    lanes = (f"coalesce(aggregate(part, 0L, {addition}), 0L)" for addition in additions)
-    parts = F.transform(
-        indexes(F.expr("size(hashes) div stride")), lambda at: F.slice("hashes", at * F.col("stride") + 1, "stride")
-    )
-    tallies = f"transform(parts, part -> struct({', '.join(lanes)})) AS tallies"
+
+    def tallies(stride: int) -> str:
+        starts = f"sequence(0, size(hashes) - {stride}, {stride})"
+        parts = f"transform({starts}, at -> struct({', '.join(f'get(hashes, at + {n})' for n in range(stride))}))"
+        votes = ([f"(shiftright(part.col{n + 1}, {lane}) & {_HALF_BYTES})" for n in range(stride)] for lane in _LANES)
+        lanes = ", ".join(f"coalesce({' + '.join(lane)}, 0L)" for lane in votes)
+        return f"WHEN stride = {stride} AND size(hashes) >= {stride} THEN transform({parts}, part -> struct({lanes}))"
+
     windows = (
-        texts.withColumn("parts", parts)
-        .selectExpr(*keys, "stride", "steps", tallies)
+        texts.selectExpr(*keys, "stride", "steps", f"CASE {' '.join(map(tallies, dict(_SHAPES)))} END AS tallies")
         .withColumn("steps", F.explode_outer("steps"))
         .withColumn("first", F.explode(indexes(F.expr("size(tallies) - steps + 1"))))
     )
@@ -196,7 +197,9 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_index_rows:
 
     def search(part: int) -> DataFrame:
         index = block_index(item_windows.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part), radius)
-        near = hamming_join(windows, F.broadcast(index)).withColumn("first_word", F.expr("greatest(start - offset, 0)"))
+        # Sorted, the rows under one block lie together in memory, and a lookup costs far fewer cache misses.
+        pairs = hamming_join(windows, F.broadcast(written(index.sort("block"))))
+        near = pairs.withColumn("first_word", F.expr("greatest(start - offset, 0)"))
         passage = "slice(words, first_word + 1, n_words) AS words"
         return written(near.selectExpr(*DOCUMENT, "item", "n_words", "first_word", passage))
 

@@ -193,7 +193,7 @@ def product_demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uk_promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temporary price cuts of UK products, and the units and sales that each one added.
+    """The temporary price cuts of UK products, and the units and sales that the first week of each added.
 
     A promotion can raise units and still lower sales.
     """

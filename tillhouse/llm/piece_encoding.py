@@ -5,6 +5,7 @@ max-plus scan over a document's matrices fixes the piece at every cut, and the c
 The ids are those that the model gives for the whole text; ``piece_lattice`` says why.
 """
 
+from collections.abc import Callable
 from dataclasses import astuple
 from functools import partial
 from itertools import pairwise
@@ -24,17 +25,21 @@ from tillhouse.runtime import written
 _KEY = "doc_id long, text_hash long"
 
 
-def encode(docs: DataFrame, model: PieceModel, chunk_size: int = 32_768) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, chunk_size: int = 32_768, verify: bool = False) -> DataFrame:
     """For every row: ``doc_id``, the ``text_hash`` (``xxhash64`` of the text), and the ``ids`` of the whole text.
 
     A null text has null ids and an empty one none. Repeated rows stay, and other columns are ignored.
     A text of up to ``chunk_size`` bytes is a single chunk with nothing to scan, and is encoded where it is read.
     Only the chunks of longer ones are shuffled. A unigram model may settle exact ties differently across a cut, and a
     model without byte fallback gives a run of unknown characters one id for each chunk that it touches.
+
+    ``verify`` adds ``round_trip``, whether the ids decode to exactly the text. That happens in the Python worker that
+    encodes them, where ``decoded`` would need a second one for each task.
     """
     texts = docs.select(*document_key(), F.col("text").cast("binary"))
     is_long = F.coalesce(F.octet_length("text") > chunk_size, F.lit(False))
-    whole = map_records(texts.where(~is_long), partial(_encode_whole, model), f"{_KEY}, ids array<int>")
+    encode_whole = partial(_encode_whole, model, _decoder(model) if verify else None)
+    whole = map_records(texts.where(~is_long), encode_whole, f"{_KEY}, ids array<int>, round_trip boolean", batch=256)
 
     schema = f"{_KEY}, number int, text string, start int, stop int"
     cut = map_records(texts.where(is_long), partial(_cut, model, chunk_size), schema, batch=64)
@@ -48,7 +53,10 @@ def encode(docs: DataFrame, model: PieceModel, chunk_size: int = 32_768) -> Data
     settled = join_null_safe(chunks, states, [*DOCUMENT, "number"])
     traced = map_records(settled, partial(_trace, model), f"{_KEY}, copies long, number int, ids array<int>", batch=64)
     joined = traced.groupBy(*DOCUMENT, "copies").agg(F.flatten(_in_order("ids")).alias("ids"))
-    return whole.union(joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*whole.columns))
+    if verify:
+        joined = joined.withColumn("round_trip", F.xxhash64(decoded(F.col("ids"), model)) == F.col("text_hash"))
+    copied = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
+    return whole.select(*copied.columns).union(copied)
 
 
 def decoded(ids: Column, model: PieceModel) -> Column:
@@ -57,6 +65,23 @@ def decoded(ids: Column, model: PieceModel) -> Column:
     Null ids give null, control pieces nothing, and bytes that are not UTF-8 the replacement character. The model's
     own mark for a space, U+2581, comes back as a space. An id outside the vocabulary is an error.
     """
+    decode = _decoder(model)
+
+    @F.arrow_udf("string")
+    def decode_pieces(lists: pa.Array) -> pa.Array:
+        return pa.array((decode(row.values) if row.is_valid else None for row in lists), pa.string())
+
+    return decode_pieces(ids)
+
+
+def encode_and_verify(docs: DataFrame, model: PieceModel, **options) -> DataFrame:
+    """For every row: ``doc_id``, ``n_tokens``, ``token_ids``, and whether decoding them is an exact ``round_trip``."""
+    n_tokens = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens")
+    encoded = encode(docs, model, verify=True, **options)
+    return encoded.select("doc_id", n_tokens, F.col("ids").alias("token_ids"), "round_trip")
+
+
+def _decoder(model: PieceModel) -> Callable[[np.ndarray | pa.Array], str]:
     processor = model.processor()
 
     def surface(at: int) -> bytes:
@@ -69,33 +94,22 @@ def decoded(ids: Column, model: PieceModel) -> Column:
     surfaces = pa.array(map(surface, range(len(processor))), pa.binary())
     prefix = " " if processor.normalize("a").startswith(SPACE) else ""
 
-    @F.arrow_udf("string")
-    def decode_pieces(lists: pa.Array) -> pa.Array:
-        pieces = pa.ListArray.from_arrays(lists.offsets, surfaces.take(lists.values), mask=lists.is_null())
-        texts = pc.binary_join(pieces, b"").to_pylist()
-        return pa.array((text and text.decode(errors="replace").removeprefix(prefix) for text in texts), pa.string())
+    def decode(ids: np.ndarray | pa.Array) -> str:
+        (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], surfaces.take(ids)), b"").to_pylist()
+        return joined.decode(errors="replace").removeprefix(prefix)
 
-    return decode_pieces(ids)
-
-
-def encode_and_verify(docs: DataFrame, model: PieceModel, **options) -> DataFrame:
-    """For every row: ``doc_id``, ``n_tokens``, ``token_ids``, and whether decoding them is an exact ``round_trip``."""
-    return encode(docs, model, **options).select(
-        "doc_id",
-        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        F.col("ids").alias("token_ids"),
-        (F.xxhash64(decoded(F.col("ids"), model)) == F.col("text_hash")).alias("round_trip"),
-    )
+    return decode
 
 
 def _in_order(column: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("number", column)))[column]
 
 
-def _encode_whole(model: PieceModel, texts: Records) -> Records:
+def _encode_whole(model: PieceModel, decode: Callable[[np.ndarray], str] | None, texts: Records) -> Records:
     lattice = Lattice(model)
     for *key, text in texts:
-        yield *key, None if text is None else lattice.segment(lattice.normalize(text.decode(errors="replace")))
+        ids = None if text is None else lattice.segment(lattice.normalize(text.decode(errors="replace")))
+        yield *key, ids, decode and (ids is None or decode(ids).encode() == text)
 
 
 def _cut(model: PieceModel, size: int, texts: Records) -> Records:

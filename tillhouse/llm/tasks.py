@@ -14,9 +14,9 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send Python 4 MB at a time, unless the session says otherwise. Text takes many times its size once split."""
+    """Send Python 2 MB at a time, unless the session says otherwise. Text takes many times its size once split."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 4 << 20)
+        spark.conf.set(_BATCH_BYTES, 2 << 20)
 
 
 def map_records(rows: DataFrame, function: Callable[[Records], Records], schema: str, batch: int = 512) -> DataFrame:

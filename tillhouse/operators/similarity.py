@@ -31,9 +31,15 @@ def jaccard_join(rows: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Both sides emit signatures such that any similar pair shares one, and only pairs that do are compared."""
+    """Both sides emit signatures such that any similar pair shares one, and only pairs that do are compared.
+
+    A signature also says how many words, ``at_most``, its set could share from that one on. That rules out most pairs
+    that meet on a word, by their lengths and its positions, before they are shuffled.
+    """
     signed = _subset_signatures(sets, threshold).unionByName(_rare_word_signatures(sets, threshold))
-    candidates = _side(signed, "left", "signature").join(_side(signed, "right", "signature"), "signature")
+    left, right = (_side(signed, side, "signature", f"size AS {side}_size", f"at_most {side}_most") for side in _SIDES)
+    possible = F.least("left_most", "right_most") * (threshold.numerator + threshold.denominator)
+    candidates = left.join(right, "signature").where(possible >= F.expr("left_size + right_size") * threshold.numerator)
     pairs = candidates.select("left_id", "right_id").distinct()
     for side in _SIDES:
         pairs = pairs.join(_side(sets, side, f"words AS {side}_words"), f"{side}_id")
@@ -43,8 +49,8 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return similar.select("left_id", "right_id", (shared / either).alias("similarity"))
 
 
-def _side(rows: DataFrame, side: str, column: str) -> DataFrame:
-    return rows.where(F.col("is_left") == (side == "left")).selectExpr(f"set_id AS {side}_id", column)
+def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
+    return rows.where(F.col("is_left") == (side == "left")).selectExpr(f"set_id AS {side}_id", *columns)
 
 
 def _subset_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -63,7 +69,7 @@ def _subset_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where("bit_count(chosen) = overlap")
         .withColumn("subset", F.expr("filter(words, (word, place) -> bit_get(chosen, place) = 1)"))
         .withColumn("sizes", F.expr("if(is_left, array(size, partner_size), array(partner_size, size))"))
-        .select("is_left", "set_id", F.xxhash64("sizes", "subset").alias("signature"))
+        .selectExpr("is_left", "set_id", "xxhash64(sizes, subset) AS signature", "size", "size AS at_most")
     )
 
 
@@ -77,5 +83,5 @@ def _rare_word_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
         lookup(words, words.groupBy("word").count(), ["word"])
         .withColumn("place", F.row_number().over(rarest_first))
         .where(f"place <= size - {overlap} + 1")
-        .select("is_left", "set_id", F.xxhash64("word").alias("signature"))
+        .selectExpr("is_left", "set_id", "xxhash64(word) AS signature", "size", "size - place + 1 AS at_most")
     )

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.builders import order_lines, sale
+from tests.builders import frame, order_lines, sale
 from tests.comparison import assert_same_rows
 from tillhouse.products import affinity, bundles
 
@@ -53,7 +53,13 @@ def test_huge_baskets_that_overlap_little_are_not_expanded(spark, monkeypatch):
     sales = [sale(order_id=str(place), product_id=name) for place, basket in enumerate(baskets) for name in basket]
     pairs = affinity.pair_affinity(order_lines(spark, sales)).select("product_a", "product_b", "pair_orders")
     assert_same_rows(pairs, [(*pair, count) for pair, count in counted(baskets, 2, 5).items()])
-    assert formed[0].count() == len(small) + 6
+    assert Counter(pair.weight for pair in formed[0].collect()) == {4: len(small) // 4, 6: 1}
+
+
+def test_a_large_basket_that_is_ordered_many_times_is_expanded_once(spark):
+    members = [("uk", str(order), code, 30) for order in range(50) for code in range(30)]
+    pairs = affinity._basket_pairs(frame(spark, "feed string, order_id string, code long, size long", members), 8)
+    assert_same_rows(pairs, [("uk", *pair, 50) for pair in combinations(range(30), 2)])
 
 
 def test_sets_of_every_size_are_found(lines, baskets):

@@ -7,7 +7,8 @@ A basket of n products holds n(n-1)/2 pairs, so three things keep large ones fro
   stays out of its own k-1 largest when pairs are formed, if they are larger than a block, and only the pairs
   that could still be frequent are looked up in them. Huge baskets that overlap little form hardly any pairs.
 * What remains of a large basket is cut into blocks, and each pair of blocks is an independent piece of
-  work of bounded size. Pairs are counted where they are formed, so only counts are shuffled.
+  work of bounded size. Equal pieces, as of an order placed many times, are expanded once and weighted.
+  Pairs are counted where they are formed, so only counts are shuffled.
 """
 
 from typing import NamedTuple
@@ -62,7 +63,7 @@ def _sizes(items: DataFrame) -> DataFrame:
 
 
 def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("feed", "a", "b").agg(F.count("*").alias("pair_orders"))
+    return pairs.groupBy("feed", "a", "b").agg(F.sum("weight").alias("pair_orders"))
 
 
 def _counted_sparing_largest(members: DataFrame, min_orders: int, block_size: int) -> DataFrame:
@@ -98,18 +99,22 @@ def _basket_pairs(members: DataFrame, block_size: int) -> DataFrame:
         .selectExpr(
             *BASKET, "code", "least(own, other) AS low", "greatest(own, other) AS high", "own <= other AS is_low"
         )
-        # Tiles are small in bytes but large in work, so they must not be coalesced into a few tasks.
-        .repartition(tasks, *tile)
+        .repartition(*tile)
         .groupBy(*tile)
         .agg(
-            F.expr("collect_list(code) FILTER (WHERE is_low) AS lows"),
-            F.expr("collect_list(code) FILTER (WHERE NOT is_low) AS highs"),
+            F.expr("sort_array(collect_list(code) FILTER (WHERE is_low)) AS lows"),
+            F.expr("sort_array(collect_list(code) FILTER (WHERE NOT is_low)) AS highs"),
         )
+        .where("size(lows) + size(highs) > 1")
+        .groupBy("feed", F.expr("low = high AS is_diagonal"), "lows", "highs")
+        .agg(F.count("*").alias("weight"))
+        # Tiles are small in bytes but large in work, so they must not be coalesced into a few tasks.
+        .repartition(tasks, "lows", "highs")
     )
     return (
-        tiles.selectExpr("feed", "low = high AS is_diagonal", "lows", "highs", "posexplode(lows) AS (place, one)")
-        .selectExpr("feed", "one", "explode(if(is_diagonal, slice(lows, 1, place), highs)) AS other")
-        .selectExpr("feed", "least(one, other) AS a", "greatest(one, other) AS b")
+        tiles.selectExpr("*", "posexplode(lows) AS (place, one)")
+        .selectExpr("feed", "weight", "one", "explode(if(is_diagonal, slice(lows, 1, place), highs)) AS other")
+        .selectExpr("feed", "least(one, other) AS a", "greatest(one, other) AS b", "weight")
     )
 
 

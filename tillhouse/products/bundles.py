@@ -1,9 +1,9 @@
 """Sets of products that are often ordered together.
 
-Sets grow one product at a time, in id order. A basket is carried along as a frequent set that it holds
-and the later products that could still extend it, so it shrinks with every step, and baskets that
-have become equal are merged. No basket has more frequent products than the feed's mean basket size
-over the minimum support, however large it was.
+Frequent products get integer codes, and sets grow one product at a time, in code order. A basket is carried
+along as a frequent set that it holds and the later products that could still extend it, so it shrinks with
+every step, and baskets that have become equal are merged. No basket has more frequent products than the
+feed's mean basket size over the minimum support, however large it was.
 """
 
 from fractions import Fraction
@@ -28,12 +28,13 @@ def frequent_sets(lines: DataFrame, min_orders: int = 10, min_support: Fraction
         has_support = orders * min_support.denominator >= F.col("baskets") * min_support.numerator
         return counts.join(F.broadcast(one_row_per_feed), "feed").where((orders >= min_orders) & has_support)
 
-    products = frequent(items.groupBy(*PRODUCT).agg(F.count("*").alias("order_count")))
+    common = frequent(items.groupBy(*PRODUCT).agg(F.count("*").alias("order_count")))
+    products = written(common.select(*PRODUCT, F.monotonically_increasing_id().alias("code")))
     baskets = _merged(
-        lookup(items, products, PRODUCT, "left_semi")
+        lookup(items, products, PRODUCT)
         .groupBy(*BASKET)
-        .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))
-        .selectExpr("feed", "CAST(array() AS ARRAY<STRING>) AS prefix", "rest", "1L AS weight")
+        .agg(F.sort_array(F.collect_list("code")).alias("rest"))
+        .selectExpr("feed", "CAST(array() AS ARRAY<BIGINT>) AS prefix", "rest", "1L AS weight")
     )
     levels = []
     while True:
@@ -45,12 +46,11 @@ def frequent_sets(lines: DataFrame, min_orders: int = 10, min_support: Fraction
         if extensions.isEmpty():
             break
         baskets = _merged(lookup(grown, extensions, _PREFIX).withColumn("rest", F.array_intersect("rest", "lasts")))
-    return union_all(levels).selectExpr(
-        "feed",
-        "array_append(prefix, last) AS product_ids",
-        "size(prefix) + 1 AS set_size",
-        "order_count",
-        "order_count / baskets AS support",
+    sets = union_all(levels)
+    members = sets.withColumn("code", F.explode(F.array_append("prefix", F.col("last"))))
+    named = lookup(members, products.drop("feed"), ["code"]).groupBy(*sets.columns)
+    return named.agg(F.sort_array(F.collect_list("product_id")).alias("product_ids")).selectExpr(
+        "feed", "product_ids", "size(product_ids) AS set_size", "order_count", "order_count / baskets AS support"
     )
 
 
@@ -62,9 +62,9 @@ def _merged(baskets: DataFrame) -> DataFrame:
 def _grow_prefixes(baskets: DataFrame) -> DataFrame:
     """Move each remaining product but the last into the prefix, keeping the products after it."""
     return (
-        baskets.selectExpr("*", "posexplode(rest) AS (place, product_id)")
+        baskets.selectExpr("*", "posexplode(rest) AS (place, code)")
         .where("place + 1 < size(rest)")
         .selectExpr(
-            "feed", "array_append(prefix, product_id) AS prefix", "slice(rest, place + 2, size(rest)) AS rest", "weight"
+            "feed", "array_append(prefix, code) AS prefix", "slice(rest, place + 2, size(rest)) AS rest", "weight"
         )
     )

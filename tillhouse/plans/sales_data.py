@@ -9,6 +9,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans import order_lines
 from tillhouse.plans.fact import FACT_TABLE, RawOrders, global_sales_order
 from tillhouse.plans.raw import INDIA_SALES_TARGETS, USA_SALES, RawTable
+from tillhouse.runtime import split_hot_join_keys
 from tillhouse.sources import feeds
 from tillhouse.sources.warehouse import RAW, STAGING, TRANSFORMED, Warehouse
 
@@ -38,6 +39,7 @@ class SalesData:
     """A folder with one ``<table>.parquet`` per input table. Later layers are derived on the fly."""
 
     def __init__(self, spark: SparkSession, location: str):
+        split_hot_join_keys(spark)
         self.spark = spark
         self.location = location.rstrip("/")
 

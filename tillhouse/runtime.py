@@ -16,6 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _SCRATCH_FOLDER = "tillhouse.scratchFolder"
 
 SESSION_DEFAULTS = {
@@ -23,7 +24,7 @@ SESSION_DEFAULTS = {
     # The jobs run unattended, so they open no web page.
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs the following step a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    FORCE_SKEW_JOIN: "true",
     # A stream checkpoints something in every batch, which would otherwise pile up in the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than building it.
@@ -37,6 +38,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tillhouse").config(map=options).getOrCreate()
 
 
+def split_hot_join_keys(spark: SparkSession) -> None:
+    """Let a session that ``build_session`` didn't start split hot keys too, unless its owner has decided otherwise."""
+    if spark.conf.get(FORCE_SKEW_JOIN, None) is None:
+        spark.conf.set(FORCE_SKEW_JOIN, SESSION_DEFAULTS[FORCE_SKEW_JOIN])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillhouse.runtime import map_concurrently, scratch_path
+from tillhouse.runtime import map_concurrently, scratch_path, split_hot_join_keys
 from tillhouse.sources import catalog_views
 from tillhouse.sources.folder import Folder
 
@@ -174,6 +174,7 @@ class Warehouse:
     """The tables below one path or URI."""
 
     def __init__(self, spark: SparkSession, location: str):
+        split_hot_join_keys(spark)
         self.spark = spark
         self._root = Folder(spark, location)
         self.location = self._root.location

@@ -12,6 +12,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, edited, own_columns, prose
 from tillhouse.llm import queries
 from tillhouse.llm.decontamination import (
+    anchor_words,
     block_index,
     drop_contaminated,
     find_leaks,
@@ -58,6 +59,19 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     assert {row.at for row in found.collect()} == {at for at, mask in enumerate(flips) if mask.bit_count() <= radius}
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
+def test_no_passage_reaches_the_threshold_without_an_anchor(spark, threshold):
+    chance = random.Random(3)
+    items = {item: {prose((item, at), 3): chance.choice([1, 1, 9]) for at in range(item)} for item in range(1, 40)}
+    rows = [(item, *weighted, sum(weights.values())) for item, weights in items.items() for weighted in weights.items()]
+    found = anchor_words(frame(spark, "item long, shingle string, weight long, item_weight long", rows), threshold)
+    anchors = {item: set(chosen) for item, chosen in found.collect()}
+    for item, weights in items.items():
+        reachable = sum(weight for shingle, weight in weights.items() if anchors[item].isdisjoint(shingle.split()))
+        assert reachable / sum(weights.values()) < threshold
+        assert threshold < 1 or len(anchors[item]) == 1
+
+
 def test_verbatim_items_of_every_length_are_found_at_every_alignment(spark):
     items = [(size, prose(("item", size), size)) for size in [*range(1, 70), 300]]
     rows = [(size * 10 + at, f"{prose(0, at)} {text}") for size, text in items for at in range(8)]

@@ -5,7 +5,8 @@
 2. A fingerprint is cut into four blocks. Two that differ in at most r bits differ in at most (r - j) // 4 bits of
    some block j, so an index of the items' blocks and those neighbours finds every pair within the
    radius (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing").
-3. The passage under each candidate is compared with the item exactly, by weighted word shingles.
+3. The passage under each candidate is compared with the item exactly, by weighted word shingles. Most candidates owe
+   their likeness to everyday words, and lack a word that any match needs. Those are dropped before any shuffle.
 
 Windows advance by a stride of a few words. An item takes the largest of a few sizes that leaves it a stride to spare,
 and is indexed at every offset, so some window always lines up with a verbatim copy. An edited copy is found when a
@@ -15,12 +16,12 @@ window stays within the radius. Only built-in functions run, and the windows are
 import math
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import indexes
 from tillhouse.llm.documents import DOCUMENT, document_key, side_table, with_findings
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import broadcast_if_small, lookup, union_all
 from tillhouse.runtime import written
 
 # The sizes of windows, as a stride in words and a number of strides. Each size in use is another pass over every text.
@@ -52,10 +53,13 @@ def find_leaks(
     The index is broadcast in parts of about ``max_index_rows`` rows, with one pass over the corpus for each.
     """
     items = _items(benchmark)
-    found = _candidates(docs, items, radius, max_index_rows)
+    weights = written(_shingle_weights(items, shingle_words))
+    candidates = _candidates(docs, items, radius, max_index_rows)
+    anchored = lookup(candidates, side_table(anchor_words(weights, threshold)), ["item"])
+    found = anchored.where(F.arrays_overlap("words", "anchors")).drop("anchors").distinct()
     shingles = found.select(*DOCUMENT, "item", "first_word", F.explode(_shingles(shingle_words)).alias("shingle"))
     scored = (
-        lookup(shingles, side_table(_shingle_weights(items, shingle_words)), ["item", "shingle"])
+        lookup(shingles, broadcast_if_small(weights), ["item", "shingle"])
         .groupBy(*DOCUMENT, "item", "item_id", "first_word")
         .agg((F.sum("weight") / F.max("item_weight")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
@@ -154,6 +158,19 @@ def hamming_join(windows: DataFrame, index: DataFrame) -> DataFrame:
     return pairs.where("bit_count(simhash ^ indexed_simhash) <= radius").drop("block", "blocks")
 
 
+def anchor_words(weights: DataFrame, threshold: float) -> DataFrame:
+    """For each ``item``, the ``anchors``: words of which a passage needs at least one to reach the threshold.
+
+    Shingles are set aside until the remaining ones weigh too little, and each gives its longest word. Long words are
+    rare, so the shingles that have the longest go first.
+    """
+    longest = F.expr("array_max(transform(split(shingle, ' '), word -> struct(length(word) AS size, word AS word)))")
+    onwards = Window.partitionBy("item").orderBy(F.desc("longest"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    remaining = F.col("item_weight") - F.sum("weight").over(onwards) + F.col("weight")
+    shares = weights.withColumn("longest", longest).withColumn("share", remaining / F.col("item_weight"))
+    return shares.where(F.col("share") >= threshold).groupBy("item").agg(F.collect_set("longest.word").alias("anchors"))
+
+
 def _words(text: Column) -> Column:
     # Upper case, because a sharp s doesn't come back from it.
     return F.array_remove(F.split(F.upper(text), r"[^\p{L}\p{N}]+"), "")
@@ -203,7 +220,7 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_index_rows:
         passage = "slice(words, first_word + 1, n_words) AS words"
         return written(near.selectExpr(*DOCUMENT, "item", "n_words", "first_word", passage))
 
-    return union_all(map(search, range(parts))).distinct()
+    return union_all(map(search, range(parts)))
 
 
 def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:

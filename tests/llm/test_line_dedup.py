@@ -1,6 +1,7 @@
 """Repeated runs of lines against remembering every run."""
 
 import random
+import re
 
 import pytest
 
@@ -25,6 +26,23 @@ def brute_force(rows: list[tuple], min_lines: int = 3, min_words: int = 50) -> l
     return results
 
 
+def brute_force_within_lines(rows: list[tuple], min_words: int = 50) -> list[tuple]:
+    seen, results = set(), []
+    for doc_id, text, n_lines in brute_force(rows, min_words=min_words):
+        words, kept, is_after_cut = text.split(), [], False
+        windows = [tuple(words[at : at + min_words]) for at in range(len(words) - min_words + 1)]
+        removed = {at + step for at, window in enumerate(windows) if window in seen for step in range(min_words)}
+        seen.update(windows)
+        spaced = re.findall(r"\s*\S+\s*", text)
+        for at, word in enumerate(spaced):
+            if at not in removed:
+                breaks = kept and is_after_cut and "\n" in spaced[at - 1] and "\n" not in kept[-1].lstrip()
+                kept.append(f"\n{word}" if breaks else word)
+            is_after_cut = at in removed
+        results.append((doc_id, "".join(kept) if removed else text, n_lines, len(removed)))
+    return results
+
+
 @pytest.mark.parametrize("min_lines, min_words", [(3, 9), (5, 14), (2, 1)])
 def test_every_repeated_run_goes_even_among_very_common_lines(spark, min_lines, min_words):
     chance = random.Random(min_lines)
@@ -56,6 +74,37 @@ def test_of_two_texts_under_one_id_exactly_one_keeps_the_run(spark):
     assert_same_rows(result.select("n_lines_removed"), [(0,), (3,)])
 
 
+@pytest.mark.parametrize("min_words, vocabulary", [(1, 3000), (9, 3), (50, 2), (50, 400)])
+def test_every_window_of_an_earlier_document_goes_wherever_it_lies_in_a_line(spark, min_words, vocabulary):
+    chance = random.Random(vocabulary)
+
+    def some_words(count: int) -> list[str]:
+        return [f"é{chance.randrange(vocabulary)}" for _ in range(count)]
+
+    def text() -> str:
+        start = chance.randrange(len(quoted))
+        copied = quoted[start : start + min_words + chance.randint(-2, 30)]
+        words = some_words(chance.choice([0, 5, 70])) + copied + some_words(chance.choice([0, 5, 70]))
+        return "".join(chance.choices([" ", "\t ", "\n"], [30, 1, 1])[0] + word for word in words)
+
+    quoted = some_words(600)
+    rows = [(at, text()) for at in range(150)]
+    result = dedup_lines(documents(spark, rows), min_words=min_words, within_lines=True)
+    assert_same_rows(result, brute_force_within_lines(rows, min_words))
+
+
+def test_odd_rows_lose_only_the_passages_of_earlier_documents(spark):
+    passage, short, long, stutter = prose(1, 50), prose(2, 49), prose(3, 100_000), "ha " * 20_000
+    first = (4, f"a {passage} b {passage} c {short}")
+    untouched = [(1, None), (2, ""), (3, " \n"), first, first, (5, f"d {short} e"), (6, long), (7, stutter)]
+    changed = [(None, f"f {passage}\ng"), (5, f"h {passage} i"), *[(8, f"j {long}")] * 2, (9, f"{stutter}k")]
+    expected = [(None, "f \ng", 0, 50), (5, "h i", 0, 50), *[(8, "j ", 0, 100_000)] * 2, (9, "k", 0, 20_000)]
+    result = dedup_lines(documents(spark, untouched + changed), within_lines=True)
+    assert_same_rows(result, [(*row, 0, 0) for row in untouched] + expected)
+    assert dedup_lines(documents(spark, []), within_lines=True).collect() == []
+
+
 def test_the_query_equals_brute_force_on_the_sample_documents(spark, samples):
-    docs = queries.read_table(spark, samples / "sf0.01", "documents").select("doc_id", "text").collect()
-    assert_same_rows(queries.line_dedup(spark, samples / "sf0.01"), brute_force(docs))
+    docs = queries.read_table(spark, samples / "sf0.01", "documents").select("doc_id", "text")
+    assert_same_rows(dedup_lines(docs), brute_force(docs.collect()))
+    assert_same_rows(queries.line_dedup(spark, samples / "sf0.01"), brute_force_within_lines(docs.collect()))

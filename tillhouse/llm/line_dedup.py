@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bind, indexes
 from tillhouse.llm.documents import DOCUMENT, document_key, side_table, with_findings
+from tillhouse.llm.line_parts import without_repeated_windows
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import written
 
@@ -58,13 +59,21 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50)
     )
 
 
-def dedup_lines(docs: DataFrame, **options) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50, within_lines: bool = False) -> DataFrame:
     """For every row: ``doc_id``, its ``text`` without the repeated runs, and ``n_lines_removed``.
 
     Blank lines inside a run go with it. A null text stays null, and a text that is wholly a repeat is left empty or
-    blank. ``options`` go to ``find_repeated_runs``.
+    blank. Repeated rows stay, and other columns are ignored.
+
+    ``within_lines`` then also cuts every run of ``min_words`` words that an earlier document still has, wherever in a
+    line it begins and ends, and counts those in ``n_words_removed``. Look for near duplicates and benchmark leaks
+    before using it, since it cuts out what they are recognised by.
     """
-    return _without_runs(docs, **options).select("doc_id", "text", "n_lines_removed")
+    whole = _without_runs(docs, min_lines=min_lines, min_words=min_words).select("doc_id", "text", "n_lines_removed")
+    if not within_lines:
+        return whole
+    cut = without_repeated_windows(written(whole), min_words)
+    return cut.select("row.doc_id", "text", "row.n_lines_removed", "n_words_removed")
 
 
 def drop_repeated_lines(docs: DataFrame, length_column: str | None = None, **options) -> DataFrame:

@@ -75,8 +75,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three lines, or fifty words, that have appeared before."""
-    return dedup_lines(read_documents(spark, data_dir))
+    """Each document's text without the runs of three lines, or fifty words anywhere, that have appeared before."""
+    return dedup_lines(read_documents(spark, data_dir), within_lines=True)
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

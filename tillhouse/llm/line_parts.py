@@ -2,7 +2,7 @@
 
 Such a run changes the hash of every line that it touches, so the lines are winnowed once more, by their words.
 A window is ``min_words`` consecutive words. Its fingerprint is the phrase that starts at the smallest word hash of its
-first two thirds, which neighbouring windows mostly share. Only where a fingerprint occurs in several documents is it
+first half, which neighbouring windows mostly share. Only where a fingerprint occurs in several documents is it
 extended both ways to its whole windows, and those are joined to their earliest copy.
 """
 
@@ -14,30 +14,29 @@ from tillhouse.llm.documents import DOCUMENT, document_key, side_table, with_fin
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import written
 
+_NULL_ID = 2**63 - 1
+_QUICK_LOOKS = 10
+
 
 def find_repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """The windows that an earlier document has too: ``doc_id``, ``text_hash``, ``first_word``, ``source_doc_id``.
+    """The windows that a smaller id has too: ``doc_id``, ``text_hash``, ``first_word`` and ``source_doc_id``.
 
-    Words end at white space and count from 0. Documents are ordered by ``doc_id``, with null last and ties broken by
-    a hash of the text. Repeated rows are one document, and list its windows once each.
+    Words end at white space and count from 0. A null id counts as the largest, and rows that share an id are not
+    repeats of each other.
     """
     positions = written(_fingerprints(docs, min_words))
-    owner = F.xxhash64(*DOCUMENT)
-    spread = positions.groupBy("fingerprint").agg((F.min(owner) < F.max(owner)).alias("is_shared"))
-    shared = lookup(positions, side_table(spread.where("is_shared").drop("is_shared")), ["fingerprint"], "left_semi")
-    reached = F.array_distinct(F.flatten(F.transform(F.collect_set(F.array("start", "last")), _through)))
-    suspects = with_findings(docs, shared.groupBy(*DOCUMENT).agg(reached.alias("starts")), "inner")
+    in_several = side_table(_shared(positions, "fingerprint").select("fingerprint"))
+    shared = lookup(positions, in_several, ["fingerprint"], "left_semi")
+    suspects = with_findings(docs, _stretches(shared, F.col("start"), F.col("last")), "inner")
 
-    starts = suspects.select(*DOCUMENT, "starts", _word_hashes(F.col("row.text")).alias("hashes"))
+    hashed = suspects.select(*DOCUMENT, _covered().alias("starts"), _word_hashes(F.col("row.text")).alias("hashes"))
     windows = written(
-        starts.withColumn("first_word", F.explode_outer("starts")).selectExpr(
+        hashed.withColumn("first_word", F.explode_outer("starts")).selectExpr(
             *DOCUMENT, "first_word", f"xxhash64(slice(hashes, first_word + 1, {min_words})) AS window"
         )
     )
-    place = F.struct(F.isnull("doc_id").alias("unnumbered"), *DOCUMENT)
-    earliest = windows.groupBy("window").agg(F.min(place).alias("source"), F.count("*").alias("uses"))
-    later = lookup(windows, earliest.where("uses > 1"), ["window"]).where(place > F.col("source"))
-    return later.select(*DOCUMENT, "first_word", F.col("source.doc_id").alias("source_doc_id"))
+    later = lookup(windows, _shared(windows, "window"), ["window"]).where(_place() > F.col("source_doc_id"))
+    return later.drop("window")
 
 
 def without_repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
@@ -46,39 +45,61 @@ def without_repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
     A word goes with the white space after it, but what follows a cut still begins a line if it did before.
     ``docs`` is read three times, so it should be stored.
     """
-    found = find_repeated_windows(docs, min_words).groupBy(*DOCUMENT)
-    starts = found.agg(F.sort_array(F.collect_set("first_word")).alias("starts"))
-
-    def up_to_next(start: Column, number: Column) -> Column:
-        return F.sequence(start, F.least(start + min_words, F.get("starts", number + 1)) - 1)
-
-    removed = starts.select(*DOCUMENT, F.flatten(F.transform("starts", up_to_next)).alias("removed"))
+    first = F.col("first_word")
+    cuts = _stretches(find_repeated_windows(docs, min_words), first, first + min_words - 1)
     words = F.regexp_extract_all("row.text", F.lit(r"\s*\S+\s*"), 0)
     text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(bind(words, _remaining))
     count = F.coalesce(F.array_size("removed"), F.lit(0)).cast("long")
-    return with_findings(docs, removed).select("row", text.alias("text"), count.alias("n_words_removed"))
+    marked = with_findings(docs, cuts).withColumn("removed", _covered())
+    return marked.select("row", text.alias("text"), count.alias("n_words_removed"))
 
 
 def _word_hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"\S+"), 0), lambda word: F.xxhash64(word))
 
 
-def _through(ends: Column) -> Column:
-    return F.sequence(ends[0], ends[1])
+def _place() -> Column:
+    return F.coalesce("doc_id", F.lit(_NULL_ID))
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur under several ids, each with the smallest as ``source_doc_id``."""
+    ends = rows.groupBy(key).agg(F.min(_place()).alias("source_doc_id"), F.max(_place()).alias("latest"))
+    return ends.where("source_doc_id < latest").drop("latest")
+
+
+def _stretches(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each document's ranges of words, merged into ``stretches`` where they touch. A later range never ends sooner."""
+    ranges = F.col("ranges")
+
+    def is_gap_before(number: Column) -> Column:
+        return F.coalesce(F.get(ranges, number)["first"] > F.get(ranges, number - 1)["last"] + 1, F.lit(True))
+
+    opening = F.filter(ranges, lambda _, number: is_gap_before(number))["first"].alias("first")
+    closing = F.filter(ranges, lambda _, number: is_gap_before(number + 1))["last"].alias("last")
+    in_order = F.sort_array(F.collect_set(F.struct(first.alias("first"), last.alias("last"))))
+    listed = rows.groupBy(*DOCUMENT).agg(in_order.alias("ranges"))
+    return listed.select(*DOCUMENT, F.arrays_zip(opening, closing).alias("stretches"))
+
+
+def _covered() -> Column:
+    return F.flatten(F.transform("stretches", lambda stretch: F.sequence(stretch["first"], stretch["last"])))
 
 
 def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
     """Each ``fingerprint``, with the windows that may select it: those that begin from ``start`` to ``last``."""
-    phrase = (min_words + 2) // 3
+    phrase = (min_words + 1) // 2
     choices = min_words - phrase + 1
     # A window's minimum differs from that of the window before only if the word that left or came is the smallest.
+    # A look at a few of the words between them settles most windows, without the cost of a slice.
     ends = f"least(get(hashes, start - 1), get(hashes, start + {choices - 1}))"
-    may_change = f"start = 0 OR coalesce({ends} <= array_min(slice(hashes, start + 1, {choices - 1})), true)"
+    between = [f"get(hashes, start + {step})" for step in range(min(choices - 1, _QUICK_LOOKS))]
     among = f"slice(hashes, start + 1, {choices})"
+    between.append(f"array_min({among})")
     return (
         docs.select(*document_key(), _word_hashes(F.col("text")).alias("hashes"))
         .withColumn("start", F.explode(indexes(F.size("hashes") - min_words + 1)))
-        .where(may_change)
+        .where("start = 0 OR " + " AND ".join(f"{ends} <= {other}" for other in between))
         .withColumn("at", F.expr(f"start + int(array_position({among}, array_min({among}))) - 1"))
         .withColumn("last", F.least("at", F.size("hashes") - min_words))
         .selectExpr(*DOCUMENT, "start", "last", f"xxhash64(slice(hashes, at + 1, {phrase})) AS fingerprint")

@@ -64,14 +64,13 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if is_small(rows, max_bytes) else rows
 
 
-def key_filter(
-    rows: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
-) -> Callable[[DataFrame], DataFrame]:
+def key_filter(rows: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> Callable[..., DataFrame]:
     """A filter that spares a large table the shuffle of rows that cannot match ``rows`` on ``keys``.
 
     It broadcasts a blocked Bloom filter of the keys, nulls being equal, sized to the number of distinct ones. Every
     match leaves the scan, and about one in 500 other rows. The filter never outgrows ``max_bytes``, by default enough
     for ten million keys; beyond that, the share of other rows rises gradually. ``rows`` should be cheap to read.
+    Called with ``passing=False``, the filter gives the rest of the table, which is sure to match nothing.
     """
     hashed = F.xxhash64(*keys)
     distinct = rows.agg(F.approx_count_distinct(hashed)).first()[0]
@@ -81,7 +80,7 @@ def key_filter(
     bits = {f"_word{n}": F.call_function("shiftleft", one, _top_bits(hashed, 6 * n + 6)) for n in range(_BLOCK_WORDS)}
     bloom = rows.groupBy(block.alias("_block")).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
     passes = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()), block == F.col("_block"))
-    return lambda table: table.join(F.broadcast(bloom), passes, "left_semi")
+    return lambda table, passing=True: table.join(F.broadcast(bloom), passes, "left_semi" if passing else "left_anti")
 
 
 def _top_bits(hashed: Column, count: int) -> Column:

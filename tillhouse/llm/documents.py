@@ -7,7 +7,7 @@ Rows that share only an id, or a null id, are different documents.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_if_small, join_null_safe
+from tillhouse.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, is_small, join_null_safe, key_filter
 from tillhouse.runtime import written
 
 DOCUMENT = ["doc_id", "text_hash"]
@@ -23,10 +23,21 @@ def side_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(written(rows))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, how: str = "left", max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Join ``docs`` to ``findings``, which has at most one row per document.
 
     The columns of ``docs`` come packed in the struct ``row``, so that none can clash with a finding.
+    Findings of up to ``max_bytes`` are broadcast. Of larger ones a Bloom filter is, and only the texts that pass it
+    are shuffled.
     """
     rows = docs.select(F.struct("*").alias("row"), *document_key())
-    return join_null_safe(rows, side_table(findings), DOCUMENT, how)
+    stored = written(findings)
+    if is_small(stored, max_bytes):
+        return join_null_safe(rows, F.broadcast(stored), DOCUMENT, how)
+    sieve = key_filter(stored, DOCUMENT, max_bytes)
+    joined = join_null_safe(sieve(rows), stored, DOCUMENT, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(sieve(rows, passing=False), allowMissingColumns=True)

@@ -87,3 +87,10 @@ def test_a_damaged_record_is_named_and_costs_no_other(spark, tmp_path):
     assert all(reason in row.error for (reason, _), row in zip(damaged, rows[1::2]))
     with pytest.raises(Exception, match=f"a.warc.zst at byte {len(good)}: the content length"):
         read_warc(spark, path).collect()
+
+
+def test_a_tiny_frame_that_unpacks_to_too_much_is_named_and_costs_no_other(spark, tmp_path):
+    frames = [zstandard.compress(record(body)) for body in (b"before", bytes(50 << 20), b"after")]
+    path = write_file(tmp_path / "a.warc.zst", b"".join(frames))
+    rows = read_warc(spark, path, strict=False, max_record_bytes=1000).select("payload", "error")
+    assert_same_rows(rows, [(b"before", None), (None, "the frame holds more than 1000 bytes"), (b"after", None)])

@@ -41,18 +41,19 @@ _DICTIONARY_BYTES, _TRAINING_BYTES = 32 << 10, 1 << 20
 _PADDING = warc_format.skippable_frame(warc_format.SKIPPABLE_FRAME, b"\n")[:-1]
 
 
-def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 256 << 20) -> DataFrame:
     """One row of ``RECORD_SCHEMA`` for each record of the archives at or under ``path``.
 
     A frame must hold exactly one record, with a version line, the required headers, the stated length, and the stated
     SHA-1 digests. Anything else fails the job; or, without ``strict``, gives a row with only ``path``, ``offset`` and
     ``error``, and costs no other record. The payload is an HTTP message's body as stored, or else the whole block.
     Header names are lower-cased, and the last of a repeated header counts. An empty file has no records.
+    A frame that unpacks to more than ``max_record_bytes`` is an error too, raised before it fills the memory.
     """
 
     def read(archives: Records) -> Records:
         for name, content in archives:
-            for offset, frame in warc_format.read_frames(content):
+            for offset, frame in warc_format.read_frames(content, max_record_bytes):
                 try:
                     yield name, offset, *_columns(frame), None
                 except WarcError as error:

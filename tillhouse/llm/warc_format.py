@@ -13,6 +13,7 @@ SKIPPABLE_FRAME, DICTIONARY_FRAME = 0x184D2A50, 0x184D2A5D
 
 _SKIPPABLE_HEADER, _SKIPPABLE_HEADER_BYTES = "<II", 8
 _LONGEST_FRAME_HEADER = 18
+_FED_BYTES = 2048
 _BLANK_LINE = b"\r\n\r\n"
 _REQUIRED_HEADERS = ("warc-record-id", "warc-type", "warc-date", "content-length")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
@@ -68,7 +69,7 @@ def sha1_hex(labelled: str | None) -> str | None:
         raise WarcError("malformed digest") from None
 
 
-def read_frames(archive: bytes) -> Iterator[tuple[int, bytes | WarcError]]:
+def read_frames(archive: bytes, max_bytes: int) -> Iterator[tuple[int, bytes | WarcError]]:
     """The offset and content of each record's frame. After a damaged one, reading goes on at the next frame."""
     decompressor, at = zstandard.ZstdDecompressor(), 0
     while at < len(archive):
@@ -76,20 +77,30 @@ def read_frames(archive: bytes) -> Iterator[tuple[int, bytes | WarcError]]:
             end = _frame_end(archive, at)
             magic, _ = struct.unpack_from(_SKIPPABLE_HEADER, archive, at)
             if magic == zstandard.MAGIC_NUMBER:
-                yield at, decompressor.decompressobj().decompress(archive[at:end])
+                yield at, _decompress(decompressor, archive[at:end], max_bytes)
             elif magic == DICTIONARY_FRAME:
                 if at:
                     raise WarcError("a dictionary after the start of the archive")
-                decompressor = zstandard.ZstdDecompressor(_dictionary(archive[_SKIPPABLE_HEADER_BYTES : end]))
+                decompressor = zstandard.ZstdDecompressor(_dictionary(archive[_SKIPPABLE_HEADER_BYTES:end], max_bytes))
         except (WarcError, zstandard.ZstdError) as error:
             yield at, WarcError(str(error))
             end = archive.find(zstandard.FRAME_HEADER, at + 1)
         at = end if end > 0 else len(archive)
 
 
-def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
+def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
+    """A few bytes can stand for a whole block, so the frame is fed in small pieces and its growth is watched."""
+    stream, parts, size = decompressor.decompressobj(), [], 0
+    for at in range(0, len(frame), _FED_BYTES):
+        parts.append(stream.decompress(frame[at : at + _FED_BYTES]))
+        if (size := size + len(parts[-1])) > max_bytes:
+            raise WarcError(f"the frame holds more than {max_bytes} bytes")
+    return b"".join(parts)
+
+
+def _dictionary(content: bytes, max_bytes: int) -> zstandard.ZstdCompressionDict:
     if content.startswith(zstandard.FRAME_HEADER):
-        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+        content = _decompress(zstandard.ZstdDecompressor(), content, max_bytes)
     return zstandard.ZstdCompressionDict(content)
 
 

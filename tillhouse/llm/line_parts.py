@@ -15,7 +15,6 @@ from tillhouse.operators.joins import lookup
 from tillhouse.runtime import written
 
 _NULL_ID = 2**63 - 1
-_QUICK_LOOKS = 10
 
 
 def find_repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
@@ -55,7 +54,7 @@ def without_repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _word_hashes(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(r"\S+"), 0), lambda word: F.xxhash64(word))
+    return F.transform(F.array_remove(F.split(text, r"\s"), ""), lambda word: F.xxhash64(word))
 
 
 def _place() -> Column:
@@ -91,15 +90,12 @@ def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
     phrase = (min_words + 1) // 2
     choices = min_words - phrase + 1
     # A window's minimum differs from that of the window before only if the word that left or came is the smallest.
-    # A look at a few of the words between them settles most windows, without the cost of a slice.
     ends = f"least(get(hashes, start - 1), get(hashes, start + {choices - 1}))"
-    between = [f"get(hashes, start + {step})" for step in range(min(choices - 1, _QUICK_LOOKS))]
     among = f"slice(hashes, start + 1, {choices})"
-    between.append(f"array_min({among})")
     return (
         docs.select(*document_key(), _word_hashes(F.col("text")).alias("hashes"))
         .withColumn("start", F.explode(indexes(F.size("hashes") - min_words + 1)))
-        .where("start = 0 OR " + " AND ".join(f"{ends} <= {other}" for other in between))
+        .where(f"start = 0 OR {ends} <= array_min({among})")
         .withColumn("at", F.expr(f"start + int(array_position({among}, array_min({among}))) - 1"))
         .withColumn("last", F.least("at", F.size("hashes") - min_words))
         .selectExpr(*DOCUMENT, "start", "last", f"xxhash64(slice(hashes, at + 1, {phrase})) AS fingerprint")

@@ -7,7 +7,7 @@ largest, repeated rows are reduced to one with the near duplicates, and an empty
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm.decontamination import drop_contaminated
+from tillhouse.llm.decontamination import drop_contaminated, leaked_words
 from tillhouse.llm.line_dedup import drop_repeated_lines
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.piece_encoding import encode_and_verify
@@ -23,8 +23,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of three lines or fifty words, correct ``n_chars``, and drop documents with nothing left."""
-    return drop_repeated_lines(docs, length_column="n_chars")
+    """Delete later copies of three lines or of fifty words anywhere, correct ``n_chars``, and drop emptied documents.
+
+    A cut within lines leaves the words of a benchmark item, so that the document is still dropped for holding it.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return drop_repeated_lines(docs, length_column="n_chars", spare=lambda cut: leaked_words(cut, benchmark))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import corpus_pipeline
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, edited, own_columns, prose
+from tests.llm.test_line_dedup import brute_force_within_lines
 from tillhouse.runtime import written
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -35,8 +36,13 @@ def test_each_stage_acts_on_its_own_case_and_passes_odd_rows_on(spark, data_dir)
     clean.append(document(5, prose("long", 20_000)))
     toxic, leak = document(6, "so vile"), document(7, f"{prose(7, 9)} {ITEM}")
     quoting, trimmed = document(8, f"own words\n{PASSAGE}"), document(8, "own words")
-    copies = [original, document(9, edited(original[1], 1, 1))]
-    after = [[quoting, *copies, leak], [trimmed, *copies, leak], [trimmed, leak], [trimmed]]
+    # One edit leaves long passages to cut. An edit in every fifty words leaves none, but still a near copy.
+    once = document(9, edited(original[1], 1, 1))
+    remains = document(9, brute_force_within_lines([original[:2], once[:2]])[1][1])
+    throughout = " ".join("other" if at % 50 == 49 else word for at, word in enumerate(original[1].split()))
+    copies = [original, document(10, throughout)]
+    cut = [trimmed, remains]
+    after = [[quoting, once, *copies, leak], [*cut, *copies, leak], [*cut, leak], cut]
 
     docs = documents(spark, [*clean, toxic, *after[0]], DOCUMENTS)
     for (_, stage), expected in zip(corpus_pipeline.STAGES, after):
@@ -44,7 +50,18 @@ def test_each_stage_acts_on_its_own_case_and_passes_odd_rows_on(spark, data_dir)
         assert kept.dtypes == docs.dtypes
         assert_same_rows(own_columns(docs := kept), clean + expected)
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).selectExpr("doc_id", "n_tokens > 0", "round_trip")
-    assert_same_rows(tokens, [(doc_id, bool(text), True) for doc_id, text, *_ in [*clean, trimmed]])
+    assert_same_rows(tokens, [(doc_id, bool(text), True) for doc_id, text, *_ in [*clean, *cut]])
+
+
+def test_a_passage_inside_a_line_is_cut_but_a_benchmark_item_in_it_still_drops_the_document(spark, data_dir):
+    quiz = f"{prose('before', 30)} it's a so-called - quiz:{ITEM}? {prose('after', 30)}"
+    first = [document(1, f"a {PASSAGE} b"), document(2, f"c {quiz} d")]
+    later = [document(3, f"e {PASSAGE} f"), document(4, PASSAGE), document(None, f"g {quiz} answer")]
+    docs = documents(spark, first + later, DOCUMENTS)
+    cut = written(corpus_pipeline.remove_repeated_lines(spark, docs, data_dir))
+    assert_same_rows(own_columns(cut), [*first, document(3, "e f"), document(None, f"g quiz:{ITEM}? answer")])
+    clean = corpus_pipeline.remove_benchmark_leaks(spark, cut, data_dir)
+    assert_same_rows(own_columns(clean), [first[0], document(3, "e f")])
 
 
 def test_an_empty_table_passes_every_stage(spark, data_dir):

@@ -19,9 +19,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import indexes
+from tillhouse.llm.arrays import count_below, indexes, running_totals
 from tillhouse.llm.documents import DOCUMENT, document_key, side_table, with_findings
-from tillhouse.operators.joins import broadcast_if_small, lookup, union_all
+from tillhouse.operators.evaluation import evaluated
+from tillhouse.operators.joins import broadcast_if_small, join_null_safe, lookup, union_all
 from tillhouse.runtime import written
 
 # The sizes of windows, as a stride in words and a number of strides. Each size in use is another pass over every text.
@@ -93,6 +94,25 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return with_findings(docs, leaking, "left_anti").select("row.*")
 
 
+def leaked_words(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """Per leaking document, the words to be ``spared`` by an edit after which ``find_leaks`` should still find it.
+
+    These are the passages of ``find_leaks``, as numbers from 0 among the words that white space separates.
+    """
+    lengths = benchmark.groupBy("item_id").agg(F.max(F.size(_words(F.col("text")))).alias("n_words"))
+    leaks = join_null_safe(find_leaks(docs, benchmark, **options), side_table(lengths), ["item_id"])
+    passages = leaks.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("first_word", "n_words")).alias("passages"))
+    sizes = F.transform(F.array_remove(F.split("row.text", r"\s"), ""), lambda spaced: F.size(_words(spaced)))
+    counted = with_findings(docs, passages, "inner").select(*DOCUMENT, "passages", running_totals(sizes).alias("ends"))
+
+    def numbers(passage: Column) -> Column:
+        end = F.least(passage["first_word"] + passage["n_words"], F.element_at("ends", -1))
+        return F.sequence(count_below(F.col("ends"), passage["first_word"] + 1), count_below(F.col("ends"), end))
+
+    spared = F.array_distinct(F.flatten(F.transform("passages", numbers)))
+    return evaluated(counted, ["ends"]).select(*DOCUMENT, spared.alias("spared"))
+
+
 def window_fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``keys``, ``start``, ``size``, ``simhash`` and index ``blocks`` of windows over the array of word ``hashes``.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bind, indexes
 from tillhouse.llm.documents import DOCUMENT, document_key, side_table, with_findings
-from tillhouse.llm.line_parts import without_repeated_windows
+from tillhouse.llm.line_parts import Spare, without_repeated_windows
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import written
 
@@ -76,16 +76,29 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50, within
     return cut.select("row.doc_id", "text", "row.n_lines_removed", "n_words_removed")
 
 
-def drop_repeated_lines(docs: DataFrame, length_column: str | None = None, **options) -> DataFrame:
-    """``docs`` with all its columns and the texts of ``dedup_lines``, less the rows that this has left blank.
+def drop_repeated_lines(
+    docs: DataFrame,
+    length_column: str | None = None,
+    min_lines: int = 3,
+    min_words: int = 50,
+    spare: Spare | None = None,
+) -> DataFrame:
+    """``docs`` with all its columns, cut as by ``dedup_lines`` with ``within_lines``, less the rows this leaves blank.
 
-    Where a text has changed, ``length_column`` is set to its number of characters.
+    Where a text has changed, ``length_column`` is set to its number of characters. The cuts within lines leave the
+    words that ``spare`` names, for a later step that has to recognise them.
     """
-    changed = F.col("n_lines_removed") > 0
+    whole = _shortened(_without_runs(docs, min_lines=min_lines, min_words=min_words), "n_lines_removed", length_column)
+    return _shortened(without_repeated_windows(written(whole), min_words, spare), "n_words_removed", length_column)
+
+
+def _shortened(cut: DataFrame, count_column: str, length_column: str | None) -> DataFrame:
+    """The columns of each ``row`` with its new ``text``, unless the cut has left that blank."""
+    changed = F.col(count_column) > 0
     row = F.col("row").withField("text", F.col("text"))
     if length_column:
         row = row.withField(length_column, F.when(changed, F.length("text")).otherwise(F.col("row")[length_column]))
-    kept = _without_runs(docs, **options).where(~changed | F.col("text").rlike(r"\S"))
+    kept = cut.where(~changed | F.col("text").rlike(r"\S"))
     return kept.select(row.alias("row")).select("row.*")
 
 

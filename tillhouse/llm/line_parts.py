@@ -6,14 +6,19 @@ first half, which neighbouring windows mostly share. Only where a fingerprint oc
 extended both ways to its whole windows, and those are joined to their earliest copy.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bind, indexes
 from tillhouse.llm.documents import DOCUMENT, document_key, side_table, with_findings
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_null_safe, lookup
 from tillhouse.runtime import written
 
+# Given documents, the ``DOCUMENT`` columns and the numbers of the ``spared`` words, for those that have any.
+Spare = Callable[[DataFrame], DataFrame]
+
 _NULL_ID = 2**63 - 1
 
 
@@ -38,18 +43,25 @@ def find_repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
     return later.drop("window")
 
 
-def without_repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
+def without_repeated_windows(docs: DataFrame, min_words: int, spare: Spare | None = None) -> DataFrame:
     """Each ``row`` of ``docs`` as a struct, its ``text`` less the words of repeated windows, and ``n_words_removed``.
 
     A word goes with the white space after it, but what follows a cut still begins a line if it did before.
-    ``docs`` is read three times, so it should be stored.
+    ``spare`` is shown the documents that are about to be cut, and names the words that must stay.
+    ``docs`` is read several times, so it should be stored.
     """
     first = F.col("first_word")
     cuts = _stretches(find_repeated_windows(docs, min_words), first, first + min_words - 1)
+    removed = _covered()
+    if spare:
+        cuts = written(cuts)
+        affected = with_findings(docs, cuts.select(*DOCUMENT), "left_semi").select("doc_id", "row.text")
+        cuts = join_null_safe(cuts, spare(written(affected)), DOCUMENT, "left")
+        removed = F.array_except(removed, F.coalesce("spared", F.array()))
     words = F.regexp_extract_all("row.text", F.lit(r"\s*\S+\s*"), 0)
     text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(bind(words, _remaining))
     count = F.coalesce(F.array_size("removed"), F.lit(0)).cast("long")
-    marked = with_findings(docs, cuts).withColumn("removed", _covered())
+    marked = with_findings(docs, cuts).withColumn("removed", removed)
     return marked.select("row", text.alias("text"), count.alias("n_words_removed"))
 
 

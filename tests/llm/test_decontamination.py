@@ -91,6 +91,27 @@ def test_edited_copies_are_found_and_scored_exactly(spark):
         assert leak.similarity == pytest.approx(np.mean(held))
 
 
+def test_one_edit_anywhere_in_an_item_of_15_to_59_words_is_found(spark):
+    items, rows = [(size, prose(("item", size), size)) for size in range(15, 60)], []
+    for size, text in items:
+        item = text.split()
+        for at in range(size):
+            for middle in (["x"], [], ["x", item[at]]):
+                copy = " ".join([*item[:at], *middle, *item[at + 1 :]])
+                rows.append((len(rows) * 100 + size, f"{prose(at, len(rows) % 8)} {copy} {prose(size, at % 2)}"))
+    leaks = find_leaks(documents(spark, rows), frame(spark, ITEMS, items))
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(doc_id, doc_id % 100) for doc_id, _ in rows])
+
+
+def test_below_the_threshold_only_one_edit_that_leaves_most_of_the_item_counts(spark):
+    item, tiny = prose("item", 15).split(), prose("tiny", 6).split()
+    items = frame(spark, ITEMS, [(1, " ".join(item)), (2, " ".join(tiny))])
+    copies = [[*item[:7], "x", *item[8:]], [*item[:12], "x", "y", item[14]], [*tiny[:5], "x"]]
+    docs = documents(spark, list(enumerate(map(" ".join, copies))))
+    assert_same_rows(find_leaks(docs, items).select("doc_id"), [(0,)])
+    assert find_leaks(docs, items, allow_one_edit=False).collect() == []
+
+
 def test_a_template_that_many_items_share_counts_for_little(spark):
     template = prose("template", 50)
     items = frame(spark, ITEMS, [(at, f"{template} {prose(at, 7)}") for at in range(100)])

@@ -10,7 +10,8 @@
 
 Windows advance by a stride of a few words. An item takes the largest of a few sizes that leaves it a stride to spare,
 and is indexed at every offset, so some window always lines up with a verbatim copy. An edited copy is found when a
-window stays within the radius. Only built-in functions run, and the windows are never shuffled.
+window stays within the radius. One word can take a short window beyond it, but leaves the item's first or last shingle
+whole, so those two are also looked up exactly. Only built-in functions run, and the windows are never shuffled.
 """
 
 import math
@@ -19,7 +20,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import count_below, indexes, running_totals
+from tillhouse.llm.arrays import bind, count_below, indexes, running_totals
 from tillhouse.llm.documents import DOCUMENT, document_key, side_table, with_findings
 from tillhouse.operators.evaluation import evaluated
 from tillhouse.operators.joins import broadcast_if_small, join_null_safe, lookup, union_all
@@ -42,6 +43,7 @@ def find_leaks(
     shingle_words: int = 5,
     radius: int = 9,
     max_index_rows: int = 1_000_000,
+    allow_one_edit: bool = True,
 ) -> DataFrame:
     """One row per document and item in it: ``doc_id``, ``text_hash``, ``item_id``, ``first_word``, ``similarity``.
 
@@ -50,20 +52,30 @@ def find_leaks(
     best such passage. A shingle weighs less the more items have it, so a shared question template counts little.
     An item with fewer words than a shingle is one shingle. Texts without words, on either side, match nothing.
 
+    One word is in up to ``shingle_words`` shingles, a large share of a short item. With ``allow_one_edit``, the item
+    with one word replaced, added or left out therefore counts below the threshold too, if it holds most of the weight.
+
     Short windows resemble each other by chance, so a window's radius is at most half its number of words.
-    The index is broadcast in parts of about ``max_index_rows`` rows, with one pass over the corpus for each.
+    The index is broadcast in parts of about ``max_index_rows`` rows, with two passes over the corpus for each.
     """
     items = _items(benchmark)
     weights = written(_shingle_weights(items, shingle_words))
-    candidates = _candidates(docs, items, radius, max_index_rows)
-    anchored = lookup(candidates, side_table(anchor_words(weights, threshold)), ["item"])
-    found = anchored.where(F.arrays_overlap("words", "anchors")).drop("anchors").distinct()
-    shingles = found.select(*DOCUMENT, "item", "first_word", F.explode(_shingles(shingle_words)).alias("shingle"))
+    candidates = _candidates(docs, items, shingle_words, radius, max_index_rows)
+    # One edit cannot take both of an item's two longest words.
+    by_length = "sort_array(transform(array_distinct(words), word -> struct(length(word), word AS word)), false)"
+    wanted = anchor_words(weights, threshold).join(items, "item").selectExpr(
+        "item", "words AS item_words", f"array_union(anchors, slice({by_length}.word, 1, 2)) AS anchors"
+    )
+    anchored = lookup(candidates, side_table(wanted), ["item"]).where(F.arrays_overlap("words", "anchors"))
+    is_copy = F.lit(allow_one_edit) & _within_one_edit(F.col("words"), F.col("item_words"))
+    found = anchored.withColumn("is_copy", is_copy).drop("anchors", "item_words").distinct()
+    passage = [*DOCUMENT, "item", "first_word", "is_copy"]
+    shingles = found.select(*passage, F.explode(_shingles(shingle_words)).alias("shingle"))
     scored = (
         lookup(shingles, broadcast_if_small(weights), ["item", "shingle"])
-        .groupBy(*DOCUMENT, "item", "item_id", "first_word")
+        .groupBy(*passage, "item_id")
         .agg((F.sum("weight") / F.max("item_weight")).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+        .where((F.col("similarity") >= threshold) | F.expr("is_copy AND similarity > 0.5"))
     )
     best = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word"))
     return scored.groupBy(*DOCUMENT, "item_id").agg(best.alias("first_word"), F.max("similarity").alias("similarity"))
@@ -206,6 +218,22 @@ def _shingles(shingle_words: int) -> Column:
     return F.array_distinct(F.transform(starts, lambda at: F.array_join(F.slice("words", at + 1, width), " ")))
 
 
+def _within_one_edit(passage: Column, item: Column) -> Column:
+    """Whether a passage, read from either end, is the item of ``n_words`` but for a replaced, added or missing word."""
+
+    def from_start(have: Column, want: Column) -> Column:
+        def rest_agrees(differs_at: Column) -> Column:
+            def rest(words: Column, skipped: int) -> Column:
+                return F.slice(words, differs_at + skipped, F.col("n_words") - differs_at)
+
+            replaced, added = rest(have, 1) == rest(want, 1), rest(have, 1) == rest(want, 0)
+            return F.when(differs_at == 0, True).otherwise(replaced | added | (rest(have, 0) == rest(want, 1)))
+
+        return bind(F.array_position(F.zip_with(have, want, lambda a, b: a.eqNullSafe(b)), False), rest_agrees)
+
+    return from_start(passage, item) | from_start(F.reverse(passage), F.reverse(item))
+
+
 def _items(benchmark: DataFrame) -> DataFrame:
     """The distinct items, each with the longest window that its stride is sure to place inside the item."""
     fitting = (f"WHEN n_words >= {(steps + 1) * stride - 1} THEN array({stride}, {steps})" for stride, steps in _SHAPES)
@@ -215,8 +243,8 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return written(sized.withColumns({"stride": longest[0], "steps": longest[1]}))
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_index_rows: int) -> DataFrame:
-    """The ``words`` that an item would cover in a document, for every pair of windows within the radius."""
+def _candidates(docs: DataFrame, items: DataFrame, shingle_words: int, radius: int, max_index_rows: int) -> DataFrame:
+    """The ``words`` that an item would cover in a document, for windows within the radius and for equal ends."""
     phased = items.withColumn("phase", F.explode(indexes(F.col("stride")))).withColumns(
         {"hashes": _hashes(F.slice("words", F.col("phase") + 1, "n_words")), "steps": F.array("steps")}
     )
@@ -232,13 +260,24 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_index_rows:
     shaped = texts.select("*", F.inline(shapes.cast("array<struct<stride int, steps array<int>>>")))
     windows = window_fingerprints(shaped, [*DOCUMENT, "words"])
 
-    def search(part: int) -> DataFrame:
-        index = block_index(item_windows.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part), radius)
-        # Sorted, the rows under one block lie together in memory, and a lookup costs far fewer cache misses.
-        pairs = hamming_join(windows, F.broadcast(written(index.sort("block"))))
+    shingle = F.xxhash64(*(F.get("words", F.col("start") + step) for step in range(shingle_words))).alias("shingle")
+    starts = split.withColumn("start", F.explode(indexes(F.size("words") - shingle_words + 1)))
+    outermost = F.explode(F.array(F.lit(0), F.col("n_words") - shingle_words))
+    at_ends = items.where(F.col("n_words") > shingle_words).withColumn("start", outermost)
+    ends = at_ends.select("item", "n_words", F.col("start").alias("offset"), shingle)
+
+    def passages(pairs: DataFrame) -> DataFrame:
         near = pairs.withColumn("first_word", F.expr("greatest(start - offset, 0)"))
         passage = "slice(words, first_word + 1, n_words) AS words"
-        return written(near.selectExpr(*DOCUMENT, "item", "n_words", "first_word", passage))
+        return near.selectExpr(*DOCUMENT, "item", "n_words", "first_word", passage)
+
+    def search(part: int) -> DataFrame:
+        in_part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part
+        index = block_index(item_windows.where(in_part), radius)
+        # Sorted, the rows under one block lie together in memory, and a lookup costs far fewer cache misses.
+        near = hamming_join(windows, F.broadcast(written(index.sort("block"))))
+        equal = starts.select("*", shingle).join(F.broadcast(ends.where(in_part)), "shingle")
+        return written(union_all(map(passages, [near, equal])))
 
     return union_all(map(search, range(parts)))
 

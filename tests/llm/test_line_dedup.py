@@ -31,8 +31,11 @@ def brute_force_within_lines(rows: list[tuple], min_words: int = 50) -> list[tup
     for doc_id, text, n_lines in brute_force(rows, min_words=min_words):
         words, kept, is_after_cut = text.split(), [], False
         windows = [tuple(words[at : at + min_words]) for at in range(len(words) - min_words + 1)]
-        removed = {at + step for at, window in enumerate(windows) if window in seen for step in range(min_words)}
-        seen.update(windows)
+        removed = set()
+        for at, window in enumerate(windows):
+            if window in seen:
+                removed.update(range(at, at + min_words))
+            seen.add(window)
         spaced = re.findall(r"\s*\S+\s*", text)
         for at, word in enumerate(spaced):
             if at not in removed:
@@ -93,12 +96,22 @@ def test_every_window_of_an_earlier_document_goes_wherever_it_lies_in_a_line(spa
     assert_same_rows(result, brute_force_within_lines(rows, min_words))
 
 
-def test_odd_rows_lose_only_the_passages_of_earlier_documents(spark):
+def test_a_later_copy_in_the_same_document_goes_even_if_it_overlaps_the_first(spark):
+    passage = prose("passage", 50)
+    shapes = [(period, length) for period in range(1, 60) for length in (49 + period, 50 + period, 200)]
+    loops = [(at, " ".join((prose(at, period).split() * 200)[:length])) for at, (period, length) in enumerate(shapes)]
+    result = dedup_lines(documents(spark, [(-1, f"a {passage} b {passage} c"), *loops]), within_lines=True)
+    assert_same_rows(result, [(-1, f"a {passage} b c", 0, 50), *brute_force_within_lines(loops)])
+
+
+def test_odd_rows_lose_only_the_passages_that_came_before(spark):
     passage, short, long, stutter = prose(1, 50), prose(2, 49), prose(3, 100_000), "ha " * 20_000
     first = (4, f"a {passage} b {passage} c {short}")
-    untouched = [(1, None), (2, ""), (3, " \n"), first, first, (5, f"d {short} e"), (6, long), (7, stutter)]
+    untouched = [(1, None), (2, ""), (3, " \n"), (5, f"d {short} e"), (6, long)]
     changed = [(None, f"f {passage}\ng"), (5, f"h {passage} i"), *[(8, f"j {long}")] * 2, (9, f"{stutter}k")]
     expected = [(None, "f \ng", 0, 50), (5, "h i", 0, 50), *[(8, "j ", 0, 100_000)] * 2, (9, "k", 0, 20_000)]
+    changed += [first, first, (7, stutter)]
+    expected += [*[(4, f"a {passage} b c {short}", 0, 50)] * 2, (7, "ha ", 0, 19_999)]
     result = dedup_lines(documents(spark, untouched + changed), within_lines=True)
     assert_same_rows(result, [(*row, 0, 0) for row in untouched] + expected)
     assert dedup_lines(documents(spark, []), within_lines=True).collect() == []

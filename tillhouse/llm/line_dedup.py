@@ -65,7 +65,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50, within
     Blank lines inside a run go with it. A null text stays null, and a text that is wholly a repeat is left empty or
     blank. Repeated rows stay, and other columns are ignored.
 
-    ``within_lines`` then also cuts every run of ``min_words`` words that an earlier document still has, wherever in a
+    ``within_lines`` then also cuts every run of ``min_words`` words that came earlier in what is left, wherever in a
     line it begins and ends, and counts those in ``n_words_removed``. Look for near duplicates and benchmark leaks
     before using it, since it cuts out what they are recognised by.
     """

@@ -2,7 +2,7 @@
 
 Such a run changes the hash of every line that it touches, so the lines are winnowed once more, by their words.
 A window is ``min_words`` consecutive words. Its fingerprint is the phrase that starts at the smallest word hash of its
-first half, which neighbouring windows mostly share. Only where a fingerprint occurs in several documents is it
+first half, which neighbouring windows mostly share. Only where a fingerprint occurs in several places is it
 extended both ways to its whole windows, and those are joined to their earliest copy.
 """
 
@@ -19,17 +19,19 @@ from tillhouse.runtime import written
 # Given documents, the ``DOCUMENT`` columns and the numbers of the ``spared`` words, for those that have any.
 Spare = Callable[[DataFrame], DataFrame]
 
-_NULL_ID = 2**63 - 1
-
 
 def find_repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """The windows that a smaller id has too: ``doc_id``, ``text_hash``, ``first_word`` and ``source_doc_id``.
+    """The windows that have appeared before: ``doc_id``, ``text_hash``, ``first_word`` and ``source_doc_id``.
 
-    Words end at white space and count from 0. A null id counts as the largest, and rows that share an id are not
-    repeats of each other.
+    Words end at white space and count from 0. The earlier copy may be in the same document, and overlap the window.
+    Documents are ordered by ``doc_id``, with null last and ties broken by a hash of the text. Repeated rows are one
+    document, and so are not repeats of each other.
     """
     positions = written(_fingerprints(docs, min_words))
-    in_several = side_table(_shared(positions, "fingerprint").select("fingerprint"))
+    # Equal windows of one document never share ``last``: the first selects a word before the second begins.
+    spot = F.xxhash64(*DOCUMENT, "last")
+    spread = positions.groupBy("fingerprint").agg((F.min(spot) < F.max(spot)).alias("in_several"))
+    in_several = side_table(spread.where("in_several").select("fingerprint"))
     shared = lookup(positions, in_several, ["fingerprint"], "left_semi")
     suspects = with_findings(docs, _stretches(shared, F.col("start"), F.col("last")), "inner")
 
@@ -39,8 +41,10 @@ def find_repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
             *DOCUMENT, "first_word", f"xxhash64(slice(hashes, first_word + 1, {min_words})) AS window"
         )
     )
-    later = lookup(windows, _shared(windows, "window"), ["window"]).where(_place() > F.col("source_doc_id"))
-    return later.drop("window")
+    place = F.struct(F.isnull("doc_id").alias("unnumbered"), *DOCUMENT, "first_word")
+    earliest = windows.groupBy("window").agg(F.min(place).alias("source"), F.count("*").alias("uses"))
+    later = lookup(windows, earliest.where("uses > 1"), ["window"]).where(place > F.col("source"))
+    return later.select(*DOCUMENT, "first_word", F.col("source.doc_id").alias("source_doc_id"))
 
 
 def without_repeated_windows(docs: DataFrame, min_words: int, spare: Spare | None = None) -> DataFrame:
@@ -69,16 +73,6 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(F.split(text, r"\s"), ""), lambda word: F.xxhash64(word))
 
 
-def _place() -> Column:
-    return F.coalesce("doc_id", F.lit(_NULL_ID))
-
-
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur under several ids, each with the smallest as ``source_doc_id``."""
-    ends = rows.groupBy(key).agg(F.min(_place()).alias("source_doc_id"), F.max(_place()).alias("latest"))
-    return ends.where("source_doc_id < latest").drop("latest")
-
-
 def _stretches(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     """Each document's ranges of words, merged into ``stretches`` where they touch. A later range never ends sooner."""
     ranges = F.col("ranges")
@@ -104,10 +98,12 @@ def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
     # A window's minimum differs from that of the window before only if the word that left or came is the smallest.
     ends = f"least(get(hashes, start - 1), get(hashes, start + {choices - 1}))"
     among = f"slice(hashes, start + 1, {choices})"
+    # For most windows a few words already rule that out, which saves copying the slice.
+    first_few = " AND ".join(f"{ends} <= get(hashes, start + {step})" for step in range(min(choices, 8)))
     return (
         docs.select(*document_key(), _word_hashes(F.col("text")).alias("hashes"))
         .withColumn("start", F.explode(indexes(F.size("hashes") - min_words + 1)))
-        .where(f"start = 0 OR {ends} <= array_min({among})")
+        .where(f"start = 0 OR ({first_few} AND {ends} <= array_min({among}))")
         .withColumn("at", F.expr(f"start + int(array_position({among}, array_min({among}))) - 1"))
         .withColumn("last", F.least("at", F.size("hashes") - min_words))
         .selectExpr(*DOCUMENT, "start", "last", f"xxhash64(slice(hashes, at + 1, {phrase})) AS fingerprint")

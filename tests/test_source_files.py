@@ -48,6 +48,13 @@ def test_line_breaks_need_no_flag_and_an_unclosed_quote_costs_one_line(spark, wa
     assert rejects.version().notes == {"read": 6, "loaded": 4, "rejected": 2}
 
 
+def test_the_lines_of_continued_records_are_not_listed_in_a_broadcast(spark):
+    lines = frame(spark, feeds.FILE_LINES, [("a", 1, '"two'), ("a", 2, 'lines"'), ("a", 3, "one")])
+    records = csv_files.join_continued_lines(lines, 1)
+    assert "BroadcastHashJoin [file_name" not in records._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(records, [("a", 1, '"two\nlines"'), ("a", 3, "one")])
+
+
 @pytest.mark.parametrize("n_fields", [1, 2])
 def test_records_are_those_of_reading_each_file_from_the_top(spark, n_fields):
     field = '(?:"(?:[^"]|"")*+"|(?!")[^,\n]*)'

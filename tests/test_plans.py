@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.builders import detail, header, sales_data
 from tillhouse.catalog import QUERIES
 from tillhouse.plans import marts
 from tillhouse.plans.fact import FACT_TABLE
 from tillhouse.plans.sales_data import open_sales
 from tillhouse.runtime import shared_folder
+from tillhouse.sources import feeds
 from tillhouse.sources.warehouse import TRANSFORMED
 
 # Queries that are one lazy plan, so that they can be inspected without running them.
@@ -64,3 +66,10 @@ def test_the_india_filter_reaches_the_stored_facts_scan(spark, warehouse, odd_da
 
 def test_scratch_data_goes_to_the_folder_that_the_cluster_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
+
+
+def test_india_rows_are_not_broadcast_however_small_their_files_are(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    sales = sales_data(spark, tmp_path, {feeds.INDIA_ORDERS: [header()], feeds.INDIA_ORDER_DETAILS: [detail()]})
+    assert "Broadcast" not in plan_of(sales.lines().select("feed", "product_id").distinct())
+    assert "Broadcast" not in plan_of(sales.fact())

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_if_small, join_null_safe, union_all
+from tillhouse.operators.joins import broadcast_if_small, join_null_safe, never_broadcast, union_all
 from tillhouse.plans.order_lines import TOTAL
 from tillhouse.runtime import checkpointed, map_concurrently
 from tillhouse.sources.warehouse import CURATED, Table, Warehouse, stamped
@@ -71,7 +71,8 @@ def _add_members(lines: DataFrame, dimension: Dimension, table: Table, key_bits:
     """A key stays with its stored owner or else goes to its lowest claimant; the others try again."""
     waiting = lines.select(*dimension.natural_key).distinct()
     table.create_if_absent(stamped(waiting.withColumn(dimension.key, dimension.hashed_key(key_bits))).schema)
-    waiting = join_null_safe(waiting, table.rows(), dimension.natural_key, "left").where(F.isnull(dimension.key))
+    known = never_broadcast(table.rows())
+    waiting = join_null_safe(waiting, known, dimension.natural_key, "left").where(F.isnull(dimension.key))
     claimants = Window.partitionBy(dimension.key).orderBy("is_new", *dimension.natural_key)
     for attempt in range(_MAX_ATTEMPTS):
         claims = waiting.withColumns({dimension.key: dimension.hashed_key(key_bits, attempt), "is_new": F.lit(True)})
@@ -94,7 +95,7 @@ def member_totals(warehouse: Warehouse) -> DataFrame:
         return (
             dimension.table(warehouse)
             .read()
-            .join(sums, dimension.key, "left")
+            .join(never_broadcast(sums), dimension.key, "left")
             .selectExpr(
                 f"'{dimension.name}' AS dimension",
                 *(f"{part} AS key_{place}" for place, part in enumerate(parts, start=1)),

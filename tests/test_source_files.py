@@ -99,6 +99,15 @@ def test_exported_feeds_read_back_unchanged_even_with_line_breaks(spark, tmp_pat
     assert_same_rows(source.read(spark, feed), values)
 
 
+def test_a_compressed_export_is_cut_into_files_that_each_have_a_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_RECORDS_PER_GZIP_FILE", 2)
+    feed, values = feeds.INDIA_SALES_TARGETS, [(str(at), "two\nlines", None) for at in range(5)]
+    rows = frame(spark, feed.schema, values).coalesce(1)
+    source = export_feeds(spark, lambda _: rows, str(tmp_path), [feed], compressed=True)
+    assert len(list((tmp_path / feed.path).glob("*.gz"))) == 3
+    assert_same_rows(source.read(spark, feed), values)
+
+
 def test_parquet_columns_are_matched_by_name_in_every_layout(spark, tmp_path):
     day = date(2024, 5, 3)
     write_parquet(tmp_path / "old [1].parquet", {"Row ID": [1], "Order Date": [day], "Sub-Category": ["Mugs"]})

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import detail, header, sales_data
+from tests.builders import detail, header, sales_data, uk_order
 from tillhouse.catalog import QUERIES
+from tillhouse.operators import spreading
 from tillhouse.plans import marts
 from tillhouse.plans.fact import FACT_TABLE
 from tillhouse.plans.sales_data import open_sales
@@ -73,3 +74,15 @@ def test_india_rows_are_not_broadcast_however_small_their_files_are(spark, setti
     sales = sales_data(spark, tmp_path, {feeds.INDIA_ORDERS: [header()], feeds.INDIA_ORDER_DETAILS: [detail()]})
     assert "Broadcast" not in plan_of(sales.lines().select("feed", "product_id").distinct())
     assert "Broadcast" not in plan_of(sales.fact())
+
+
+@pytest.mark.parametrize("name", ["category_year_cube"])
+def test_more_input_is_grouped_by_more_tasks(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(spreading, "_FILE_BYTES_PER_TASK", 4000)
+
+    def tasks(lines: int) -> int:
+        sales = sales_data(spark, tmp_path / str(lines), {feeds.UK_ORDERS: map(uk_order, map(str, range(lines)))})
+        plan = plan_of(QUERIES[name](spark, sales.location))
+        return max(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)))
+
+    assert tasks(50_000) > 5 * tasks(10)

@@ -6,6 +6,7 @@ Spark copies each input row once per grouping set, so the fact is summed to the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.spreading import spread
 from tillhouse.plans.marts import TOTALS, reporting_rows, standardize_country, totals
 
 _GEO_LEVELS = ["city", "state", "country", "all"]
@@ -27,9 +28,10 @@ def category_year_cube(fact: DataFrame) -> DataFrame:
 
     A plain ``cube`` would shuffle every order eight times to count it once per cell. Here an order's sums,
     at most one per finest cell, are brought together first, so its repeats are merged without a shuffle.
+    A task then holds eight entries for each row that it reads, so the number of tasks follows the input.
     """
     axes = ["country", "category", "year"]
-    orders = reporting_rows(fact).groupBy(*axes, "order_id").agg(*totals()).repartition("order_id")
+    orders = spread(reporting_rows(fact).groupBy(*axes, "order_id").agg(*totals()), ["order_id"])
     cells = orders.withColumn("rolled_up", F.explode(F.lit(list(range(8))))).withColumns(
         {axis: F.expr(f"if(rolled_up & {bit} = 0, {axis}, NULL)") for axis, bit in zip(axes, (4, 2, 1), strict=True)}
     )

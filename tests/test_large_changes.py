@@ -1,8 +1,10 @@
 """The operators that spare most rows a shuffle give the same rows as their plain forms."""
 
+import pytest
+
 from tests.builders import frame
 from tests.comparison import assert_same_rows
-from tillhouse.operators import differences, repeats
+from tillhouse.operators import differences, joins, repeats
 
 PAIR = "left string, right string"
 
@@ -27,3 +29,12 @@ def test_a_key_is_touched_by_a_lost_copy_a_new_load_or_an_edit(spark):
     after = frame(spark, schema, [*kept, ("reloaded", 1, 2), ("edited", 2, 1), ("new", 1, 2)])
     touched = differences.touched_keys(before, after, "key", "load").distinct()
     assert_same_rows(touched, [(None,), ("reloaded",), ("edited",), ("new",)])
+
+
+@pytest.mark.parametrize("max_bytes", [1, joins.MAX_BROADCAST_BYTES])
+def test_matches_are_exact_even_when_their_filter_is_overfull(spark, max_bytes):
+    named = [("a", None), (None, None), *((str(at), "x") for at in range(100))]
+    others = [(None, "a"), *((str(at), "y") for at in range(100))]
+    rows, keys = frame(spark, PAIR, (named + others) * 2), frame(spark, PAIR, named * 2)
+    assert_same_rows(joins.without_matches(rows, keys, max_bytes), others * 2)
+    assert_same_rows(joins.with_matches(rows, keys, max_bytes), named * 2)

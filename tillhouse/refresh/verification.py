@@ -88,7 +88,8 @@ def _expected(warehouse: Warehouse) -> list[DataFrame]:
     staged = [_figure(sales.current(table.feed), RAW, table.name, F.count("*")) for table in raw.RAW_TABLES]
 
     merges_repeats = warehouse.table(TRANSFORMED, FACT_TABLE).version().notes.get(MERGES_REPEATS, True)
-    rederived = _figure(global_sales_order(sales.raw_orders(), merges_repeats), TRANSFORMED, FACT_TABLE, F.count("*"))
+    fact = global_sales_order(sales.raw_orders(), merges_repeats, stored=True)
+    rederived = _figure(fact, TRANSFORMED, FACT_TABLE, F.count("*"))
 
     sums = sales.fact().agg(
         sum_or_zero("sales_amount").alias("everywhere"),

@@ -56,6 +56,14 @@ def test_huge_baskets_that_overlap_little_are_not_expanded(spark, monkeypatch):
     assert Counter(pair.weight for pair in formed[0].collect()) == {4: len(small) // 4, 6: 1}
 
 
+def test_a_large_basket_among_many_small_ones_costs_the_other_pairs_no_lookups(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "_counted_sparing_largest", lambda *_: pytest.fail("every pair was looked up"))
+    baskets = [list("abcde"), *map(list, combinations("abcdefg", 4))]
+    sales = [sale(order_id=str(place), product_id=name) for place, basket in enumerate(baskets) for name in basket]
+    pairs = affinity.pair_affinity(order_lines(spark, sales), 5, 4).select("product_a", "product_b", "pair_orders")
+    assert_same_rows(pairs, [(*pair, count) for pair, count in counted(baskets, 2, 5).items()])
+
+
 def test_a_large_basket_that_is_ordered_many_times_is_expanded_once(spark):
     members = [("uk", str(order), code, 30) for order in range(50) for code in range(30)]
     pairs = affinity._basket_pairs(frame(spark, "feed string, order_id string, code long, size long", members), 8)

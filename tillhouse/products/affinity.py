@@ -6,6 +6,7 @@ A basket of n products holds n(n-1)/2 pairs, so three things keep large ones fro
 * A pair that needs k baskets must meet outside the k-1 largest baskets of either product. So each product
   stays out of its own k-1 largest when pairs are formed, if they are larger than a block, and only the pairs
   that could still be frequent are looked up in them. Huge baskets that overlap little form hardly any pairs.
+  This is done only where large baskets hold enough of the pairs to repay those lookups.
 * What remains of a large basket is cut into blocks, and each pair of blocks is an independent piece of
   work of bounded size. Equal pieces, as of an order placed many times, are expanded once and weighted.
   Pairs are counted where they are formed, so only counts are shuffled.
@@ -16,10 +17,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.graph import page_rank
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.spreading import spread
 from tillhouse.plans.order_lines import IS_SALE, lines_where
-from tillhouse.runtime import SHUFFLE_PARTITIONS, run_concurrently, written
+from tillhouse.runtime import run_concurrently, written
 
 BASKET = ["feed", "order_id"]
 PRODUCT = ["feed", "product_id"]
@@ -28,7 +31,7 @@ BLOCK_SIZE = 256
 
 
 class PairCounts(NamedTuple):
-    """``products`` has a ``code`` and ``orders``; ``pairs`` has ``feed``, codes ``a`` and ``b``, ``pair_orders``."""
+    """``products`` has a ``code`` and ``orders``; ``pairs`` has codes ``a`` and ``b`` and ``pair_orders``."""
 
     baskets: DataFrame
     products: DataFrame
@@ -51,10 +54,10 @@ def count_pairs(items: DataFrame, min_orders: int = MIN_ORDERS, block_size: int
         lambda: written(frequent.withColumn("code", F.monotonically_increasing_id())),
     )
     members = lookup(lookup(items, products, PRODUCT), baskets, BASKET).select(*BASKET, "code", "size")
-    if baskets.where(F.col("size") > block_size).isEmpty():
-        pairs = _counted(_basket_pairs(members, block_size))
-    else:
+    if _is_worth_sparing(baskets, min_orders, block_size):
         pairs = _counted_sparing_largest(written(members), min_orders, block_size)
+    else:
+        pairs = _counted(_basket_pairs(members, block_size))
     return PairCounts(baskets, products, pairs.where(F.col("pair_orders") >= min_orders))
 
 
@@ -62,8 +65,15 @@ def _sizes(items: DataFrame) -> DataFrame:
     return items.groupBy(*BASKET).agg(F.count("*").alias("size"))
 
 
+def _is_worth_sparing(baskets: DataFrame, min_orders: int, block_size: int) -> bool:
+    """Sparing saves at most the large baskets' pairs, and can cost every other pair a lookup per spared basket."""
+    size, lookups = F.col("size").cast("double"), 2 * (min_orders - 1)
+    gain = size * (size - 1) * F.when(size > block_size, 1).otherwise(-lookups)
+    return baskets.agg(sum_or_zero(gain)).first()[0] > 0
+
+
 def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("feed", "a", "b").agg(F.sum("weight").alias("pair_orders"))
+    return pairs.groupBy("a", "b").agg(F.sum("weight").alias("pair_orders"))
 
 
 def _counted_sparing_largest(members: DataFrame, min_orders: int, block_size: int) -> DataFrame:
@@ -79,20 +89,19 @@ def _counted_sparing_largest(members: DataFrame, min_orders: int, block_size: in
         candidates = lookup(candidates, absences, [end], "left")
     unchecked = "array_union(coalesce(spared_a, array()), coalesce(spared_b, array())) AS unchecked"
     hopeful = written(
-        candidates.selectExpr("feed", "a", "b", "pair_orders", unchecked).where(
+        candidates.selectExpr("a", "b", "pair_orders", unchecked).where(
             F.col("pair_orders") + F.size("unchecked") >= min_orders
         )
     )
-    found = hopeful.selectExpr("feed", "a", "b", "1L AS pair_orders", "explode(unchecked) AS order_id")
+    found = hopeful.selectExpr("a", "b", "1L AS pair_orders", "explode(unchecked) AS order_id")
     for end in ("a", "b"):
         found = lookup(found, in_large.withColumnRenamed("code", end), ["order_id", end], "left_semi")
     both = hopeful.drop("unchecked").union(found.drop("order_id"))
-    return both.groupBy("feed", "a", "b").agg(F.sum("pair_orders").alias("pair_orders"))
+    return both.groupBy("a", "b").agg(F.sum("pair_orders").alias("pair_orders"))
 
 
 def _basket_pairs(members: DataFrame, block_size: int) -> DataFrame:
     tile = [*BASKET, "low", "high"]
-    tasks = int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     tiles = (
         members.withColumn("blocks", F.ceil(F.col("size") / block_size))
         .selectExpr(*BASKET, "code", "pmod(xxhash64(code), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
@@ -108,11 +117,11 @@ def _basket_pairs(members: DataFrame, block_size: int) -> DataFrame:
         .where("size(lows) + size(highs) > 1")
         .groupBy("feed", F.expr("low = high AS is_diagonal"), "lows", "highs")
         .agg(F.count("*").alias("weight"))
-        # Tiles are small in bytes but large in work, so they must not be coalesced into a few tasks.
-        .repartition(tasks, "lows", "highs")
     )
     return (
-        tiles.selectExpr("*", "posexplode(lows) AS (place, one)")
+        # Tiles are small in bytes but large in work, so they must not be coalesced into a few tasks.
+        spread(tiles, ["lows", "highs"])
+        .selectExpr("*", "posexplode(lows) AS (place, one)")
         .selectExpr("feed", "weight", "one", "explode(if(is_diagonal, slice(lows, 1, place), highs)) AS other")
         .selectExpr("feed", "least(one, other) AS a", "greatest(one, other) AS b", "weight")
     )
@@ -122,11 +131,12 @@ def pair_affinity(lines: DataFrame, min_orders: int = MIN_ORDERS, block_size: in
     """Each feed's product pairs in at least ``min_orders`` baskets, with confidence both ways and lift."""
     baskets, products, pairs = count_pairs(basket_items(lines), min_orders, block_size)
     for end in ("a", "b"):
-        described = products.select(F.col("code").alias(end), F.struct("product_id", "orders").alias(f"about_{end}"))
+        described = products.select(F.col("code").alias(end), F.struct(*PRODUCT, "orders").alias(f"about_{end}"))
         pairs = pairs.join(described, end)
     one_row_per_feed = baskets.groupBy("feed").agg(F.count("*").alias("baskets"))
     return (
-        pairs.join(F.broadcast(one_row_per_feed), "feed")
+        pairs.withColumn("feed", F.col("about_a.feed"))
+        .join(F.broadcast(one_row_per_feed), "feed")
         .withColumns({"first": F.least("about_a", "about_b"), "second": F.greatest("about_a", "about_b")})
         .selectExpr(
             "feed",
@@ -145,5 +155,6 @@ def pair_affinity(lines: DataFrame, min_orders: int = MIN_ORDERS, block_size: in
 def copurchase_rank(lines: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Each product's PageRank among its feed's frequent pairs, weighted by the baskets that they share."""
     _, products, pairs = count_pairs(basket_items(lines), min_orders)
-    ranks = page_rank(written(pairs.selectExpr("feed AS graph", "a", "b", "pair_orders AS weight")))
+    links = lookup(pairs, products.selectExpr("code AS a", "feed AS graph"), ["a"])
+    ranks = page_rank(written(links.selectExpr("graph", "a", "b", "pair_orders AS weight")))
     return products.join(ranks.withColumnRenamed("node", "code"), "code").select(*PRODUCT, "partners", "score")

@@ -149,6 +149,16 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_same_rows(found, [(node, min(part)) for part in (chain, star) for node in part if node != min(part)])
 
 
+def test_page_rank_does_not_sort_the_edges_in_its_steps(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored, store = [], graph.written
+    monkeypatch.setattr(graph, "written", lambda rows: stored.append(rows) or store(rows))
+    graph.page_rank(frame(spark, "graph string, a int, b int, weight int", [("g", 1, 2, 1)]))
+    plan = stored[-1]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [coalesce(node" not in plan
+    assert plan.count("ShuffledHashJoin") == graph._STEPS_PER_PASS
+
+
 def test_page_rank_solves_its_equations(spark):
     chance = random.Random(4)
     pairs = chance.sample(list(itertools.combinations(range(12), 2)), 20)

@@ -76,7 +76,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     )
     for _ in range(_MAX_PASSES):
         for _ in range(_STEPS_PER_PASS):
-            scores = lookup(edges, scores, ["node"]).groupBy(F.col("target").alias("node")).agg(*step)
+            # Hashing the scores saves sorting the far more numerous edges in every step.
+            sent = lookup(edges, scores.hint("shuffle_hash"), ["node"])
+            scores = sent.groupBy(F.col("target").alias("node")).agg(*step)
         scores = written(scores)
         if scores.where(F.abs(F.col("score") - F.col("before")) > F.abs("score") * tolerance).isEmpty():
             return nodes.join(scores, "node").select("node", "partners", "score")

@@ -38,3 +38,10 @@ def test_matches_are_exact_even_when_their_filter_is_overfull(spark, max_bytes):
     rows, keys = frame(spark, PAIR, (named + others) * 2), frame(spark, PAIR, named * 2)
     assert_same_rows(joins.without_matches(rows, keys, max_bytes), others * 2)
     assert_same_rows(joins.with_matches(rows, keys, max_bytes), named * 2)
+
+
+def test_a_large_batch_adds_each_missing_row_once(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_MANY_ROWS", 0)
+    known, new = [("a", None), (None, None), ("b", "c")], [(None, "a"), ("d", "e"), ("f", "g")]
+    batch = frame(spark, PAIR, [*known[1:], *new, new[1], known[2]])
+    assert_same_rows(repeats.new_rows(batch, frame(spark, PAIR, known)), new)

@@ -72,7 +72,7 @@ def load_fact(streams: Mapping[Feed, DataFrame], runner: StreamRunner, job: str
     declare(warehouse.table(TRANSFORMED, FACT_TABLE), shape, MONTH_COLUMNS)
 
     def store(batch: Batch) -> None:
-        arrived = written(batch.rows)
+        arrived = written(batch.rows, compression="zstd")
         sent = {feed: arrived.where(F.isnotnull(feed.name)).select(f"{feed.name}.*") for feed in streams}
         new = {feed: typed(feed, rows) for feed, rows in sent.items()}
 

@@ -15,7 +15,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans import fact, marts, raw
 from tillhouse.plans.fact import FACT_COLUMNS, HEADER_COLUMNS, RawOrders
 from tillhouse.plans.order_lines import TOTAL, exact_sales_amount
-from tillhouse.runtime import map_concurrently
+from tillhouse.runtime import map_concurrently, written
 from tillhouse.sources.feeds import Feed
 
 STAGES = ("source", "typed", "joined", "merged")
@@ -67,7 +67,8 @@ def ranking_distortion(staged: Callable[[Feed], DataFrame], money_scale: int = 2
 
     def ranking(decimals: int) -> DataFrame:
         orders = RawOrders.read(lambda table: table.typed(staged(table.feed), decimals)).checked()
-        products = marts.top_products_by_revenue(fact.global_sales_order(orders))
+        typed_once = orders._replace(usa=written(orders.usa, "zstd"), uk=written(orders.uk, "zstd"))
+        products = marts.top_products_by_revenue(fact.global_sales_order(typed_once, stored=True))
         sales = F.col("total_sales").cast(f"decimal(38,{money_scale})")
         return products.select(*marts.PRODUCT_KEYS, sales, "product_rank")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.differences import keyed_differences
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.repeats import merged_by
 from tillhouse.plans import fact, marts, raw
 from tillhouse.plans.fact import FACT_COLUMNS, HEADER_COLUMNS, RawOrders
 from tillhouse.plans.order_lines import TOTAL, exact_sales_amount
@@ -103,9 +104,12 @@ def sales_by_stage(staged: Callable[[Feed], DataFrame]) -> DataFrame:
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """What each distinct line contributes to the stages, as if it had a single header."""
-    grouped = lines.groupBy(*(name for name in lines.columns if name != "exact"))
-    return grouped.agg(F.count("*").alias("lines"), F.sum("exact").alias("exact_sales")).selectExpr(
+    """What each distinct line contributes to the stages, as if it had a single header.
+
+    Few lines repeat, so merging them before the shuffle would only make each task hold all the lines that it reads.
+    """
+    line = [name for name in lines.columns if name != "exact"]
+    return merged_by(lines, line, F.count("*").alias("lines"), F.sum("exact").alias("exact_sales")).selectExpr(
         "order_id",
         "lines",
         "exact_sales",

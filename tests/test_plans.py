@@ -86,3 +86,8 @@ def test_more_input_is_grouped_by_more_tasks(spark, tmp_path, monkeypatch, name)
         return max(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)))
 
     assert tasks(50_000) > 5 * tasks(10)
+
+
+def test_the_profile_does_not_sort_the_distinct_values(spark, tmp_path):
+    sales = sales_data(spark, tmp_path, {feeds.UK_ORDERS: [uk_order()]})
+    assert "Sort" not in plan_of(QUERIES["feed_column_profile"](spark, sales.location))

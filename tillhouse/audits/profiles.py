@@ -26,7 +26,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         sum_or_zero(F.when(is_blank, rows)).alias("blank_count"),
         sum_or_zero(F.when(is_padded, rows)).alias("padded_count"),
         F.count(value).alias("distinct_count"),
-        F.max(F.length(value)).alias("max_length"),
+        # With a collecting aggregate Spark keeps one entry per column; without, it sorts all the values by column.
+        F.array_max(F.collect_set(F.length(value))).alias("max_length"),
         commonest(value, rows).alias("top_value"),
         F.max(F.when(value.isNull(), 0).otherwise(rows)).alias("top_count"),
     )
@@ -35,7 +36,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _value_counts(table_name: str, table: DataFrame) -> DataFrame:
     """Rows per column and value, plus a zero count per column so that an empty table is listed too."""
     texts = [name for name, kind in table.dtypes if kind == "string"]
-    counts = table.unpivot([], texts, "column_name", "value").groupBy("column_name", "value").count()
+    numbered = table.select(F.posexplode(F.array(*texts)).alias("place", "value")).groupBy("place", "value").count()
+    counts = numbered.select(F.get(F.lit(texts), F.col("place")).alias("column_name"), "value", "count")
     zeros = table.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(texts)).alias("column_name"), F.lit(0).alias("count")
     )

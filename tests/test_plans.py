@@ -76,7 +76,7 @@ def test_india_rows_are_not_broadcast_however_small_their_files_are(spark, setti
     assert "Broadcast" not in plan_of(sales.fact())
 
 
-@pytest.mark.parametrize("name", ["category_year_cube", "sales_reconciliation"])
+@pytest.mark.parametrize("name", ["category_year_cube", "sales_reconciliation", "attribute_conflict_audit"])
 def test_more_input_is_grouped_by_more_tasks(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(spreading, "_FILE_BYTES_PER_TASK", 4000)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import commonest
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.spreading import spread
 from tillhouse.sources import feeds
 
 Dependencies = Mapping[feeds.Feed, Sequence[tuple[str, str]]]
@@ -33,13 +34,15 @@ def attribute_conflicts(
     """Each key with several values of an attribute: the usual one, and how many rows contradict it.
 
     Values are compared as written, and nulls contradict nothing. Each feed is scanned once.
+    There is a count for nearly every order, so it carries its dependency's number, and only conflicts get the names.
     """
-    key = ["table_name", "key_column", "value_column", "key_value"]
-    rows = F.col("count")
-    return (
-        union_all(_keyed_values(feed, rows_of(feed), pairs) for feed, pairs in dependencies.items())
-        .groupBy(*key, "value")
-        .count()
+    names = [(feed.name, *pair) for feed, pairs in dependencies.items() for pair in pairs]
+    key, rows = ["dependency", "key_value"], F.col("count")
+    values = union_all(_keyed_values(feed, rows_of(feed), pairs, names) for feed, pairs in dependencies.items())
+    counts = values.groupBy(*key, "value").count()
+    conflicts = (
+        # Choosing the usual value sorts the counts, which must not happen in the few tasks that have summed them.
+        spread(counts, counts.columns)
         .groupBy(*key)
         .agg(
             F.count("*").alias("value_count"),
@@ -49,9 +52,13 @@ def attribute_conflicts(
         )
         .where("value_count > 1")
     )
+    labels = zip(("table_name", "key_column", "value_column"), zip(*names))
+    named = (F.get(F.lit(list(texts)), F.col("dependency")).alias(label) for label, texts in labels)
+    return conflicts.select(*named, *conflicts.drop("dependency").columns)
 
 
-def _keyed_values(feed: feeds.Feed, rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    stacked = ", ".join(f"'{key}', '{value}', string({key}), string({value})" for key, value in pairs)
-    columns = f"stack({len(pairs)}, {stacked}) AS (key_column, value_column, key_value, value)"
-    return rows.selectExpr(f"'{feed.name}' AS table_name", columns).dropna()
+def _keyed_values(
+    feed: feeds.Feed, rows: DataFrame, pairs: Sequence[tuple[str, str]], names: Sequence[tuple[str, str, str]]
+) -> DataFrame:
+    stacked = (f"{names.index((feed.name, key, value))}, string({key}), string({value})" for key, value in pairs)
+    return rows.selectExpr(f"stack({len(pairs)}, {', '.join(stacked)}) AS (dependency, key_value, value)").dropna()

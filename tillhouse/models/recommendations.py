@@ -3,17 +3,18 @@
 A product stands on two shelves: that of its range, which is the first word of its name, and the whole
 shop. Its score for a customer is their interest in a shelf times its share of that shelf's buyers. A
 customer who owns n products of a shelf finds their best k new ones among its n + k most popular, so the
-exact top k needs work in proportion to the purchases, not to customers times products.
+exact top k needs work in proportion to the purchases, not to customers times products. Of those
+candidates, only the ones that reach a score which k others are sure to have are shuffled.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import commonest
 from tillhouse.functions.text import words_of
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup, never_broadcast, union_all
 from tillhouse.operators.ordering import SortedGroups, group_sum, row_number
 from tillhouse.plans.order_lines import purchases
 from tillhouse.runtime import written
@@ -23,7 +24,7 @@ HISTORY_UNTIL = date(2025, 1, 1)
 _WHOLE_SHOP = ""
 # Interest in a range is the number of its products that a customer has bought; this is the shop's.
 _SHOP_INTEREST = 5.0
-_PLACES_PER_ROW = 10_000
+_PLACES_PER_PAGE = 16
 
 
 def recommend_products(lines: DataFrame, until: date = HISTORY_UNTIL, count: int = 10) -> DataFrame:
@@ -36,11 +37,8 @@ def recommend_products(lines: DataFrame, until: date = HISTORY_UNTIL, count: int
     )
     owned = history.select("customer_id", "product_id").distinct()
     shelves = written(_shelves(history))
-    interests = lookup(owned, shelves, ["product_id"]).groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
-    interest = F.when(F.col("shelf") == _WHOLE_SHOP, _SHOP_INTEREST).otherwise(F.col("owned"))
-    candidates = lookup(_places_to_try(interests, count), shelves, ["shelf", "place"]).select(
-        "customer_id", "product_id", (interest * F.col("share")).alias("score")
-    )
+    counts = lookup(owned, shelves, ["product_id"]).groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
+    candidates = _candidates(written(counts), shelves, count)
     # Owned products are added without a score, so that one shuffle both merges and excludes candidates.
     unowned = (
         union_all([candidates, history.select("customer_id", "product_id")])
@@ -70,9 +68,38 @@ def _shelves(history: DataFrame) -> DataFrame:
     return placed.selectExpr("shelf", "place", "product_id", "buyers / shelf_buyers AS share")
 
 
-def _places_to_try(interests: DataFrame, count: int) -> DataFrame:
-    """Places 1 to ``owned + count``, listed in stretches so that a reseller's don't form one huge array."""
-    last = f"owned + {count}"
-    stretches = interests.withColumn("start", F.expr(f"explode(sequence(1L, {last}, {_PLACES_PER_ROW}))"))
-    end = f"least({last}, start + {_PLACES_PER_ROW - 1})"
-    return stretches.withColumn("place", F.expr(f"explode(sequence(start, {end}))"))
+def _candidates(interests: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """The products in places 1 to ``owned + count`` of a customer's shelves that could be among their best.
+
+    Shelves are joined a page at a time, so that places are listed after the shuffle and no array is huge.
+    """
+    pages = shelves.groupBy("shelf", F.expr(f"(place - 1) DIV {_PLACES_PER_PAGE} AS page")).agg(
+        F.collect_list(F.struct("place", "product_id", "share")).alias("products")
+    )
+    bounded = lookup(interests, never_broadcast(_sure_scores(interests, shelves, count)), ["customer_id"], "left")
+    wanted = bounded.withColumn("page", F.expr(f"explode(sequence(0L, (owned + {count} - 1) DIV {_PLACES_PER_PAGE}))"))
+    return (
+        lookup(wanted, never_broadcast(pages), ["shelf", "page"])
+        .select(*bounded.columns, F.inline("products"))
+        .withColumn("score", _score())
+        .where(f"place <= owned + {count} AND score >= coalesce(sure_score, 0)")
+        .select("customer_id", "product_id", "score")
+    )
+
+
+def _sure_scores(interests: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """A ``sure_score`` that at least ``count`` products reach which the customer lacks.
+
+    The first ``owned + n`` places of a shelf hold n such products. So one shelf can vouch for all of them, or
+    ``count`` ranges, which share no products, for one each.
+    """
+    asked = interests.withColumn("new", F.explode(F.lit(sorted({1, count})))).withColumn("place", F.expr("owned + new"))
+    found = lookup(asked, never_broadcast(shelves), ["shelf", "place"]).withColumn("score", _score())
+    by_score = F.row_number().over(Window.partitionBy("customer_id", "new").orderBy(F.desc("score")))
+    ranked = found.where((F.col("new") == count) | (F.col("shelf") != _WHOLE_SHOP)).withColumn("rank", by_score)
+    sure = ranked.where(F.col("rank") <= count).where(f"new = {count} OR rank = {count}")
+    return sure.groupBy("customer_id").agg(F.max("score").alias("sure_score"))
+
+
+def _score() -> Column:
+    return F.when(F.col("shelf") == _WHOLE_SHOP, _SHOP_INTEREST).otherwise(F.col("owned")) * F.col("share")

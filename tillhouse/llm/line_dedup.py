@@ -11,7 +11,7 @@ of every long enough repeat is found, without forming the pairs of a common line
 """
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,7 +119,7 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
 
     def describe(line: Column, number: Column) -> Column:
         def of_trimmed(trimmed: Column) -> Column:
-            words = F.size(F.split(trimmed, r"\s+", min_words)).alias("words")
+            words = _word_count(trimmed, min_words).alias("words")
             return F.when(trimmed != "", F.struct(number.alias("number"), F.xxhash64(trimmed).alias("hash"), words))
 
         return bind(F.btrim(line, F.lit(_WHITE_SPACE)), of_trimmed)
@@ -135,6 +135,13 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     return minima.withColumn("fingerprint", F.col("around")[min_lines - 1]["hash"])
 
 
+def _word_count(trimmed: Column, most: int) -> Column:
+    """A line's words, up to ``most``. Where single spaces part them, counting those saves making the words."""
+    has_other_gaps = reduce(or_, map(trimmed.contains, ["  ", *_WHITE_SPACE.replace(" ", "")]))
+    spaces = F.octet_length(trimmed) - F.octet_length(F.replace(trimmed, F.lit(" ")))
+    return F.when(has_other_gaps, F.size(F.split(trimmed, r"\s+", most))).otherwise(F.least(spaces + 1, F.lit(most)))
+
+
 def _windows(min_lines: int, min_words: int) -> Column:
     """Hashes of the windows whose rightmost minimum is the middle line of ``around``."""
     middle = min_lines - 1

@@ -7,12 +7,15 @@ extended both ways to its whole windows, and those are joined to their earliest
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bind, indexes
 from tillhouse.llm.documents import DOCUMENT, document_key, side_table, with_findings
+from tillhouse.operators.evaluation import evaluated
 from tillhouse.operators.joins import join_null_safe, lookup
 from tillhouse.runtime import written
 
@@ -70,7 +73,11 @@ def without_repeated_windows(docs: DataFrame, min_words: int, spare: Spare | Non
 
 
 def _word_hashes(text: Column) -> Column:
-    return F.transform(F.array_remove(F.split(text, r"\s"), ""), lambda word: F.xxhash64(word))
+    """Most texts have only spaces and line feeds between their words, and can be split without a regular expression."""
+    has_other_space = reduce(or_, map(text.contains, "\t\x0b\f\r"))
+    in_one_line = F.replace(text, F.lit("\n"), F.lit(" "))
+    words = F.when(has_other_space, F.split(text, r"\s")).otherwise(F.split(in_one_line, " "))
+    return F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))
 
 
 def _stretches(rows: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -95,16 +102,27 @@ def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
     """Each ``fingerprint``, with the windows that may select it: those that begin from ``start`` to ``last``."""
     phrase = (min_words + 1) // 2
     choices = min_words - phrase + 1
-    # A window's minimum differs from that of the window before only if the word that left or came is the smallest.
+    block, last_start = max(1, choices // 3), f"size(hashes) - {min_words}"
+    # A window selects another word than the window before only if the word that left or came is the smallest.
     ends = f"least(get(hashes, start - 1), get(hashes, start + {choices - 1}))"
-    among = f"slice(hashes, start + 1, {choices})"
-    # For most windows a few words already rule that out, which saves copying the slice.
-    first_few = " AND ".join(f"{ends} <= get(hashes, start + {step})" for step in range(min(choices, 8)))
-    return (
+    # For most windows, the words that a whole block of them has in common already rule that out.
+    common = f"array_min(slice(hashes, (block + 1) * {block}, {choices - block}))"
+    blocks = (
         docs.select(*document_key(), _word_hashes(F.col("text")).alias("hashes"))
-        .withColumn("start", F.explode(indexes(F.size("hashes") - min_words + 1)))
-        .where(f"start = 0 OR ({first_few} AND {ends} <= array_min({among}))")
-        .withColumn("at", F.expr(f"start + int(array_position({among}, array_min({among}))) - 1"))
+        .withColumn("block", F.explode(indexes(F.expr(f"({last_start} + {block}) DIV {block}"))))
+        .withColumn("common", F.expr(common))
+    )
+    windows = (
+        evaluated(blocks, ["common"])
+        .withColumn("step", F.explode(F.lit(list(range(block)))))
+        .withColumn("start", F.expr(f"block * {block} + step"))
+        .where(f"({ends} <= common OR start = 0 OR common IS NULL) AND start <= {last_start}")
+        .withColumn("among", F.expr(f"slice(hashes, start + 1, {choices})"))
+        .selectExpr(*DOCUMENT, "hashes", "start", "start + int(array_position(among, array_min(among))) - 1 AS at")
+    )
+    return (
+        evaluated(windows, ["at"])
+        .where(f"start = 0 OR at = start + {choices - 1} OR get(hashes, start - 1) <= get(hashes, at)")
         .withColumn("last", F.least("at", F.size("hashes") - min_words))
         .selectExpr(*DOCUMENT, "start", "last", f"xxhash64(slice(hashes, at + 1, {phrase})) AS fingerprint")
     )

@@ -5,6 +5,7 @@ from datetime import date
 from tests.builders import sales_data, usa_change, usa_order
 from tests.comparison import assert_same_rows
 from tillhouse.incremental import backfill, usa_changes
+from tillhouse.operators import repeats
 from tillhouse.refresh import trial
 from tillhouse.sources import feeds
 
@@ -31,3 +32,18 @@ def test_a_backfill_compares_the_lines_of_a_corrected_order_once(spark, tmp_path
     compared = calls_of(monkeypatch, backfill, "_on_one_side")
     assert_same_rows(backfill.backfill_months(warehouse), [(2023, 5, 5, 4, 0, 1, True), (2023, 7, 0, 1, 1, 0, True)])
     assert [(old.count(), new.count()) for old, new, _ in compared] == [(2, 2)]
+
+
+def test_the_search_for_repeats_shuffles_five_bytes_of_hash_for_a_row(spark, monkeypatch):
+    dealt = calls_of(monkeypatch, repeats, "spread")
+    assert repeats.distinct_rows(spark.range(500)).count() == 500
+    hashes = {value for (value,) in dealt[0][0].collect()}
+    assert len(hashes) == 500 and all(0 <= value < 1 << 40 for value in hashes)
+
+
+def test_no_row_is_lost_when_most_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_HASH_BITS", 8)
+    monkeypatch.setattr(repeats, "_MANY_ROWS", 0)
+    rows = spark.range(500).union(spark.range(450, 500))
+    assert_same_rows(repeats.distinct_rows(rows), spark.range(500))
+    assert_same_rows(repeats.new_rows(rows, spark.range(100)), spark.range(100, 500))

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from tests.builders import sales_data, usa_change, usa_order
+from tests.builders import detail, header, sales_data, usa_change, usa_order
 from tests.comparison import assert_same_rows
 from tillhouse.incremental import backfill, usa_changes
 from tillhouse.operators import repeats
+from tillhouse.plans import fact
 from tillhouse.refresh import trial
 from tillhouse.sources import feeds
 
@@ -47,3 +48,10 @@ def test_no_row_is_lost_when_most_hashes_collide(spark, monkeypatch):
     rows = spark.range(500).union(spark.range(450, 500))
     assert_same_rows(repeats.distinct_rows(rows), spark.range(500))
     assert_same_rows(repeats.new_rows(rows, spark.range(100)), spark.range(100, 500))
+
+
+def test_the_joined_india_lines_are_compressed_like_a_table(spark, tmp_path, monkeypatch):
+    sales = sales_data(spark, tmp_path, {feeds.INDIA_ORDERS: [header()], feeds.INDIA_ORDER_DETAILS: [detail()]})
+    stored = calls_of(monkeypatch, fact, "written")
+    assert fact.global_sales_order(sales.raw_orders(), stored=True).count() == 1
+    assert {name.split(".")[-2] for _, copy in stored for name in copy.inputFiles()} == {"zstd"}

@@ -2,8 +2,9 @@
 
 from datetime import date
 
-from tests.builders import detail, header, sales_data, usa_change, usa_order
+from tests.builders import detail, file_lines, frame, header, sales_data, usa_change, usa_order
 from tests.comparison import assert_same_rows
+from tillhouse.deliveries import records
 from tillhouse.incremental import backfill, usa_changes
 from tillhouse.operators import repeats
 from tillhouse.plans import fact
@@ -55,3 +56,12 @@ def test_the_joined_india_lines_are_compressed_like_a_table(spark, tmp_path, mon
     stored = calls_of(monkeypatch, fact, "written")
     assert fact.global_sales_order(sales.raw_orders(), stored=True).count() == 1
     assert {name.split(".")[-2] for _, copy in stored for name in copy.inputFiles()} == {"zstd"}
+
+
+def test_records_learn_of_a_refused_file_without_a_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = file_lines("good", "IN-1,5,1,1,,") + file_lines("bad", "IN-2,5,1,1,,", "malformed")
+    judged = records.raw_records(frame(spark, feeds.INDIA_DETAILS_CSV.schema, lines), feeds.INDIA_DETAILS_CSV)
+    expected = [("good", 2, None), ("bad", 2, "file_refused"), ("bad", 3, "field_count")]
+    assert_same_rows(judged.select("file_name", "line_no", "fault"), expected)
+    assert "Exchange hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()

@@ -65,3 +65,12 @@ def test_records_learn_of_a_refused_file_without_a_shuffle(spark, settings):
     expected = [("good", 2, None), ("bad", 2, "file_refused"), ("bad", 3, "field_count")]
     assert_same_rows(judged.select("file_name", "line_no", "fault"), expected)
     assert "Exchange hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_filter_of_a_large_delivery_is_built_once(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_MANY_ROWS", 0)
+    searched = calls_of(monkeypatch, repeats, "_repeat_filter")
+    assert_same_rows(repeats.new_rows(spark.range(4950, 5050), spark.range(5000)), spark.range(5000, 5050))
+    ((hashes, _),) = searched
+    assert hashes.count() < 300
+    assert "Exchange" not in hashes._jdf.queryExecution().executedPlan().toString()

@@ -5,11 +5,12 @@ from datetime import date
 from tests.builders import detail, file_lines, frame, header, sales_data, usa_change, usa_order
 from tests.comparison import assert_same_rows
 from tillhouse.deliveries import records
-from tillhouse.incremental import backfill, usa_changes
+from tillhouse.incremental import backfill, fact_load, usa_changes
 from tillhouse.operators import repeats
 from tillhouse.plans import fact
 from tillhouse.refresh import trial
 from tillhouse.sources import feeds
+from tillhouse.sources.warehouse import RAW
 
 
 def calls_of(monkeypatch, module, name: str) -> list[tuple]:
@@ -74,3 +75,13 @@ def test_the_filter_of_a_large_delivery_is_built_once(spark, monkeypatch):
     ((hashes, _),) = searched
     assert hashes.count() < 300
     assert "Exchange" not in hashes._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_a_bad_record_is_stored_with_its_text(spark, tmp_path, monkeypatch):
+    lines = file_lines("late.csv", "L1,S1,JUG,6,5/3/2023 9:05,2.55,C1,EIRE", "malformed")
+    sales = sales_data(spark, tmp_path, {feeds.UK_ORDERS_CSV: lines})
+    stored, warehouse = calls_of(monkeypatch, fact_load, "written"), trial.with_fact(sales, by_month=True)
+    assert_same_rows(fact_load.load_deliveries(sales.deliveries(), warehouse).select("order_id"), [("L1",)])
+    texts = [row for rows, _ in stored if "invoice_no" in rows.columns for row in rows.select("line_text").collect()]
+    assert_same_rows(texts, [(None,), ("malformed",)])
+    assert_same_rows(warehouse.table(RAW, fact_load.QUARANTINE_TABLE).read().select("line_text"), [("malformed",)])

@@ -11,6 +11,7 @@ from tillhouse.plans import fact
 from tillhouse.refresh import trial
 from tillhouse.sources import feeds
 from tillhouse.sources.warehouse import RAW
+from tillhouse.streaming import queries as streaming
 
 
 def calls_of(monkeypatch, module, name: str) -> list[tuple]:
@@ -85,3 +86,21 @@ def test_only_a_bad_record_is_stored_with_its_text(spark, tmp_path, monkeypatch)
     texts = [row for rows, _ in stored if "invoice_no" in rows.columns for row in rows.select("line_text").collect()]
     assert_same_rows(texts, [(None,), ("malformed",)])
     assert_same_rows(warehouse.table(RAW, fact_load.QUARANTINE_TABLE).read().select("line_text"), [("malformed",)])
+
+
+def test_a_batch_as_large_as_the_table_builds_no_filter_of_all_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_MANY_ROWS", 0)
+    filters = calls_of(monkeypatch, repeats, "key_filter")
+    assert_same_rows(repeats.new_rows(spark.range(490, 1000), spark.range(500)), spark.range(500, 1000))
+    assert [rows.count() for rows, *_ in filters] == [10]
+
+
+def test_the_monthly_stream_merges_the_lines_at_rest_by_their_hashes(spark, tmp_path, monkeypatch):
+    tables = {
+        feeds.INDIA_ORDERS: [header()] * 2,
+        feeds.INDIA_ORDER_DETAILS: [detail(), detail(), detail(amount="7")],
+    }
+    dealt = calls_of(monkeypatch, repeats, "spread")
+    trend = streaming.stream_monthly_sales_trend(spark, sales_data(spark, tmp_path, tables).location)
+    assert_same_rows(trend, [(2023, 5, "INDIA", 107, 2, 20)])
+    assert [len(rows.columns) for rows, *_ in dealt] == [1]

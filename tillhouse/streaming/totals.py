@@ -11,11 +11,12 @@ from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.incremental.mart_updates import MONTHLY_SALES_TREND, build_mart
 from tillhouse.incremental.months import MONTH_COLUMNS, months_of, read_months, with_month
 from tillhouse.operators.joins import absent_from, key_filter, lookup, union_all
+from tillhouse.operators.repeats import distinct_rows
 from tillhouse.plans import marts, order_lines
 from tillhouse.plans.fact import FACT_TABLE, RawOrders, conform_india, india_order_lines, without_repeated_headers
 from tillhouse.plans.marts import TARGET_KEYS
 from tillhouse.plans.order_lines import TOTAL
-from tillhouse.runtime import written
+from tillhouse.runtime import temporary_scratch, written
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.warehouse import CURATED, TRANSFORMED, stamped
 from tillhouse.streaming.loads import load_fact
@@ -37,7 +38,9 @@ def track_monthly_sales(
     fact = runner.warehouse.table(TRANSFORMED, FACT_TABLE)
     if not fact.exists():
         headers, details, _, _ = without_repeated_headers(at_rest().checked())
-        fact.replace(stamped(with_month(conform_india(india_order_lines(headers, details)).distinct())), MONTH_COLUMNS)
+        with temporary_scratch(runner.warehouse.spark):
+            lines = written(conform_india(india_order_lines(headers, details)), compression="zstd")
+            fact.replace(stamped(with_month(distinct_rows(lines))), MONTH_COLUMNS)
     if not runner.warehouse.table(CURATED, MONTHLY_TABLE).exists():
         build_mart(runner.warehouse, MONTHLY_SALES_TREND)
     return load_fact(streams, runner, MONTHLY_TABLE)
